@@ -1,0 +1,126 @@
+"""The NumPy step of the search: one block of queries against one shard of stored vectors.
+
+A vector's *tail* at a term is the length of what remains of it from that term on. All vectors list
+their terms in one order, so everything two of them share from some term on adds at most the
+product of their tails there. Common terms come last and have short tails, which is why their long
+posting lists are hardly read.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from askwave.functions.scores import SCORE_DECIMALS
+
+# Bounds are loosened by this much, so that neither float error nor rounding can lose a tie.
+SLACK = 1e-8
+# Postings that together add less than this share of the score to beat are skipped at first.
+SKIPPED_SHARE = 0.5
+# A first score to beat comes from the leading postings of this many of a query's heaviest terms.
+SEED_TERMS = 6
+
+
+def scan_shard(queries: pa.Table, stored: pa.Table, k: int | None) -> pa.Table:
+    """``query, id, score``: each query's ``k`` best stored vectors, or all if ``k`` is None.
+
+    Scores are exact, and nothing that reaches the query's ``floor`` is overlooked. Rows below the
+    floor may be returned too. A stored vector with the query's own ``label`` never is.
+    """
+    positions, ids, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    if queries.num_rows and stored.num_rows:
+        terms = pc.unique(pc.list_flatten(stored["terms"]))
+        labels = pc.unique(stored["label"]).drop_null()
+        shard, asked = _Shard(_Vectors(stored, terms, labels), stored["id"].to_numpy()), _Vectors(queries, terms, labels)
+        for position, floor in enumerate(queries["floor"].to_numpy()):
+            if asked.lengths[position]:
+                found, found_scores = shard.search(asked, position, floor, k)
+                positions.append(np.full(len(found), position))
+                ids.append(found)
+                scores.append(found_scores)
+    query = queries["query"].take(np.concatenate(positions))
+    return pa.table({"query": query, "id": np.concatenate(ids), "score": np.concatenate(scores)})
+
+
+class _Vectors:
+    """Rows of sparse vectors as flat arrays, with terms and labels numbered as in the shard."""
+
+    def __init__(self, table: pa.Table, terms: pa.Array, labels: pa.Array) -> None:
+        codes = pc.index_in(pc.list_flatten(table["terms"]), terms).fill_null(-1).to_numpy()
+        known = codes >= 0
+        self.labels = pc.index_in(table["label"], labels).fill_null(-1).to_numpy()
+        self.rows = np.repeat(np.arange(table.num_rows), pc.list_value_length(table["terms"]).to_numpy())[known]
+        self.terms = codes[known].astype(np.int64)
+        self.weights = pc.list_flatten(table["weights"]).to_numpy()[known]
+        self.lengths = np.bincount(self.rows, minlength=table.num_rows)
+        self.starts = self.lengths.cumsum() - self.lengths
+        squares = np.concatenate([[0.0], np.square(self.weights).cumsum()])
+        self.tails = np.sqrt(squares[(self.starts + self.lengths)[self.rows]] - squares[:-1] + SLACK)
+
+
+class _Shard:
+    """Stored vectors together with their posting lists, each list sorted by falling tail."""
+
+    def __init__(self, stored: _Vectors, ids: np.ndarray) -> None:
+        self.stored, self.ids = stored, ids
+        order = np.lexsort((ids[stored.rows], _sort_key(stored.terms, stored.tails.round(6))))
+        self.keys = _sort_key(stored.terms, stored.tails.round(6) + 1e-6)[order]
+        self.rows, self.weights = stored.rows[order], stored.weights[order]
+        self.lengths = np.bincount(stored.terms)
+        self.starts = self.lengths.cumsum() - self.lengths
+        self._query, self._partial = np.zeros(len(self.lengths)), np.zeros(len(ids))
+
+    def search(self, asked: _Vectors, position: int, floor: float, k: int | None) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(asked.starts[position], asked.starts[position] + asked.lengths[position])
+        terms, weights, label = asked.terms[own], asked.weights[own], asked.labels[position]
+        self._query[terms] = weights
+
+        seeds = self.rows[:0]
+        if k:
+            heaviest = terms[weights.argsort()[-SEED_TERMS:]]
+            leading = _spans(self.starts[heaviest], np.minimum(self.lengths[heaviest], k + 2))
+            seeds = self._allowed(self.rows[leading], label)
+            floor = max(floor, _kth_best(self._scores(seeds), k))
+
+        # Sum the postings that matter. What is skipped adds less than ``skipped`` to any score.
+        skipped = floor * SKIPPED_SHARE
+        least_tails = np.minimum(skipped / asked.tails[own], 1.5)
+        lengths = self.keys.searchsorted(_sort_key(terms, least_tails), "right") - self.starts[terms]
+        read = _spans(self.starts[terms], lengths)
+        touched = self.rows[read]
+        np.add.at(self._partial, touched, self.weights[read] * weights.repeat(lengths))
+
+        # Score in full only the rows that the skipped part could still carry over the line.
+        rows = self._allowed(touched[self._partial[touched] >= floor - skipped - SLACK], label)
+        floor = max(floor, _kth_best(self._partial[rows], k))
+        rows = np.union1d(rows[self._partial[rows] >= floor - skipped - SLACK], seeds)
+        scores = self._scores(rows)
+        self._query[terms], self._partial[touched] = 0.0, 0.0
+
+        best = np.lexsort((self.ids[rows], -scores.round(SCORE_DECIMALS)))[:k] if k else scores >= floor - SLACK
+        return self.ids[rows[best]], scores[best]
+
+    def _allowed(self, rows: np.ndarray, label: int) -> np.ndarray:
+        return np.unique(rows if label < 0 else rows[self.stored.labels[rows] != label])
+
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        lengths = self.stored.lengths[rows]
+        entries = _spans(self.stored.starts[rows], lengths)
+        products = self.stored.weights[entries] * self._query[self.stored.terms[entries]]
+        return np.add.reduceat(products, lengths.cumsum() - lengths)
+
+
+def _sort_key(terms: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """One number that rises with the term and, within a term, as the tail falls."""
+    return 2.0 * terms - tails
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several slices, one after the other."""
+    shifts = (starts - lengths.cumsum() + lengths).repeat(lengths)
+    return shifts + np.arange(len(shifts))
+
+
+def _kth_best(scores: np.ndarray, k: int | None) -> float:
+    return np.partition(scores, -k)[-k] if k and len(scores) >= k else 0.0
