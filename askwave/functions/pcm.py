@@ -72,4 +72,6 @@ def _levels(pcm: pa.Array) -> pa.Array:
         rms = np.sqrt(np.square(samples, dtype=np.int32).sum(dtype=np.int64) / len(samples))
         n_clipped = np.count_nonzero((samples == FULL_SCALE - 1) | (samples == -FULL_SCALE))
         rows.append((len(samples), peak, rms, n_clipped))
-    return pa.array(rows, pa.struct({"n_samples": pa.int64(), "peak": pa.int32(), "rms": pa.float64(), "n_clipped": pa.int64()}))
+    return pa.array(
+        rows, pa.struct({"n_samples": pa.int64(), "peak": pa.int32(), "rms": pa.float64(), "n_clipped": pa.int64()})
+    )

@@ -34,7 +34,9 @@ LAYOUT = pa.struct(
 
 def wav_file(pcm: Column | str) -> Column:
     """The bytes of a WAV file, with the usual 44-byte header, that holds microphone audio."""
-    audio_format = struct.pack(FORMAT_CHUNK, INTEGER_PCM, 1, SAMPLE_RATE, BYTES_PER_SECOND, SAMPLE_BYTES, 8 * SAMPLE_BYTES)
+    audio_format = struct.pack(
+        FORMAT_CHUNK, INTEGER_PCM, 1, SAMPLE_RATE, BYTES_PER_SECOND, SAMPLE_BYTES, 8 * SAMPLE_BYTES
+    )
     middle = b"WAVE" + struct.pack(CHUNK_HEADER, b"fmt ", len(audio_format)) + audio_format + b"data"
     size = F.octet_length(pcm)
     return F.concat(F.lit(b"RIFF"), _uint32(len(middle) + 4 + size), F.lit(middle), _uint32(size), pcm)

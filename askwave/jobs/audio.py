@@ -52,7 +52,10 @@ def import_wav_files(spark: SparkSession, wav_folder: str, output: str) -> DataF
         return version.write("audio", files, ["readable"], AUDIO_TABLE_OPTIONS)
 
 
-def list_pending_transcriptions(spark: SparkSession, wav_table_path: str, transcripts_path: str, output: str) -> DataFrame:
+def list_pending_transcriptions(
+    spark: SparkSession, wav_table_path: str, transcripts_path: str, output: str
+) -> DataFrame:
     """Write the list of stored recordings that still need the recognizer."""
-    pending = pending_transcriptions(decode_wav(WAV_FILES.read(spark, wav_table_path)), TRANSCRIPTS.read(spark, transcripts_path))
+    files = decode_wav(WAV_FILES.read(spark, wav_table_path))
+    pending = pending_transcriptions(files, TRANSCRIPTS.read(spark, transcripts_path))
     return publish(pending.select("path", "recording_id", "reason", "n_attempts", "duration_s"), output, "pending")

@@ -49,7 +49,8 @@ def find_unanswered_themes(
     threshold: float = CONFIDENT_SCORE,
 ) -> DataFrame:
     """Cluster the questions without a confident match; store the ``members`` and the ``clusters``."""
-    weak = fallback.weak_transcripts(TRANSCRIPTS.read(spark, transcripts_path), load_index(spark, index_path), threshold)
+    transcripts = TRANSCRIPTS.read(spark, transcripts_path)
+    weak = fallback.weak_transcripts(transcripts, load_index(spark, index_path), threshold)
     found = themes.find_themes(weak, n_clusters)
     with new_version(spark, output) as version:
         version.write("clusters", found.summary())
@@ -60,7 +61,8 @@ def learn_dense_index(spark: SparkSession, pairs_path: str, index_path: str, mod
     """Learn and save a compact vector index, and return its judged matches for the held-out pairs."""
     index = load_index(spark, index_path)
     dense.save_dense_index(dense.fit_dense_index(index), index, model_path)
-    matches = dense.dense_matches(_held_out(spark, pairs_path, index), "question", index, dense.load_dense_index(spark, model_path))
+    loaded = dense.load_dense_index(spark, model_path)
+    matches = dense.dense_matches(_held_out(spark, pairs_path, index), "question", index, loaded)
     return evaluation.with_verdicts(matches, index).select("qa_id", "matched_qa_id", "score", "is_correct")
 
 

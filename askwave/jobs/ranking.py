@@ -50,7 +50,13 @@ def rank_edge_files(
             lambda: edge_text.write_ranks(ranks, version.path("text")),
         )
     for row in ranking.trace.collect():
-        log.info("step %d: largest change %s, total %.6f, converged %s", row.step, row.max_change, row.total_rank, row.converged)
+        log.info(
+            "step %d: largest change %s, total %.6f, converged %s",
+            row.step,
+            row.max_change,
+            row.total_rank,
+            row.converged,
+        )
     for row in sorted(report, key=lambda row: row.position):
         log.info("%d. %s: %.6f", row.position, row.page, row.rank)
     return ranks
@@ -77,7 +83,8 @@ def rank_from_sources(
     with new_version(spark, output) as version:
         version.write("trace", ranking.trace.coalesce(1))
         # An address can be too long for a folder name, so the partitions are named by its hash.
-        return version.write("ranks", ranking.ranks.withColumn("source", F.md5("source_page")), ["source"]).drop("source")
+        keyed = ranking.ranks.withColumn("source", F.md5("source_page"))
+        return version.write("ranks", keyed, ["source"]).drop("source")
 
 
 def read_source_ranks(spark: SparkSession, output: str, source_page: str) -> DataFrame:
@@ -86,7 +93,9 @@ def read_source_ranks(spark: SparkSession, output: str, source_page: str) -> Dat
     return current_version(spark, output).read("ranks").where(F.col("source") == partition).drop("source")
 
 
-def compare_sources(spark: SparkSession, links_path: str, source_a: str, source_b: str, output: str, max_steps: int = 20) -> DataFrame:
+def compare_sources(
+    spark: SparkSession, links_path: str, source_a: str, source_b: str, output: str, max_steps: int = 20
+) -> DataFrame:
     """Store every page's rank from two sources side by side, with a ``report`` on each ranking."""
     graph = build_graph(PAGE_LINKS.read(spark, links_path))
     ranks = materialize(rank_pages(graph, [Run(source_a), Run(source_b)], Stopping(max_steps)).ranks, "ranks")
@@ -95,16 +104,22 @@ def compare_sources(spark: SparkSession, links_path: str, source_a: str, source_
         return version.write("comparison", rank_steps.compare_sources(ranks, source_a, source_b))
 
 
-def start_rank_table(spark: SparkSession, links_path: str, source_page: str | None, table_path: str, damping: float = DAMPING) -> DataFrame:
+def start_rank_table(
+    spark: SparkSession, links_path: str, source_page: str | None, table_path: str, damping: float = DAMPING
+) -> DataFrame:
     """Rank the pages from one source into a table that later crawls keep current."""
     edges, run = PAGE_LINKS.read(spark, links_path), Run(source_page, damping)
     ranks = rank_pages(build_graph(edges), [run]).ranks
-    return _save_rank_table(ranks.withColumn("previous_rank", F.lit(None).cast("double")), run, fingerprint(edges), table_path)
+    first = ranks.withColumn("previous_rank", F.lit(None).cast("double"))
+    return _save_rank_table(first, run, fingerprint(edges), table_path)
 
 
-def rerank_after_crawl(spark: SparkSession, links_path: str, crawl_folder: str, table_path: str, total_error: float = 0.001) -> DataFrame:
+def rerank_after_crawl(
+    spark: SparkSession, links_path: str, crawl_folder: str, table_path: str, total_error: float = 0.001
+) -> DataFrame:
     """Update the rank table for the edges in a folder of crawl files, which add to the link table."""
-    return update_rank_table(PAGE_LINKS.read(spark, links_path).union(edge_text.read_edges(spark, crawl_folder)), table_path, total_error)
+    edges = PAGE_LINKS.read(spark, links_path).union(edge_text.read_edges(spark, crawl_folder))
+    return update_rank_table(edges, table_path, total_error)
 
 
 def update_rank_table(edges: DataFrame, table_path: str, total_error: float = 0.001) -> DataFrame:

@@ -25,7 +25,9 @@ from askwave.sources.versions import new_version, publish
 SPEECH_FILE = "answer_%s.mp3"
 
 
-def transcribe_wav_files(spark: SparkSession, wav_folder: str, output: str, connect: Connect, concurrency: int = 8) -> DataFrame:
+def transcribe_wav_files(
+    spark: SparkSession, wav_folder: str, output: str, connect: Connect, concurrency: int = 8
+) -> DataFrame:
     """Store ``path, ts, text`` for every WAV file that holds audio.
 
     A call gets the file's bytes and returns its text, or None if nothing was understood. That and
@@ -34,7 +36,8 @@ def transcribe_wav_files(spark: SparkSession, wav_folder: str, output: str, conn
     files = read_files(spark, wav_folder).where(wav_layout("content").n_samples > 0)
     calls = call_once(files.toDF("key", "request"), Service(connect, concurrency=concurrency), f"{output}/calls")
     failure = F.when(F.isnotnull("error"), F.format_string(CONNECTION_MESSAGE, "error")).otherwise(UNRECOGNIZED_MESSAGE)
-    return publish(calls.select(F.col("key").alias("path"), "ts", F.coalesce("result", failure).alias("text")), output, "transcripts")
+    transcripts = calls.select(F.col("key").alias("path"), "ts", F.coalesce("result", failure).alias("text"))
+    return publish(transcripts, output, "transcripts")
 
 
 def generate_fallback_replies(
@@ -52,10 +55,13 @@ def generate_fallback_replies(
     A call gets the prompt and returns the reply. Equal prompts share one call. The new ``reply_id``s
     are the negated ``query_id``s less one, so they are stable and clear of the service's own.
     """
-    weak = fallback.weak_transcripts(TRANSCRIPTS.read(spark, transcripts_path), load_index(spark, index_path), threshold)
+    transcripts = TRANSCRIPTS.read(spark, transcripts_path)
+    weak = fallback.weak_transcripts(transcripts, load_index(spark, index_path), threshold)
     answered = FALLBACK_REPLIES.read(spark, replies_path).dropna(subset=["reply"]).select("query_id").distinct()
     waiting = fallback.fallback_requests(weak).join(answered, "query_id", "left_anti")
-    waiting = materialize(waiting.select("query_id", F.sha2("prompt", 256).alias("key"), F.col("prompt").alias("request")), "waiting")
+    waiting = materialize(
+        waiting.select("query_id", F.sha2("prompt", 256).alias("key"), F.col("prompt").alias("request")), "waiting"
+    )
     calls = call_once(waiting.drop("query_id"), Service(connect, concurrency=concurrency), f"{output}/calls")
     replies = lookup(waiting, calls, "key").select(
         F.bitwise_not("query_id").alias("reply_id"), "query_id", "ts", F.col("result").alias("reply"), "error"
@@ -93,6 +99,7 @@ def speak_answers(
     spoken = lookup(answers, calls.select("key", F.concat(F.lit(f"{base_url}/"), "result").alias("audio_url")), "key")
     fields = [*ANSWER_FIELDS, "audio_url"]
     with new_version(spark, output) as version:
-        stored = version.write("responses", responses.with_failures(spoken, transcripts).select("query_id", "status", "message", *fields))
+        answered = responses.with_failures(spoken, transcripts)
+        stored = version.write("responses", answered.select("query_id", "status", "message", *fields))
         stored.select(response_json(fields, keys=["query_id"])).write.text(version.path("json"))
     return stored

@@ -28,7 +28,8 @@ def answer_typed_questions(spark: SparkSession, typed_path: str, index_path: str
 def answer_transcripts(spark: SparkSession, transcripts_path: str, index_path: str, output: str) -> DataFrame:
     """Answer transcripts from the stored answers alone; recognizer failures become errors."""
     transcripts = TRANSCRIPTS.read(spark, transcripts_path)
-    answered = responses.with_failures(responses.stored_answers(transcripts, load_index(spark, index_path)), transcripts)
+    answers = responses.stored_answers(transcripts, load_index(spark, index_path))
+    answered = responses.with_failures(answers, transcripts)
     return publish(answered.select("query_id", "status", "message", *ANSWER_FIELDS), output, "responses")
 
 
@@ -65,7 +66,8 @@ def request_fallbacks(
     spark: SparkSession, transcripts_path: str, index_path: str, output: str, threshold: float = CONFIDENT_SCORE
 ) -> DataFrame:
     """Write the prompt for the outside service of every transcript without a confident match."""
-    weak = fallback.weak_transcripts(TRANSCRIPTS.read(spark, transcripts_path), load_index(spark, index_path), threshold)
+    transcripts = TRANSCRIPTS.read(spark, transcripts_path)
+    weak = fallback.weak_transcripts(transcripts, load_index(spark, index_path), threshold)
     return publish(fallback.fallback_requests(weak), output, "requests")
 
 
@@ -101,14 +103,17 @@ def write_responses(
     """Render every transcript's response, as the table ``responses`` and as lines under ``json``."""
     transcripts, replies = TRANSCRIPTS.read(spark, transcripts_path), FALLBACK_REPLIES.read(spark, replies_path)
     answers = responses.final_answers(transcripts, replies, load_index(spark, index_path), threshold)
-    rendered = responses.with_failures(answers, transcripts).select("query_id", "status", response_json().alias("response"))
+    answered = responses.with_failures(answers, transcripts)
+    rendered = answered.select("query_id", "status", response_json().alias("response"))
     with new_version(spark, output) as version:
         rendered = version.write("responses", rendered)
         rendered.select("response").write.text(version.path("json"))
     return rendered
 
 
-def report_days(spark: SparkSession, transcripts_path: str, replies_path: str, index_path: str, table_path: str) -> DataFrame:
+def report_days(
+    spark: SparkSession, transcripts_path: str, replies_path: str, index_path: str, table_path: str
+) -> DataFrame:
     """Count how each day's requests ended. The days in the input are replaced; other days stay."""
     transcripts, replies = TRANSCRIPTS.read(spark, transcripts_path), FALLBACK_REPLIES.read(spark, replies_path)
     table = KeyedTable(spark, table_path, key=["day"], partitioning="year(day)")

@@ -32,7 +32,11 @@ def import_csv(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
 
 
 def train_from_csv(
-    spark: SparkSession, csv_folder: str, index_path: str, test_share: float = corpus.TEST_SHARE, seed: int = corpus.SEED
+    spark: SparkSession,
+    csv_folder: str,
+    index_path: str,
+    test_share: float = corpus.TEST_SHARE,
+    seed: int = corpus.SEED,
 ) -> DataFrame:
     """Train and evaluate an index on CSV deliveries, and return a one-row summary.
 

@@ -78,7 +78,9 @@ def dense_matches(questions: DataFrame, text: str, index: Index, dense: DenseInd
 
     # A crowded cell is cut into tiles on both sides. There is one row per cell, so at most MAX_CELLS.
     n_tiles = F.ceil(F.count("*") / TILE_ROWS).cast("int")
-    tiling = probes.groupBy("cell").agg(n_tiles.alias("n_rows")).join(dense.vectors.groupBy("cell").agg(n_tiles.alias("n_columns")), "cell")
+    heights = probes.groupBy("cell").agg(n_tiles.alias("n_rows"))
+    widths = dense.vectors.groupBy("cell").agg(n_tiles.alias("n_columns"))
+    tiling = heights.join(widths, "cell")
     tiling = F.broadcast(materialize(tiling, "tiling"))
     left = _tiled(probes.join(tiling, "cell"), "query", own="row", every="column")
     right = _tiled(dense.vectors.join(tiling, "cell"), "id", own="column", every="row")
@@ -185,11 +187,14 @@ def _nearest_in_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
     stored = stored.sort_by("id")
     cosines = _cosines(_matrix(asked["vector"]), _matrix(stored["vector"]))
     nearest = cosines.round(SCORE_DECIMALS).argmax(axis=1)
-    return pa.table({"query": asked["query"], "matched_qa_id": stored["id"].take(nearest), "score": cosines.max(axis=1).clip(-1, 1)})
+    scores = cosines.max(axis=1).clip(-1, 1)
+    return pa.table({"query": asked["query"], "matched_qa_id": stored["id"].take(nearest), "score": scores})
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    left_lengths, right_lengths = (np.sqrt(np.square(side).sum(axis=1, dtype=np.float64)).clip(1) for side in (left, right))
+    left_lengths, right_lengths = (
+        np.sqrt(np.square(side).sum(axis=1, dtype=np.float64)).clip(1) for side in (left, right)
+    )
     return left @ right.T / left_lengths[:, None] / right_lengths
 
 

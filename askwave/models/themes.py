@@ -35,7 +35,8 @@ class Themes:
     def summary(self, n_terms: int = 10) -> DataFrame:
         """``cluster, n_questions, top_terms``: what an editor needs to name each theme."""
         top = top_per_key(self.centres, ["cluster"], [F.desc("weight"), "term"], n_terms)
-        named = top.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("position", "term")))["term"].alias("top_terms"))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+        named = top.groupBy("cluster").agg(in_order.alias("top_terms"))
         return self.members.groupBy("cluster").agg(F.count("*").alias("n_questions")).join(named, "cluster")
 
 
@@ -55,7 +56,8 @@ def find_themes(questions: DataFrame, n_clusters: int = N_CLUSTERS) -> Themes:
         if n_unsettled <= UNSETTLED_SHARE * seen["n"]:
             break
 
-    members = cleaned.withColumn("key", text_key("cleaned")).join(points, "key").select("query_id", "cluster", "similarity")
+    placed = cleaned.withColumn("key", text_key("cleaned")).join(points, "key")
+    members = placed.select("query_id", "cluster", "similarity")
     weights = centres.select("term", F.posexplode(F.array(*centres.columns[1:])).alias("cluster", "weight"))
     return Themes(members, weights.where(F.col("weight") > 0))
 
@@ -73,15 +75,16 @@ def _points(cleaned: DataFrame, n_questions: int, n_clusters: int) -> DataFrame:
 def _centres(points: DataFrame, n_clusters: int) -> DataFrame:
     """``term`` and a column per cluster: the sum of its points, scaled to length 1."""
     names = [f"centre{cluster}" for cluster in range(n_clusters)]
-    sums = (
-        points.select("cluster", "copies", F.inline("entries"))
-        .groupBy("term")
-        .agg(*(F.expr(f"sum(if(cluster = {cluster}, copies * weight, 0)) AS {name}") for cluster, name in enumerate(names)))
+    totals = (
+        F.expr(f"sum(if(cluster = {cluster}, copies * weight, 0)) AS {name}") for cluster, name in enumerate(names)
     )
-    sums, lengths = materialize_measured(sums, "centres", **{name: F.expr(f"sqrt(sum({name} * {name}))") for name in names})
+    sums = points.select("cluster", "copies", F.inline("entries")).groupBy("term").agg(*totals)
+    norms = {name: F.expr(f"sqrt(sum({name} * {name}))") for name in names}
+    sums, lengths = materialize_measured(sums, "centres", **norms)
     # As an array the lengths are data, not code, so every pass reuses the same compiled plan.
     divisors = F.lit([lengths[name] or 1.0 for name in names])
-    scaled = sums.select("term", F.zip_with(F.array(*names), divisors, lambda total, length: total / length).alias("unit"))
+    unit = F.zip_with(F.array(*names), divisors, lambda total, length: total / length)
+    scaled = sums.select("term", unit.alias("unit"))
     return scaled.selectExpr("term", *(f"unit[{cluster}] AS {name}" for cluster, name in enumerate(names)))
 
 
@@ -104,5 +107,6 @@ def _compare(points: DataFrame, centres: DataFrame) -> tuple[DataFrame, int]:
         (F.array_max("dots") - similarity).alias("shortfall"),
         F.coalesce((F.array_position(rounded, F.array_max(rounded)) - 1).cast("int"), "cluster").alias("nearest"),
     )
-    compared, seen = materialize_measured(compared, "points", unsettled=F.sum(F.when(F.col("shortfall") > MARGIN, F.col("copies"))))
+    unsettled = F.sum(F.when(F.col("shortfall") > MARGIN, F.col("copies")))
+    compared, seen = materialize_measured(compared, "points", unsettled=unsettled)
     return compared, seen["unsettled"] or 0

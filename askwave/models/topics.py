@@ -33,7 +33,8 @@ class TopicModel:
 def fit_topics(pairs: DataFrame) -> TopicModel:
     """Learn from the ``question`` of every pair that has a ``topic``."""
     labelled = pairs.dropna(subset=["topic"])
-    topics = [row.topic for row in labelled.groupBy("topic").count().orderBy(F.desc("count"), "topic").take(MAX_TOPICS + 1)]
+    by_use = labelled.groupBy("topic").count().orderBy(F.desc("count"), "topic")
+    topics = [row.topic for row in by_use.take(MAX_TOPICS + 1)]
     if len(topics) > MAX_TOPICS:
         raise ValueError(f"more than {MAX_TOPICS} different topics; they should be a fixed set of labels")
 
@@ -41,9 +42,13 @@ def fit_topics(pairs: DataFrame) -> TopicModel:
     counts = (
         labelled.select("topic", F.explode(_terms()).alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("n"), *(F.count_if(F.col("topic") != topic).alias(name) for name, topic in zip(columns, topics)))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.count_if(F.col("topic") != topic).alias(name) for name, topic in zip(columns, topics)),
+        )
     )
-    counts, totals = materialize_measured(counts, "topic-counts", n_terms=F.count("*"), **{name: F.sum(name) for name in columns})
+    sums = {name: F.sum(name) for name in columns}
+    counts, totals = materialize_measured(counts, "topic-counts", n_terms=F.count("*"), **sums)
     scales = {name: math.log((totals[name] or 0) + SMOOTHING * max(totals["n_terms"], 1)) for name in columns}
     weights = ((scales[name] - F.log(F.col(name) + SMOOTHING)).alias(name) for name in columns)
     return TopicModel(topics, counts.select("term", *weights))

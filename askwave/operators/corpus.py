@@ -102,7 +102,8 @@ def live_pairs(revisions: DataFrame) -> DataFrame:
 def apply_edits(pairs: DataFrame, edits: DataFrame) -> DataFrame:
     """The corpus after its edits. An edit replaces the whole pair, nulls included."""
     untouched = pairs.join(edits.select("qa_id").distinct(), "qa_id", "left_anti")
-    return untouched.select("qa_id", *PAIR_FIELDS).union(live_pairs(deciding_edits(edits)).select("qa_id", *PAIR_FIELDS))
+    edited = live_pairs(deciding_edits(edits))
+    return untouched.select("qa_id", *PAIR_FIELDS).union(edited.select("qa_id", *PAIR_FIELDS))
 
 
 def cleaning_losses(pairs: DataFrame) -> DataFrame:

@@ -63,6 +63,9 @@ def cut_frames(packets: DataFrame, ledger: DataFrame) -> DataFrame:
     mended = (
         pieces.where(~is_full())
         .groupBy("recording_id", "frame_no")
-        .agg(F.max("ts").alias("ts"), join_bytes(F.sort_array(F.collect_list(F.struct("stretch", "pcm")))["pcm"]).alias("pcm"))
+        .agg(
+            F.max("ts").alias("ts"),
+            join_bytes(F.sort_array(F.collect_list(F.struct("stretch", "pcm")))["pcm"]).alias("pcm"),
+        )
     )
     return pieces.where(is_full()).select(*mended.columns).union(mended)

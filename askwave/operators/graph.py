@@ -140,6 +140,7 @@ def build_graph(edges: DataFrame, path: str | None = None) -> LinkGraph:
         targets = pages.select(F.col("page").alias("dst"), F.col("node").alias("dst_node"))
         share = (F.col("n_links") / F.col("out_degree")).alias("share")
         joined = links.join(sources, "src", "left").join(targets, "dst", "left")
-        version.write("links", joined.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), "n_links", share))
+        by_node = joined.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), "n_links", share)
+        version.write("links", by_node)
         version.facts.update(size.get)
     return LinkGraph(version)

@@ -69,7 +69,8 @@ def fit_index(train: DataFrame, settings: IndexSettings = IndexSettings()) -> In
     rows, n_rows, first_qa_id = _keep_rows(_processed(train))
     vocabulary = materialize(tfidf.fit_vocabulary(rows, "question_processed", n_rows), "vocabulary")
     answer_vocabulary = tfidf.fit_vocabulary(rows, "answer", n_rows)
-    return Index(settings, n_rows, first_qa_id, rows, vocabulary, answer_vocabulary, _shards(rows, vocabulary, settings))
+    questions = _shards(rows, vocabulary, settings)
+    return Index(settings, n_rows, first_qa_id, rows, vocabulary, answer_vocabulary, questions)
 
 
 def refresh_index(index: Index, edits: DataFrame) -> Index:

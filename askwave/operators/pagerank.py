@@ -39,7 +39,9 @@ TRACE_SCHEMA = pa.schema(
         "converged": pa.bool_(),
     }
 )
-RANKS_SCHEMA = "source_page string, damping double, page string, rank double, iterations int, converged boolean, total_rank double"
+RANKS_SCHEMA = (
+    "source_page string, damping double, page string, rank double, iterations int, converged boolean, total_rank double"
+)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,9 @@ def rank_pages(
         identity = hashlib.sha256(repr((graph.stored.folder, group, stopping)).encode()).hexdigest()[:16]
         parts.append(_iterate(graph, group, restarts, restarts, stopping, f"{progress_path}/{identity}"))
     if not parts:
-        return Ranking(graph.spark.createDataFrame([], RANKS_SCHEMA), graph.spark.createDataFrame(TRACE_SCHEMA.empty_table()))
+        return Ranking(
+            graph.spark.createDataFrame([], RANKS_SCHEMA), graph.spark.createDataFrame(TRACE_SCHEMA.empty_table())
+        )
     return reduce(lambda a, b: Ranking(a.ranks.union(b.ranks), a.trace.union(b.trace)), parts)
 
 
@@ -117,7 +121,8 @@ def rank_by_demand(
     demand = _by_node(graph, demand, "demand")
     demand, total = materialize_measured(demand, "demand", demand=F.sum(_column(0)))
     restarts = demand.withColumn(_column(0), F.col(_column(0)) / (total["demand"] or 1))
-    ranks = _iterate(graph, [Run(None, damping)], restarts, restarts, stopping, scratch_path(graph.spark, "ranking")).ranks
+    path = scratch_path(graph.spark, "ranking")
+    ranks = _iterate(graph, [Run(None, damping)], restarts, restarts, stopping, path).ranks
     weights = restarts.join(graph.pages, "node").select("page", F.col(_column(0)).alias("weight"))
     return ranks.join(weights, "page", "left").fillna(0.0, ["weight"])
 
@@ -127,7 +132,8 @@ def rank_from_earlier(graph: LinkGraph, run: Run, earlier: DataFrame, total_erro
     at_source = graph.pages.where(F.col("page") == F.lit(run.source_page))
     restarts = rank_steps.initial_ranks(at_source, {_column(0): run.source_page}).select("node", _column(0))
     stopping = Stopping.within(total_error, run.damping)
-    return _iterate(graph, [run], restarts, _by_node(graph, earlier, "rank"), stopping, scratch_path(graph.spark, "ranking"))
+    start = _by_node(graph, earlier, "rank")
+    return _iterate(graph, [run], restarts, start, stopping, scratch_path(graph.spark, "ranking"))
 
 
 def _column(place: int) -> str:

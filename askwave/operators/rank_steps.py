@@ -83,7 +83,10 @@ def residuals(ranks: DataFrame, links: DataFrame, source_page: str | None, dampi
     restarts = initial_ranks(current.select("node", F.col("node").alias("page")), {"rank": source_page})
     changes = rank_changes(current, update_ranks(inflow, restarts, {"rank": damping}), ["node"], ["rank"])
     return changes.join(inflow.withColumnRenamed("rank", "inflow"), "node", "left").selectExpr(
-        "node AS page", "zeroifnull(inflow) AS inflow", "rank AS next_rank", f"if(rank_change >= {NOISE}, rank_change, 0) AS change"
+        "node AS page",
+        "zeroifnull(inflow) AS inflow",
+        "rank AS next_rank",
+        f"if(rank_change >= {NOISE}, rank_change, 0) AS change",
     )
 
 

@@ -25,8 +25,11 @@ HOPS_PER_SAVE = 8
 def reachable_pages(graph: LinkGraph, sources: Iterable[str]) -> DataFrame:
     """``source_page, page, hops`` for every reachable page, without a limit on the hops."""
     with link_loop(graph.stored) as loop:
-        parts = [_named(graph, _first_visits(graph, loop, group), group) for group in batched(sources, SOURCES_PER_PASS)]
-    return reduce(DataFrame.union, parts) if parts else graph.spark.createDataFrame([], "source_page string, page string, hops int")
+        parts = [
+            _named(graph, _first_visits(graph, loop, group), group) for group in batched(sources, SOURCES_PER_PASS)
+        ]
+    schema = "source_page string, page string, hops int"
+    return reduce(DataFrame.union, parts) if parts else graph.spark.createDataFrame([], schema)
 
 
 def _first_visits(graph: LinkGraph, loop: LinkLoop, sources: Sequence[str]) -> Version:

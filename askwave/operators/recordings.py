@@ -43,7 +43,8 @@ def recording_levels(recordings: DataFrame) -> DataFrame:
 
 def recognition_by_loudness(recordings: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Per band of loudness, how many complete recordings the recognizer heard but didn't understand."""
-    outcomes = latest_per_recording(transcripts).select("recording_id", transcript_status(F.col("text")).alias("status"))
+    status = transcript_status(F.col("text")).alias("status")
+    outcomes = latest_per_recording(transcripts).select("recording_id", status)
     return (
         recording_levels(recordings.where("complete"))
         .join(outcomes.where(F.col("status").isin("ok", "unrecognized")), "recording_id")

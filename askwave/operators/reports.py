@@ -91,7 +91,9 @@ def unanswered_questions(weak: DataFrame) -> DataFrame:
     )
 
 
-def unknown_terms(typed: DataFrame, transcripts: DataFrame, vocabulary: DataFrame, answer_vocabulary: DataFrame) -> DataFrame:
+def unknown_terms(
+    typed: DataFrame, transcripts: DataFrame, vocabulary: DataFrame, answer_vocabulary: DataFrame
+) -> DataFrame:
     """The terms that people use and the question vocabulary lacks, with how often they are used."""
     questions = typed.select("text", F.lit(True).alias("is_typed")).union(
         usable_transcripts(transcripts).select("text", F.lit(False))
@@ -177,4 +179,5 @@ def frequent_questions(transcripts: DataFrame, share: float = 0.003) -> DataFram
 def _spoken_questions(transcripts: DataFrame) -> DataFrame:
     """The usable transcripts, copies included, whose cleaned text isn't empty."""
     cleaned = transcripts.where(is_usable(F.col("text"))).withColumn("question_processed", clean_text("text"))
-    return cleaned.where(F.col("question_processed") != "").withColumn("question_hash", F.xxhash64("question_processed"))
+    worded = cleaned.where(F.col("question_processed") != "")
+    return worded.withColumn("question_hash", F.xxhash64("question_processed"))

@@ -172,7 +172,9 @@ def _scan_blocks(routed: DataFrame, stored: DataFrame, n_tasks: int, k: int | No
 
     # The work is in the scan, not in the bytes, so the partitions must not be merged by size; and
     # with twice as many partitions as blocks, few blocks hash to the same one.
-    left, right = (side.repartition(2 * n_tasks, "shard", "block").groupBy("shard", "block") for side in (routed, stored))
+    left, right = (
+        side.repartition(2 * n_tasks, "shard", "block").groupBy("shard", "block") for side in (routed, stored)
+    )
     query_type = routed.schema["query"].dataType.simpleString()
     return left.cogroup(right).applyInArrow(scan, f"query {query_type}, id bigint, score double")
 

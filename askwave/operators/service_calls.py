@@ -85,6 +85,8 @@ def _call(requests: DataFrame, service: Service) -> DataFrame:
                 except Exception as error:
                     results.append(None)
                     errors.append(str(error) or type(error).__name__)
-            yield pa.record_batch({"key": batch["key"], "result": pa.array(results, result_type), "error": pa.array(errors, pa.string())})
+            yield pa.record_batch(
+                {"key": batch["key"], "result": pa.array(results, result_type), "error": pa.array(errors, pa.string())}
+            )
 
     return requests.mapInArrow(call_each, f"key string, result {service.result_type}, error string")

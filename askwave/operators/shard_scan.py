@@ -32,7 +32,8 @@ def scan_shard(queries: pa.Table, stored: pa.Table, k: int | None) -> pa.Table:
     if queries.num_rows and stored.num_rows:
         terms = pc.unique(pc.list_flatten(stored["terms"]))
         labels = pc.unique(stored["label"]).drop_null()
-        shard, asked = _Shard(_Vectors(stored, terms, labels), stored["id"].to_numpy()), _Vectors(queries, terms, labels)
+        shard = _Shard(_Vectors(stored, terms, labels), stored["id"].to_numpy())
+        asked = _Vectors(queries, terms, labels)
         for position, floor in enumerate(queries["floor"].to_numpy()):
             if asked.lengths[position]:
                 found, found_scores = shard.search(asked, position, floor, k)

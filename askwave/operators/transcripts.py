@@ -21,7 +21,8 @@ def distinct_transcripts(transcripts: DataFrame) -> DataFrame:
 def classify_transcripts(transcripts: DataFrame) -> DataFrame:
     """Each transcript once, with its ``status`` and, unless that is ok, a ``message`` for the client."""
     text = F.col("text")
-    return distinct_transcripts(transcripts).withColumns({"status": transcript_status(text), "message": failure_message(text)})
+    verdict = {"status": transcript_status(text), "message": failure_message(text)}
+    return distinct_transcripts(transcripts).withColumns(verdict)
 
 
 def usable_transcripts(transcripts: DataFrame) -> DataFrame:
@@ -70,4 +71,5 @@ def lines_before_exit(typed: DataFrame) -> DataFrame:
     lines = drop_blank_lines(typed)
     place, is_exit = F.struct("ts", "query_id"), F.lower("text") == EXIT_WORD
     exits = lines.where(is_exit).groupBy("session_id").agg(F.min(place).alias("exit"))
-    return lookup(lines.where(~is_exit), exits, "session_id").where(F.isnull("exit") | (place < F.col("exit"))).drop("exit")
+    questions = lookup(lines.where(~is_exit), exits, "session_id")
+    return questions.where(F.isnull("exit") | (place < F.col("exit"))).drop("exit")

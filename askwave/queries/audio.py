@@ -74,7 +74,9 @@ def recognition_by_loudness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_transcriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored recordings that still need the recognizer."""
-    return audio.list_pending_transcriptions(spark, WAV_FILES.path(data_dir), TRANSCRIPTS.path(data_dir), scratch_path(spark, "pending"))
+    return audio.list_pending_transcriptions(
+        spark, WAV_FILES.path(data_dir), TRANSCRIPTS.path(data_dir), scratch_path(spark, "pending")
+    )
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:

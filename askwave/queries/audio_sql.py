@@ -6,8 +6,10 @@ FRAMES = """
     frames AS (
         SELECT recording_id, frame_no, arg_max(ts, seq) AS ts, string_agg(piece, '' ORDER BY seq) AS digits
         FROM (SELECT recording_id, frame_no, seq, ts,
-                     digits[2 * greatest(frame_no * 2048 - byte_offset, 0) + 1 : 2 * ((frame_no + 1) * 2048 - byte_offset)] AS piece
-              FROM (SELECT *, unnest(generate_series(byte_offset // 2048, (byte_offset + n_bytes - 1) // 2048)) AS frame_no
+                     digits[2 * greatest(frame_no * 2048 - byte_offset, 0) + 1
+                            : 2 * ((frame_no + 1) * 2048 - byte_offset)] AS piece
+              FROM (SELECT *, unnest(generate_series(byte_offset // 2048,
+                                                     (byte_offset + n_bytes - 1) // 2048)) AS frame_no
                     FROM ledger WHERE n_bytes > 0))
         GROUP BY recording_id, frame_no HAVING sum(length(piece)) = 4096)"""
 
@@ -31,7 +33,8 @@ DECODE_SAMPLES = f"WITH {LEDGER}, {FRAMES} SELECT recording_id, frame_no, {SAMPL
 
 ASSEMBLE_RECORDINGS = f"""
 WITH {LEDGER}, {recordings()}
-SELECT recording_id, n_packets, n_sent - n_packets AS n_ignored, n_frames, leftover_bytes, complete, md5(unhex(digits)) AS pcm_md5
+SELECT recording_id, n_packets, n_sent - n_packets AS n_ignored, n_frames, leftover_bytes, complete,
+       md5(unhex(digits)) AS pcm_md5
 FROM recordings JOIN (SELECT recording_id, count(*) AS n_sent FROM ledger GROUP BY 1) USING (recording_id)"""
 
 # The format chunk's size and fields: PCM, one channel, 16,000 Hz, 32,000 bytes a second, two bytes, 16 bits.
@@ -47,7 +50,8 @@ FROM recordings"""
 
 RECORDING_PROGRESS = f"""
 WITH {LEDGER}, {FRAMES}, {recordings()}
-SELECT recording_id, frame_no + 1 AS frames_done, 156 AS target_frames, (epoch_us(ts) - epoch_us(started)) / 1e6 AS elapsed_s
+SELECT recording_id, frame_no + 1 AS frames_done, 156 AS target_frames,
+       (epoch_us(ts) - epoch_us(started)) / 1e6 AS elapsed_s
 FROM frames JOIN recordings USING (recording_id)
 JOIN (SELECT recording_id, arg_min(ts, seq) AS started FROM ledger GROUP BY 1) USING (recording_id)
 WHERE frame_no < n_frames AND frame_no % 10 = 9"""

@@ -88,7 +88,8 @@ EVALUATED = f"""
         FROM test t JOIN best b ON b.query_id = t.qa_id LEFT JOIN answer_cosines ON id = t.qa_id)"""
 
 EDITED = """
-    deciding AS (SELECT * FROM qa_edits QUALIFY row_number() OVER (PARTITION BY qa_id ORDER BY ts DESC, edit_id DESC) = 1),
+    deciding AS (SELECT * FROM qa_edits
+        QUALIFY row_number() OVER (PARTITION BY qa_id ORDER BY ts DESC, edit_id DESC) = 1),
     edited AS (
         SELECT qa_id, question, answer, link, topic, ts AS edited_at, edit_id FROM deciding WHERE NOT is_deleted
         UNION ALL
@@ -96,7 +97,8 @@ EDITED = """
 
 CLASSIFIED = """
     classified AS (
-        SELECT *, CASE status WHEN 'ok' THEN NULL WHEN 'no_audio' THEN 'Không thu được âm thanh' ELSE text END AS message
+        SELECT *, CASE status WHEN 'ok' THEN NULL WHEN 'no_audio' THEN 'Không thu được âm thanh' ELSE text END
+            AS message
         FROM (SELECT DISTINCT *,
                      CASE WHEN text IS NULL THEN 'no_audio' WHEN text = '' THEN 'empty'
                           WHEN contains(text, 'Không thể nhận diện') THEN 'unrecognized'
@@ -111,7 +113,8 @@ SPOKEN_MATCHES = f"{CLASSIFIED}, {index()}, {matches(USABLE)}"
 MERGED = f"""
     {SPOKEN_MATCHES},
     last_results AS (
-        SELECT * FROM fallback_replies QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY ts DESC, reply_id DESC) = 1),
+        SELECT * FROM fallback_replies
+        QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY ts DESC, reply_id DESC) = 1),
     merged AS (
         SELECT query_id,
                CASE WHEN confident THEN 'corpus' WHEN reply IS NOT NULL THEN 'replied'
@@ -128,7 +131,9 @@ CRAWLED = f"""
     SELECT fields[1] AS src, fields[2] AS dst
     FROM (SELECT regexp_extract_all(line, '[^{WHITE_SPACE}]+') AS fields FROM edge_lines) WHERE len(fields) >= 2"""
 
-FROM_FIRST_SOURCE = "SELECT 0 AS run, 0.85::DOUBLE AS d, min(source_page) AS page, 1::DOUBLE AS weight FROM source_pages"
+FROM_FIRST_SOURCE = (
+    "SELECT 0 AS run, 0.85::DOUBLE AS d, min(source_page) AS page, 1::DOUBLE AS weight FROM source_pages"
+)
 
 
 def graph(edges: str = LINKED) -> str:
@@ -153,12 +158,14 @@ def rankings(restarts: str = FROM_FIRST_SOURCE, max_steps: int = 100, edges: str
         SELECT run, d, step + 1, page, sum(rank) FROM (
             SELECT run, d, step, dst AS page, d * rank * share AS rank FROM walk JOIN links ON page = src
             UNION ALL
-            SELECT run, d, step, page, (1 - d) * weight FROM (SELECT DISTINCT run, step FROM walk) JOIN restarts USING (run))
+            SELECT run, d, step, page, (1 - d) * weight FROM (SELECT DISTINCT run, step FROM walk)
+            JOIN restarts USING (run))
         WHERE step < {max_steps} GROUP BY run, d, step, page),
     measured AS (
         SELECT run, step, max(abs(coalesce(a.rank, 0) - coalesce(b.rank, 0))) AS change,
                sum(a.rank) AS total_rank, count(*) FILTER (a.rank > 0) AS n_reached
-        FROM walk a FULL JOIN (SELECT run, step + 2 AS step, page, rank FROM walk) b USING (run, step, page) GROUP BY run, step),
+        FROM walk a FULL JOIN (SELECT run, step + 2 AS step, page, rank FROM walk) b USING (run, step, page)
+        GROUP BY run, step),
     all_steps AS (
         SELECT run, step::INT AS step, if(step >= 2, if(change >= 1e-12, change, 0), NULL) AS max_change,
                coalesce(total_rank, 0) AS total_rank, coalesce(n_reached, 0) AS n_reached,

@@ -27,7 +27,8 @@ def clean_text_light(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of every cleaned stored question, numbered from 1."""
     terms = F.posexplode(text.tokenize(text.clean_text("question"))).alias("place", "term")
-    return stored_pairs(spark, data_dir).select("qa_id", terms).select("qa_id", (F.col("place") + 1).alias("position"), "term")
+    listed = stored_pairs(spark, data_dir).select("qa_id", terms)
+    return listed.select("qa_id", (F.col("place") + 1).alias("position"), "term")
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +83,6 @@ def export_processed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_corpus_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus table after inserts, updates and deletions have been merged in."""
-    return training.merge_corpus_edits(spark, QA_PAIRS.path(data_dir), QA_EDITS.path(data_dir), scratch_path(spark, "corpus"))
+    return training.merge_corpus_edits(
+        spark, QA_PAIRS.path(data_dir), QA_EDITS.path(data_dir), scratch_path(spark, "corpus")
+    )

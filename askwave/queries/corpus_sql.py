@@ -13,7 +13,8 @@ FROM (SELECT qa_id, {terms(cleaned("question"))} AS terms FROM qa_pairs)"""
 CLEANING_LOSSES = f"""
 SELECT qa_id, len(whole) AS n_before, len(kept) AS n_after,
        list_sort(list_distinct([term FOR term IN whole IF NOT list_contains(kept, term)])) AS lost_terms
-FROM (SELECT qa_id, {terms(cleaned("question", keep_later_questions=True))} AS whole, {terms(cleaned("question"))} AS kept
+FROM (SELECT qa_id, {terms(cleaned("question", keep_later_questions=True))} AS whole,
+             {terms(cleaned("question"))} AS kept
       FROM qa_pairs)
 WHERE len(kept) < len(whole)"""
 
@@ -25,7 +26,8 @@ FROM qa_pairs"""
 
 SPLIT_EXACT_SIZE = f"""
 SELECT qa_id,
-       if(row_number() OVER (ORDER BY md5('42:' || qa_id), qa_id) <= ceil(count(*) OVER () / 5), 'test', 'train') AS split
+       if(row_number() OVER (ORDER BY md5('42:' || qa_id), qa_id) <= ceil(count(*) OVER () / 5),
+          'test', 'train') AS split
 FROM qa_pairs WHERE {IS_COMPLETE}"""
 
 FIT_VOCABULARIES = f"""
@@ -34,7 +36,8 @@ SELECT 'question' AS field, * FROM vocabulary UNION ALL SELECT 'answer', * FROM
 
 ANSWER_VECTORS = f"""
 WITH {index()}
-SELECT id AS qa_id, term, tf, plain_weight AS weight FROM ({vectors("train", "qa_id", "answer", "answer_vocabulary")})"""
+SELECT id AS qa_id, term, tf, plain_weight AS weight
+FROM ({vectors("train", "qa_id", "answer", "answer_vocabulary")})"""
 
 BUILD_INDEX = f"WITH {index()} SELECT id AS qa_id, term, tf, plain_weight, weight FROM stored"
 
@@ -42,6 +45,7 @@ REFRESH_INDEX = f"WITH {EDITED}, {index('edited')} SELECT id AS qa_id, term, tf,
 
 EXPORT_PROCESSED_CORPUS = f"""
 WITH {index()}
-SELECT qa_id, question, answer, link, nullif(topic, '') AS topic, {cleaned("question")} AS question_processed FROM train"""
+SELECT qa_id, question, answer, link, nullif(topic, '') AS topic, {cleaned("question")} AS question_processed
+FROM train"""
 
 APPLY_CORPUS_EDITS = f"WITH {EDITED} SELECT * EXCLUDE (edit_id) FROM edited"

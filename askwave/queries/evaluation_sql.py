@@ -61,5 +61,6 @@ SELECT query_id,
             WHEN a.confident AND (a.answer <> b.answer OR a.link <> b.link) THEN 'different' END AS change,
        a.qa_id AS old_qa_id, a.score AS old_score, b.qa_id AS new_qa_id, b.score AS new_score
 FROM (WITH {TYPED_MATCHES} FROM best) a
-JOIN (WITH {EDITED}, {index("edited")}, {matches("SELECT query_id, text FROM typed_questions")} FROM best) b USING (query_id)
+JOIN (WITH {EDITED}, {index("edited")}, {matches("SELECT query_id, text FROM typed_questions")}
+    FROM best) b USING (query_id)
 WHERE change IS NOT NULL"""

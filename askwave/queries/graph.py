@@ -50,7 +50,9 @@ def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_source_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """An independent ranking of all pages for every source page, computed in one run."""
-    ranks = ranking.rank_from_sources(spark, PAGE_LINKS.path(data_dir), SOURCE_PAGES.path(data_dir), scratch_path(spark, "ranks"))
+    ranks = ranking.rank_from_sources(
+        spark, PAGE_LINKS.path(data_dir), SOURCE_PAGES.path(data_dir), scratch_path(spark, "ranks")
+    )
     return ranks.select("source_page", "page", "rank", "iterations", "converged")
 
 
@@ -83,7 +85,8 @@ def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     source = first_source(spark, data_dir)
     ranks = pagerank.rank_pages(link_graph(spark, data_dir), [Run(source, damping) for damping in SWEPT_DAMPINGS]).ranks
     percent = F.round(F.col("damping") * 100).cast("int").alias("damping_pct")
-    return rank_steps.top_ranked(ranks, ["damping"], 5).select(percent, "position", "page", "rank", "total_rank", "iterations", "converged")
+    top = rank_steps.top_ranked(ranks, ["damping"], 5)
+    return top.select(percent, "position", "page", "rank", "total_rank", "iterations", "converged")
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +125,8 @@ def rerank_after_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten further pages for every answer page, by estimated personalized rank."""
-    return walks.related_pages(link_graph(spark, data_dir), QA_PAIRS.load(spark, data_dir).select(F.col("link").alias("page")))
+    answer_pages = QA_PAIRS.load(spark, data_dir).select(F.col("link").alias("page"))
+    return walks.related_pages(link_graph(spark, data_dir), answer_pages)
 
 
 def _shared_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ WITH RECURSIVE {rankings(FROM_EVERY_SOURCE)}
 SELECT run AS source_page, step, max_change, total_rank, n_reached, converged FROM trace"""
 
 RANK_MASS = f"""
-WITH RECURSIVE {rankings(FROM_EVERY_SOURCE)} SELECT run AS source_page, sum(rank) AS total_rank FROM ranks GROUP BY run"""
+WITH RECURSIVE {rankings(FROM_EVERY_SOURCE)} SELECT run AS source_page, sum(rank) AS total_rank FROM ranks
+GROUP BY run"""
 
 TOP_PAGES_PER_SOURCE = f"""
 WITH RECURSIVE {rankings(FROM_EVERY_SOURCE, max_steps=50)}
@@ -73,7 +74,8 @@ SELECT run AS damping_pct, {POSITION}, page, rank, total_rank, iterations, conve
 
 RANK_CONTRIBUTIONS = f"""
 WITH RECURSIVE {rankings()}
-SELECT src, dst, n_links, rank * share AS contribution, rank * share / sum(rank * share) OVER (PARTITION BY dst) AS inflow_share
+SELECT src, dst, n_links, rank * share AS contribution,
+       rank * share / sum(rank * share) OVER (PARTITION BY dst) AS inflow_share
 FROM links JOIN ranks ON page = src WHERE rank > 0"""
 
 RANK_RESIDUALS = f"""
@@ -90,4 +92,5 @@ AT_SERVED_PAGES = f"""
     FROM pages LEFT JOIN ({LINK_USAGE}) ON link = page"""
 
 DEMAND_WEIGHTED_PAGERANK = f"""
-WITH RECURSIVE {rankings(AT_SERVED_PAGES)} SELECT page, weight, rank, iterations FROM ranks JOIN restarts USING (page)"""
+WITH RECURSIVE {rankings(AT_SERVED_PAGES)} SELECT page, weight, rank, iterations FROM ranks
+JOIN restarts USING (page)"""

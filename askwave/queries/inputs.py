@@ -37,7 +37,8 @@ def link_graph(spark: SparkSession, data_dir: str) -> LinkGraph:
 
 
 def lowest_sources(spark: SparkSession, data_dir: str, n: int) -> list[str]:
-    return [row.source_page for row in SOURCE_PAGES.load(spark, data_dir).dropna().distinct().orderBy("source_page").take(n)]
+    sources = SOURCE_PAGES.load(spark, data_dir).dropna().distinct()
+    return [row.source_page for row in sources.orderBy("source_page").take(n)]
 
 
 def first_source(spark: SparkSession, data_dir: str) -> str | None:

@@ -2,7 +2,9 @@
 
 from askwave.queries.common_sql import TYPED_MATCHES, index, matches, rankings, stripped
 
-DROP_BLANK_QUERIES = f"SELECT * FROM (SELECT query_id, {stripped('text')} AS text FROM typed_questions) WHERE text <> ''"
+DROP_BLANK_QUERIES = (
+    f"SELECT * FROM (SELECT query_id, {stripped('text')} AS text FROM typed_questions) WHERE text <> ''"
+)
 
 VECTORIZE_QUERIES = f"WITH {TYPED_MATCHES} SELECT id AS query_id, term, tf, plain_weight AS weight FROM asked_terms"
 
@@ -44,7 +46,8 @@ COMPARE_WEIGHTINGS = f"""
 SELECT query_id, a.qa_id, a.score, b.qa_id AS plain_qa_id, b.score AS plain_score,
        a.qa_id IS DISTINCT FROM b.qa_id AS match_changed, a.confident <> b.confident AS route_changed
 FROM (WITH {TYPED_MATCHES} FROM best) a
-JOIN (WITH {index()}, {matches("SELECT query_id, text FROM typed_questions", "plain_weight")} FROM best) b USING (query_id)"""
+JOIN (WITH {index()}, {matches("SELECT query_id, text FROM typed_questions", "plain_weight")}
+    FROM best) b USING (query_id)"""
 
 RERANK_MATCHES_BY_PAGE_RANK = f"""
 WITH RECURSIVE {TYPED_MATCHES}, {rankings()}

@@ -12,19 +12,27 @@ from askwave.sources.tables import QA_PAIRS, TRANSCRIPTS
 
 def learn_match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out match with the learned chance that a match of its score is right."""
-    return learning.learn_match_confidence(spark, QA_PAIRS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "model"))
+    return learning.learn_match_confidence(
+        spark, QA_PAIRS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "model")
+    )
 
 
 def learn_question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic, learned from the editors' labels, for every complete pair."""
-    return learning.learn_topics(spark, QA_PAIRS.path(data_dir), scratch_path(spark, "model"), scratch_path(spark, "topics"))
+    return learning.learn_topics(
+        spark, QA_PAIRS.path(data_dir), scratch_path(spark, "model"), scratch_path(spark, "topics")
+    )
 
 
 def cluster_unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme of every spoken question that the corpus can't answer."""
-    return learning.find_unanswered_themes(spark, TRANSCRIPTS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "themes"))
+    return learning.find_unanswered_themes(
+        spark, TRANSCRIPTS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "themes")
+    )
 
 
 def learn_dense_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out question's match in a learned space of 256 dimensions, judged like term matching."""
-    return learning.learn_dense_index(spark, QA_PAIRS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "model"))
+    return learning.learn_dense_index(
+        spark, QA_PAIRS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "model")
+    )

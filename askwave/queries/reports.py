@@ -26,14 +26,16 @@ def fallback_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spoken questions that the corpus can't answer, with their demand, so editors know what to write."""
-    return reports.unanswered_questions(fallback.weak_transcripts(TRANSCRIPTS.load(spark, data_dir), fitted_index(spark, data_dir)))
+    weak = fallback.weak_transcripts(TRANSCRIPTS.load(spark, data_dir), fitted_index(spark, data_dir))
+    return reports.unanswered_questions(weak)
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that people use and the index ignores."""
     train, _ = corpus.train_and_test(stored_pairs(spark, data_dir))
     vocabularies = document_frequencies(train, clean_text("question")), document_frequencies(train, "answer")
-    return reports.unknown_terms(spread(TYPED_QUESTIONS.load(spark, data_dir)), TRANSCRIPTS.load(spark, data_dir), *vocabularies)
+    typed = spread(TYPED_QUESTIONS.load(spark, data_dir))
+    return reports.unknown_terms(typed, TRANSCRIPTS.load(spark, data_dir), *vocabularies)
 
 
 def link_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,10 @@ WHERE question_processed <> '' GROUP BY 1"""
 
 UNKNOWN_TERMS = f"""
 WITH {CLASSIFIED}, {index()},
-questions AS (SELECT query_id, text, true AS typed FROM typed_questions UNION ALL SELECT query_id, text, false FROM ({USABLE}))
-SELECT term, count(DISTINCT query_id) FILTER (typed) AS n_typed, count(DISTINCT query_id) FILTER (NOT typed) AS n_spoken,
+questions AS (SELECT query_id, text, true AS typed FROM typed_questions
+              UNION ALL SELECT query_id, text, false FROM ({USABLE}))
+SELECT term, count(DISTINCT query_id) FILTER (typed) AS n_typed,
+       count(DISTINCT query_id) FILTER (NOT typed) AS n_spoken,
        count(*) AS n_occurrences, term IN (SELECT term FROM answer_vocabulary) AS in_answers
 FROM (SELECT query_id, typed, unnest({terms(cleaned("text"))}) AS term FROM questions)
 ANTI JOIN vocabulary USING (term) GROUP BY term"""

@@ -24,12 +24,16 @@ def route_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_typed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer for every line typed at the prompt, honouring blank lines and exit."""
-    return serving.answer_typed_questions(spark, TYPED_QUESTIONS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "answers"))
+    return serving.answer_typed_questions(
+        spark, TYPED_QUESTIONS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "answers")
+    )
 
 
 def answer_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A response for every transcript from the stored answers alone."""
-    return serving.answer_transcripts(spark, TRANSCRIPTS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "responses"))
+    return serving.answer_transcripts(
+        spark, TRANSCRIPTS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "responses")
+    )
 
 
 def answer_voice_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,9 @@ def answer_voice_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt for the outside service of every transcript without a confident match."""
-    return serving.request_fallbacks(spark, TRANSCRIPTS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "requests"))
+    return serving.request_fallbacks(
+        spark, TRANSCRIPTS.path(data_dir), saved_index(spark, data_dir), scratch_path(spark, "requests")
+    )
 
 
 def merge_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

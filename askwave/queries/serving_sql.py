@@ -1,12 +1,23 @@
 """What the serving queries return, in DuckDB SQL."""
 
-from askwave.queries.common_sql import CLASSIFIED, LEDGER, MERGED, SPOKEN_MATCHES, cleaned, index, matches, recordings, stripped
+from askwave.queries.common_sql import (
+    CLASSIFIED,
+    LEDGER,
+    MERGED,
+    SPOKEN_MATCHES,
+    cleaned,
+    index,
+    matches,
+    recordings,
+    stripped,
+)
 from askwave.queries.matching_sql import SHARED_TERMS
 
 CLASSIFY_TRANSCRIPTS = f"WITH {CLASSIFIED} SELECT query_id, status, message FROM classified"
 
 ROUTE_BY_CONFIDENCE = f"""
-WITH {SPOKEN_MATCHES} SELECT query_id, if(confident, 'corpus', 'fallback') AS route, score AS similarity_score FROM best"""
+WITH {SPOKEN_MATCHES} SELECT query_id, if(confident, 'corpus', 'fallback') AS route, score AS similarity_score
+FROM best"""
 
 LINES_BEFORE_EXIT = f"""
     SELECT query_id, text FROM (SELECT * REPLACE ({stripped("text")} AS text) FROM typed_questions) WHERE text <> ''

@@ -23,13 +23,15 @@ def stream_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "recordings")
     recordings.record_stream(spark, AUDIO_PACKETS.path(data_dir), output).awaitTermination()
     recordings.close_open_recordings(spark, output)
-    return recordings.delivered_recordings(spark, output).select("recording_id", "n_packets", "n_frames", "complete", "pcm_md5")
+    delivered = recordings.delivered_recordings(spark, output)
+    return delivered.select("recording_id", "n_packets", "n_frames", "complete", "pcm_md5")
 
 
 def stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response to each transcript of a stream: error, stored answer or fallback."""
     output = scratch_path(spark, "responses")
-    answers.serve_transcripts(spark, TRANSCRIPTS.path(data_dir), saved_index(spark, data_dir), output).awaitTermination()
+    index_path = saved_index(spark, data_dir)
+    answers.serve_transcripts(spark, TRANSCRIPTS.path(data_dir), index_path, output).awaitTermination()
     return answers.served_responses(spark, output).read().drop("status", "input_question")
 
 
@@ -37,7 +39,8 @@ def stream_fallback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weak question with the outside result that came within ten minutes, if any did."""
     output, inputs = scratch_path(spark, "fallbacks"), (TRANSCRIPTS.path(data_dir), FALLBACK_REPLIES.path(data_dir))
     answers.settle_fallbacks(spark, *inputs, saved_index(spark, data_dir), output).awaitTermination()
-    return answers.settled_fallbacks(spark, output).read().select("query_id", "route", "reply_id", "answer", "similarity_score")
+    settled = answers.settled_fallbacks(spark, output).read()
+    return settled.select("query_id", "route", "reply_id", "answer", "similarity_score")
 
 
 def stream_packet_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ SELECT recording_id, n_packets, n_frames, complete, md5(unhex(digits)) AS pcm_md
 
 STREAM_ANSWERS = f"""
 WITH {SPOKEN_MATCHES}
-SELECT query_id, CASE WHEN confident THEN 'corpus' WHEN NOT confident THEN 'fallback' ELSE 'error' END AS route, message,
+SELECT query_id, CASE WHEN confident THEN 'corpus' WHEN NOT confident THEN 'fallback' ELSE 'error' END AS route,
+       message,
        if(confident, matched_question, best.text) AS matched_question, if(confident, answer, NULL) AS answer,
        if(NOT confident, '', link) AS link, score AS similarity_score
 FROM classified LEFT JOIN best USING (query_id)"""
@@ -25,14 +26,17 @@ WITH {SPOKEN_MATCHES}
 SELECT b.query_id,
        CASE WHEN reply IS NOT NULL THEN 'replied' WHEN reply_id IS NOT NULL THEN 'failed' ELSE 'timed_out' END AS route,
        reply_id, coalesce(reply, error) AS answer, if(reply IS NULL, score, 0) AS similarity_score
-FROM best b LEFT JOIN fallback_replies r ON r.query_id = b.query_id AND epoch_us(r.ts) - epoch_us(b.ts) BETWEEN 0 AND 600000000
+FROM best b LEFT JOIN fallback_replies r
+    ON r.query_id = b.query_id AND epoch_us(r.ts) - epoch_us(b.ts) BETWEEN 0 AND 600000000
 WHERE NOT confident
 QUALIFY row_number() OVER (PARTITION BY b.query_id ORDER BY r.ts DESC, reply_id DESC) = 1"""
 
 STREAM_PACKET_RATES = f"""
 WITH {LEDGER}
-SELECT to_timestamp(floor(epoch_us(ts) / 60e6) * 60) AS window_start, coalesce(sender, '') AS sender, count(*) AS n_packets,
-       sum(n_bytes)::BIGINT AS n_bytes, count(*) FILTER (n_bytes <> 2048) AS n_irregular, sum(n_bytes) / 32000 AS audio_s
+SELECT to_timestamp(floor(epoch_us(ts) / 60e6) * 60) AS window_start, coalesce(sender, '') AS sender,
+       count(*) AS n_packets,
+       sum(n_bytes)::BIGINT AS n_bytes, count(*) FILTER (n_bytes <> 2048) AS n_irregular,
+       sum(n_bytes) / 32000 AS audio_s
 FROM ledger GROUP BY 1, 2"""
 
 STREAM_TRANSCRIPT_STATUS = f"""
@@ -44,4 +48,5 @@ SELECT to_timestamp(floor(epoch_us(ts) / 3600e6) * 3600) AS window_start, count(
 FROM classified GROUP BY 1"""
 
 STREAM_CORPUS_EDITS = f"""
-WITH {EDITED} SELECT qa_id, {cleaned("question")} AS question_processed, answer, link, edit_id FROM edited WHERE {IS_COMPLETE}"""
+WITH {EDITED} SELECT qa_id, {cleaned("question")} AS question_processed, answer, link, edit_id FROM edited
+WHERE {IS_COMPLETE}"""

@@ -26,6 +26,7 @@ FIELD = rf'(?:"{IN_QUOTES}"?+)?+{PLAIN}'
 CLOSED_FIELD = rf'(?:"{IN_QUOTES}"|(?!")){PLAIN}'
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 CLOSED_RECORD = rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\z"
+LEADING_BYTE_ORDER_MARK = "\\A\N{BYTE ORDER MARK}"
 
 EXPORT_SCHEMA = "qa_id bigint, question string, answer string, link string, topic string, question_processed string"
 # Doubled quotes, no trimming, and a fixed line end so that CR and LF inside fields stay as they are.
@@ -62,7 +63,7 @@ def parse_deliveries(files: DataFrame, optional: Sequence[str] = ()) -> Deliveri
     file that was cut off inside quotes. So each file is split with regular expressions instead.
     Like any CSV with line breaks in fields, this is parallel over files, not within one.
     """
-    text = F.regexp_replace(F.col("content").cast("string"), r"\A﻿", "")
+    text = F.regexp_replace(F.col("content").cast("string"), LEADING_BYTE_ORDER_MARK, "")
     split = files.select(
         "path",
         F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"),
@@ -75,7 +76,8 @@ def parse_deliveries(files: DataFrame, optional: Sequence[str] = ()) -> Deliveri
         .when(F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), "header")) > 0, "missing_column")
     )
     body = F.when(F.isnull("reason"), F.slice("records", 2, F.size("records")))
-    records = split.withColumn("reason", file_problem).select("path", "header", "reason", F.posexplode_outer(body).alias("place", "record"))
+    each_record = F.posexplode_outer(body).alias("place", "record")
+    records = split.withColumn("reason", file_problem).select("path", "header", "reason", each_record)
     records = records.withColumn("fields", _fields(F.col("record")))
 
     names, too_long = [*REQUIRED_FIELDS, *optional], F.size("fields") > F.size("header")

@@ -31,7 +31,12 @@ DECIDED_BY = ["reply_ts", "reply_id"]
 
 
 def serve_transcripts(
-    spark: SparkSession, transcripts_path: str, index_path: str, output: str, threshold: float = CONFIDENT_SCORE, pace: Pace = Pace()
+    spark: SparkSession,
+    transcripts_path: str,
+    index_path: str,
+    output: str,
+    threshold: float = CONFIDENT_SCORE,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Answer each transcript once: its response goes out as JSON, and the prompt of a weak match to a table."""
     index = load_index(spark, index_path)
@@ -42,7 +47,8 @@ def serve_transcripts(
         answered = materialize(responses.with_failures(routed, batch).fillna("error", ["route"]), "responses")
         served_responses(spark, output).add(number, answered)
         weak = answered.where(F.col("route") == "fallback")
-        fallback_prompts(spark, output).add(number, fallback.fallback_requests(weak, "input_question", "similarity_score"))
+        prompts = fallback.fallback_requests(weak, "input_question", "similarity_score")
+        fallback_prompts(spark, output).add(number, prompts)
 
     transcripts = TRANSCRIPTS.stream(stateful_session(spark), transcripts_path, pace.files_per_batch)
     return start(first_deliveries(transcripts, ["query_id"], pace), output, answer, pace)
@@ -74,7 +80,8 @@ def settle_fallbacks(
 
     def settle(batch: DataFrame, _: int) -> None:
         batch = materialize(batch, "events", spark)
-        weak = fallback.weak_transcripts(batch.select("query_id", "ts", "text"), index, threshold).select("query_id", "ts", "score")
+        asked = batch.select("query_id", "ts", "text")
+        weak = fallback.weak_transcripts(asked, index, threshold).select("query_id", "ts", "score")
         results = latest_per_key(batch.dropna(subset=["reply_id"]).drop("text"), ["query_id"], DECIDED_BY)
         if table.exists():
             weak = weak.union(table.read_around(results).join(results, "query_id", "left_semi").select(*weak.columns))
@@ -84,7 +91,8 @@ def settle_fallbacks(
     session = stateful_session(spark)
     questions = TRANSCRIPTS.stream(session, transcripts_path, pace.files_per_batch).where(is_usable(F.col("text")))
     replies = FALLBACK_REPLIES.stream(session, replies_path, pace.files_per_batch)
-    events = questions.select("query_id", "ts", "text").unionByName(_timely_results(questions, replies, pace), allowMissingColumns=True)
+    timely = _timely_results(questions, replies, pace)
+    events = questions.select("query_id", "ts", "text").unionByName(timely, allowMissingColumns=True)
     return start(events, output, settle, pace)
 
 
@@ -96,7 +104,11 @@ def _timely_results(questions: DataFrame, replies: DataFrame, pace: Pace) -> Dat
     """Each result that came in time, with its question's ``query_id, ts``, whichever was read first."""
     waiting = first_deliveries(questions.select("query_id", "ts"), ["query_id"], pace)
     waiting = waiting.withColumn("salt", F.explode(F.lit(list(range(REPLY_SALTS)))))
-    results = first_deliveries(replies, ["reply_id"], pace).withColumnsRenamed({"query_id": "replies_to", "ts": "reply_ts"})
+    distinct = first_deliveries(replies, ["reply_id"], pace)
+    results = distinct.withColumnsRenamed({"query_id": "replies_to", "ts": "reply_ts"})
     results = results.withColumn("reply_salt", F.pmod(F.hash("reply_id"), F.lit(REPLY_SALTS)))
-    in_time = f"query_id = replies_to AND salt = reply_salt AND reply_ts >= ts AND reply_ts <= ts + INTERVAL {REPLY_WINDOW}"
+    in_time = (
+        "query_id = replies_to AND salt = reply_salt "
+        f"AND reply_ts >= ts AND reply_ts <= ts + INTERVAL {REPLY_WINDOW}"
+    )
     return waiting.join(results, F.expr(in_time)).select("query_id", "ts", *DECIDED_BY, "reply", "error")

@@ -14,7 +14,12 @@ from askwave.streaming.runner import Pace, start
 
 
 def follow_corpus_edits(
-    spark: SparkSession, pairs_path: str, edits_path: str, output: str, buckets: int = DEFAULT_BUCKETS, pace: Pace = Pace()
+    spark: SparkSession,
+    pairs_path: str,
+    edits_path: str,
+    output: str,
+    buckets: int = DEFAULT_BUCKETS,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Merge each batch of edits into a corpus table that starts as a copy of the pairs.
 

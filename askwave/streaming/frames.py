@@ -32,7 +32,9 @@ def emit_frames(
     From batch to batch, a recording's new packets must have rising ``seq``. Within a batch their
     order is free, and a packet at or below the last ``seq`` seen is taken for a repeat.
     """
-    positions = KeyedTable(spark, f"{output}/positions", key=["recording_id"], partitioning=by_hash("recording_id", buckets))
+    positions = KeyedTable(
+        spark, f"{output}/positions", key=["recording_id"], partitioning=by_hash("recording_id", buckets)
+    )
 
     def cut(batch: DataFrame, number: int) -> None:
         packets, ledger = _continued(batch, positions) if positions.exists() else (batch, packet_ledger(batch))
@@ -69,4 +71,5 @@ def _positions(ledger: DataFrame, frames: DataFrame) -> DataFrame:
     ends = ledger.groupBy("recording_id").agg(
         F.max("seq").alias("last_seq"), whole_frames(F.max(F.col("byte_offset") + F.col("n_bytes"))).alias("n_frames")
     )
-    return ends.join(frames.where(~is_full()).select("recording_id", F.col("pcm").alias("leftover")), "recording_id", "left")
+    leftovers = frames.where(~is_full()).select("recording_id", F.col("pcm").alias("leftover"))
+    return ends.join(leftovers, "recording_id", "left")

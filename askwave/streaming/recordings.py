@@ -53,9 +53,8 @@ def record_stream(spark: SparkSession, packets_path: str, output: str, pace: Pac
     Call ``close_open_recordings`` once the stream has ended.
     """
     packets = AUDIO_PACKETS.stream(stateful_session(spark), packets_path, pace.files_per_batch)
-    packets = packets.select(
-        "recording_id", "seq", "ts", F.unix_micros("ts").alias("micros"), F.coalesce("payload", F.lit(b"")).alias("payload")
-    )
+    payload = F.coalesce("payload", F.lit(b"")).alias("payload")
+    packets = packets.select("recording_id", "seq", "ts", F.unix_micros("ts").alias("micros"), payload)
     packets = packets.mapInArrow(_drop_surplus, packets.schema)
     if pace.lateness:
         packets = packets.withWatermark("ts", pace.lateness)
@@ -102,9 +101,11 @@ def _drop_surplus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     full_at = pd.Series(dtype="Int64")
     for batch in batches:
-        sizes = batch.select(["recording_id", "seq"]).append_column("n_bytes", pc.binary_length(batch["payload"])).to_pandas()
+        n_bytes = pc.binary_length(batch["payload"])
+        sizes = batch.select(["recording_id", "seq"]).append_column("n_bytes", n_bytes).to_pandas()
         sizes = _within_limit(sizes[~(sizes.seq > sizes.recording_id.map(full_at)).fillna(False)])
-        full_at = sizes[sizes.end >= RECORDING_BYTES].set_index("recording_id").seq.astype("Int64").combine_first(full_at)
+        filling = sizes[sizes.end >= RECORDING_BYTES].set_index("recording_id")
+        full_at = filling.seq.astype("Int64").combine_first(full_at)
         yield batch.take(sizes.index.to_numpy())
 
 
@@ -115,7 +116,9 @@ def _within_limit(packets: pd.DataFrame) -> pd.DataFrame:
     return packets[packets.end - packets.n_bytes < RECORDING_BYTES]
 
 
-def _follow(times_out: bool, key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow(
+    times_out: bool, key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Take a batch's packets into one recording, and emit the recording if that closes it."""
     recording = _Recording(*state.get) if state.exists else _Recording()
     if not recording.is_open:

@@ -34,7 +34,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert [_plain(field.type) for field in actual.schema] == [_plain(field.type) for field in expected.schema]
     assert actual.num_rows == expected.num_rows
-    order = [(f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
+    order = [
+        (f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         ours, theirs = (table[name].cast(_plain(table[name].type)) for table in (actual, expected))
@@ -43,7 +45,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-14, err_msg=name)
         elif not ours.equals(theirs):
             row = next(row for row in range(len(ours)) if ours[row] != theirs[row])
-            raise AssertionError(f"{name} differs: {actual.slice(row, 1).to_pylist()} against {expected.slice(row, 1).to_pylist()}")
+            raise AssertionError(
+                f"{name} differs: {actual.slice(row, 1).to_pylist()} against {expected.slice(row, 1).to_pylist()}"
+            )
 
 
 def _plain(kind: pa.DataType) -> pa.DataType:
