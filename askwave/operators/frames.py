@@ -10,18 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askwave.functions.pcm import FRAME_BYTES, join_bytes, payload_size, whole_frames
+from askwave.functions.pcm import FRAME_BYTES, decode_samples, join_bytes, payload_size, whole_frames
 from askwave.operators.packets import packet_ledger
+from askwave.plans.scratch import materialize
 
 # A stretch is 2 ** STRETCH_BITS consecutive values of seq, and so at most that many packets.
 STRETCH_BITS = 8
 
 
 def frame_packets(packets: DataFrame) -> DataFrame:
-    """``recording_id, frame_no, ts, pcm`` for every full frame, however long the recording runs."""
+    """``recording_id, frame_no, ts, pcm`` for every full frame, however long the recording runs.
+
+    Write the frames out before applying a Python UDF to ``pcm``. Otherwise Spark folds the cutting
+    into the UDF's argument and queues a copy of the whole stretch for every frame.
+    """
     return cut_frames(packets, packet_ledger(packets)).where(is_full())
 
 
+def decode_frames(packets: DataFrame) -> DataFrame:
+    """``recording_id, frame_no, samples`` for every full frame."""
+    frames = materialize(frame_packets(packets), "frames")
+    return frames.select("recording_id", "frame_no", decode_samples("pcm").alias("samples"))
+
+
 def is_full() -> Column:
     return F.octet_length("pcm") == FRAME_BYTES
 

@@ -19,7 +19,7 @@ SLACK = 1e-8
 # Postings that together add less than this share of the score to beat are skipped at first.
 SKIPPED_SHARE = 0.5
 # A first score to beat comes from the leading postings of this many of a query's heaviest terms.
-SEED_TERMS = 6
+SEED_TERMS = 3
 
 
 def scan_shard(queries: pa.Table, stored: pa.Table, k: int | None) -> pa.Table:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askwave.functions import pcm
 from askwave.jobs import audio
 from askwave.operators import frames, packets, recordings
 from askwave.plans.scratch import scratch_path
@@ -20,8 +19,7 @@ def frame_packets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame as its 1,024 signed 16-bit samples."""
-    cut = frames.frame_packets(AUDIO_PACKETS.load(spark, data_dir))
-    return cut.select("recording_id", "frame_no", pcm.decode_samples("pcm").alias("samples"))
+    return frames.decode_frames(AUDIO_PACKETS.load(spark, data_dir))
 
 
 def assemble_recordings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -36,7 +38,11 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # Settings that are fixed at start-up can't be copied, and hold for all sessions anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
