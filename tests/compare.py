@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib import import_module
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -20,6 +23,28 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def statement_of(query: Callable) -> str | None:
+    """The statement of the same name in the module beside the query's own."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+def rows_of(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    with connect(data_dir) as connection:
+        return pa.table(connection.sql(sql)).to_pylist()
+
+
+def keyed(rows: list[dict], key: str, *columns: str) -> dict:
+    """The rows, or some of their columns, by a key of one or more names. No key may occur twice."""
+    value = itemgetter(*columns) if columns else dict
+    result = {itemgetter(*key.split())(row): value(row) for row in rows}
+    assert len(result) == len(rows), f"{key} is not unique"
+    return result
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         assert_same_table(result.toArrow(), pa.table(connection.sql(sql)))
@@ -34,9 +59,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert [_plain(field.type) for field in actual.schema] == [_plain(field.type) for field in expected.schema]
     assert actual.num_rows == expected.num_rows
-    order = [
-        (f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))
-    ]
+    order = [(field.name, "ascending") for field in actual.schema if _is_sortable(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         ours, theirs = (table[name].cast(_plain(table[name].type)) for table in (actual, expected))
@@ -45,9 +68,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-14, err_msg=name)
         elif not ours.equals(theirs):
             row = next(row for row in range(len(ours)) if ours[row] != theirs[row])
-            raise AssertionError(
-                f"{name} differs: {actual.slice(row, 1).to_pylist()} against {expected.slice(row, 1).to_pylist()}"
-            )
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs: {found} against {wanted}")
+
+
+def _is_sortable(kind: pa.DataType) -> bool:
+    return not (pa.types.is_floating(kind) or pa.types.is_nested(kind))
 
 
 def _plain(kind: pa.DataType) -> pa.DataType:
