@@ -149,6 +149,7 @@ def distinct_questions_by_day(transcripts: DataFrame) -> DataFrame:
     days = hashed.groupBy("day").agg(
         F.count("*").alias("n_questions"), F.hll_sketch_agg("question_hash", SKETCH_BITS).alias("sketch")
     )
+    # The window has no partitions, but only one row per day.
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select(
         "day",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askwave.functions.times import SECONDS_PER_DAY
 from askwave.plans.scratch import materialize_measured
 from askwave.plans.skew import latest_per_key
 from askwave.sources.versions import Version, current_version, find_version, new_version
@@ -24,9 +25,9 @@ def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
-def by_day(column: str) -> str:
-    """Partition by the UTC day of a timestamp that never changes for a key."""
-    return f"unix_seconds({column}) div 86400"
+def by_day(column: str, days: int = 1) -> str:
+    """Partition by the UTC day, or span of days, of a timestamp that never changes for a key."""
+    return f"unix_seconds({column}) div {days * SECONDS_PER_DAY}"
 
 
 @dataclass(frozen=True)

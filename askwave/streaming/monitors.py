@@ -57,9 +57,7 @@ def packet_rates(spark: SparkSession, output: str) -> KeyedTable:
 
 def transcript_statuses(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``monitor_transcripts`` keeps."""
-    return KeyedTable(
-        spark, f"{output}/statuses", key=["window_start"], partitioning="unix_seconds(window_start) div 31536000"
-    )
+    return KeyedTable(spark, f"{output}/statuses", key=["window_start"], partitioning=by_day("window_start", days=365))
 
 
 def _keep_current(windows: DataFrame, table: KeyedTable, output: str, pace: Pace) -> StreamingQuery:

@@ -10,6 +10,7 @@ import pytest
 
 from askwave.session import build_session
 from tests.compare import connect, statement_of
+from tests.lopsided import write_lopsided_tables
 from tests.tables import write_tables
 
 
@@ -37,6 +38,14 @@ def data_dir() -> str:
     return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["given", "lopsided"])
+def tables_dir(request, tmp_path_factory) -> str:
+    """The given tables, and then small ones with a hot key in each."""
+    if request.param == "given":
+        return request.getfixturevalue("data_dir")
+    return write_lopsided_tables(tmp_path_factory.mktemp("lopsided"))
+
+
 @pytest.fixture(params=[pytest.param("library", marks=pytest.mark.spark), "statement"])
 def run(request, tmp_path_factory):
     """Run a query on hand-made tables, once in Spark and once as its DuckDB statement.

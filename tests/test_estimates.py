@@ -11,9 +11,9 @@ from tests.compare import keyed, rows_of, sql_rows, statement_of
 from tests.tables import links, write_tables
 
 
-def exact_ranks(edges: str, data_dir: str) -> dict[str, dict[str, float]]:
+def exact_ranks(edges: str, tables_dir: str) -> dict[str, dict[str, float]]:
     """The limit of the ranking from every page, by inverting the matrix."""
-    rows = sql_rows(edges, data_dir)
+    rows = sql_rows(edges, tables_dir)
     pages = {page: place for place, page in enumerate(sorted({page for row in rows for page in row.values()}))}
     counts = np.zeros((len(pages), len(pages)))
     for row in rows:
@@ -22,21 +22,21 @@ def exact_ranks(edges: str, data_dir: str) -> dict[str, dict[str, float]]:
     return {source: dict(zip(pages, ranks[place])) for source, place in pages.items()}
 
 
-def test_the_quick_search_misses_no_confident_match_and_gives_true_scores(spark, data_dir):
-    scores = keyed(sql_rows(f"WITH {TYPED_MATCHES} FROM scores", data_dir), "query_id qa_id", "score")
-    exact = keyed(sql_rows(f"WITH {TYPED_MATCHES} FROM best", data_dir), "query_id")
-    found = keyed(rows_of(matching.approx_best_match(spark, data_dir)), "query_id", "qa_id", "score")
+def test_the_quick_search_misses_no_confident_match_and_gives_true_scores(spark, tables_dir):
+    scores = keyed(sql_rows(f"WITH {TYPED_MATCHES} FROM scores", tables_dir), "query_id qa_id", "score")
+    exact = keyed(sql_rows(f"WITH {TYPED_MATCHES} FROM best", tables_dir), "query_id")
+    found = keyed(rows_of(matching.approx_best_match(spark, tables_dir)), "query_id", "qa_id", "score")
     assert found.keys() == exact.keys()
     for query_id, (qa_id, score) in found.items():
         assert score == pytest.approx(0 if qa_id is None else scores[query_id, qa_id])
         assert qa_id == exact[query_id]["qa_id"] or not exact[query_id]["confident"]
 
 
-def test_distinct_questions_are_within_five_percent(spark, data_dir):
+def test_distinct_questions_are_within_five_percent(spark, tables_dir):
     by_day, so_far = defaultdict(list), set()
-    for row in sql_rows(reports_sql.SPOKEN_QUESTIONS, data_dir):
+    for row in sql_rows(reports_sql.SPOKEN_QUESTIONS, tables_dir):
         by_day[row["day"]].append(row["question_processed"])
-    estimates = keyed(rows_of(reports.approx_distinct_questions(spark, data_dir)), "day")
+    estimates = keyed(rows_of(reports.approx_distinct_questions(spark, tables_dir)), "day")
     assert estimates.keys() == by_day.keys()
     for day, questions in sorted(by_day.items()):
         so_far.update(questions)
@@ -45,15 +45,15 @@ def test_distinct_questions_are_within_five_percent(spark, data_dir):
         assert estimates[day]["distinct_so_far"] == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
-def test_the_frequent_questions_are_all_found_and_counted_exactly(spark, data_dir):
-    counts = Counter(row["question_processed"] for row in sql_rows(reports_sql.SPOKEN_QUESTIONS, data_dir))
-    found = keyed(rows_of(reports.approx_frequent_questions(spark, data_dir)), "question_processed", "n_asked")
+def test_the_frequent_questions_are_all_found_and_counted_exactly(spark, tables_dir):
+    counts = Counter(row["question_processed"] for row in sql_rows(reports_sql.SPOKEN_QUESTIONS, tables_dir))
+    found = keyed(rows_of(reports.approx_frequent_questions(spark, tables_dir)), "question_processed", "n_asked")
     assert found == {question: n for question, n in counts.items() if n >= 0.003 * counts.total()}
 
 
-def test_gap_quantiles_are_real_gaps_near_the_right_place(spark, data_dir):
-    exact = keyed(sql_rows(audio_sql.PACKET_GAPS, data_dir), "sender", "gaps")
-    estimates = keyed(rows_of(audio.approx_packet_gaps(spark, data_dir)), "sender")
+def test_gap_quantiles_are_real_gaps_near_the_right_place(spark, tables_dir):
+    exact = keyed(sql_rows(audio_sql.PACKET_GAPS, tables_dir), "sender", "gaps")
+    estimates = keyed(rows_of(audio.approx_packet_gaps(spark, tables_dir)), "sender")
     assert estimates.keys() == exact.keys()
     for sender, gaps in exact.items():
         assert estimates[sender]["n_gaps"] == len(gaps)
@@ -64,18 +64,18 @@ def test_gap_quantiles_are_real_gaps_near_the_right_place(spark, data_dir):
             assert estimates[sender][name] in near
 
 
-def test_ranks_after_a_crawl_are_within_a_thousandth_in_sum(spark, data_dir):
-    source = sql_rows("SELECT min(source_page) AS page FROM source_pages", data_dir)[0]["page"]
-    exact = exact_ranks(f"{LINKED} UNION ALL {CRAWLED}", data_dir)[source]
-    old = keyed(sql_rows(statement_of(graph.personalized_pagerank), data_dir), "page", "rank")
-    rows = rows_of(graph.rerank_after_crawl(spark, data_dir))
+def test_ranks_after_a_crawl_are_within_a_thousandth_in_sum(spark, tables_dir):
+    source = sql_rows("SELECT min(source_page) AS page FROM source_pages", tables_dir)[0]["page"]
+    exact = exact_ranks(f"{LINKED} UNION ALL {CRAWLED}", tables_dir)[source]
+    old = keyed(sql_rows(statement_of(graph.personalized_pagerank), tables_dir), "page", "rank")
+    rows = rows_of(graph.rerank_after_crawl(spark, tables_dir))
     assert keyed(rows, "page", "old_rank") == pytest.approx({page: old.get(page) for page in exact})
     assert sum(abs(row["new_rank"] - exact[row["page"]]) for row in rows) <= 0.001
 
 
-def test_walks_find_the_related_pages_of_nine_sources_in_ten(spark, data_dir):
-    exact, listed = exact_ranks(LINKED, data_dir), defaultdict(dict)
-    for row in rows_of(graph.approx_related_pages(spark, data_dir)):
+def test_walks_find_the_related_pages_of_nine_sources_in_ten(spark, tables_dir):
+    exact, listed = exact_ranks(LINKED, tables_dir), defaultdict(dict)
+    for row in rows_of(graph.approx_related_pages(spark, tables_dir)):
         listed[row["source_page"]][row["page"]] = row["rank"]
 
     def is_close(source: str) -> bool:
@@ -86,7 +86,7 @@ def test_walks_find_the_related_pages_of_nine_sources_in_ten(spark, data_dir):
             abs(estimates[page] - rank) <= 0.01 if page in estimates else rank <= tenth + 0.01 for page, rank in others
         )
 
-    sources = {row["link"] for row in sql_rows("SELECT link FROM qa_pairs", data_dir)} & exact.keys()
+    sources = {row["link"] for row in sql_rows("SELECT link FROM qa_pairs", tables_dir)} & exact.keys()
     assert listed.keys() <= sources
     assert all(source not in pages and len(pages) <= 10 for source, pages in listed.items())
     assert sum(map(is_close, sources)) >= 0.9 * len(sources)

@@ -17,19 +17,19 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=-1, keepdims=True).clip(1e-12)
 
 
-def weak_question_vectors(data_dir: str) -> tuple[list[int], np.ndarray]:
+def weak_question_vectors(tables_dir: str) -> tuple[list[int], np.ndarray]:
     statement = f"""
         WITH {SPOKEN_MATCHES}
         SELECT query_id, {terms(cleaned("text"))} AS terms FROM best WHERE NOT confident"""
-    questions = {row["query_id"]: Counter(row["terms"]) for row in sql_rows(statement, data_dir) if row["terms"]}
+    questions = {row["query_id"]: Counter(row["terms"]) for row in sql_rows(statement, tables_dir) if row["terms"]}
     vocabulary = sorted(set().union(*questions.values()))
     counts = np.array([[question[term] for term in vocabulary] for question in questions.values()])
     return list(questions), unit(counts * (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1))
 
 
-def test_confidence_rises_with_the_score_and_is_calibrated(spark, data_dir):
-    rows = sorted(rows_of(models.learn_match_confidence(spark, data_dir)), key=lambda row: row["score"])
-    evaluated = sql_rows(evaluation_sql.EVALUATE_PREDICTIONS, data_dir)
+def test_confidence_rises_with_the_score_and_is_calibrated(spark, tables_dir):
+    rows = sorted(rows_of(models.learn_match_confidence(spark, tables_dir)), key=lambda row: row["score"])
+    evaluated = sql_rows(evaluation_sql.EVALUATE_PREDICTIONS, tables_dir)
     assert keyed(rows, "qa_id", "is_correct") == keyed(evaluated, "qa_id", "is_correct")
     confidence, correct = (np.array([row[name] for row in rows], float) for name in ("confidence", "is_correct"))
     assert (np.diff([0, *confidence, 1]) >= -1e-12).all()
@@ -37,8 +37,8 @@ def test_confidence_rises_with_the_score_and_is_calibrated(spark, data_dir):
     assert np.square(confidence - correct).mean() < correct.var()
 
 
-def test_topics_are_mostly_right_on_held_out_rows(spark, data_dir):
-    rows = rows_of(models.learn_question_topics(spark, data_dir))
+def test_topics_are_mostly_right_on_held_out_rows(spark, tables_dir):
+    rows = rows_of(models.learn_question_topics(spark, tables_dir))
     labels = {row["topic"] for row in rows if row["split"] == "train"} - {None}
     assert {row["predicted_topic"] for row in rows} <= labels
     held_out = [row for row in rows if row["split"] == "test" and row["topic"] is not None]
@@ -51,9 +51,9 @@ def test_a_question_without_known_terms_gets_the_commonest_topic(spark, tmp_path
     assert predicted == {8: "fever", 19: "belly", 26: "head"}
 
 
-def test_themes_are_settled_and_much_tighter_than_one_cluster(spark, data_dir):
-    query_ids, vectors = weak_question_vectors(data_dir)
-    members = keyed(rows_of(models.cluster_unanswered_questions(spark, data_dir)), "query_id")
+def test_themes_are_settled_and_much_tighter_than_one_cluster(spark, tables_dir):
+    query_ids, vectors = weak_question_vectors(tables_dir)
+    members = keyed(rows_of(models.cluster_unanswered_questions(spark, tables_dir)), "query_id")
     assert members.keys() == set(query_ids)
     belongs = np.eye(20)[[members[query_id]["cluster"] for query_id in query_ids]]
     similarities = vectors @ unit(belongs.T @ vectors).T
@@ -63,9 +63,9 @@ def test_themes_are_settled_and_much_tighter_than_one_cluster(spark, data_dir):
     assert own.mean() >= 1.5 * (vectors @ unit(vectors.sum(axis=0))).mean()
 
 
-def test_the_dense_index_keeps_most_of_the_right_matches(spark, data_dir):
-    by_terms = keyed(sql_rows(evaluation_sql.EVALUATE_PREDICTIONS, data_dir), "qa_id")
-    by_vectors = keyed(rows_of(models.learn_dense_retrieval(spark, data_dir)), "qa_id")
+def test_the_dense_index_keeps_most_of_the_right_matches(spark, tables_dir):
+    by_terms = keyed(sql_rows(evaluation_sql.EVALUATE_PREDICTIONS, tables_dir), "qa_id")
+    by_vectors = keyed(rows_of(models.learn_dense_retrieval(spark, tables_dir)), "qa_id")
     assert by_vectors.keys() == by_terms.keys()
     for qa_id, row in by_vectors.items():
         assert -1 <= row["score"] <= 1
