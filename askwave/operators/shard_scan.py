@@ -34,9 +34,14 @@ def scan_shard(queries: pa.Table, stored: pa.Table, k: int | None) -> pa.Table:
         labels = pc.unique(stored["label"]).drop_null()
         shard = _Shard(_Vectors(stored, terms, labels), stored["id"].to_numpy())
         asked = _Vectors(queries, terms, labels)
+        # Queries that differ only in terms which the shard lacks share one search.
+        searched = {}
         for position, floor in enumerate(queries["floor"].to_numpy()):
             if asked.lengths[position]:
-                found, found_scores = shard.search(asked, position, floor, k)
+                key = asked.identity(position), floor
+                if key not in searched:
+                    searched[key] = shard.search(asked, position, floor, k)
+                found, found_scores = searched[key]
                 positions.append(np.full(len(found), position))
                 ids.append(found)
                 scores.append(found_scores)
@@ -59,6 +64,13 @@ class _Vectors:
         squares = np.concatenate([[0.0], np.square(self.weights).cumsum()])
         self.tails = np.sqrt(squares[(self.starts + self.lengths)[self.rows]] - squares[:-1] + SLACK)
 
+    def entries(self, row: int) -> slice:
+        return slice(self.starts[row], self.starts[row] + self.lengths[row])
+
+    def identity(self, row: int) -> tuple:
+        own = self.entries(row)
+        return self.terms[own].tobytes(), self.weights[own].tobytes(), self.labels[row]
+
 
 class _Shard:
     """Stored vectors together with their posting lists, each list sorted by falling tail."""
@@ -73,7 +85,7 @@ class _Shard:
         self._query, self._partial = np.zeros(len(self.lengths)), np.zeros(len(ids))
 
     def search(self, asked: _Vectors, position: int, floor: float, k: int | None) -> tuple[np.ndarray, np.ndarray]:
-        own = slice(asked.starts[position], asked.starts[position] + asked.lengths[position])
+        own = asked.entries(position)
         terms, weights, label = asked.terms[own], asked.weights[own], asked.labels[position]
         self._query[terms] = weights
 
