@@ -42,8 +42,9 @@ def failure_message(text: Column) -> Column:
     return F.when(~is_usable(text), F.coalesce(text, F.lit(NO_AUDIO_MESSAGE)))
 
 
-def fallback_prompt(question: Column | str) -> Column:
-    return F.format_string(FALLBACK_PROMPT, question)
+def fallback_prompt(question: Column | str, template: str = FALLBACK_PROMPT) -> Column:
+    """The template with the question in place of its ``%s``."""
+    return F.format_string(template, question)
 
 
 def response_json(fields: Sequence[str] = ANSWER_FIELDS, keys: Sequence[str] = ()) -> Column:

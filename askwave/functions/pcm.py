@@ -17,19 +17,28 @@ RECORDING_SECONDS = 10
 FULL_SCALE = 32_768
 BYTES_PER_SECOND = SAMPLE_RATE * SAMPLE_BYTES
 FRAME_BYTES = FRAME_SAMPLES * SAMPLE_BYTES
-RECORDING_FRAMES = SAMPLE_RATE * RECORDING_SECONDS // FRAME_SAMPLES
-RECORDING_BYTES = RECORDING_FRAMES * FRAME_BYTES
-
 SAMPLE_TYPE = np.dtype("<i2")
 
 
+def recording_bytes(seconds: float) -> int:
+    """The size of a full recording of the given length."""
+    n_frames = int(SAMPLE_RATE * seconds) // FRAME_SAMPLES
+    if n_frames < 1:
+        raise ValueError(f"a recording of {seconds} seconds holds no frame")
+    return n_frames * FRAME_BYTES
+
+
+RECORDING_BYTES = recording_bytes(RECORDING_SECONDS)
+RECORDING_FRAMES = RECORDING_BYTES // FRAME_BYTES
+
+
 def payload_size(payload: Column | str = "payload") -> Column:
     """Bytes in a payload; a null one is empty."""
     return F.coalesce(F.octet_length(payload), F.lit(0))
 
 
-def whole_frames(n_bytes: Column | str) -> Column:
-    return F.call_function("div", n_bytes, F.lit(FRAME_BYTES))
+def whole_frames(n_bytes: Column | str, frame_bytes: int = FRAME_BYTES) -> Column:
+    return F.call_function("div", n_bytes, F.lit(frame_bytes))
 
 
 def join_bytes(parts: Column) -> Column:

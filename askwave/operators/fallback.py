@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askwave.functions.messages import fallback_prompt
+from askwave.functions.messages import FALLBACK_PROMPT, fallback_prompt
 from askwave.functions.scores import CONFIDENT_SCORE, is_confident
 from askwave.functions.text import clean_text, text_key
 from askwave.functions.times import seconds_between
@@ -20,9 +20,12 @@ def weak_transcripts(transcripts: DataFrame, index: Index, threshold: float = CO
     return best_matches(usable_transcripts(transcripts), index).where(~is_confident("score", threshold))
 
 
-def fallback_requests(weak: DataFrame, text: str = "text", score: str = "score") -> DataFrame:
+def fallback_requests(
+    weak: DataFrame, text: str = "text", score: str = "score", template: str = FALLBACK_PROMPT
+) -> DataFrame:
     """``query_id, similarity_score, prompt`` for the outside service."""
-    return weak.select("query_id", F.col(score).alias("similarity_score"), fallback_prompt(text).alias("prompt"))
+    prompt = fallback_prompt(text, template).alias("prompt")
+    return weak.select("query_id", F.col(score).alias("similarity_score"), prompt)
 
 
 def route_by_confidence(answers: DataFrame, threshold: float = CONFIDENT_SCORE) -> DataFrame:

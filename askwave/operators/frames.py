@@ -7,10 +7,20 @@ lie inside one stretch; only the fragments at its two ends are shuffled again to
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askwave.functions.pcm import FRAME_BYTES, decode_samples, join_bytes, payload_size, whole_frames
+from askwave.functions.pcm import (
+    FRAME_BYTES,
+    FRAME_SAMPLES,
+    SAMPLE_BYTES,
+    decode_samples,
+    join_bytes,
+    payload_size,
+    whole_frames,
+)
 from askwave.operators.packets import packet_ledger
 from askwave.plans.scratch import materialize
 
@@ -18,13 +28,14 @@ from askwave.plans.scratch import materialize
 STRETCH_BITS = 8
 
 
-def frame_packets(packets: DataFrame) -> DataFrame:
+def frame_packets(packets: DataFrame, frame_samples: int = FRAME_SAMPLES) -> DataFrame:
     """``recording_id, frame_no, ts, pcm`` for every full frame, however long the recording runs.
 
     Write the frames out before applying a Python UDF to ``pcm``. Otherwise Spark folds the cutting
     into the UDF's argument and queues a copy of the whole stretch for every frame.
     """
-    return cut_frames(packets, packet_ledger(packets)).where(is_full())
+    frame_bytes = frame_samples * SAMPLE_BYTES
+    return cut_frames(packets, packet_ledger(packets), frame_bytes).where(is_full(frame_bytes))
 
 
 def decode_frames(packets: DataFrame) -> DataFrame:
@@ -33,8 +44,8 @@ def decode_frames(packets: DataFrame) -> DataFrame:
     return frames.select("recording_id", "frame_no", decode_samples("pcm").alias("samples"))
 
 
-def is_full() -> Column:
-    return F.octet_length("pcm") == FRAME_BYTES
+def is_full(frame_bytes: int = FRAME_BYTES) -> Column:
+    return F.octet_length("pcm") == frame_bytes
 
 
 def payloads_in_order() -> Column:
@@ -43,16 +54,17 @@ def payloads_in_order() -> Column:
     return join_bytes(F.sort_array(F.collect_set(packet))["payload"])
 
 
-def cut_frames(packets: DataFrame, ledger: DataFrame) -> DataFrame:
+def cut_frames(packets: DataFrame, ledger: DataFrame, frame_bytes: int = FRAME_BYTES) -> DataFrame:
     """The frames that the ledger's offsets give, each recording's last and partial one included.
 
     A frame's ``ts`` is that of the packet that completed it, and null for a partial frame.
     """
+    frames_in = partial(whole_frames, frame_bytes=frame_bytes)
     stretch = F.shiftright("seq", STRETCH_BITS).alias("stretch")
     audio = packets.groupBy("recording_id", stretch).agg(payloads_in_order().alias("audio"))
 
     end = F.col("byte_offset") + F.col("n_bytes")
-    stamps = F.array_repeat("ts", (whole_frames(end) - whole_frames("byte_offset")).cast("int")).alias("stamps")
+    stamps = F.array_repeat("ts", (frames_in(end) - frames_in("byte_offset")).cast("int")).alias("stamps")
     places = (
         ledger.where(F.col("n_bytes") > 0)
         .groupBy("recording_id", stretch)
@@ -63,20 +75,20 @@ def cut_frames(packets: DataFrame, ledger: DataFrame) -> DataFrame:
         )
     )
 
-    touched = F.sequence(whole_frames("start"), whole_frames(F.col("end") - 1))
-    frame_start = F.col("frame_no") * FRAME_BYTES - F.col("start")
+    touched = F.sequence(frames_in("start"), frames_in(F.col("end") - 1))
+    frame_start = F.col("frame_no") * frame_bytes - F.col("start")
     skip = F.greatest(frame_start, F.lit(0))
     pieces = (
         audio.join(places.hint("shuffle_hash"), ["recording_id", "stretch"])
         .select("*", F.inline(F.arrays_zip(touched.alias("frame_no"), F.col("stamps").alias("ts"))))
-        .withColumn("pcm", F.substring("audio", (skip + 1).cast("int"), (frame_start + FRAME_BYTES - skip).cast("int")))
+        .withColumn("pcm", F.substring("audio", (skip + 1).cast("int"), (frame_start + frame_bytes - skip).cast("int")))
     )
     mended = (
-        pieces.where(~is_full())
+        pieces.where(~is_full(frame_bytes))
         .groupBy("recording_id", "frame_no")
         .agg(
             F.max("ts").alias("ts"),
             join_bytes(F.sort_array(F.collect_list(F.struct("stretch", "pcm")))["pcm"]).alias("pcm"),
         )
     )
-    return pieces.where(is_full()).select(*mended.columns).union(mended)
+    return pieces.where(is_full(frame_bytes)).select(*mended.columns).union(mended)

@@ -35,41 +35,42 @@ def packet_ledger(packets: DataFrame) -> DataFrame:
     )
 
 
-def is_consumed() -> Column:
+def is_consumed(full_bytes: int = RECORDING_BYTES) -> Column:
     """Whether a packet came while its recording wasn't full. It is then taken whole, even beyond that."""
-    return F.col("byte_offset") < RECORDING_BYTES
+    return F.col("byte_offset") < full_bytes
 
 
-def is_irregular() -> Column:
-    return F.col("n_bytes") != FRAME_BYTES
+def is_irregular(expected: int = FRAME_BYTES) -> Column:
+    return F.col("n_bytes") != expected
 
 
-def recording_extents(ledger: DataFrame) -> DataFrame:
+def recording_extents(ledger: DataFrame, full_bytes: int = RECORDING_BYTES) -> DataFrame:
     """Per recording: what it consumed and ignored, and whether that makes it complete."""
+    consumed = is_consumed(full_bytes)
     return (
         ledger.groupBy("recording_id")
         .agg(
-            F.count_if(is_consumed()).alias("n_packets"),
-            F.count_if(~is_consumed()).alias("n_ignored"),
-            F.count_if(is_consumed() & is_irregular()).alias("n_irregular"),
-            F.max(F.when(is_consumed(), F.col("seq"))).alias("last_seq"),
-            F.sum(F.when(is_consumed(), F.col("n_bytes"))).alias("consumed_bytes"),
+            F.count_if(consumed).alias("n_packets"),
+            F.count_if(~consumed).alias("n_ignored"),
+            F.count_if(consumed & is_irregular()).alias("n_irregular"),
+            F.max(F.when(consumed, F.col("seq"))).alias("last_seq"),
+            F.sum(F.when(consumed, F.col("n_bytes"))).alias("consumed_bytes"),
             F.sum("n_bytes").alias("sent_bytes"),
         )
         .withColumns(
             {
                 "n_frames": whole_frames("consumed_bytes"),
                 "leftover_bytes": (F.col("consumed_bytes") % FRAME_BYTES).cast("int"),
-                "complete": F.col("consumed_bytes") >= RECORDING_BYTES,
+                "complete": F.col("consumed_bytes") >= full_bytes,
             }
         )
         .drop("consumed_bytes")
     )
 
 
-def irregular_packets(ledger: DataFrame) -> DataFrame:
-    """The consumed packets that don't hold exactly one frame's worth of bytes."""
-    return ledger.where(is_consumed() & is_irregular()).drop("previous_ts")
+def irregular_packets(ledger: DataFrame, expected: int = FRAME_BYTES) -> DataFrame:
+    """The consumed packets that don't have the ``expected`` size, by default that of one frame."""
+    return ledger.where(is_consumed() & is_irregular(expected)).drop("previous_ts")
 
 
 def recording_progress(ledger: DataFrame, every: int = 10) -> DataFrame:

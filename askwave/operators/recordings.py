@@ -6,25 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askwave.functions.messages import transcript_status
-from askwave.functions.pcm import FRAME_BYTES, RECORDING_BYTES, audio_levels, level_band
+from askwave.functions.pcm import FRAME_BYTES, RECORDING_SECONDS, audio_levels, level_band, recording_bytes
 from askwave.operators.frames import payloads_in_order
 from askwave.operators.packets import packet_ledger, recording_extents
 from askwave.operators.transcripts import latest_per_recording
 from askwave.plans.scratch import materialize
 from askwave.plans.skew import lookup
 
-# A recording that was sent more than this is trimmed before its payloads are shuffled.
-OVERLONG_BYTES = 3 * RECORDING_BYTES
+# A recording that was sent more than this many times its length is trimmed before the shuffle.
+OVERLONG = 3
 
 
-def assemble_recordings(packets: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def assemble_recordings(
+    packets: DataFrame, ledger: DataFrame | None = None, seconds: float = RECORDING_SECONDS
+) -> DataFrame:
     """One row per recording: the counts of ``recording_extents`` and ``pcm``, its full frames.
 
     Payloads are shuffled once. The few recordings that run on and on lose their ignored packets
-    beforehand, so no group is larger than ``OVERLONG_BYTES`` plus one packet.
+    beforehand, so no group is larger than ``OVERLONG`` full recordings plus one packet.
     """
-    extents = materialize(recording_extents(packet_ledger(packets) if ledger is None else ledger), "extents")
-    overlong = extents.where(F.col("sent_bytes") > OVERLONG_BYTES).select("recording_id", "last_seq")
+    full_bytes = recording_bytes(seconds)
+    extents = materialize(
+        recording_extents(packet_ledger(packets) if ledger is None else ledger, full_bytes), "extents"
+    )
+    overlong = extents.where(F.col("sent_bytes") > OVERLONG * full_bytes).select("recording_id", "last_seq")
     wanted = lookup(packets, overlong, "recording_id").where(F.isnull("last_seq") | (F.col("seq") <= F.col("last_seq")))
     return (
         wanted.groupBy("recording_id")

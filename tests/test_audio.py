@@ -6,9 +6,11 @@ from hashlib import md5
 
 import pytest
 
+from askwave.functions.pcm import recording_bytes
+from askwave.operators import frames, recordings
 from askwave.queries import audio, streams
-from tests.compare import keyed
-from tests.tables import at, packets, wav_bytes
+from tests.compare import keyed, rows_of
+from tests.tables import as_table, at, packets, wav_bytes
 
 # Packet sizes, and then: packets consumed, packets ignored, frames, leftover bytes, complete.
 WORKED = [
@@ -24,9 +26,9 @@ WORKED = [
 RECORDINGS = [packets(recording_id, sizes) for recording_id, (sizes, _) in enumerate(WORKED)]
 
 
-def landed(*recordings):
+def landed(*sent):
     """The packets backwards, and every third one twice."""
-    rows = [packet for recording in recordings for packet in recording]
+    rows = [packet for recording in sent for packet in recording]
     return rows[::-1] + rows[::3]
 
 
@@ -66,6 +68,21 @@ def test_progress_is_reported_at_every_tenth_frame(run):
     assert keyed(rows, "frames_done", "elapsed_s") == {done: (done - 1) / 16 for done in range(10, 151, 10)}
 
 
+def test_a_recording_is_a_whole_number_of_frames():
+    assert (recording_bytes(10), recording_bytes(0.2)) == (156 * 2048, 3 * 2048)
+    with pytest.raises(ValueError, match="no frame"):
+        recording_bytes(0.05)
+
+
+def test_frame_size_and_recording_length_can_be_chosen(spark):
+    recording = packets(1, [1500] * 9)
+    sent, whole = spark.createDataFrame(as_table("audio_packets", landed(recording))), sound(recording)
+    cut = keyed(rows_of(frames.frame_packets(sent, frame_samples=500)), "frame_no", "pcm")
+    assert cut == {n: whole[1000 * n : 1000 * (n + 1)] for n in range(13)}
+    (row,) = rows_of(recordings.assemble_recordings(sent, seconds=0.2))
+    assert (row["n_packets"], row["complete"], row["pcm"]) == (5, True, whole[: 3 * 2048])
+
+
 def extremes():
     """One frame that starts with the extreme samples, cut in the middle of a sample."""
     frame = struct.pack("<5h", 0, 1, -1, 32767, -32768).ljust(2048, b"\0")
