@@ -6,14 +6,11 @@ a join broadcasts it only while it really is below ``spark.sql.autoBroadcastJoin
 
 from __future__ import annotations
 
-import re
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,13 +25,11 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
+    """The folder that all executors can reach, as the session names it."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+    if not folder:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -68,6 +63,15 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return materialize(observed, label), observation.get
 
 
+def materialize_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what ``compute`` returns as a scratch table, and remove the tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> str:
     root = shared_folder(spark)
     with _run_folders_lock:
