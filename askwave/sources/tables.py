@@ -58,9 +58,21 @@ AUDIO_PACKETS = InputTable(
     "audio_packets", "recording_id bigint, seq bigint, ts timestamp, sender string, payload binary"
 )
 WAV_FILES = InputTable("wav_files", "path string, recording_id bigint, content binary")
+RECOGNIZER_RESULTS = InputTable(
+    "recognizer_results", "result_id bigint, file_md5 string, language string, text string, error string"
+)
+MODEL_RESULTS = InputTable("model_results", "result_id bigint, prompt string, reply string, error string")
+SPEECH_RESULTS = InputTable(
+    "speech_results", "result_id bigint, text string, language string, audio binary, error string"
+)
+
+# With less input than this per core, Spark's own split leaves cores idle.
+SMALL_SCAN_BYTES = 8 << 20
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before heavy per-row work; a large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return scan.repartition(cores) if n_bytes < cores * SMALL_SCAN_BYTES else scan

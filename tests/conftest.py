@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from askwave.plans.scratch import CHECKPOINT_SETTING
 from askwave.session import build_session
 from tests.compare import connect, statement_of
 from tests.lopsided import write_lopsided_tables
@@ -20,13 +21,15 @@ def pytest_itemcollected(item):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("askwave tests", "local[*]", settings)
+    session = build_session("askwave tests", os.environ.get("TEST_MASTER", "local[*]"), settings)
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -34,6 +37,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A full set of input tables: the copy with extra nulls and repeats where there is one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
 
