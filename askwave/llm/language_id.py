@@ -18,7 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askwave.llm.columns import keyed_texts, without
-from askwave.llm.text_arrays import SparseRows, as_lists, count_features, map_texts, per_group, pieces
+from askwave.llm.text_arrays import (
+    SPARSE_COLUMNS,
+    SparseRows,
+    as_lists,
+    count_features,
+    map_texts,
+    per_group,
+    pieces,
+    sparse_columns,
+    sparse_rows,
+    summed_by_place,
+)
 from askwave.plans.scratch import materialize, materialize_result
 from askwave.plans.skew import top_per_key
 from askwave.sources.tables import spread
@@ -158,11 +169,9 @@ def _inverse_frequencies(texts: DataFrame, longest: int, bits: int) -> np.ndarra
             for piece in pieces(batch):
                 features = _ngram_counts(piece["text"], longest, bits)[0].features
                 totals += np.append(np.bincount(features, minlength=n_features), len(piece))
-        yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], names=["feature", "n_texts"])
+        yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], names=["place", "n_texts"])
 
-    summed = texts.mapInArrow(count, "feature bigint, n_texts bigint").groupBy("feature").sum("n_texts").toArrow()
-    frequencies = np.zeros(n_features + 1)
-    frequencies[summed[0].to_numpy()] = summed[1].to_numpy()
+    frequencies = summed_by_place(texts.mapInArrow(count, "place bigint, n_texts bigint"), n_features + 1)[:, 0]
     return (np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1).astype(np.float32)
 
 
@@ -170,18 +179,16 @@ def _clusters(sample: DataFrame, idf: np.ndarray, settings: Settings) -> DataFra
     """``label, rank, vector`` for each language's clusters, ranked from 0 by size."""
 
     def vectorize(batch: pa.Array) -> list:
-        rows = _unit_weights(_ngram_counts(batch, settings.longest_ngram, len(idf).bit_length() - 1)[0], idf)
-        return [as_lists(rows.features, rows.sizes), as_lists(rows.values, rows.sizes)]
+        counts, _ = _ngram_counts(batch, settings.longest_ngram, len(idf).bit_length() - 1)
+        return sparse_columns(_unit_weights(counts, idf))
 
     def cluster(language: pa.Table) -> pa.Table:
-        features, values = (c.combine_chunks() for c in language.sort_by("draw").select(["features", "values"]))
-        rows = SparseRows(*(a.to_numpy() for a in (features.value_lengths(), features.flatten(), values.flatten())))
-        vectors = _spherical_kmeans(rows, len(idf), settings)
+        vectors = _spherical_kmeans(sparse_rows(language.sort_by("draw")), len(idf), settings)
         ranks = np.arange(len(vectors))
         lists = as_lists(vectors.reshape(-1), np.full(len(vectors), len(idf)))
         return pa.table({"label": language["label"].take(ranks), "rank": ranks, "vector": lists})
 
-    vectors = map_texts(sample, vectorize, "features array<int>, values array<float>")
+    vectors = map_texts(sample, vectorize, SPARSE_COLUMNS)
     return vectors.groupBy("label").applyInArrow(cluster, "label string, rank bigint, vector array<float>")
 
 

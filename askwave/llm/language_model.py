@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askwave.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
-from askwave.llm.text_arrays import GOLDEN, as_lists, hash_words, map_texts, per_group, pieces, split_words
+from askwave.llm.text_arrays import (
+    GOLDEN,
+    as_lists,
+    hash_words,
+    map_texts,
+    per_group,
+    pieces,
+    split_words,
+    summed_by_place,
+)
 from askwave.plans.scratch import materialize, materialize_result
 from askwave.sources.tables import spread
 
@@ -121,14 +130,12 @@ def _summed_counts(sequences: DataFrame, chain: Chain) -> Chain:
         totals = np.zeros(shape)
         for batch in batches:
             totals += np.vstack(expected_counts(Chain(*tables.value), *_unpack(batch["symbols"])))
-        lines = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch([lines, *totals[lines].T.astype(np.float32)], names=["line", *states])
+        places = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([places, *totals[places].T.astype(np.float32)], names=["place", *states])
 
-    schema = ", ".join(["line bigint", *(f"{name} float" for name in states)])
-    summed = sequences.select("symbols").mapInArrow(count, schema).groupBy("line").sum(*states).toArrow()
+    schema = ", ".join(["place bigint", *(f"{name} float" for name in states)])
+    totals = summed_by_place(sequences.select("symbols").mapInArrow(count, schema), shape[0])
     tables.destroy()
-    totals = np.zeros(shape)
-    totals[summed["line"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
     return Chain(totals[0], totals[1 : n_states + 1], totals[n_states + 1 :])
 
 

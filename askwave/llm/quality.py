@@ -8,26 +8,32 @@ decides: it also judges the documents on which the rules are silent or at odds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from askwave.llm.columns import keyed_texts, uniform
-from askwave.llm.text_arrays import as_lists, map_texts, per_group
+from askwave.llm.text_arrays import (
+    SPARSE_COLUMNS,
+    SparseRows,
+    map_texts,
+    per_group,
+    sparse_columns,
+    sparse_rows,
+    summed_by_place,
+)
 from askwave.llm.text_signals import SIGNALS, hashed_features, measure
 from askwave.plans.scratch import materialize, materialize_measured, materialize_result
 from askwave.sources.tables import spread
 
 # For each labeller, the conditions on the signals under which it votes good and bad; else it abstains.
 LABELLERS = {
-    "plain_words": ("plain_share >= 0.9 AND stutter_share < 0.1", "plain_share < 0.6"),
+    "plain_words": ("plain_share >= 0.9 AND stutter_share < 0.1", "n_words >= 10 AND plain_share < 0.6"),
     "capitals": ("false", "shouted_share > 0.3"),
     "symbols": ("false", "symbol_share > 0.25"),
     "letters": ("false", "letterless_share > 0.3"),
@@ -41,6 +47,7 @@ LABELLERS = {
     "word_length": ("false", "mean_length NOT BETWEEN 2.5 AND 12"),
 }
 MAX_LABELLERS = 12
+SHARD_ROWS = 2_500
 
 
 @dataclass(frozen=True)
@@ -55,7 +62,7 @@ class Settings:
     good_share: float = 0.7
     feature_bits: int = 16
     sample_rows: int = 20_000
-    iterations: int = 20
+    iterations: int = 100
     penalty: float = 1e-4
     threshold: float = 0.5
     seed: int = 0
@@ -81,8 +88,9 @@ def classify_quality(
         weak_label = _posterior(estimate_accuracies(votes, counts, settings.good_share), settings.good_share)
         n_votes = F.size(F.array_remove("votes", 0))
 
-        is_drawn = uniform(settings.seed, F.col("doc_id"), F.col("text_hash")) * int(counts.sum()) < settings.sample_rows
-        sample = texts.where(is_drawn).dropDuplicates(["text_hash"]).select("text", F.col("text").alias("copy"))
+        place = uniform(settings.seed, F.col("doc_id"), F.col("text_hash")) * int(counts.sum())
+        sample = texts.where(place < settings.sample_rows).dropDuplicates(["text_hash"])
+        sample = sample.select("text", F.col("text").alias("copy"))
         examples = _voted(sample, settings).where(n_votes > 0).select(weak_label, F.col("copy").alias("text"))
         scored = _voted(spread(texts), settings, fit_scorer(examples, settings))
         keep = (F.col("score") >= settings.threshold).alias("keep")
@@ -107,26 +115,47 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, good_share: float
 
 
 def fit_scorer(examples: DataFrame, settings: Settings = Settings()) -> np.ndarray:
-    """The weights of the hashed features, and then the intercept, fitted to ``weak_label, text``."""
-
-    def vectorize(batch: pa.Array) -> list:
-        rows, n = hashed_features(batch, settings.feature_bits), len(batch)
-        header = np.zeros(n, np.int8), np.full(n, 1 << settings.feature_bits, np.int32)
-        entries = as_lists(rows.features, rows.sizes), as_lists(rows.values, rows.sizes)
-        return [pa.StructArray.from_arrays([*header, *entries], names=["type", "size", "indices", "values"])]
-
-    vectors = map_texts(examples, vectorize, StructType().add("features", VectorUDT()))
-    vectors, seen = materialize_measured(vectors, "examples", n_rows=F.count("*"))
-    if not seen["n_rows"]:
-        return np.append(np.zeros(1 << settings.feature_bits), _log_odds(settings.good_share))
-    # A soft label is a good and a bad example, weighted by their probabilities.
-    good = F.greatest(F.least("weak_label", F.lit(0.999)), F.lit(0.001))
-    weighted = vectors.select("features", F.posexplode(F.array(1 - good, good)).alias("label", "weight"))
-    learner = LogisticRegression(
-        weightCol="weight", maxIter=settings.iterations, regParam=settings.penalty, standardization=False
+    """The weights of the hashed features, and then the intercept, fitted to ``weak_label, text``.
+
+    Each shard of the examples is fitted by one task, and the weights are averaged (Mann et al., 2009).
+    """
+    n_weights, n_shards = (1 << settings.feature_bits) + 1, math.ceil(settings.sample_rows / SHARD_ROWS)
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("draw")
+        weights = _descend(sparse_rows(shard), shard["weak_label"].to_numpy(), n_weights, settings)
+        return pa.table({"place": np.arange(n_weights + 1), "total": np.append(weights, 1) * len(shard)})
+
+    vectors = map_texts(
+        examples.withColumn("draw", F.xxhash64("text")),
+        lambda batch: sparse_columns(hashed_features(batch, settings.feature_bits)),
+        SPARSE_COLUMNS,
     )
-    model = learner.fit(weighted)
-    return np.append(model.coefficients.toArray(), model.intercept)
+    shards = vectors.withColumn("shard", F.pmod("draw", F.lit(n_shards))).repartition(2 * n_shards, "shard")
+    fitted = shards.groupBy("shard").applyInArrow(fit_shard, "place bigint, total double")
+    *totals, n_examples = summed_by_place(fitted.where(F.col("total") != 0), n_weights + 1)[:, 0]
+    if not n_examples:
+        return np.append(np.zeros(n_weights - 1), _log_odds(settings.good_share))
+    return np.array(totals) / n_examples
+
+
+def _descend(rows: SparseRows, targets: np.ndarray, n_weights: int, settings: Settings) -> np.ndarray:
+    """Minimise the cross-entropy with soft targets by Nesterov's accelerated gradient descent."""
+    rows = SparseRows(rows.sizes, rows.features.astype(np.intp), rows.values.astype(float))
+    # The curvature is at most a quarter of the mean squared length of a row.
+    step = 4 / (rows.values @ rows.values / len(targets) + 1)
+    weights = ahead = np.zeros(n_weights)
+    for done in range(settings.iterations):
+        errors = (_predict(rows, ahead) - targets) / len(targets)
+        slope = np.bincount(rows.features, errors.repeat(rows.sizes) * rows.values, n_weights)
+        slope[-1] = errors.sum()
+        previous, weights = weights, ahead - step * (slope + settings.penalty * ahead)
+        ahead = weights + done / (done + 3) * (weights - previous)
+    return weights
+
+
+def _predict(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
+    return _logistic(per_group(weights.take(rows.features) * rows.values, rows.sizes) + weights[-1])
 
 
 def _voted(texts: DataFrame, settings: Settings, scorer: np.ndarray | None = None) -> DataFrame:
@@ -138,8 +167,7 @@ def _voted(texts: DataFrame, settings: Settings, scorer: np.ndarray | None = Non
         if weights.value is None:
             return measure(batch)
         rows = hashed_features(batch, settings.feature_bits)
-        margins = per_group(weights.value[rows.features] * rows.values, rows.sizes) + weights.value[-1]
-        return [*measure(batch), np.where(rows.sizes > 0, _logistic(margins), 0.0)]
+        return [*measure(batch), np.where(rows.sizes > 0, _predict(rows, weights.value), 0.0)]
 
     votes = (
         F.when(F.col("n_words") == 0, 0).when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 PIECE_BYTES = 1 << 20
 ROW_BITS = 12
 MAX_FEATURE_BITS = 32 - ROW_BITS
+SPARSE_COLUMNS = "features array<int>, values array<float>"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -39,10 +40,9 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str | StructType) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
     """Replace the column ``text`` by ``columns``, which ``compute`` returns for about a megabyte of texts."""
-    kept = rows.drop("text").schema
-    added = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    kept, added = rows.drop("text").schema, StructType.fromDDL(columns)
     kept_names, names = kept.names, [*kept.names, *added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,6 +53,14 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return rows.mapInArrow(run, StructType([*kept, *added]))
 
 
+def summed_by_place(parts: DataFrame, n_places: int) -> np.ndarray:
+    """Sum the tasks' shares of a fixed-size table in Spark: a row per ``place``, a column per other column."""
+    summed = parts.groupBy("place").sum(*parts.drop("place").columns).toArrow()
+    totals = np.zeros((n_places, summed.num_columns - 1))
+    totals[summed["place"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
+    return totals
+
+
 def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows, with about ``PIECE_BYTES`` of ``text`` and at most ``2 ** ROW_BITS`` rows."""
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + (PIECE_BYTES >> ROW_BITS)
@@ -94,6 +102,18 @@ def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
+def sparse_columns(rows: SparseRows) -> list[pa.ListArray]:
+    """The rows as ``SPARSE_COLUMNS``."""
+    return [as_lists(rows.features, rows.sizes), as_lists(rows.values.astype(np.float32), rows.sizes)]
+
+
+def sparse_rows(table: pa.Table) -> SparseRows:
+    """The rows of a table that has ``SPARSE_COLUMNS``."""
+    features, values = table["features"], table["values"]
+    arrays = pc.list_value_length(features), pc.list_flatten(features), pc.list_flatten(values)
+    return SparseRows(*(array.to_numpy() for array in arrays))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Find the runs between ASCII white space. A null text has none."""
     blank, space = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())

@@ -51,7 +51,7 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
     phrases, n_phrases = hash_windows(hashes, words.counts, PHRASE_WORDS)
     per_word = {
         "mean_length": words.ends - words.starts,
-        "plain_share": (anywhere & (DIGIT | SYMBOL) == 0) & (inner & (CAPITAL | STOP) == 0),
+        "plain_share": (anywhere & (DIGIT | SYMBOL) == 0) & (inner & CAPITAL == 0),
         "shouted_share": inner & CAPITAL > 0,
         "symbol_share": anywhere & SYMBOL > 0,
         "letterless_share": anywhere & (SMALL | CAPITAL) == 0,
