@@ -5,9 +5,10 @@ link within them, so a bucket is never expanded into its pairs:
 
 1. Documents with equal shingle sets are merged, and one stands for them from then on.
 2. Each bucket's members are compared with its first member, which settles nearly all buckets.
-3. In buckets that still hold several groups, a document leaves if too few of its shingles occur in
-   other groups for any link to be possible. That empties buckets caused by shared boilerplate.
-4. In what is left, a few members at a time are compared with those of other groups, and then leave,
+3. The documents of buckets that still hold several groups are bucketed anew, by the rarest shingles
+   that they share with other groups (prefix filtering with positions; Xiao et al., 2008). That loses
+   no link, and parts documents that only have boilerplate or a distant original in common.
+4. In these buckets, a few members at a time are compared with those of other groups, and then leave,
    until each bucket holds one group. No candidate is dropped unexamined.
 """
 
@@ -19,7 +20,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askwave.llm.columns import uniform
@@ -27,7 +28,7 @@ from askwave.llm.components import connected_components
 from askwave.llm.sketches import band_keys, exact_shingles, hashed_shingles, set_fingerprints, sketch
 from askwave.llm.text_arrays import as_lists, map_texts
 from askwave.plans.scratch import materialize, materialize_measured, materialize_result
-from askwave.plans.skew import latest_per_key
+from askwave.plans.skew import latest_per_key, lookup
 from askwave.sources.tables import spread
 
 PROBE_GROWTH = 16
@@ -132,7 +133,7 @@ def _settle(members: DataFrame, components: DataFrame, texts: DataFrame, likenes
     """``components`` after adding every link between groups that share a bucket."""
     members, n_left = _contested(members, components)
     if n_left:
-        members, n_left = _contested(_linkable(members, texts, likeness), components)
+        members, n_left = _contested(materialize(_prefix_buckets(members, texts, likeness), "prefixes"), components)
     probes = PROBE_GROWTH
     while n_left:
         is_drawn = uniform(probes, F.col("node")) * F.col("n_outsiders") < probes
@@ -151,54 +152,61 @@ def _settle(members: DataFrame, components: DataFrame, texts: DataFrame, likenes
 
 
 def _contested(members: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several groups, and their number.
+    """The members of buckets with several groups, and the number of such buckets.
 
-    Each gets its ``component``, and of its bucket the ``largest`` component, the ``n_outsiders``
-    in other components and the ``least_size``.
+    Each gets its ``component``, and of its bucket the ``largest`` component and the ``n_outsiders`` in others.
     """
-    labelled = members.drop("component", "largest", "n_outsiders", "least_size").join(components, "node", "left")
+    labelled = members.drop("component", "largest", "n_outsiders").join(components, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = groups.groupBy("bucket").agg(
-        F.max_by("component", "n").alias("largest"),
-        (F.sum("n") - F.max("n")).alias("n_outsiders"),
-        F.min("size").alias("least_size"),
+        F.max_by("component", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("n_outsiders")
     )
     buckets, seen = materialize_measured(buckets.where(F.col("n_outsiders") > 0), "contested", n_rows=F.count("*"))
     contested = labelled.join(buckets, "bucket")
     return (materialize(contested, "members") if seen["n_rows"] else contested), seen["n_rows"]
 
 
-def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that could still gain a link, each with its number of shingles ``shared`` with other groups."""
+def _prefix_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """``bucket, node, size, shared`` for each shingle that could be the rarest common one of a new link.
+
+    ``shared`` is the most that the document can then have in common with the other.
+    """
     nodes = texts.join(members.select("node", "component").distinct(), "node")
-    sets = map_texts(nodes, partial(_shingle_lists, width=likeness.width), "shingles array<bigint>")
-    shingles = materialize(sets, "shingles").select("node", "component", F.explode("shingles").alias("shingle"))
+    sets = map_texts(nodes, partial(_shingle_lists, width=likeness.width), "size bigint, shingles array<bigint>")
+    shingles = materialize(sets, "shingles").withColumn("bucket", F.explode("shingles"))
     spans_groups = (F.min("component") != F.max("component")).alias("spans_groups")
-    common = materialize(shingles.groupBy("shingle").agg(spans_groups).where("spans_groups"), "common")
-    shared = shingles.join(common, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
-    most = F.least("shared", "size")
-    return members.join(materialize(shared, "shared"), "node").where(
-        likeness.is_reached(most, F.col("size"), F.greatest(most, "least_size"))
+    common = shingles.groupBy("bucket").agg(F.count("*").alias("uses"), spans_groups).where("spans_groups")
+    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("uses"), "bucket")
+    return (
+        lookup(shingles.select("bucket", "node", "size"), common, "bucket", "inner")
+        .select("bucket", "node", "size", F.least(F.row_number().over(commonest_first), "size").alias("shared"))
+        .where(likeness.is_reached(F.col("shared"), F.col("size"), F.col("shared")))
     )
 
 
-def _shingle_lists(texts: pa.Array, width: int) -> list[pa.ListArray]:
+def _shingle_lists(texts: pa.Array, width: int) -> list:
     shingles, sizes = hashed_shingles(texts, width)
-    return [as_lists(shingles.view(np.int64), sizes)]
+    return [sizes, as_lists(shingles.view(np.int64), sizes)]
 
 
 def _probe_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each probe with the members of its bucket that are in another group and could be linked with it."""
-    most = F.least("probe.shared", "probe.size", "other.shared", "other.size")
+    """Each probe with the members of its bucket that are in another group and could be linked with it.
+
+    A probe first picks among its bucket's sizes, so it never meets the members that are too large for it.
+    """
+    probes = members.where("is_probe").select("bucket", F.struct("node", "component", "size", "shared").alias("probe"))
+
+    def could_link(*limits: str) -> Column:
+        return likeness.is_reached(F.least(*limits), F.col("probe.size"), F.col("size"))
+
     return (
-        members.where("is_probe")
-        .alias("probe")
-        .join(members.alias("other"), "bucket")
-        .where(F.col("probe.component") != F.col("other.component"))
-        .where(~F.col("other.is_probe") | (F.col("probe.node") < F.col("other.node")))
-        .where(likeness.is_reached(most, F.col("probe.size"), F.col("other.size")))
-        .select("other.node", "probe.node", "other.component", "probe.component")
+        probes.join(members.select("bucket", "size").distinct(), "bucket")
+        .where(could_link("probe.shared", "size"))
+        .join(members, ["bucket", "size"])
+        .where(could_link("probe.shared", "shared") & (F.col("probe.component") != F.col("component")))
+        .where(~F.col("is_probe") | (F.col("probe.node") < F.col("node")))
+        .select("node", "probe.node", "component", "probe.component")
         .toDF("a", "b", "component_a", "component_b")
         .distinct()
     )
