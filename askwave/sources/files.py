@@ -1,11 +1,16 @@
-"""Folders of whole files, one row per file, read and written by the executors."""
+"""Folders of whole files, one row per file, listed, read and written by the executors.
+
+Spark's own file scan passes over empty files and over names that start with a dot or an underscore,
+and fails on a colon. Deliveries and recordings can have any name, so tasks use Arrow's file systems.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import re
+from collections import deque
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,65 +18,97 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askwave.plans.parallel import task_count
+from askwave.plans.scratch import materialize_measured
 from askwave.sources.storage import StoragePath
 
-# Spark's rule for files that are not data: any part of the path starts with a dot or an underscore.
-HIDDEN = r"(^|/)[._]"
+# Having listed this many entries, a task hands the folders that it has not opened back to the cluster.
+ENTRIES_PER_TASK = 10_000
+# Opening a file costs about as much as reading this many bytes.
+OPENING_BYTES = 1 << 16
+LEAST_BYTES_PER_TASK = 1 << 21
+MOST_BYTES_PER_TASK = 1 << 28
+BATCH_BYTES = 1 << 24
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, content`` for every file below ``folder``, with paths relative to it.
-
-    Spark's scan passes over files of no bytes. A delivery that came empty is worth reporting, so
-    those are added from a listing. Fails if the folder is missing.
-    """
-    uri = StoragePath(spark, folder).uri()
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    prefix = len(StoragePath(spark, folder).qualified()) + 1
-    filled = scan.where(F.col("length") > 0).select(F.substr("path", F.lit(prefix + 1)).alias("path"), "content")
-
-    entry_schema = "path string, is_folder boolean"
-    root = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    top_level = root.mapInArrow(partial(_empty_files_and_folders, uri, False), entry_schema)
-    listed = top_level.repartition("path").mapInArrow(partial(_empty_files_and_folders, uri, True), entry_schema)
-    return filled.union(listed.where(~F.col("is_folder") & ~F.col("path").rlike(HIDDEN)).select("path", F.lit(b"")))
+    """``path, content`` for every file below ``folder``, with paths relative to it. Fails if it is missing."""
+    location = StoragePath(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"{location.qualified()} does not exist")
+    files, n_bytes = _list_files(spark, location.uri())
+    n_tasks = task_count(spark, n_bytes, LEAST_BYTES_PER_TASK, MOST_BYTES_PER_TASK)
+    return files.repartition(n_tasks, "path").mapInArrow(partial(_read, location.uri()), "path string, content binary")
 
 
 def write_files(files: DataFrame, folder: str, name: str = "path", content: str = "content") -> DataFrame:
     """The rows without ``content``; computing them writes each one's content to ``folder/name``.
 
-    A file is written under a hidden name and then moved into place. Readers never see half a file,
+    A file is written in ``<folder>.drafts`` and then moved into place. Readers never see half a file,
     and a retried task or a second run ends with the same files. A null content writes nothing.
     """
     location = StoragePath(files.sparkSession, folder)
     location.make_folder()
+    StoragePath(files.sparkSession, f"{location.qualified()}.drafts").make_folder()
     return files.mapInArrow(partial(_write, location.uri(), name, content), files.drop(content).schema)
 
 
+def _list_files(spark: SparkSession, uri: str) -> tuple[DataFrame, int]:
+    """The ``path`` of every file, and what reading them all costs in bytes. Each folder is listed once."""
+    is_folder = F.isnull("size")
+    folders, listings, n_bytes = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), [], 0
+    while True:
+        entries, seen = materialize_measured(
+            folders.mapInArrow(partial(_list, uri, ENTRIES_PER_TASK), "path string, size bigint"),
+            "listing",
+            n_folders=F.count_if(is_folder),
+            n_bytes=F.zeroifnull(F.sum(F.col("size") + OPENING_BYTES)),
+        )
+        listings.append(entries.where(~is_folder).select("path"))
+        n_bytes += seen["n_bytes"]
+        if not seen["n_folders"]:
+            return reduce(DataFrame.union, listings), n_bytes
+        n_tasks = task_count(spark, seen["n_folders"], 1, ENTRIES_PER_TASK)
+        folders = entries.where(is_folder).select("path").repartition(n_tasks, "path")
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow knows Hadoop's s3a scheme as s3."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _empty_files_and_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder by the empty files and the folders in it."""
+def _list(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files below some folders, and with a null size the folders that are left to be listed."""
     store, root = _open_folder(uri)
-    for batch in batches:
-        for entry in batch.to_pylist():
-            found = [entry]
-            if entry["is_folder"]:
-                inside = store.get_file_info(fs.FileSelector(posixpath.join(root, entry["path"]), recursive=recursive))
-                found = [
-                    {"path": posixpath.relpath(info.path, root), "is_folder": not info.is_file}
-                    for info in inside
-                    if not info.size
-                ]
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+    schema = pa.schema({"path": pa.string(), "size": pa.int64()})
+    waiting = deque(path for batch in batches for path in batch["path"].to_pylist())
+    while waiting and budget > 0:
+        folder = waiting.popleft()
+        inside = store.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+        budget -= len(inside) + 1
+        waiting.extend(posixpath.join(folder, info.base_name) for info in inside if info.type == fs.FileType.Directory)
+        files = {posixpath.join(folder, info.base_name): info.size for info in inside if info.is_file}
+        yield pa.record_batch([list(files), list(files.values())], schema)
+    yield pa.record_batch([list(waiting), [None] * len(waiting)], schema)
+
+
+def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = _open_folder(uri)
+    held, n_bytes = {}, 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with store.open_input_file(posixpath.join(root, path)) as file:
+            held[path] = file.read()
+        n_bytes += len(held[path]) + OPENING_BYTES
+        if n_bytes >= BATCH_BYTES:
+            yield pa.record_batch({"path": list(held), "content": list(held.values())})
+            held, n_bytes = {}, 0
+    if held:
+        yield pa.record_batch({"path": list(held), "content": list(held.values())})
 
 
 def _write(uri: str, name: str, content: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = _open_folder(uri)
-    attempt, made = TaskContext.get().attemptNumber(), {root}
+    draft, made = f"{root}.drafts/{TaskContext.get().taskAttemptId()}", {root}
     for batch in batches:
         for relative, data in zip(batch[name].to_pylist(), batch[content]):
             if not data.is_valid:
@@ -79,11 +116,9 @@ def _write(uri: str, name: str, content: str, batches: Iterator[pa.RecordBatch])
             target = posixpath.normpath(posixpath.join(root, relative))
             if not target.startswith(f"{root}/"):
                 raise ValueError(f"the file name {relative!r} leads out of {uri}")
-            parent, own_name = posixpath.split(target)
-            if parent not in made:
+            if (parent := posixpath.dirname(target)) not in made:
                 store.create_dir(parent)
                 made.add(parent)
-            draft = f"{parent}/.{own_name}.{attempt}.draft"
             with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(data.as_buffer())
             store.move(draft, target)
