@@ -3,7 +3,9 @@
 The map is latent semantic analysis (Deerwester et al., 1990) over hashed TF-IDF vectors. Hashing
 gives the model a fixed size whatever the vocabulary, so it can be fitted from one summed matrix
 and sent to every task. The search is an inverted file: vectors are filed under the nearest of some
-learned centres, and a question is compared only with those filed under its own nearest centres.
+centres, and a question is compared only with those filed under its own nearest centres. There are two
+levels. Of ``n`` vectors, the cube root of ``n`` learned centres mark out *regions*, and each region has about as
+many *cells* around sampled vectors. So the work for a question grows only with that cube root.
 
 Features and vectors are whole numbers. Their sums are exact in any order, so a run gives the same
 model and the same matches however the rows are partitioned.
@@ -35,21 +37,25 @@ DIMENSIONS = 256
 FEATURE_SCALE = 1_024
 BYTE_SCALE = 127
 
-# With these bounds the model is at most 2 MB of projection and 4 MB of centres.
-MAX_CELLS = 4_096
-CELL_PASSES = 2
-PROBED_CELLS = 8
+REGION_PASSES = 2
+PROBED_REGIONS = 6
+PROBED_CELLS = 16
 # The most vectors of either side that one task compares.
-TILE_ROWS = 4_096
+TILE_ROWS = 2_048
 MAX_PARTIAL_SUMS = 2_048
 
 
 @dataclass(frozen=True)
 class DenseIndex:
-    """``vectors`` has ``id, key, cell, vector``, one row for all training rows with one cleaned question."""
+    """``vectors`` has ``id, key, cell, vector``, one row for all training rows with one cleaned question.
+
+    ``centres`` are those of the regions, 10 MB for a trillion vectors. ``leaders`` has ``id, cell, vector``
+    for the vectors that cells are named after, with the region as their ``cell``.
+    """
 
     projection: np.ndarray
     centres: np.ndarray
+    leaders: DataFrame
     vectors: DataFrame
 
 
@@ -62,31 +68,27 @@ def fit_dense_index(index: Index) -> DenseIndex:
     vectors = features.select("id", "key", _embedded(projection))
     vectors, seen = materialize_measured(vectors, "dense-vectors", n=F.count("*"))
 
-    n_cells = min(MAX_CELLS, math.isqrt(seen["n"]))
-    centres = _matrix(vectors.orderBy("key").limit(n_cells).toArrow()["vector"])
-    for _ in range(CELL_PASSES if n_cells else 0):
-        sums = _summed(vectors.select("vector"), _cell_sums(centres), n_cells, DIMENSIONS)
+    n_regions = math.ceil(math.cbrt(seen["n"]))
+    centres = _matrix(vectors.orderBy("key").limit(n_regions).toArrow()["vector"])
+    for _ in range(REGION_PASSES if n_regions else 0):
+        sums = _summed(vectors.select("vector"), _cell_sums(centres), n_regions, DIMENSIONS)
         centres = np.where(sums.any(axis=1, keepdims=True), _as_bytes(sums), centres)
-    return DenseIndex(projection, centres, vectors.withColumn("cell", _nearest_cells(centres, 1)[0]))
+
+    placed = materialize(vectors.withColumn("cell", _nearest_cells(centres, 1)[0]), "regions")
+    first_ids = placed.groupBy("cell").agg(F.min("id").alias("first_id"))
+    leads = (F.pmod(F.xxhash64("key"), F.lit(n_regions or 1)) == 0) | (F.col("id") == F.col("first_id"))
+    leaders = materialize(lookup(placed, first_ids, "cell").where(leads).select("id", "cell", "vector"), "leaders")
+    cells = _nearest(placed.withColumnRenamed("key", "query"), leaders, 1).selectExpr("query AS key", "id AS cell")
+    return DenseIndex(projection, centres, leaders, vectors.join(cells, "key"))
 
 
 def dense_matches(questions: DataFrame, text: str, index: Index, dense: DenseIndex) -> DataFrame:
     """Add ``matched_qa_id`` and the cosine ``score``; null and 0 for a text without known terms."""
     asked = _features(question_vectors(questions, index, text), "query").select("query", _embedded(dense.projection))
-    probes = materialize(asked.withColumn("cells", _nearest_cells(dense.centres, PROBED_CELLS)), "probes")
-    probes = probes.select("query", "vector", F.explode("cells").alias("cell"))
-
-    # A crowded cell is cut into tiles on both sides. There is one row per cell, so at most MAX_CELLS.
-    n_tiles = F.ceil(F.count("*") / TILE_ROWS).cast("int")
-    heights = probes.groupBy("cell").agg(n_tiles.alias("n_rows"))
-    widths = dense.vectors.groupBy("cell").agg(n_tiles.alias("n_columns"))
-    tiling = heights.join(widths, "cell")
-    tiling = F.broadcast(materialize(tiling, "tiling"))
-    left = _tiled(probes.join(tiling, "cell"), "query", own="row", every="column")
-    right = _tiled(dense.vectors.join(tiling, "cell"), "id", own="column", every="row")
-    found = left.cogroup(right).applyInArrow(_nearest_in_tile, "query binary, matched_qa_id bigint, score double")
-
-    best = top_per_key(found, ["query"], [rounded_score("score").desc(), "matched_qa_id"], 1).drop("position")
+    asked = materialize(asked.withColumn("regions", _nearest_cells(dense.centres, PROBED_REGIONS)), "asked")
+    cells = _nearest(asked.withColumn("cell", F.explode("regions")), dense.leaders, PROBED_CELLS)
+    probes = materialize(asked.join(cells.selectExpr("query", "id AS cell"), "query").drop("regions"), "probes")
+    best = _nearest(probes, dense.vectors, 1).withColumnRenamed("id", "matched_qa_id")
     return lookup(questions.withColumn("query", text_key(text)), best, "query").drop("query").fillna(0.0, ["score"])
 
 
@@ -96,15 +98,35 @@ def save_dense_index(dense: DenseIndex, index: Index, path: str) -> None:
     model = pa.table({"projection": [dense.projection.ravel()], "centres": [dense.centres.ravel().astype(np.float32)]})
     with new_version(spark, path) as version:
         version.write("model", spark.createDataFrame(model))
+        version.write("leaders", dense.leaders)
         version.write("vectors", dense.vectors)
         version.write("members", index.rows.select("qa_id", "key"))
 
 
 def load_dense_index(spark: SparkSession, path: str) -> DenseIndex:
     version = current_version(spark, path)
-    version.require_intact("model", "vectors")
+    version.require_intact("model", "leaders", "vectors")
     model = version.read("model").toArrow()
-    return DenseIndex(_matrix(model["projection"], np.float64), _matrix(model["centres"]), version.read("vectors"))
+    projection, centres = _matrix(model["projection"], np.float64), _matrix(model["centres"])
+    return DenseIndex(projection, centres, version.read("leaders"), version.read("vectors"))
+
+
+def _nearest(probes: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """``query, id, score``: the ``k`` nearest stored vectors in the cells that each query probes.
+
+    A crowded cell is cut into tiles on both sides.
+    """
+    n_tiles = F.ceil(F.count("*") / TILE_ROWS).cast("int")
+    heights, widths = (side.groupBy("cell").agg(n_tiles) for side in (probes, stored))
+    tiling = materialize(heights.join(widths, "cell").toDF("cell", "n_rows", "n_columns"), "tiling")
+    left = _tiled(probes.join(tiling, "cell"), "query", own="row", every="column")
+    right = _tiled(stored.join(tiling, "cell"), "id", own="column", every="row")
+
+    def search(asked: pa.Table, tile: pa.Table) -> pa.Table:
+        return _nearest_in_tile(asked, tile, k)
+
+    found = left.cogroup(right).applyInArrow(search, "query binary, id bigint, score double")
+    return top_per_key(found, ["query"], [rounded_score("score").desc(), "id"], k).drop("position")
 
 
 def _features(vectors: DataFrame, *ids: str) -> DataFrame:
@@ -181,14 +203,15 @@ def _tiled(vectors: DataFrame, key: str, own: str, every: str) -> GroupedData:
     return tiled.select("cell", "row", "column", key, "vector").groupBy("cell", "row", "column")
 
 
-def _nearest_in_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
+def _nearest_in_tile(asked: pa.Table, stored: pa.Table, k: int = 1) -> pa.Table:
     if not asked.num_rows or not stored.num_rows:
-        return pa.table({"query": asked["query"][:0], "matched_qa_id": stored["id"][:0], "score": np.empty(0)})
+        return pa.table({"query": asked["query"][:0], "id": stored["id"][:0], "score": np.empty(0)})
     stored = stored.sort_by("id")
     cosines = _cosines(_matrix(asked["vector"]), _matrix(stored["vector"]))
-    nearest = cosines.round(SCORE_DECIMALS).argmax(axis=1)
-    scores = cosines.max(axis=1).clip(-1, 1)
-    return pa.table({"query": asked["query"], "matched_qa_id": stored["id"].take(nearest), "score": scores})
+    nearest = np.argsort(-cosines.round(SCORE_DECIMALS), axis=1, kind="stable")[:, :k]
+    scores = np.take_along_axis(cosines, nearest, axis=1).clip(-1, 1)
+    queries = asked["query"].take(np.arange(asked.num_rows).repeat(nearest.shape[1]))
+    return pa.table({"query": queries, "id": stored["id"].take(nearest.ravel()), "score": scores.ravel()})
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -19,7 +19,6 @@ from askwave.plans.scratch import materialize, materialize_measured
 from askwave.plans.skew import top_per_key
 
 N_CLUSTERS = 20
-MAX_PASSES = 100
 # Clustering ends when at most this share of the questions is nearer to another centre by the margin.
 UNSETTLED_SHARE = 0.02
 MARGIN = 0.01
@@ -49,7 +48,8 @@ def find_themes(questions: DataFrame, n_clusters: int = N_CLUSTERS) -> Themes:
     seeds = [row.key for row in points.select("key", "copies").orderBy(F.desc("copies"), "key").take(n_clusters)]
     seeded = points.withColumn("cluster", F.array_position(F.lit(seeds).cast("array<binary>"), F.col("key")) - 1)
     points, _ = _compare(points, _centres(seeded.where(F.col("cluster") >= 0), n_clusters))
-    for _ in range(MAX_PASSES):
+    # Each further pass raises the mean similarity by MARGIN times the unsettled share, so the loop ends.
+    while True:
         points = points.withColumn("cluster", F.col("nearest"))
         centres = _centres(points, n_clusters)
         points, n_unsettled = _compare(points, centres)

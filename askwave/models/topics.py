@@ -2,12 +2,11 @@
 
 A term speaks for a topic to the degree that it is rare in all the other topics. That copes well
 with topics of unequal size and with a few wrong labels. Training is one aggregate and predicting
-is one join, so the model may have any number of terms.
+is one join, so the model may have any number of terms and topics.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,59 +14,50 @@ from pyspark.sql import functions as F
 
 from askwave.functions.scores import rounded_score
 from askwave.functions.text import clean_text, tokenize
-from askwave.plans.scratch import materialize_measured
+from askwave.plans.scratch import materialize, materialize_measured
+from askwave.plans.skew import lookup
 from askwave.sources.versions import current_version, new_version
 
 SMOOTHING = 1.0
-MAX_TOPICS = 1_000
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``topics`` from most to least used, and ``weights``: a row per ``term`` with a column per topic."""
+    """``weights`` has a row per ``term`` and ``topic`` that occur together; ``commonest`` is the most used topic.
 
-    topics: list[str]
+    Any known term adds the topic's ``scale`` to the evidence for it, and one of its own terms a ``bonus``
+    on top. ``n_pairs``, the topic's number of labelled pairs, breaks ties.
+    """
+
+    commonest: str | None
     weights: DataFrame
 
 
 def fit_topics(pairs: DataFrame) -> TopicModel:
     """Learn from the ``question`` of every pair that has a ``topic``."""
     labelled = pairs.dropna(subset=["topic"])
-    by_use = labelled.groupBy("topic").count().orderBy(F.desc("count"), "topic")
-    topics = [row.topic for row in by_use.take(MAX_TOPICS + 1)]
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"more than {MAX_TOPICS} different topics; they should be a fixed set of labels")
-
-    columns = _columns(topics)
-    counts = (
-        labelled.select("topic", F.explode(_terms()).alias("term"))
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("n"),
-            *(F.count_if(F.col("topic") != topic).alias(name) for name, topic in zip(columns, topics)),
-        )
-    )
-    sums = {name: F.sum(name) for name in columns}
-    counts, totals = materialize_measured(counts, "topic-counts", n_terms=F.count("*"), **sums)
-    scales = {name: math.log((totals[name] or 0) + SMOOTHING * max(totals["n_terms"], 1)) for name in columns}
-    weights = ((scales[name] - F.log(F.col(name) + SMOOTHING)).alias(name) for name in columns)
-    return TopicModel(topics, counts.select("term", *weights))
+    counts = labelled.select("topic", F.explode(_terms()).alias("term")).groupBy("term", "topic").count()
+    counts = materialize(counts, "topic-counts")
+    by_term = counts.groupBy("term").agg(F.sum("count").alias("in_all"))
+    by_term, total = materialize_measured(by_term, "term-counts", mass=F.sum(F.col("in_all") + SMOOTHING))
+
+    uses = labelled.groupBy("topic").agg(F.count("*").alias("n_pairs"))
+    scales = counts.groupBy("topic").agg(F.log((total["mass"] or 0) - F.sum("count")).alias("scale"))
+    bonus = F.log((F.col("in_all") + SMOOTHING) / (F.col("in_all") - F.col("count") + SMOOTHING)).alias("bonus")
+    weights = lookup(counts.join(by_term, "term").select("term", "topic", bonus), scales.join(uses, "topic"), "topic")
+    commonest = uses.orderBy(F.desc("n_pairs"), "topic").first()
+    return TopicModel(commonest and commonest.topic, weights)
 
 
 def predict_topics(pairs: DataFrame, model: TopicModel) -> DataFrame:
-    """Add ``predicted_topic``. A question without a known term gets the most used topic."""
-    if not model.topics:
-        return pairs.withColumn("predicted_topic", F.lit(None).cast("string"))
-    evidence = F.array(*(rounded_score(F.sum(name)) for name in _columns(model.topics)))
-    winners = (
-        pairs.select("qa_id", F.explode(_terms()).alias("term"))
-        .join(model.weights, "term")
-        .groupBy("qa_id")
-        .agg(evidence.alias("evidence"))
-        .select("qa_id", F.array_position("evidence", F.array_max("evidence")).cast("int").alias("winner"))
-    )
-    predicted = F.element_at(F.lit(model.topics), F.coalesce("winner", F.lit(1)))
-    return pairs.join(winners, "qa_id", "left").withColumn("predicted_topic", predicted).drop("winner")
+    """Add ``predicted_topic``: the best of the topics that share a term with the question, else the commonest."""
+    matched = pairs.select("qa_id", F.explode(_terms()).alias("term")).join(model.weights, "term")
+    known = matched.groupBy("qa_id").agg(F.count_distinct("term").alias("n_known"))
+    candidates = matched.groupBy("qa_id", "topic", "scale", "n_pairs").agg(F.sum("bonus").alias("bonus"))
+    evidence = rounded_score(F.col("n_known") * F.col("scale") + F.col("bonus"))
+    best = F.min(F.struct(-evidence, -F.col("n_pairs"), "topic"))["topic"].alias("predicted_topic")
+    predicted = pairs.join(candidates.join(known, "qa_id").groupBy("qa_id").agg(best), "qa_id", "left")
+    return predicted.withColumn("predicted_topic", F.coalesce("predicted_topic", F.lit(model.commonest)))
 
 
 def topic_accuracy(predicted: DataFrame) -> DataFrame:
@@ -79,13 +69,13 @@ def topic_accuracy(predicted: DataFrame) -> DataFrame:
 def save_topics(model: TopicModel, path: str) -> None:
     with new_version(model.weights.sparkSession, path) as version:
         version.write("weights", model.weights)
-        version.facts["topics"] = model.topics
+        version.facts["commonest"] = model.commonest
 
 
 def load_topics(spark: SparkSession, path: str) -> TopicModel:
     version = current_version(spark, path)
     version.require_intact("weights")
-    return TopicModel(version.facts["topics"], version.read("weights"))
+    return TopicModel(version.facts["commonest"], version.read("weights"))
 
 
 def _terms() -> Column:

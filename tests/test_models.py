@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from askwave.models import dense
+from askwave.models import dense, topics
 from askwave.queries import evaluation_sql, models
 from askwave.queries.common_sql import SPOKEN_MATCHES, cleaned, terms
 from tests.compare import keyed, rows_of, sql_rows
@@ -80,6 +80,12 @@ def test_the_nearest_vector_in_a_tile_is_chosen_by_cosine_and_then_by_id():
 
     stored = pa.table({"id": [9, 4, 7], "vector": as_vectors((127, 0), (5, 0), (100, 100))})
     asked = pa.table({"query": [b"tie", b"diagonal", b"zero"], "vector": as_vectors((1, 0), (3, 4), (0, 0))})
-    found = keyed(dense._nearest_in_tile(asked, stored).to_pylist(), "query", "matched_qa_id", "score")
+    found = keyed(dense._nearest_in_tile(asked, stored).to_pylist(), "query", "id", "score")
     assert found == {b"tie": (4, 1), b"diagonal": (7, pytest.approx(7 / 50**0.5)), b"zero": (4, 0)}
     assert dense._nearest_in_tile(asked, stored[:0]).num_rows == 0
+
+
+def test_any_number_of_topics_can_be_learned(spark):
+    pairs = spark.range(1_400).selectExpr("id AS qa_id", "'about word' || id AS question", "'topic' || id AS topic")
+    predicted = topics.predict_topics(pairs, topics.fit_topics(pairs))
+    assert rows_of(topics.topic_accuracy(predicted)) == [{"n_labelled": 1_400, "accuracy": 1.0}]
