@@ -17,10 +17,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from askwave.jobs import audio, learning, ranking, services, serving, training
-from askwave.operators.service_calls import Connect
+from askwave.operators.service_calls import Service
 from askwave.session import build_session
 from askwave.sources.versions import publish
-from askwave.streaming import answers, corpus, frames, monitors, recordings
+from askwave.streaming import answers, corpus, frames, monitors, recordings, typed
 from askwave.streaming.runner import Pace
 
 
@@ -52,12 +52,14 @@ JOBS = (
     services.transcribe_wav_files,
     services.generate_fallback_replies,
     services.speak_answers,
+    services.answer_wav_files,
     learning.learn_match_confidence,
     learning.learn_topics,
     learning.learn_dense_index,
     learning.find_unanswered_themes,
     ranking.rank_edge_files,
     ranking.rank_from_sources,
+    ranking.export_source_rankings,
     ranking.compare_sources,
     ranking.start_rank_table,
     ranking.rerank_after_crawl,
@@ -68,6 +70,7 @@ JOBS = (
     audio.list_pending_transcriptions,
     answers.serve_transcripts,
     answers.settle_fallbacks,
+    typed.answer_typed_stream,
     corpus.follow_corpus_edits,
     frames.emit_frames,
     recordings.record_stream,
@@ -77,8 +80,8 @@ JOBS = (
     query,
 )
 
-# How an option's text becomes a value. A service is named as ``package.module:function``.
-CONVERTERS = {str: str, str | None: str, int: int, int | None: int, float: float, Connect: resolve_name}
+# How an option's text becomes a value. A service is named as ``package.module:variable``.
+CONVERTERS = {str: str, str | None: str, int: int, int | None: int, float: float, Service: resolve_name}
 
 
 def parse(arguments: Sequence[str] | None = None) -> tuple[Callable[..., Any], dict[str, Any]]:

@@ -14,6 +14,7 @@ CONNECTION_MARKER = "Lỗi khi kết nối"
 UNRECOGNIZED_MESSAGE = "Không thể nhận diện được nội dung audio"
 CONNECTION_MESSAGE = "Lỗi khi kết nối đến dịch vụ: %s"
 NO_AUDIO_MESSAGE = "Không thu được âm thanh"
+ERROR_MESSAGE = "Đã xảy ra lỗi: %s"
 FALLBACK_PROMPT = "Câu hỏi: %s\nVui lòng cung cấp câu trả lời ngắn gọn bằng tiếng Việt."
 
 # The members of a successful response, after its status.

@@ -5,46 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askwave.functions.pcm import RECORDING_SECONDS, recording_bytes
 from askwave.operators import packets
 from askwave.operators.frames import frame_packets
-from askwave.operators.recordings import assemble_recordings
+from askwave.operators.recordings import assemble_recordings, measure_recordings
 from askwave.operators.transcripts import pending_transcriptions
 from askwave.plans.parallel import side_by_side
-from askwave.plans.scratch import materialize
+from askwave.plans.scratch import clears_scratch, materialize
 from askwave.sources.tables import AUDIO_PACKETS, TRANSCRIPTS, WAV_FILES
 from askwave.sources.versions import new_version, publish
 from askwave.sources.wav_files import AUDIO_TABLE_OPTIONS, READABLE, decode_wav, read_wav, write_wav
 
 
-def record_wav_files(spark: SparkSession, packets_path: str, output: str) -> DataFrame:
-    """Write one WAV file per recording, finished or not, to ``<output>/wav``.
+@clears_scratch
+def record_wav_files(
+    spark: SparkSession, packets_path: str, output: str, seconds: float = RECORDING_SECONDS
+) -> DataFrame:
+    """Write one WAV file per recording of ``seconds``, finished or not, to ``<output>/wav``.
 
     The result has the tables ``recordings``, which is returned, ``progress`` and ``irregular_packets``.
     """
-    landed = AUDIO_PACKETS.read(spark, packets_path)
+    landed, full_bytes = AUDIO_PACKETS.read(spark, packets_path), recording_bytes(seconds)
     ledger = materialize(packets.packet_ledger(landed), "ledger")
+
+    def files() -> DataFrame:
+        return write_wav(assemble_recordings(landed, measure_recordings(ledger, seconds), seconds), f"{output}/wav")
+
     with new_version(spark, output) as version:
         recordings, _, _ = side_by_side(
             spark,
-            lambda: version.write("recordings", write_wav(assemble_recordings(landed, ledger), f"{output}/wav")),
-            lambda: version.write("progress", packets.recording_progress(ledger)),
-            lambda: version.write("irregular_packets", packets.irregular_packets(ledger)),
+            lambda: version.write("recordings", files()),
+            lambda: version.write("progress", packets.recording_progress(ledger, full_bytes=full_bytes)),
+            lambda: version.write("irregular_packets", packets.irregular_packets(ledger, full_bytes=full_bytes)),
         )
     return recordings
 
 
+@clears_scratch
 def store_frames(spark: SparkSession, packets_path: str, output: str) -> DataFrame:
     """Cut the packets into frames and store them with their bytes."""
     return publish(frame_packets(AUDIO_PACKETS.read(spark, packets_path)), output, "frames")
 
 
-def store_recordings(spark: SparkSession, packets_path: str, output: str) -> DataFrame:
+@clears_scratch
+def store_recordings(
+    spark: SparkSession, packets_path: str, output: str, seconds: float = RECORDING_SECONDS
+) -> DataFrame:
     """Assemble the packets into recordings and store them with their bytes."""
-    recordings = assemble_recordings(AUDIO_PACKETS.read(spark, packets_path))
+    recordings = assemble_recordings(AUDIO_PACKETS.read(spark, packets_path), seconds=seconds)
     with new_version(spark, output) as version:
         return version.write("recordings", recordings, options=AUDIO_TABLE_OPTIONS)
 
 
+@clears_scratch
 def import_wav_files(spark: SparkSession, wav_folder: str, output: str) -> DataFrame:
     """Store the audio and format of every file. Unusable files go aside, to ``readable=false``."""
     files = read_wav(spark, wav_folder).withColumn("readable", F.col("status").isin(*READABLE))
@@ -52,6 +65,7 @@ def import_wav_files(spark: SparkSession, wav_folder: str, output: str) -> DataF
         return version.write("audio", files, ["readable"], AUDIO_TABLE_OPTIONS)
 
 
+@clears_scratch
 def list_pending_transcriptions(
     spark: SparkSession, wav_table_path: str, transcripts_path: str, output: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from askwave.functions.scores import CONFIDENT_SCORE
 from askwave.models import confidence, dense, themes, topics
 from askwave.operators import corpus, evaluation, fallback
 from askwave.operators.index import Index
-from askwave.plans.scratch import materialize
+from askwave.plans.scratch import clears_scratch, materialize
 from askwave.sources.index_store import load_index
 from askwave.sources.tables import QA_PAIRS, TRANSCRIPTS, spread
 from askwave.sources.versions import new_version
@@ -28,6 +28,7 @@ def learn_match_confidence(spark: SparkSession, pairs_path: str, index_path: str
     return confidence.with_confidence(judged, confidence.load_confidence(spark, model_path))
 
 
+@clears_scratch
 def learn_topics(spark: SparkSession, pairs_path: str, model_path: str, output: str) -> DataFrame:
     """Learn topics from the training labels; store ``predictions`` and the held-out ``accuracy``."""
     pairs = corpus.with_split(corpus.drop_incomplete(spread(QA_PAIRS.read(spark, pairs_path))))
@@ -40,6 +41,7 @@ def learn_topics(spark: SparkSession, pairs_path: str, model_path: str, output:
     return predicted
 
 
+@clears_scratch
 def find_unanswered_themes(
     spark: SparkSession,
     transcripts_path: str,
@@ -50,7 +52,7 @@ def find_unanswered_themes(
 ) -> DataFrame:
     """Cluster the questions without a confident match; store the ``members`` and the ``clusters``."""
     transcripts = TRANSCRIPTS.read(spark, transcripts_path)
-    weak = fallback.weak_transcripts(transcripts, load_index(spark, index_path), threshold)
+    weak = fallback.unmatched_transcripts(transcripts, load_index(spark, index_path), threshold)
     found = themes.find_themes(weak, n_clusters)
     with new_version(spark, output) as version:
         version.write("clusters", found.summary())

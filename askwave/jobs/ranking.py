@@ -13,8 +13,9 @@ from askwave.operators import rank_steps
 from askwave.operators.graph import build_graph, fingerprint
 from askwave.operators.pagerank import DAMPING, Run, Stopping, rank_from_earlier, rank_pages
 from askwave.plans.parallel import side_by_side
-from askwave.plans.scratch import materialize
+from askwave.plans.scratch import clears_scratch, materialize
 from askwave.sources import edge_text
+from askwave.sources.storage import OwnFolder, StoragePath
 from askwave.sources.tables import PAGE_LINKS, SOURCE_PAGES
 from askwave.sources.versions import current_version, new_version
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 REPORTED_PAGES = 5
 
 
+@clears_scratch
 def rank_edge_files(
     spark: SparkSession,
     edge_folder: str,
@@ -62,6 +64,7 @@ def rank_edge_files(
     return ranks
 
 
+@clears_scratch
 def rank_from_sources(
     spark: SparkSession,
     links_path: str,
@@ -74,17 +77,21 @@ def rank_from_sources(
     """Rank all pages from every source page, stored so that one source can be read by itself.
 
     Steps are saved under ``<output>/progress``. A run that was stopped goes on from there, unless
-    the links or the settings have changed since.
+    the links or the settings have changed since. A run that begins and finishes a ranking removes them.
     """
     edges = PAGE_LINKS.read(spark, links_path)
     progress = f"{output}/progress/{fingerprint(edges)}"
+    begun = None if StoragePath(spark, progress).exists() else OwnFolder(spark, progress)
     runs = (Run(source, damping) for source in source_pages(SOURCE_PAGES.read(spark, sources_path)))
     ranking = rank_pages(build_graph(edges, f"{progress}/graph"), runs, Stopping(max_steps, tolerance), progress)
     with new_version(spark, output) as version:
         version.write("trace", ranking.trace.coalesce(1))
         # An address can be too long for a folder name, so the partitions are named by its hash.
         keyed = ranking.ranks.withColumn("source", F.md5("source_page"))
-        return version.write("ranks", keyed, ["source"]).drop("source")
+        ranks = version.write("ranks", keyed, ["source"]).drop("source")
+    if begun:
+        begun.remove()
+    return ranks
 
 
 def read_source_ranks(spark: SparkSession, output: str, source_page: str) -> DataFrame:
@@ -93,6 +100,35 @@ def read_source_ranks(spark: SparkSession, output: str, source_page: str) -> Dat
     return current_version(spark, output).read("ranks").where(F.col("source") == partition).drop("source")
 
 
+@clears_scratch
+def export_source_rankings(
+    spark: SparkSession,
+    edge_folder: str,
+    sources_path: str,
+    output: str,
+    damping: float = DAMPING,
+    max_steps: int = Stopping.max_steps,
+    tolerance: float = Stopping.tolerance,
+) -> DataFrame:
+    """Rank the pages of edge text files from every source page, and save each ranking as its own text.
+
+    The table ``sources`` lists each source's ``folder``, its steps, whether it converged and its rank total.
+    Returns the saved lines as read back, beside the unrounded ``ranks``.
+    """
+    graph = build_graph(edge_text.read_edges(spark, edge_folder))
+    runs = (Run(source, damping) for source in source_pages(SOURCE_PAGES.read(spark, sources_path)))
+    ranking = rank_pages(graph, runs, Stopping(max_steps, tolerance))
+    with new_version(spark, output) as version:
+        # Any text can be a source, so its folder is named by a hash.
+        ranks = version.write("ranks", ranking.ranks.withColumn("source", F.sha2("source_page", 256)))
+        edge_text.write_ranks(ranks, version.path("text"), "source")
+        listed = ranks.select("source", "source_page", "iterations", "converged", "total_rank").distinct()
+        version.write("sources", listed.withColumn("folder", F.format_string("text/source=%s", "source")).drop("source"))
+    lines = edge_text.read_rank_lines(spark, version.path("text"), "source")
+    return lines.join(ranks, ["source", "page"], "left").select("source_page", "page", "rank", "rank_text")
+
+
+@clears_scratch
 def compare_sources(
     spark: SparkSession, links_path: str, source_a: str, source_b: str, output: str, max_steps: int = 20
 ) -> DataFrame:
@@ -104,6 +140,7 @@ def compare_sources(
         return version.write("comparison", rank_steps.compare_sources(ranks, source_a, source_b))
 
 
+@clears_scratch
 def start_rank_table(
     spark: SparkSession, links_path: str, source_page: str | None, table_path: str, damping: float = DAMPING
 ) -> DataFrame:
@@ -114,6 +151,7 @@ def start_rank_table(
     return _save_rank_table(first, run, fingerprint(edges), table_path)
 
 
+@clears_scratch
 def rerank_after_crawl(
     spark: SparkSession, links_path: str, crawl_folder: str, table_path: str, total_error: float = 0.001
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that drive the outside services: the recognizer, the language model and the speech engine.
 
-Each takes a ``connect`` function, as described in ``askwave.operators.service_calls``, and keeps
-its log of calls under ``<output>/calls``. Run a job again to resume it or to retry what failed.
+Services are described in ``askwave.operators.service_calls``. Each job keeps its log of calls under
+``<output>/calls``, so running it again resumes it. A failed call never fails the job.
 """
 
 from __future__ import annotations
@@ -9,97 +9,106 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askwave.functions.messages import ANSWER_FIELDS, CONNECTION_MESSAGE, UNRECOGNIZED_MESSAGE, response_json
+from askwave.functions.messages import ANSWER_FIELDS, ERROR_MESSAGE, fallback_prompt, is_usable, response_json
 from askwave.functions.scores import CONFIDENT_SCORE
-from askwave.functions.text import strip_space
-from askwave.functions.wav import wav_layout
-from askwave.operators import fallback, responses
-from askwave.operators.service_calls import Connect, Service, call_once
-from askwave.plans.scratch import materialize
-from askwave.plans.skew import lookup
-from askwave.sources.files import read_files, write_files
+from askwave.operators import fallback, matching, responses, voice
+from askwave.operators.service_calls import Service
+from askwave.plans.scratch import clears_scratch, materialize
+from askwave.sources.files import read_files
 from askwave.sources.index_store import load_index
 from askwave.sources.tables import FALLBACK_REPLIES, TRANSCRIPTS
 from askwave.sources.versions import new_version, publish
 
-SPEECH_FILE = "answer_%s.mp3"
 
-
-def transcribe_wav_files(
-    spark: SparkSession, wav_folder: str, output: str, connect: Connect, concurrency: int = 8
-) -> DataFrame:
-    """Store ``path, ts, text`` for every WAV file that holds audio.
-
-    A call gets the file's bytes and returns its text, or None if nothing was understood. That and
-    a call that raises are stored as the failure messages which serving recognizes.
-    """
-    files = read_files(spark, wav_folder).where(wav_layout("content").n_samples > 0)
-    calls = call_once(files.toDF("key", "request"), Service(connect, concurrency=concurrency), f"{output}/calls")
-    failure = F.when(F.isnotnull("error"), F.format_string(CONNECTION_MESSAGE, "error")).otherwise(UNRECOGNIZED_MESSAGE)
-    transcripts = calls.select(F.col("key").alias("path"), "ts", F.coalesce("result", failure).alias("text"))
-    return publish(transcripts, output, "transcripts")
+@clears_scratch
+def transcribe_wav_files(spark: SparkSession, wav_folder: str, output: str, recognizer: Service) -> DataFrame:
+    """Store ``path, ts, text`` for every readable WAV file. A rerun retries the calls that failed."""
+    heard = voice.transcribe(read_files(spark, wav_folder), recognizer, f"{output}/calls", retry=True)
+    return publish(heard.dropna(subset=["text"]), output, "transcripts")
 
 
+@clears_scratch
 def generate_fallback_replies(
     spark: SparkSession,
     transcripts_path: str,
     replies_path: str,
     index_path: str,
     output: str,
-    connect: Connect,
-    concurrency: int = 8,
+    language_model: Service,
     threshold: float = CONFIDENT_SCORE,
 ) -> DataFrame:
     """Get a reply for every weak match that has none yet, and store the results like the given replies.
 
-    A call gets the prompt and returns the reply. Equal prompts share one call. The new ``reply_id``s
-    are the negated ``query_id``s less one, so they are stable and clear of the service's own.
+    A rerun retries the calls that failed. The new ``reply_id``s are the negated ``query_id``s less one,
+    so they are stable and clear of the service's own.
     """
     transcripts = TRANSCRIPTS.read(spark, transcripts_path)
-    weak = fallback.weak_transcripts(transcripts, load_index(spark, index_path), threshold)
+    weak = fallback.unmatched_transcripts(transcripts, load_index(spark, index_path), threshold)
     answered = FALLBACK_REPLIES.read(spark, replies_path).dropna(subset=["reply"]).select("query_id").distinct()
-    waiting = fallback.fallback_requests(weak).join(answered, "query_id", "left_anti")
-    waiting = materialize(
-        waiting.select("query_id", F.sha2("prompt", 256).alias("key"), F.col("prompt").alias("request")), "waiting"
-    )
-    calls = call_once(waiting.drop("query_id"), Service(connect, concurrency=concurrency), f"{output}/calls")
-    replies = lookup(waiting, calls, "key").select(
-        F.bitwise_not("query_id").alias("reply_id"), "query_id", "ts", F.col("result").alias("reply"), "error"
-    )
-    return publish(replies, output, "replies")
+    waiting = weak.select("query_id", "text").join(answered, "query_id", "left_anti")
+    replies = voice.ask_model(waiting, fallback_prompt("text"), language_model, f"{output}/calls", retry=True)
+    stored = replies.selectExpr("~query_id AS reply_id", "query_id", "reply_ts AS ts", "reply", "error")
+    return publish(stored, output, "replies")
 
 
+@clears_scratch
 def speak_answers(
     spark: SparkSession,
     transcripts_path: str,
     replies_path: str,
     index_path: str,
     output: str,
-    connect: Connect,
-    concurrency: int = 8,
+    speech_engine: Service,
     base_url: str = "speech",
 ) -> DataFrame:
     """Turn every served answer into a speech file, and store the responses with its ``audio_url``.
 
-    A call gets the answer and returns MP3 bytes. Each distinct answer is spoken once, into
-    ``<output>/speech``, which clients reach at ``base_url``. The address is null where there is
-    nothing to say or the call failed.
+    Each distinct answer is spoken once, into ``<output>/speech``, which clients reach at ``base_url``.
+    A response that can't be spoken becomes an error. A rerun retries the calls that failed.
     """
     transcripts, replies = TRANSCRIPTS.read(spark, transcripts_path), FALLBACK_REPLIES.read(spark, replies_path)
     answers = responses.final_answers(transcripts, replies, load_index(spark, index_path))
-    key = F.when(strip_space("answer") != "", F.sha2("answer", 256)).alias("key")
-    answers = materialize(answers.select("query_id", *ANSWER_FIELDS, key), "answers")
-
-    def store_speech(results: DataFrame) -> DataFrame:
-        named = results.withColumn("path", F.when(F.isnotnull("result"), F.format_string(SPEECH_FILE, "key")))
-        return write_files(named, f"{output}/speech", content="result").withColumnRenamed("path", "result")
-
-    requests = answers.dropna(subset=["key"]).select("key", F.col("answer").alias("request"))
-    calls = call_once(requests, Service(connect, "binary", concurrency), f"{output}/calls", store_speech)
-    spoken = lookup(answers, calls.select("key", F.concat(F.lit(f"{base_url}/"), "result").alias("audio_url")), "key")
-    fields = [*ANSWER_FIELDS, "audio_url"]
-    with new_version(spark, output) as version:
-        answered = responses.with_failures(spoken, transcripts)
-        stored = version.write("responses", answered.select("query_id", "status", "message", *fields))
-        stored.select(response_json(fields, keys=["query_id"])).write.text(version.path("json"))
+    answered = responses.with_failures(answers, transcripts).select("query_id", "status", "message", *ANSWER_FIELDS)
+    spoken = voice.speak(answered, speech_engine, f"{output}/calls", True, f"{output}/speech", base_url)
+    return _publish_responses(spoken, output, "query_id")
+
+
+@clears_scratch
+def answer_wav_files(
+    spark: SparkSession,
+    wav_folder: str,
+    index_path: str,
+    output: str,
+    recognizer: Service,
+    language_model: Service,
+    speech_engine: Service,
+    threshold: float = CONFIDENT_SCORE,
+    base_url: str = "speech",
+) -> DataFrame:
+    """Answer a folder of recorded questions end to end: recognize, match, fall back, speak and respond.
+
+    Every file gets one response, in ``responses`` and as a line under ``json``. A rerun repeats no stored
+    call, not even a failed one.
+    """
+    index, calls = load_index(spark, index_path), f"{output}/calls"
+    heard = voice.transcribe(read_files(spark, wav_folder), recognizer, f"{calls}/recognizer", retry=False)
+    heard = materialize(heard.drop("ts"), "heard")
+    usable = is_usable(F.col("text"))
+
+    routed = fallback.route_by_confidence(matching.answer_questions(heard.where(usable), index), threshold)
+    prompt = F.when(F.col("route") == "fallback", fallback_prompt("text"))
+    answers = fallback.settle_weak(voice.ask_model(routed, prompt, language_model, f"{calls}/model", retry=False))
+
+    message = F.coalesce("text", F.lit(ERROR_MESSAGE % "unreadable file")).alias("message")
+    failed = heard.where(~usable).select("path", F.lit("error").alias("status"), message)
+    succeeded = answers.select("path", F.lit("success").alias("status"), *ANSWER_FIELDS)
+    answered = failed.unionByName(succeeded, allowMissingColumns=True)
+    spoken = voice.speak(answered, speech_engine, f"{calls}/speech", False, f"{output}/speech", base_url)
+    return _publish_responses(spoken, output, "path")
+
+
+def _publish_responses(spoken: DataFrame, output: str, key: str) -> DataFrame:
+    with new_version(spoken.sparkSession, output) as version:
+        stored = version.write("responses", spoken)
+        stored.select(response_json(voice.SPOKEN_FIELDS, keys=[key])).write.text(version.path("json"))
     return stored

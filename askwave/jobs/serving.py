@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askwave.functions.messages import ANSWER_FIELDS, response_json
+from askwave.functions.pcm import RECORDING_SECONDS
 from askwave.functions.scores import CONFIDENT_SCORE
 from askwave.operators import fallback, matching, reports, responses
-from askwave.operators.recordings import assemble_recordings
+from askwave.operators.packets import packet_ledger
+from askwave.operators.recordings import assemble_recordings, measure_recordings
 from askwave.operators.transcripts import lines_before_exit
+from askwave.plans.parallel import side_by_side
+from askwave.plans.scratch import clears_scratch
 from askwave.sources.index_store import load_index
-from askwave.sources.keyed_table import KeyedTable, by_day
+from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import AUDIO_PACKETS, FALLBACK_REPLIES, TRANSCRIPTS, TYPED_QUESTIONS
 from askwave.sources.versions import new_version, publish
 from askwave.sources.wav_files import write_wav
 
 
+@clears_scratch
 def answer_typed_questions(spark: SparkSession, typed_path: str, index_path: str, output: str) -> DataFrame:
     """Answer every line typed before its session's exit, and say how alike the two questions are."""
     index = load_index(spark, index_path)
@@ -25,6 +30,7 @@ def answer_typed_questions(spark: SparkSession, typed_path: str, index_path: str
     return publish(answers.select("query_id", "qa_id", *ANSWER_FIELDS), output, "answers")
 
 
+@clears_scratch
 def answer_transcripts(spark: SparkSession, transcripts_path: str, index_path: str, output: str) -> DataFrame:
     """Answer transcripts from the stored answers alone; recognizer failures become errors."""
     transcripts = TRANSCRIPTS.read(spark, transcripts_path)
@@ -33,6 +39,7 @@ def answer_transcripts(spark: SparkSession, transcripts_path: str, index_path: s
     return publish(answered.select("query_id", "status", "message", *ANSWER_FIELDS), output, "responses")
 
 
+@clears_scratch
 def answer_voice_requests(
     spark: SparkSession,
     packets_path: str,
@@ -41,6 +48,7 @@ def answer_voice_requests(
     index_path: str,
     output: str,
     threshold: float = CONFIDENT_SCORE,
+    seconds: float = RECORDING_SECONDS,
 ) -> DataFrame:
     """Serve spoken questions end to end, with one response per recording.
 
@@ -49,19 +57,28 @@ def answer_voice_requests(
     """
     index = load_index(spark, index_path)
     transcripts, replies = TRANSCRIPTS.read(spark, transcripts_path), FALLBACK_REPLIES.read(spark, replies_path)
-    with new_version(spark, output) as version:
-        files = write_wav(assemble_recordings(AUDIO_PACKETS.read(spark, packets_path)), f"{output}/wav")
-        recordings = version.write("recordings", files).select("recording_id", "n_frames", "complete")
-        columns = ["recording_id", "n_frames", "status", "message", *ANSWER_FIELDS]
+    packets = AUDIO_PACKETS.read(spark, packets_path)
+    extents = measure_recordings(packet_ledger(packets), seconds)
+    columns = ["recording_id", "n_frames", "status", "message", *ANSWER_FIELDS]
+
+    def record() -> None:
+        version.write("recordings", write_wav(assemble_recordings(packets, extents, seconds), f"{output}/wav"))
+
+    def respond() -> DataFrame:
+        recordings = extents.rows.select("recording_id", "n_frames", "complete")
         answered = responses.recording_responses(recordings, transcripts, replies, index, threshold)
-        answered = version.write("responses", answered.select(*columns, "query_id", "route"))
+        answered = version.write("responses", answered.select(*columns, "query_id", "route", "match_score"))
         weak = answered.where(F.col("route") != "corpus")
-        version.write("prompts", fallback.fallback_requests(weak, "input_question", "similarity_score"))
+        version.write("prompts", fallback.fallback_requests(weak, "input_question", "match_score"))
         settled = answered.where(F.col("status") != "pending")
         settled.select(response_json(keys=["recording_id"])).write.text(version.path("json"))
-    return answered.select(*columns)
+        return answered.select(*columns)
+
+    with new_version(spark, output) as version:
+        return side_by_side(spark, record, respond)[1]
 
 
+@clears_scratch
 def request_fallbacks(
     spark: SparkSession, transcripts_path: str, index_path: str, output: str, threshold: float = CONFIDENT_SCORE
 ) -> DataFrame:
@@ -71,6 +88,7 @@ def request_fallbacks(
     return publish(fallback.fallback_requests(weak), output, "requests")
 
 
+@clears_scratch
 def merge_final_answers(
     spark: SparkSession,
     transcripts_path: str,
@@ -87,11 +105,12 @@ def merge_final_answers(
     transcripts, replies = TRANSCRIPTS.read(spark, transcripts_path), FALLBACK_REPLIES.read(spark, replies_path)
     answers = responses.final_answers(transcripts, replies, load_index(spark, index_path), threshold)
     columns, decided_by = ["query_id", "route", *ANSWER_FIELDS], ["reply_ts", "reply_id"]
-    table = KeyedTable(spark, table_path, key=["query_id"], partitioning=by_day("ts"), order=decided_by)
+    table = KeyedTable(spark, table_path, key=["query_id"], order=decided_by)
     table.merge(answers.select(*columns, "ts", *decided_by))
     return table.read().select(*columns)
 
 
+@clears_scratch
 def write_responses(
     spark: SparkSession,
     transcripts_path: str,
@@ -111,11 +130,12 @@ def write_responses(
     return rendered
 
 
+@clears_scratch
 def report_days(
     spark: SparkSession, transcripts_path: str, replies_path: str, index_path: str, table_path: str
 ) -> DataFrame:
     """Count how each day's requests ended. The days in the input are replaced; other days stay."""
     transcripts, replies = TRANSCRIPTS.read(spark, transcripts_path), FALLBACK_REPLIES.read(spark, replies_path)
-    table = KeyedTable(spark, table_path, key=["day"], partitioning="year(day)")
+    table = KeyedTable(spark, table_path, key=["day"])
     table.merge(reports.daily_outcomes(transcripts, replies, load_index(spark, index_path)))
     return table.read()

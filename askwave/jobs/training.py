@@ -12,17 +12,18 @@ from askwave.operators import corpus, evaluation
 from askwave.operators.index import IndexSettings, build_index, fit_index, refresh_index
 from askwave.operators.tfidf import STORED_IDF_POWER, fit_vocabulary
 from askwave.plans.parallel import side_by_side
-from askwave.plans.scratch import materialize
+from askwave.plans.scratch import clears_scratch, materialize
 from askwave.plans.skew import with_preceding
 from askwave.sources import qa_csv
-from askwave.sources.index_store import add_index, load_index, save_index
-from askwave.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, by_hash
+from askwave.sources.index_store import add_index, load_index
+from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import QA_EDITS, QA_PAIRS, spread
 from askwave.sources.versions import new_version
 
 log = logging.getLogger(__name__)
 
 
+@clears_scratch
 def import_csv(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Read CSV deliveries into the table ``rows``, and what can't be read into ``rejects``."""
     deliveries = qa_csv.read_deliveries(spark, csv_folder)
@@ -31,6 +32,7 @@ def import_csv(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
         return version.write("rows", deliveries.rows)
 
 
+@clears_scratch
 def train_from_csv(
     spark: SparkSession,
     csv_folder: str,
@@ -45,16 +47,17 @@ def train_from_csv(
     the training rows as CSV. All of it replaces an earlier model at once.
     """
     deliveries = qa_csv.read_deliveries(spark, csv_folder, optional=["topic"])
-    pairs = materialize(_with_ids(deliveries.rows), "pairs")
-    train, test = corpus.sides(corpus.with_exact_split(pairs, ["path", "row_no"], test_share, seed))
+    pairs, offsets = deliveries.rows, _id_offsets(deliveries.rows)
+    split = corpus.with_exact_split(pairs, ["path", "row_no"], test_share, seed)
+    train, test = corpus.sides(_with_ids(split, offsets))
 
     with new_version(spark, index_path) as version:
-        index = add_index(version, fit_index(train, IndexSettings(test_share, seed)))
+        index = add_index(version, fit_index(train, IndexSettings(test_share, seed), version.write))
         evaluated, rejects, dropped, _ = side_by_side(
             spark,
             lambda: version.write("evaluation", evaluation.evaluate_predictions(test, index)),
             lambda: version.write("rejects", deliveries.rejects).groupBy("reason").count().collect(),
-            lambda: version.write("dropped", pairs.where(~corpus.is_complete())).count(),
+            lambda: version.write("dropped", _with_ids(pairs.where(~corpus.is_complete()), offsets)).count(),
             lambda: qa_csv.write_corpus_csv(index.rows, version.path("training_csv")),
         )
         log.info("rejected: %s; incomplete rows: %d", dict(rejects) or "nothing", dropped)
@@ -83,6 +86,7 @@ def fit_vocabularies(spark: SparkSession, pairs_path: str, output: str) -> DataF
         return version.write("vocabularies", questions.union(answers))
 
 
+@clears_scratch
 def index_corpus(
     spark: SparkSession,
     pairs_path: str,
@@ -93,12 +97,16 @@ def index_corpus(
 ) -> None:
     """Build the index of a corpus table and save it."""
     settings = IndexSettings(test_share, seed, idf_power)
-    save_index(build_index(spread(QA_PAIRS.read(spark, pairs_path)), settings), index_path)
+    with new_version(spark, index_path) as version:
+        add_index(version, build_index(spread(QA_PAIRS.read(spark, pairs_path)), settings, version.write))
 
 
+@clears_scratch
 def refresh_saved_index(spark: SparkSession, edits_path: str, index_path: str) -> None:
     """Bring a saved index up to date with edits. It stays usable throughout, also if the job stops."""
-    save_index(refresh_index(load_index(spark, index_path), QA_EDITS.read(spark, edits_path)), index_path)
+    index = load_index(spark, index_path)
+    with new_version(spark, index_path) as version:
+        add_index(version, refresh_index(index, QA_EDITS.read(spark, edits_path), version.write))
 
 
 def export_corpus(spark: SparkSession, pairs_path: str, output: str) -> DataFrame:
@@ -109,27 +117,29 @@ def export_corpus(spark: SparkSession, pairs_path: str, output: str) -> DataFram
     return qa_csv.read_corpus_csv(spark, version.path("csv"))
 
 
-def merge_corpus_edits(
-    spark: SparkSession, pairs_path: str, edits_path: str, table_path: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_corpus_edits(spark: SparkSession, pairs_path: str, edits_path: str, table_path: str) -> DataFrame:
     """Merge edits into the stored corpus, which starts as a copy of the pairs, and return it."""
-    table, revisions = corpus_table(spark, table_path, buckets), corpus.deciding_edits(QA_EDITS.read(spark, edits_path))
+    table, revisions = corpus_table(spark, table_path), corpus.deciding_edits(QA_EDITS.read(spark, edits_path))
     if not table.exists():
         revisions = revisions.unionByName(corpus.as_revisions(QA_PAIRS.read(spark, pairs_path)))
     table.merge(revisions)
     return corpus.live_pairs(table.read()).select("qa_id", *corpus.PAIR_FIELDS, F.col("ts").alias("edited_at"))
 
 
-def corpus_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def corpus_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each pair's deciding revision. Deletions are kept, so that a late, older edit can't undo them."""
-    return KeyedTable(spark, path, key=["qa_id"], partitioning=by_hash("qa_id", buckets), order=["ts", "edit_id"])
+    return KeyedTable(spark, path, key=["qa_id"], order=["ts", "edit_id"])
 
 
-def _with_ids(rows: DataFrame) -> DataFrame:
-    """Add a ``qa_id`` that rises with path and row number. Only the list of files is sorted for it."""
+def _id_offsets(rows: DataFrame) -> DataFrame:
+    """``path, offset``: the number of records in all earlier files. Only the list of files is sorted."""
     files = rows.groupBy("path").agg(F.max("row_no").alias("n_records"))
-    files = with_preceding(files, [], ["path"], sums={"offset": F.col("n_records")})
-    return rows.join(files, "path").select((F.col("offset") + F.col("row_no")).alias("qa_id"), *rows.columns)
+    return materialize(with_preceding(files, [], ["path"], sums={"offset": F.col("n_records")}), "offsets")
+
+
+def _with_ids(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add a ``qa_id`` that rises with path and row number."""
+    return rows.join(offsets, "path").select((F.col("offset") + F.col("row_no")).alias("qa_id"), *rows.columns)
 
 
 def _count(rows: DataFrame) -> Column:

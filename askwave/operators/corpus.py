@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from askwave.functions.text import clean_text, tokenize
-from askwave.plans.skew import latest_per_key, with_row_index
+from askwave.plans.skew import latest_per_key
 
 REQUIRED_FIELDS = ("question", "answer", "link")
 PAIR_FIELDS = (*REQUIRED_FIELDS, "topic")
@@ -21,6 +21,9 @@ SEED = 42
 
 HASH_DIGITS = 8
 HASH_RANGE = 16**HASH_DIGITS
+# An exact split counts lots by this many more digits at a time, until so few are left to sort.
+PREFIX_DIGITS = 3
+SORTED_LOTS = 100_000
 
 
 def is_complete() -> Column:
@@ -64,13 +67,11 @@ def with_exact_split(
 ) -> DataFrame:
     """The complete pairs with ``split``: exactly ``test_share`` of them, rounded up, are test.
 
-    Only ids and lots are sorted, to find the last row that is held out. The pairs themselves are
-    compared with that one row and never shuffled.
+    Lots are counted by their leading digits, and only those that begin like the last held-out one are
+    sorted. The pairs themselves are compared with that one row and never shuffled.
     """
     complete = drop_incomplete(pairs)
-    ranked = with_row_index(complete.select(lot(ids, seed).alias("lot"), *ids), [], ["lot", *ids], "place")
-    n_test = math.ceil(Fraction(str(test_share)) * complete.count())
-    last = ranked.where(F.col("place") == n_test - 1).drop("place").first()
+    last = _last_drawn(complete.select(lot(ids, seed).alias("lot"), *ids), Fraction(str(test_share)))
     if last is None:
         return complete.withColumn("split", F.lit("train"))
     boundary = F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
@@ -78,6 +79,23 @@ def with_exact_split(
     return complete.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
+def _last_drawn(lots: DataFrame, share: Fraction) -> Row | None:
+    """The last row of the first ``share`` of the lots, rounded up, found by narrowing down its prefix."""
+    prefix, wanted = "", None
+    while True:
+        longer = F.substring("lot", 1, len(prefix) + PREFIX_DIGITS)
+        counts = sorted(lots.where(F.col("lot").startswith(prefix)).groupBy(longer).count().collect())
+        wanted = wanted or math.ceil(share * sum(size for _, size in counts))
+        if not wanted:
+            return None
+        for prefix, size in counts:
+            if wanted <= size:
+                break
+            wanted -= size
+        if size <= SORTED_LOTS or len(counts) == 1:
+            return lots.where(F.col("lot").startswith(prefix)).orderBy(*lots.columns).offset(wanted - 1).first()
+
+
 def as_revisions(pairs: DataFrame) -> DataFrame:
     """Unedited pairs in the shape of edits. Their null ``ts`` and ``edit_id`` lose to any edit."""
     return pairs.select(

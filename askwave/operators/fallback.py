@@ -10,7 +10,7 @@ from askwave.functions.scores import CONFIDENT_SCORE, is_confident
 from askwave.functions.text import clean_text, text_key
 from askwave.functions.times import seconds_between
 from askwave.operators.index import Index
-from askwave.operators.matching import best_matches
+from askwave.operators.matching import best_matches, confident_matches
 from askwave.operators.transcripts import usable_transcripts
 from askwave.plans.skew import latest_per_key, lookup, with_preceding
 
@@ -20,6 +20,12 @@ def weak_transcripts(transcripts: DataFrame, index: Index, threshold: float = CO
     return best_matches(usable_transcripts(transcripts), index).where(~is_confident("score", threshold))
 
 
+def unmatched_transcripts(transcripts: DataFrame, index: Index, threshold: float = CONFIDENT_SCORE) -> DataFrame:
+    """``weak_transcripts`` without their weak matches, which is far less work."""
+    matched = confident_matches(usable_transcripts(transcripts), index, threshold)
+    return matched.where(~is_confident("score", threshold)).drop("qa_id", "score")
+
+
 def fallback_requests(
     weak: DataFrame, text: str = "text", score: str = "score", template: str = FALLBACK_PROMPT
 ) -> DataFrame:
@@ -29,11 +35,15 @@ def fallback_requests(
 
 
 def route_by_confidence(answers: DataFrame, threshold: float = CONFIDENT_SCORE) -> DataFrame:
-    """Add ``route``, corpus or fallback. A weak match's stored question, answer and link are withheld."""
+    """Add ``route``, corpus or fallback, and ``match_score``, which no reply will change.
+
+    A weak match's stored question, answer and link are withheld.
+    """
     confident = is_confident("similarity_score", threshold)
     return answers.withColumns(
         {
             "route": F.when(confident, "corpus").otherwise("fallback"),
+            "match_score": F.col("similarity_score"),
             "matched_question": F.when(confident, F.col("matched_question")).otherwise(F.col("input_question")),
             "answer": F.when(confident, F.col("answer")),
             "link": F.when(confident, F.col("link")).otherwise(""),
@@ -49,7 +59,7 @@ def reply_outcome(unanswered: str) -> dict[str, Column]:
     """
     replied = F.isnotnull("reply")
     return {
-        "route": F.when(replied, "replied").when(F.isnotnull("reply_id"), "failed").otherwise(unanswered),
+        "route": F.when(replied, "replied").when(F.isnotnull("reply_ts"), "failed").otherwise(unanswered),
         "answer": F.coalesce("reply", "error"),
         "similarity_score": F.when(replied, 0.0).otherwise(F.col("similarity_score")),
     }
@@ -58,9 +68,14 @@ def reply_outcome(unanswered: str) -> dict[str, Column]:
 def merge_replies(routed: DataFrame, replies: DataFrame) -> DataFrame:
     """Settle each fallback row by its latest result: its route becomes replied, failed or pending."""
     latest = latest_per_key(replies, ["query_id"], ["ts", "reply_id"]).withColumnRenamed("ts", "reply_ts")
+    return settle_weak(routed.join(latest, "query_id", "left"))
+
+
+def settle_weak(routed: DataFrame) -> DataFrame:
+    """Replace each row's ``reply, error`` by what they make of it if it is a fallback row."""
     is_weak = F.col("route") == "fallback"
     settled = {name: F.when(is_weak, value).otherwise(F.col(name)) for name, value in reply_outcome("pending").items()}
-    return routed.join(latest, "query_id", "left").withColumns(settled).drop("reply", "error")
+    return routed.withColumns(settled).drop("reply", "error")
 
 
 def reusable_replies(weak: DataFrame, transcripts: DataFrame, replies: DataFrame) -> DataFrame:

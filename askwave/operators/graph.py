@@ -78,10 +78,13 @@ def summarize(edges: DataFrame) -> DataFrame:
 
 
 def with_shares(links: DataFrame) -> DataFrame:
-    """Add ``share``, the part of its source's rank that a link carries."""
+    """Add ``share``, the part of its source's rank that a link carries.
+
+    The result is written, since Spark would not split a hub if a second join on ``src`` followed directly.
+    """
     out_degrees = links.groupBy("src").agg(F.sum("n_links").alias("out_degree"))
     shared = lookup(links, out_degrees, "src").withColumn("share", F.col("n_links") / F.col("out_degree"))
-    return shared.drop("out_degree")
+    return materialize(shared.drop("out_degree"), "shares")
 
 
 def fingerprint(edges: DataFrame) -> str:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from askwave.functions.text import clean_text, text_key, tokenize
 from askwave.operators import corpus, tfidf
-from askwave.operators.search import SHARD_TERMS, Shards, build_shards
-from askwave.plans.scratch import materialize, materialize_measured
+from askwave.operators.search import SLICE_POSTINGS, SearchTables, build_tables
+from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured
 
 EDIT_STAMP = ("qa_id", "ts", "edit_id")
 
@@ -26,7 +26,7 @@ class IndexSettings:
     test_share: float = corpus.TEST_SHARE
     seed: int = corpus.SEED
     idf_power: int = tfidf.STORED_IDF_POWER
-    shard_terms: int = SHARD_TERMS
+    slice_postings: int = SLICE_POSTINGS
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Index:
     rows: DataFrame
     vocabulary: DataFrame
     answer_vocabulary: DataFrame
-    questions: Shards
+    questions: SearchTables
     applied_edits: DataFrame | None = None
 
     def weights(self) -> DataFrame:
@@ -52,28 +52,28 @@ class Index:
         vectors = self.rows.select("qa_id", "key").join(self.questions.vectors, "key")
         return tfidf.postings(vectors, "qa_id", plain_weight=tfidf.QUERY_IDF_POWER, weight=self.settings.idf_power)
 
-    def reweighted(self, idf_power: int) -> Shards:
+    def reweighted(self, idf_power: int) -> SearchTables:
         """The stored questions under another weighting, without refitting anything."""
-        vectors = self.questions.vectors.drop("shard").withColumn("weights", tfidf.unit_weights(idf_power))
-        return build_shards(vectors, self.settings.shard_terms)
+        vectors = self.questions.vectors.withColumn("weights", tfidf.unit_weights(idf_power))
+        return build_tables(vectors, self.settings.slice_postings)
 
 
-def build_index(pairs: DataFrame, settings: IndexSettings = IndexSettings()) -> Index:
+def build_index(pairs: DataFrame, settings: IndexSettings = IndexSettings(), keep: Keep = in_scratch) -> Index:
     """Drop incomplete pairs, set the test share aside and index the rest."""
     train, _ = corpus.train_and_test(pairs, settings.test_share, settings.seed)
-    return fit_index(train, settings)
+    return fit_index(train, settings, keep)
 
 
-def fit_index(train: DataFrame, settings: IndexSettings = IndexSettings()) -> Index:
-    """Index all the given pairs, which must be complete and have a unique ``qa_id``."""
-    rows, n_rows, first_qa_id = _keep_rows(_processed(train))
-    vocabulary = materialize(tfidf.fit_vocabulary(rows, "question_processed", n_rows), "vocabulary")
+def fit_index(train: DataFrame, settings: IndexSettings = IndexSettings(), keep: Keep = in_scratch) -> Index:
+    """Index all the given pairs, which must be complete and have a unique ``qa_id``; ``keep`` writes the tables."""
+    rows, n_rows, first_qa_id = _keep_rows(_processed(train), keep)
+    vocabulary = keep("question_vocabulary", tfidf.fit_vocabulary(rows, "question_processed", n_rows))
     answer_vocabulary = tfidf.fit_vocabulary(rows, "answer", n_rows)
-    questions = _shards(rows, vocabulary, settings)
+    questions = _search_tables(rows, vocabulary, settings, keep)
     return Index(settings, n_rows, first_qa_id, rows, vocabulary, answer_vocabulary, questions)
 
 
-def refresh_index(index: Index, edits: DataFrame) -> Index:
+def refresh_index(index: Index, edits: DataFrame, keep: Keep = in_scratch) -> Index:
     """The index that training anew on the edited corpus would give.
 
     Only edited pairs are cleaned, and both vocabularies are corrected by what left and what came.
@@ -85,15 +85,15 @@ def refresh_index(index: Index, edits: DataFrame) -> Index:
     added = _processed(entering.select("qa_id", *corpus.PAIR_FIELDS))
     removed = index.rows.join(fresh, "qa_id", "left_semi")
     kept = index.rows.join(fresh, "qa_id", "left_anti")
-    rows, n_rows, first_qa_id = _keep_rows(kept.unionByName(added, allowMissingColumns=True))
+    rows, n_rows, first_qa_id = _keep_rows(kept.unionByName(added, allowMissingColumns=True), keep)
 
     vocabulary = tfidf.update_vocabulary(index.vocabulary, removed, added, "question_processed", n_rows)
-    vocabulary = materialize(vocabulary, "vocabulary")
+    vocabulary = keep("question_vocabulary", vocabulary)
     answer_vocabulary = tfidf.update_vocabulary(index.answer_vocabulary, removed, added, "answer", n_rows)
     applied = fresh.select(*EDIT_STAMP)
     if index.applied_edits is not None:
         applied = applied.union(index.applied_edits.join(fresh, "qa_id", "left_anti"))
-    questions = _shards(rows, vocabulary, index.settings)
+    questions = _search_tables(rows, vocabulary, index.settings, keep)
     return Index(index.settings, n_rows, first_qa_id, rows, vocabulary, answer_vocabulary, questions, applied)
 
 
@@ -102,15 +102,16 @@ def _processed(pairs: DataFrame) -> DataFrame:
     return cleaned.withColumn("key", text_key("question_processed"))
 
 
-def _keep_rows(rows: DataFrame) -> tuple[DataFrame, int, int | None]:
-    rows, seen = materialize_measured(rows, "training-rows", n_rows=F.count("*"), first_qa_id=F.min("qa_id"))
+def _keep_rows(rows: DataFrame, keep: Keep) -> tuple[DataFrame, int, int | None]:
+    rows, seen = materialize_measured(rows, "rows", keep, n_rows=F.count("*"), first_qa_id=F.min("qa_id"))
     return rows, seen["n_rows"], seen["first_qa_id"]
 
 
-def _shards(rows: DataFrame, vocabulary: DataFrame, settings: IndexSettings) -> Shards:
+def _search_tables(rows: DataFrame, vocabulary: DataFrame, settings: IndexSettings, keep: Keep) -> SearchTables:
     questions = tfidf.distinct_texts(rows, "question_processed", F.min("qa_id").alias("id"))
     vectors = tfidf.term_vectors(questions, ["key", "id"], tokenize("text"), vocabulary)
-    return build_shards(vectors.withColumn("weights", tfidf.unit_weights(settings.idf_power)), settings.shard_terms)
+    weighted = vectors.withColumn("weights", tfidf.unit_weights(settings.idf_power))
+    return build_tables(weighted, settings.slice_postings, keep)
 
 
 def _not_yet_applied(edits: DataFrame, applied: DataFrame | None) -> DataFrame:

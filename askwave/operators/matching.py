@@ -39,17 +39,26 @@ def best_matches(questions: DataFrame, index: Index, text: Column | str = "text"
     Ties go to the lowest ``qa_id``. A text that shares no term with the index ties with every
     stored question at 0, and so gets the first one.
     """
-    found = _found_matches(questions, index, text, exact_from=0.0)
+    found = _with_matches(questions, text, search.nearest(question_vectors(questions, index, text), index.questions, 1))
     return found.withColumn("qa_id", F.coalesce("qa_id", F.lit(index.first_qa_id).cast("bigint")))
 
 
-def likely_matches(questions: DataFrame, index: Index, threshold: float = CONFIDENT_SCORE) -> DataFrame:
-    """A cheaper ``best_matches`` that is exact wherever the match is good enough to serve.
+def confident_matches(questions: DataFrame, index: Index, threshold: float = CONFIDENT_SCORE) -> DataFrame:
+    """``best_matches`` wherever the match is good enough to serve, and a null with score 0 elsewhere.
 
-    Proving that a weak match is the best of the weak ones takes most of an exact search. Here a
-    weak question gets some stored question that shares a term, with its true score, or a null.
+    Proving that a weak match is the best of the weak ones takes most of an exact search.
     """
-    return _found_matches(questions, index, "text", exact_from=threshold)
+    found = search.nearest(question_vectors(questions, index), index.questions, 1, threshold)
+    return _with_matches(questions, "text", found)
+
+
+def likely_matches(questions: DataFrame, index: Index) -> DataFrame:
+    """A ``best_matches`` whose cost per question does not depend on the size of the corpus.
+
+    A question gets the best of the stored ones in which its heaviest terms weigh most, with the true
+    score, or a null. Where a confident match exists, that is nearly always the one.
+    """
+    return _with_matches(questions, "text", search.likely_nearest(question_vectors(questions, index), index.questions))
 
 
 def attach_answers(matches: DataFrame, index: Index) -> DataFrame:
@@ -109,17 +118,17 @@ def explain_matches(questions: DataFrame, index: Index) -> DataFrame:
 def related_questions(index: Index, k: int) -> DataFrame:
     """``qa_id, position, related_qa_id, score``: each stored question's nearest with another link."""
     rows = index.rows.select("qa_id", "key", F.col("link").alias("label"))
-    vectors = index.questions.vectors.drop("id", "shard")
+    vectors = index.questions.vectors.drop("id")
     # Rows with the same question and link are interchangeable, so k of them suffice. A query rules
     # out one link, so of these the first 2k per question suffice.
     firsts = materialize(top_per_key(rows, ["key", "label"], ["qa_id"], k), "first-copies")
     candidates = top_per_key(firsts, ["key"], ["qa_id"], 2 * k).join(vectors, "key")
     candidates = candidates.select(F.col("qa_id").alias("id"), "label", "terms", "weights")
-    shards = search.build_shards(candidates, index.settings.shard_terms)
+    stored = search.build_tables(candidates, index.settings.slice_postings)
 
     askers = firsts.where(F.col("position") == 1).select(F.col("qa_id").alias("query"), "key", "label")
     weights = tfidf.unit_weights(tfidf.QUERY_IDF_POWER).alias("weights")
-    found = search.nearest(askers.join(vectors, "key").select("query", "label", "terms", weights), shards, k)
+    found = search.nearest(askers.join(vectors, "key").select("query", "label", "terms", weights), stored, k)
     related = lookup(rows, found.join(askers, "query"), ["key", "label"], "inner")
     return related.select("qa_id", "position", F.col("id").alias("related_qa_id"), "score")
 
@@ -169,8 +178,7 @@ def prefer_ranked_pages(questions: DataFrame, index: Index, ranks: DataFrame) ->
     return _join_by_text(questions, "text", winners, "inner")
 
 
-def _found_matches(questions: DataFrame, index: Index, text: Column | str, exact_from: float) -> DataFrame:
-    found = search.nearest(question_vectors(questions, index, text), index.questions, 1, exact_from)
+def _with_matches(questions: DataFrame, text: Column | str, found: DataFrame) -> DataFrame:
     matched = _join_by_text(questions, text, found.select("query", F.col("id").alias("qa_id"), "score"), "left")
     return matched.withColumn("score", F.zeroifnull("score"))
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askwave.functions.pcm import FRAME_BYTES, RECORDING_BYTES, RECORDING_FRAMES, payload_size, whole_frames
+from askwave.functions.pcm import FRAME_BYTES, RECORDING_BYTES, payload_size, whole_frames
 from askwave.functions.times import micros_between, seconds_between
 from askwave.plans.scratch import materialize
 from askwave.plans.skew import lookup, with_preceding
 
+PROGRESS_FRAMES = 10
 GAP_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 # A quantile's place among a sender's gaps is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -68,19 +69,19 @@ def recording_extents(ledger: DataFrame, full_bytes: int = RECORDING_BYTES) -> D
     )
 
 
-def irregular_packets(ledger: DataFrame, expected: int = FRAME_BYTES) -> DataFrame:
+def irregular_packets(ledger: DataFrame, expected: int = FRAME_BYTES, full_bytes: int = RECORDING_BYTES) -> DataFrame:
     """The consumed packets that don't have the ``expected`` size, by default that of one frame."""
-    return ledger.where(is_consumed() & is_irregular(expected)).drop("previous_ts")
+    return ledger.where(is_consumed(full_bytes) & is_irregular(expected)).drop("previous_ts")
 
 
-def recording_progress(ledger: DataFrame, every: int = 10) -> DataFrame:
+def recording_progress(ledger: DataFrame, every: int = PROGRESS_FRAMES, full_bytes: int = RECORDING_BYTES) -> DataFrame:
     """The seconds from a recording's first packet to each ``every``-th of its frames."""
     passed = F.floor(whole_frames("byte_offset") / every)
     reached = F.floor(whole_frames(F.col("byte_offset") + F.col("n_bytes")) / every)
     marks = F.when(reached > passed, F.struct("ts", F.sequence(passed + 1, reached).alias("marks")))
     is_first = F.isnull("previous_ts")
     return (
-        ledger.where(is_consumed() & (is_first | (reached > passed)))
+        ledger.where(is_consumed(full_bytes) & (is_first | (reached > passed)))
         .groupBy("recording_id")
         .agg(F.max(F.when(is_first, F.col("ts"))).alias("started"), F.collect_list(marks).alias("packets"))
         .select("recording_id", "started", F.inline("packets"))
@@ -88,7 +89,7 @@ def recording_progress(ledger: DataFrame, every: int = 10) -> DataFrame:
         .select(
             "recording_id",
             (F.col("mark") * every).alias("frames_done"),
-            F.lit(RECORDING_FRAMES).alias("target_frames"),
+            F.lit(full_bytes // FRAME_BYTES).alias("target_frames"),
             seconds_between("started", "ts").alias("elapsed_s"),
         )
     )

@@ -1,32 +1,38 @@
 """Personalized PageRank by power iteration (Page, Brin, Motwani and Winograd, 1999).
 
 Up to ``RUNS_PER_PASS`` rankings advance together as columns of one table, and each stops at its own
-step. Only four numbers per ranking and step ever leave the cluster. Every few steps are saved, so
-a run that is started again with the same ``progress_path`` goes on from there.
+step. The two earlier ranks ride along through each step's aggregate, so the change is observed in
+passing, without a join. Every few steps the state is saved in place of the one before, and a run that is
+started again with the same ``progress_path`` goes on from there.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
-from posixpath import basename
+from itertools import batched, count
+from posixpath import basename, dirname
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askwave.operators import rank_steps
 from askwave.operators.graph import LinkGraph
-from askwave.plans.link_loop import LinkLoop, link_loop, unroll
+from askwave.plans.link_loop import LinkLoop, link_loop
 from askwave.plans.scratch import materialize_measured, scratch_path
 from askwave.sources.versions import Version, find_version, new_version
 
 DAMPING = 0.85
 RUNS_PER_PASS = 16
-STEPS_PER_SAVE = 10
+STEPS_PER_SAVE = 16
+# The state holds each ranking as of its last step and of this many before, by age.
+EARLIER_STEPS = 2
 
 TRACE_SCHEMA = pa.schema(
     {
@@ -71,8 +77,8 @@ class Stopping:
     measure: str = "max_change"
 
     def __post_init__(self) -> None:
-        if not 1 <= self.lag <= STEPS_PER_SAVE:
-            raise ValueError(f"lag must lie between 1 and {STEPS_PER_SAVE}, not {self.lag}")
+        if not 1 <= self.lag <= EARLIER_STEPS:
+            raise ValueError(f"lag must lie between 1 and {EARLIER_STEPS}, not {self.lag}")
 
     @classmethod
     def within(cls, total_error: float, damping: float = DAMPING) -> Stopping:
@@ -100,10 +106,9 @@ def rank_pages(
     parts = []
     for group in batched(runs, RUNS_PER_PASS):
         sources = {_column(place): run.source_page for place, run in enumerate(group)}
-        restarts = rank_steps.initial_ranks(graph.pages.where(F.col("page").isin(*sources.values())), sources)
-        restarts = restarts.select("node", *sources)
+        restarts = rank_steps.initial_ranks(graph.pages, sources)
         identity = hashlib.sha256(repr((graph.stored.folder, group, stopping)).encode()).hexdigest()[:16]
-        parts.append(_iterate(graph, group, restarts, restarts, stopping, f"{progress_path}/{identity}"))
+        parts.append(_iterate(graph, group, restarts, stopping, f"{progress_path}/{identity}"))
     if not parts:
         return Ranking(
             graph.spark.createDataFrame([], RANKS_SCHEMA), graph.spark.createDataFrame(TRACE_SCHEMA.empty_table())
@@ -118,48 +123,47 @@ def rank_by_demand(
 
     Each page's part of the demand is given as ``weight``. Pages outside the graph don't count.
     """
-    demand = _by_node(graph, demand, "demand")
-    demand, total = materialize_measured(demand, "demand", demand=F.sum(_column(0)))
-    restarts = demand.withColumn(_column(0), F.col(_column(0)) / (total["demand"] or 1))
-    path = scratch_path(graph.spark, "ranking")
-    ranks = _iterate(graph, [Run(None, damping)], restarts, restarts, stopping, path).ranks
-    weights = restarts.join(graph.pages, "node").select("page", F.col(_column(0)).alias("weight"))
-    return ranks.join(weights, "page", "left").fillna(0.0, ["weight"])
+    demand, total = materialize_measured(_by_node(graph, demand, "demand"), "demand", demand=F.sum("demand"))
+    restarts = demand.withColumn(_column(0), F.col("demand") / (total["demand"] or 1))
+    ranks = _iterate(graph, [Run(None, damping)], restarts, stopping, scratch_path(graph.spark, "ranking")).ranks
+    return ranks.join(restarts.select("page", F.col(_column(0)).alias("weight")), "page")
 
 
 def rank_from_earlier(graph: LinkGraph, run: Run, earlier: DataFrame, total_error: float) -> Ranking:
     """Update ``page, rank`` after links were added; starting near the answer takes fewer steps."""
-    at_source = graph.pages.where(F.col("page") == F.lit(run.source_page))
-    restarts = rank_steps.initial_ranks(at_source, {_column(0): run.source_page}).select("node", _column(0))
+    restarts = rank_steps.initial_ranks(_by_node(graph, earlier, "rank"), {_column(0): run.source_page})
     stopping = Stopping.within(total_error, run.damping)
-    start = _by_node(graph, earlier, "rank")
-    return _iterate(graph, [run], restarts, start, stopping, scratch_path(graph.spark, "ranking"))
+    return _iterate(graph, [run], restarts, stopping, scratch_path(graph.spark, "ranking"), start="rank")
 
 
 def _column(place: int) -> str:
+    """A run's column of restart weights. Its ranks are in ``<column>_<age>``."""
     return f"run{place}"
 
 
 def _by_node(graph: LinkGraph, values: DataFrame, name: str) -> DataFrame:
-    positive = values.where(F.col(name) > 0).select("page", F.col(name).alias(_column(0)))
-    return positive.join(graph.pages, "page").select("node", _column(0))
+    positive = values.where(F.col(name) > 0).select("page", F.col(name).cast("double"))
+    return graph.pages.join(positive, "page", "left").select("node", "page", F.zeroifnull(name).alias(name))
 
 
 def _iterate(
-    graph: LinkGraph, runs: Sequence[Run], restarts: DataFrame, start: DataFrame, stopping: Stopping, path: str
+    graph: LinkGraph, runs: Sequence[Run], restarts: DataFrame, stopping: Stopping, path: str, start: str | None = None
 ) -> Ranking:
-    """Advance the runs from the last step saved under ``path`` until all have stopped.
+    """Advance the runs from the last state saved under ``path`` until all have stopped.
 
-    Each saved version holds a table ``steps``. Its facts give every run's ``trace`` so far and
-    ``home``, the version that holds its last step.
+    ``restarts`` has every node; its weights, or else its column ``start``, are the first ranks. A saved
+    version's facts name the ``table`` with the state, and give every run's ``trace`` so far and its ``home``:
+    the version, table and column with its last ranks.
     """
     dampings = {_column(place): float(run.damping) for place, run in enumerate(runs)}
-    saved = find_version(graph.spark, path) or _save_start(restarts, start, list(dampings), path)
+    saved = find_version(graph.spark, path) or _save_start(restarts, list(dampings), start, path)
     if graph.size["n_links"]:
-        with link_loop(graph.stored) as loop:
-            restarts = loop.spark.read.schema(restarts.schema).parquet(f"{path}/{saved.facts['first']}/restarts")
+        with link_loop(graph.stored, with_stays=True) as loop:
             while going := {name: d for name, d in dampings.items() if _goes_on(saved.facts["trace"][name], stopping)}:
-                saved = _advance(loop, saved.in_session(loop.spark), restarts, going, stopping, path)
+                n_steps = min(_steps_to_take(saved.facts["trace"][name], stopping) for name in going)
+                earlier = saved.in_session(loop.spark)
+                saved = _advance(loop, earlier, going, stopping, n_steps, graph.size["n_pages"])
+                _remove_unless_needed(earlier, saved)
     return _ranking(graph, runs, saved, path)
 
 
@@ -167,79 +171,130 @@ def _goes_on(trace: list[dict], stopping: Stopping) -> bool:
     return len(trace) < stopping.max_steps and not (trace and trace[-1]["converged"])
 
 
-def _save_start(restarts: DataFrame, start: DataFrame, names: list[str], path: str) -> Version:
-    with new_version(start.sparkSession, path) as version:
-        stored = version.write("restarts", restarts)
-        version.write("steps", (stored if start is restarts else start).withColumn("step", F.lit(0)))
-        first = basename(version.folder)
-        version.facts.update(first=first, step=0, trace={name: [] for name in names}, home=dict.fromkeys(names, first))
+def _steps_to_take(trace: list[dict], stopping: Stopping) -> int:
+    """Up to one step past where the run should stop if its change keeps falling at the present rate."""
+    wanted = STEPS_PER_SAVE
+    if len(trace) < stopping.lag + EARLIER_STEPS:
+        wanted = stopping.lag + EARLIER_STEPS - len(trace)
+    elif 0 < stopping.tolerance <= trace[-1]["change"] < trace[-3]["change"]:
+        rate = math.sqrt(trace[-1]["change"] / trace[-3]["change"])
+        wanted = math.ceil(math.log(stopping.tolerance / trace[-1]["change"], min(rate, 0.999))) + 1
+    return min(wanted, STEPS_PER_SAVE, stopping.max_steps - len(trace))
+
+
+def _save_start(restarts: DataFrame, names: list[str], start: str | None, path: str) -> Version:
+    ranks = (f"{start or name} AS {name}_{age}" for name in names for age in range(EARLIER_STEPS + 1))
+    with new_version(restarts.sparkSession, path) as version:
+        version.write("state0", restarts.selectExpr("node", *names, *ranks))
+        homes = {name: [basename(version.folder), "state0", f"{name}_0"] for name in names}
+        version.facts.update(step=0, table="state0", trace={name: [] for name in names}, home=homes)
     return version
 
 
 def _advance(
-    loop: LinkLoop, saved: Version, restarts: DataFrame, dampings: dict[str, float], stopping: Stopping, path: str
+    loop: LinkLoop, saved: Version, dampings: dict[str, float], stopping: Stopping, n_steps: int, n_pages: int
 ) -> Version:
-    """Take and save the next few steps, and note for each run where among them it stopped."""
-    names, done = list(dampings), saved.facts["step"]
-    steps = range(done + 1, min(done + STEPS_PER_SAVE, stopping.max_steps) + 1)
-    earlier = saved.read("steps").select("node", *names, "step")
-
-    def take_step(ranks: DataFrame) -> DataFrame:
-        return rank_steps.update_ranks(rank_steps.contributions(loop.follow(ranks), names), restarts, dampings)
-
-    with new_version(loop.spark, path) as version:
-        taken = version.write("steps", unroll(earlier.where(F.col("step") == done).drop("step"), take_step, steps))
-        lagged = earlier.union(taken).withColumn("step", F.col("step") + stopping.lag)
-        lagged = lagged.where(F.col("step").between(steps[0], steps[-1]))
-        changes = rank_steps.rank_changes(lagged, taken, ["node", "step"], names)
-        measured = changes.groupBy("step").agg(*map(rank_steps.progress, names)).collect()
-        measured = {row.step: row.asDict(recursive=True) for row in measured}
-
-        version.facts.update(saved.facts, step=steps[-1])
-        for name in names:
-            version.facts["home"][name] = basename(version.folder)
-            trace = version.facts["trace"][name]
-            for step in steps:
-                if _goes_on(trace, stopping):
-                    trace.append(_trace_entry(step, measured.get(step, {}).get(name, {}), stopping))
+    """Take and save up to ``n_steps`` more steps, and note for each run where among them it stopped.
+
+    Fewer are taken anew if a run turns out to have stopped before the oldest ranks in the state, or if the
+    measures of a step counted some pages twice, as they do when lost work has been repeated.
+    """
+    with new_version(loop.spark, dirname(saved.folder)) as version:
+        for attempt in count():
+            table, facts = f"state{attempt}", deepcopy(saved.facts)
+            state, observations = saved.read(saved.facts["table"]), []
+            for _ in range(n_steps):
+                observations.append(Observation())
+                state = _step(loop, state, dampings).observe(observations[-1], _measures(dampings, stopping))
+            version.write(table, state)
+
+            measured = [observation.get["measures"] for observation in observations]
+            if n_steps > 1 and any(n_counted != n_pages for n_counted, *_ in measured):
+                n_steps //= 2
+                continue
+            facts.update(step=facts["step"] + n_steps, table=table)
+            for _, *values in measured:
+                for name, of_run in zip(dampings, batched(values, len(values) // len(dampings))):
+                    if _goes_on(trace := facts["trace"][name], stopping):
+                        trace.append(_trace_entry(len(trace) + 1, of_run, stopping))
+            ages = {name: facts["step"] - len(facts["trace"][name]) for name in dampings}
+            if max(ages.values()) <= EARLIER_STEPS:
+                break
+            n_steps -= max(ages.values()) - EARLIER_STEPS
+
+        facts["home"] |= {name: [basename(version.folder), table, f"{name}_{age}"] for name, age in ages.items()}
+        version.facts.update(facts)
     return version
 
 
-def _trace_entry(step: int, measured: dict, stopping: Stopping) -> dict:
-    """A step's line in the trace. Nothing is measured where no page has any rank."""
-    comparable, largest = step >= stopping.lag, measured.get("max_change", 0.0)
+def _step(loop: LinkLoop, state: DataFrame, dampings: dict[str, float]) -> DataFrame:
+    """``damping × inflow + (1 - damping) × restart weight``. Rank at a page without out-links is lost."""
+
+    def own(column: str) -> str:
+        return f"sum(if(share IS NULL, {column}, NULL))"
+
+    columns = []
+    for name, d in dampings.items():
+        columns += [
+            f"{own(name)} AS {name}",
+            f"sum(coalesce({name}_0 * share * {d!r}D, {name} * {1 - d!r}D)) AS {name}_0",
+            *(f"{own(f'{name}_{age}')} AS {name}_{age + 1}" for age in range(EARLIER_STEPS)),
+        ]
+    # One expression instead of one per column keeps the cost of building the plan low.
+    stepped = loop.follow(state).groupBy(F.col("dst").alias("node")).agg(F.expr(f"struct({', '.join(columns)}) AS next"))
+    return stepped.selectExpr("node", "next.*")
+
+
+def _measures(names: Iterable[str], stopping: Stopping) -> Column:
+    """The number of pages, and for each run its largest and total change, its rank total and its reach."""
+    measures = ["count(*)"]
+    for name in names:
+        change = f"abs({name}_0 - {name}_{stopping.lag})"
+        measures += [f"max({change})", f"sum({change})", f"sum({name}_0)", f"count_if({name}_0 > 0)"]
+    return F.expr(f"array({', '.join(measures)}) AS measures")
+
+
+def _trace_entry(step: int, measured: Sequence[float], stopping: Stopping) -> dict:
+    largest, total, total_rank, n_reached = measured
+    comparable, change = step >= stopping.lag, {"max_change": largest, "total_change": total}[stopping.measure]
     return {
         "step": step,
+        "change": change,
         "max_change": (largest if largest >= rank_steps.NOISE else 0.0) if comparable else None,
-        "total_rank": measured.get("total_rank", 0.0),
-        "n_reached": measured.get("n_reached", 0),
-        "converged": comparable and measured.get(stopping.measure, 0.0) < stopping.tolerance,
+        "total_rank": total_rank,
+        "n_reached": int(n_reached),
+        "converged": comparable and change < stopping.tolerance,
     }
 
 
+def _remove_unless_needed(earlier: Version, saved: Version) -> None:
+    """Remove a superseded state that this run wrote, unless some ranking ended in it."""
+    if earlier.created and basename(earlier.folder) not in {home[0] for home in saved.facts["home"].values()}:
+        earlier.created.remove()
+
+
 def _ranking(graph: LinkGraph, runs: Sequence[Run], saved: Version, path: str) -> Ranking:
-    """Gather each run's last step and turn the columns back into rows."""
-    names = [_column(place) for place in range(len(runs))]
-    last_steps, outcomes, trace = [], [], []
-    for name, run in zip(names, runs):
-        entries = saved.facts["trace"][name]
+    """Gather each run's last ranks and turn the columns back into rows."""
+    outcomes, trace = defaultdict(list), []
+    for place, run in enumerate(runs):
+        entries, (folder, table, column) = (saved.facts[fact][_column(place)] for fact in ("trace", "home"))
         last = entries[-1] if entries else {"step": 0, "converged": False, "total_rank": None}
-        steps = graph.spark.read.schema(f"node bigint, step int, {name} double")
-        steps = steps.parquet(f"{path}/{saved.facts['home'][name]}/steps").where(F.col("step") == last["step"])
-        last_steps.append(steps.selectExpr("node", *(name if other == name else f"0D AS {other}" for other in names)))
-        outcomes.append(
-            F.struct(
-                F.lit(run.source_page).cast("string").alias("source_page"),
-                F.lit(float(run.damping)).alias("damping"),
-                F.col("page"),
-                F.coalesce(name, F.lit(0.0)).alias("rank"),
-                F.lit(last["step"]).alias("iterations"),
-                F.lit(last["converged"]).alias("converged"),
-                F.lit(last["total_rank"]).cast("double").alias("total_rank"),
-            )
+        outcome = F.struct(
+            F.lit(run.source_page).cast("string").alias("source_page"),
+            F.lit(float(run.damping)).alias("damping"),
+            F.col(column).alias("rank"),
+            F.lit(last["step"]).alias("iterations"),
+            F.lit(last["converged"]).alias("converged"),
+            F.lit(last["total_rank"]).cast("double").alias("total_rank"),
         )
+        outcomes[f"{path}/{folder}/{table}"].append((column, outcome))
         trace += [{"source_page": run.source_page, "damping": run.damping, **entry} for entry in entries]
 
-    reached = rank_steps.sum_contributions(reduce(DataFrame.union, last_steps), names)
-    ranks = graph.pages.join(reached, "node", "left").select(F.inline(F.array(*outcomes)))
+    def ended_in(home: str) -> DataFrame:
+        columns, ranks = zip(*outcomes[home])
+        state = graph.spark.read.schema(", ".join(["node bigint", *(f"{name} double" for name in columns)]))
+        return state.parquet(home).select("node", F.array(*ranks).alias("ranks"))
+
+    named = reduce(DataFrame.union, map(ended_in, outcomes)).join(graph.pages, "node")
+    ranks = named.select("page", F.inline("ranks")).select(*(field.split()[0] for field in RANKS_SCHEMA.split(", ")))
     return Ranking(ranks, graph.spark.createDataFrame(pa.Table.from_pylist(trace, TRACE_SCHEMA)))

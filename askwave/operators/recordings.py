@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,31 +12,45 @@ from askwave.functions.pcm import FRAME_BYTES, RECORDING_SECONDS, audio_levels,
 from askwave.operators.frames import payloads_in_order
 from askwave.operators.packets import packet_ledger, recording_extents
 from askwave.operators.transcripts import latest_per_recording
-from askwave.plans.scratch import materialize
-from askwave.plans.skew import lookup
+from askwave.plans.scratch import materialize_measured
 
-# A recording that was sent more than this many times its length is trimmed before the shuffle.
+# A recording that was sent more than this many times its length is trimmed before the shuffle,
+# unless it has less than one part in ``MOST_TRIMMED`` of all bytes.
 OVERLONG = 3
+MOST_TRIMMED = 2_000_000
+
+
+@dataclass(frozen=True)
+class Extents:
+    """The written table of ``recording_extents``, and the bytes sent to all recordings together."""
+
+    rows: DataFrame
+    sent_bytes: int
+
+
+def measure_recordings(ledger: DataFrame, seconds: float = RECORDING_SECONDS) -> Extents:
+    extents = recording_extents(ledger, recording_bytes(seconds))
+    rows, total = materialize_measured(extents, "extents", sent_bytes=F.zeroifnull(F.sum("sent_bytes")))
+    return Extents(rows, total["sent_bytes"])
 
 
 def assemble_recordings(
-    packets: DataFrame, ledger: DataFrame | None = None, seconds: float = RECORDING_SECONDS
+    packets: DataFrame, extents: Extents | None = None, seconds: float = RECORDING_SECONDS
 ) -> DataFrame:
     """One row per recording: the counts of ``recording_extents`` and ``pcm``, its full frames.
 
-    Payloads are shuffled once. The few recordings that run on and on lose their ignored packets
-    beforehand, so no group is larger than ``OVERLONG`` full recordings plus one packet.
+    Payloads are shuffled once. Recordings that run on and on lose their ignored packets beforehand, in
+    the tasks that read them. At most ``MOST_TRIMMED`` can be that large, so their list is broadcast.
     """
-    full_bytes = recording_bytes(seconds)
-    extents = materialize(
-        recording_extents(packet_ledger(packets) if ledger is None else ledger, full_bytes), "extents"
-    )
-    overlong = extents.where(F.col("sent_bytes") > OVERLONG * full_bytes).select("recording_id", "last_seq")
-    wanted = lookup(packets, overlong, "recording_id").where(F.isnull("last_seq") | (F.col("seq") <= F.col("last_seq")))
+    extents = extents or measure_recordings(packet_ledger(packets), seconds)
+    limit = max(OVERLONG * recording_bytes(seconds), extents.sent_bytes // MOST_TRIMMED)
+    overlong = F.broadcast(extents.rows.where(F.col("sent_bytes") > limit).select("recording_id", "last_seq"))
     return (
-        wanted.groupBy("recording_id")
+        packets.join(overlong, "recording_id", "left")
+        .where(F.isnull("last_seq") | (F.col("seq") <= F.col("last_seq")))
+        .groupBy("recording_id")
         .agg(payloads_in_order().alias("audio"))
-        .join(extents.drop("last_seq", "sent_bytes").hint("shuffle_hash"), "recording_id")
+        .join(extents.rows.drop("last_seq", "sent_bytes").hint("shuffle_hash"), "recording_id")
         .withColumn("pcm", F.substring("audio", F.lit(1), (F.col("n_frames") * FRAME_BYTES).cast("int")))
         .drop("audio")
     )

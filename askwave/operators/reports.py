@@ -12,7 +12,7 @@ from askwave.functions.times import seconds_between, utc_day
 from askwave.operators import responses
 from askwave.operators.fallback import merge_replies, route_by_confidence
 from askwave.operators.index import Index
-from askwave.operators.matching import best_matches
+from askwave.operators.matching import confident_matches
 from askwave.operators.transcripts import usable_transcripts
 from askwave.plans.scratch import materialize, materialize_measured
 from askwave.plans.skew import with_row_index
@@ -25,7 +25,7 @@ SKETCH_BITS = 14
 
 def daily_outcomes(transcripts: DataFrame, replies: DataFrame, index: Index) -> DataFrame:
     """How each UTC day's spoken requests ended, and their mean score before any reply reset it."""
-    answers = responses.stored_answers(transcripts, index).withColumn("score", F.col("similarity_score"))
+    answers = responses.stored_answers(transcripts, index)
     return (
         responses.with_failures(merge_replies(route_by_confidence(answers), replies), transcripts)
         .groupBy(utc_day("ts").alias("day"))
@@ -33,7 +33,7 @@ def daily_outcomes(transcripts: DataFrame, replies: DataFrame, index: Index) ->
             F.count("*").alias("n_requests"),
             F.count_if(F.col("status") == "error").alias("n_unusable"),
             *(F.count_if(F.col("route") == route).alias(f"n_{route}") for route in FINAL_ROUTES),
-            F.avg("score").alias("avg_score"),
+            F.avg("match_score").alias("avg_score"),
         )
     )
 
@@ -122,7 +122,7 @@ def unknown_terms(
 def link_usage(transcripts: DataFrame, index: Index) -> DataFrame:
     """Every stored link with its number of pairs and how often, how well and when it was served."""
     served = (
-        best_matches(usable_transcripts(transcripts), index)
+        confident_matches(usable_transcripts(transcripts), index)
         .where(is_confident("score"))
         .groupBy("qa_id")
         .agg(F.count("*").alias("n_served"), F.sum("score").alias("score"), F.max("ts").alias("ts"))

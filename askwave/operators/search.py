@@ -1,110 +1,142 @@
-"""Exact cosine search between two tables of sparse unit vectors.
-
-Joining the two sides on their terms would emit a row for every query and every stored vector that
-share a common word, which is most pairs. Instead the stored vectors are cut into shards of bounded
-size, and each query is routed only to the shards that can hold one of its best matches:
-
-1. A query goes to the shard in which its strongest term weighs most. The matches found there set
-   its *floor*, the score that any other shard has to reach.
-2. A join of the query's terms with the shards' term directory finds the other shards that can
-   reach the floor, by the tail bound explained in ``shard_scan``, and the query goes there too.
-
-Only vectors and winners are shuffled, never candidate pairs. A hot term is spread over all shards,
-and a shard that draws many queries is split into blocks, so every task has a bounded input.
-Nothing is capped: the result equals that of scoring every pair. The pruning follows Turtle and
-Flood, "Query evaluation: strategies and optimizations" (1995), with the length bounds of Anastasiu
-and Karypis, "L2AP: fast cosine similarity search with prefix L-2 norm bounds" (2014).
-
-Both sides have parallel arrays ``terms`` and ``weights``, with the terms in one shared order.
+"""Exact cosine search between two tables of sparse unit vectors, as joins on terms.
+
+A plain join on terms pairs a query with every stored vector that shares a common word, which is
+most of them. So the search first finds a score to beat, and then reads only what could beat it:
+
+1. *Seeds.* The query's heaviest terms, alone and in pairs, each look up the few stored vectors in
+   which they weigh most. The k-th best true score among these is the query's *floor*.
+2. *Probes.* A vector's *tail* at a term is the length of what remains of it from that term on. All
+   vectors list their terms in one order, rarest first, so everything two of them share from some
+   term on adds at most the product of their tails there. Postings are keyed by term and band of
+   tail, and a query asks only for the bands in which that product is a good part of its floor.
+   Common terms come last and have short tails, so their long lists are hardly touched.
+3. *Scores.* The joined postings give partial scores. Only the pairs that the unread part could still
+   lift to the floor are scored in full.
+
+Nothing is capped: the result equals that of scoring every pair. A long list of postings is cut into
+slices that go to different tasks. The pruning follows Turtle and Flood, "Query evaluation: strategies
+and optimizations" (1995), with the length bounds of Anastasiu and Karypis, "L2AP: fast cosine
+similarity search with prefix L-2 norm bounds" (2014).
+
+Both sides have parallel arrays ``terms`` and ``weights``. If both also have a ``label``, a query never
+matches a vector with its own label.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from itertools import combinations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askwave.functions.scores import is_confident, rounded_score
-from askwave.operators.shard_scan import SLACK, scan_shard
-from askwave.plans.parallel import task_count
-from askwave.plans.scratch import materialize, materialize_measured
-from askwave.plans.skew import lookup, top_per_key, with_preceding
-
-# Terms, summed over its vectors, that a shard holds: about 40 MB in a Python worker.
-SHARD_TERMS = 2_000_000
-# Terms in a block of queries: enough to be worth a task, and the most that one task gets.
-LEAST_BLOCK_TERMS = 10_000
-MOST_BLOCK_TERMS = 1_000_000
+from askwave.plans.parallel import side_by_side, task_count
+from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured
+from askwave.plans.skew import top_per_key
+
+# Bounds are loosened by this much, so that neither float error nor rounding can lose a tie.
+SLACK = 1e-8
+# Postings that together add less than this share of the floor are left unread.
+UNREAD_SHARE = 0.6
+# Band n holds the tails down to 2 ** -(n + 1), and the last band all shorter ones.
+LAST_BAND = 5
+SLICE_POSTINGS = 20_000
+PAIRED_TERMS = 4
+SEEDS_PER_KEY = 12
+LEAST_TERMS_PER_TASK = 5_000
+MOST_TERMS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
-class Shards:
-    """Stored vectors, ready to be searched.
+class SearchTables:
+    """Stored vectors, ready to be probed.
 
-    ``vectors`` has ``id, shard, terms, weights`` and any other columns it was built with.
-    ``directory`` has ``term, shard, max_weight, max_tail``; a single shard needs none.
+    ``vectors`` has ``id, terms, weights`` and any other columns it was built with. ``postings`` has
+    ``term, band, id, weight, tail``, ``long_lists`` has ``term, band, n_slices`` where that is above
+    1, and ``seeds`` has ``seed_key, position, id``.
     """
 
     vectors: DataFrame
-    directory: DataFrame | None
+    postings: DataFrame
+    long_lists: DataFrame
+    seeds: DataFrame
+
+
+def build_tables(vectors: DataFrame, slice_postings: int = SLICE_POSTINGS, keep: Keep = in_scratch) -> SearchTables:
+    """Write the tables for vectors with a unique ``id``."""
+    vectors = keep("vectors", vectors)
 
+    def lists() -> tuple[DataFrame, DataFrame]:
+        postings = keep("postings", _with_tails(vectors, "id").withColumn("band", _band(F.col("tail"))))
+        lengths = postings.groupBy("term", "band").agg(F.ceil(F.count("*") / slice_postings).alias("n_slices"))
+        return postings, keep("long_lists", lengths.where(F.col("n_slices") > 1))
 
-def build_shards(vectors: DataFrame, shard_terms: int = SHARD_TERMS) -> Shards:
-    """Cut vectors with a unique bigint ``id`` into shards of about ``shard_terms`` terms.
+    def seeds() -> DataFrame:
+        keys = _seed_keys(vectors, "id", n_alone="size(terms)")
+        return keep("seeds", top_per_key(keys, ["seed_key"], [F.desc("mass"), "id"], SEEDS_PER_KEY).drop("mass"))
 
-    Vectors are laid out by their rarest term, so that near copies tend to share a shard and a
-    query that has a strong match needs few others.
+    (postings, long_lists), leaders = side_by_side(vectors.sparkSession, lists, seeds)
+    return SearchTables(vectors, postings, long_lists, leaders)
+
+
+def nearest(queries: DataFrame, stored: SearchTables, k: int, min_score: float = 0.0) -> DataFrame:
+    """``query, id, score, position``: the ``k`` best stored vectors that share a term with a query.
+
+    ``queries`` has a unique ``query`` of any type. Ties go to the lowest ``id``. Matches below
+    ``min_score`` are left out, which saves most of the work, since weak matches are the costly ones.
     """
-    vectors, size = materialize_measured(vectors, "vectors", terms=F.zeroifnull(F.sum(F.size("terms"))))
-    if size["terms"] <= shard_terms:
-        return Shards(vectors.withColumn("shard", F.lit(0)), None)
-
-    ordered = vectors.withColumn("_rarest", F.col("terms")[0])
-    ordered = with_preceding(ordered, [], ["_rarest", "id"], sums={"_before": F.size("terms")})
-    shard = F.floor(F.col("_before") / shard_terms).cast("int")
-    vectors = materialize(ordered.withColumn("shard", shard).drop("_rarest", "_before"), "shards")
-    directory = (
-        _with_tails(vectors, "id", "shard")
-        .groupBy("term", "shard")
-        .agg(F.max("weight").alias("max_weight"), F.max("tail").alias("max_tail"))
+    queries, n_tasks = _written(queries)
+    seeded = _seeded(queries, stored, k, k + 2, n_tasks)
+    kth_best = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
+    floored = queries.repartition(n_tasks, "query").join(
+        seeded.groupBy("query").agg(kth_best.alias("floor")).hint("shuffle_hash"), "query", "left"
     )
-    return Shards(vectors, materialize(directory, "directory"))
+    floored = floored.withColumn("floor", F.greatest("floor", F.lit(float(min_score))))
+    found = _scored(_contenders(floored, stored), queries, stored)
+    return _best(found, k).where(is_confident("score", min_score))
 
 
-def nearest(queries: DataFrame, shards: Shards, k: int, exact_from: float = 0.0) -> DataFrame:
-    """``query, id, score, position``: the ``k`` best stored vectors that share a term with a query.
+def likely_nearest(queries: DataFrame, stored: SearchTables) -> DataFrame:
+    """``query, id, score``: the best of each query's seeds. Their number does not grow with the corpus."""
+    queries, n_tasks = _written(queries)
+    return _best(_seeded(queries, stored, 1, SEEDS_PER_KEY, n_tasks), 1).drop("position")
 
-    ``queries`` has a unique ``query`` of any type. Ties go to the lowest ``id``. If both sides
-    have a ``label``, a query never matches a vector with its own label.
 
-    A positive ``exact_from`` trades weak matches for speed: matches from that score up are still
-    all found, while a weaker one is only the best that turned up along the way.
-    """
-    queries = queries.withColumn("floor", F.lit(float(exact_from)))
-    if shards.directory is None:
-        found = _scan_only_shard(queries, shards, k)
-    else:
-        homed = materialize(_with_home_shard(queries, shards.directory), "queries")
-        at_home = materialize(_scan_shards(homed, shards, k), "home-matches")
-        reached = at_home.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).alias("reached"))
-        raised = homed.join(reached, "query", "left").withColumn("floor", F.greatest("floor", "reached"))
-        raised = raised.drop("reached").withColumnRenamed("shard", "home")
-        elsewhere = _with_promising_shards(raised, shards.directory).where(F.col("shard") != F.col("home"))
-        found = at_home.union(_scan_shards(elsewhere, shards, k))
-    return top_per_key(found, ["query"], [rounded_score("score").desc(), "id"], k)
-
-
-def cosine_join(queries: DataFrame, shards: Shards, min_score: float) -> DataFrame:
+def cosine_join(queries: DataFrame, stored: SearchTables, min_score: float) -> DataFrame:
     """``query, id, score`` for every pair that shares a term and scores at least ``min_score``."""
-    queries = queries.withColumn("floor", F.lit(float(min_score)))
-    if shards.directory is None:
-        found = _scan_only_shard(queries, shards, None)
-    else:
-        found = _scan_shards(_with_promising_shards(queries, shards.directory), shards, None)
-    return found.where(is_confident("score", min_score))
+    queries, n_tasks = _written(queries)
+    floored = queries.repartition(n_tasks, "query").withColumn("floor", F.lit(float(min_score)))
+    return _scored(_contenders(floored, stored), queries, stored).where(is_confident("score", min_score))
+
+
+def _written(queries: DataFrame) -> tuple[DataFrame, int]:
+    """The queries as a table, and how many tasks their work is worth; it is far more than their bytes suggest."""
+    needed = queries.select(*(name for name in ("query", "terms", "weights", "label") if name in queries.columns))
+    queries, size = materialize_measured(needed, "queries", terms=F.zeroifnull(F.sum(F.size("terms"))))
+    return queries, task_count(queries.sparkSession, size["terms"], LEAST_TERMS_PER_TASK, MOST_TERMS_PER_TASK)
+
+
+def _seed_keys(vectors: DataFrame, key: str, n_alone: int | str) -> DataFrame:
+    """``seed_key, mass`` for pairs of the heaviest terms, for ``n_alone`` terms alone, and for the commonest."""
+    entries = "transform(terms, (term, i) -> struct(weights[i] * weights[i] AS mass, xxhash64(term) AS seed_key))"
+    pairs = ", ".join(
+        f"struct(get(ranked, {a}).mass + get(ranked, {b}).mass AS mass, "
+        f"get(ranked, {a}).seed_key ^ get(ranked, {b}).seed_key AS seed_key)"
+        for a, b in combinations(range(PAIRED_TERMS), 2)
+    )
+    lightest = f"if(size(terms) > {n_alone}, element_at(ranked, -1), NULL)"
+    return (
+        vectors.selectExpr(key, "terms", f"sort_array({entries}, false) AS ranked")
+        .selectExpr(key, f"inline(concat(slice(ranked, 1, {n_alone}), array({pairs}, {lightest})))")
+        .where("seed_key IS NOT NULL")
+    )
+
+
+def _seeded(queries: DataFrame, stored: SearchTables, k: int, per_key: int, n_tasks: int) -> DataFrame:
+    leaders = stored.seeds.where(F.col("position") <= per_key)
+    pairs = _seed_keys(queries, "query", n_alone=k + 3).join(leaders, "seed_key").select("query", "id")
+    return _scored(pairs.repartition(n_tasks, "query").distinct(), queries, stored)
 
 
 def _with_tails(vectors: DataFrame, key: str, *kept: str) -> DataFrame:
@@ -116,68 +148,43 @@ def _with_tails(vectors: DataFrame, key: str, *kept: str) -> DataFrame:
     return entries.select(key, *kept, F.col("entry.terms").alias("term"), weight.alias("weight"), tail.alias("tail"))
 
 
-def _with_home_shard(queries: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add the ``shard`` in which a single term of the query can add the most to a score."""
-    queries = materialize(queries, "queries")
-    strongest = directory.groupBy("term").agg(F.max(F.struct("max_weight", "shard")).alias("best"))
-    entries = queries.select("query", F.inline(F.arrays_zip("terms", "weights"))).withColumnRenamed("terms", "term")
-    promise = F.struct((F.col("weights") * F.col("best.max_weight")).alias("gain"), "best.shard")
-    homes = lookup(entries, strongest, "term", "inner").groupBy("query").agg(F.max(promise)["shard"].alias("shard"))
-    return queries.join(homes, "query")
-
-
-def _with_promising_shards(queries: DataFrame, directory: DataFrame) -> DataFrame:
-    """Repeat each query for every ``shard`` that may hold a vector reaching its floor."""
-    queries = materialize(queries, "queries")
-    needed = F.col("floor") - SLACK
-    visits = (
-        _with_tails(queries, "query", "floor")
-        .where(F.col("tail") >= needed)
-        .join(directory, "term")
-        .where(F.col("tail") * F.col("max_tail") >= needed)
-        .select("query", "shard")
-        .distinct()
+def _band(tail: Column) -> Column:
+    return F.floor(-F.log2(F.least(F.greatest(tail, F.lit(0.75 * 0.5**LAST_BAND)), F.lit(1.0)))).cast("int")
+
+
+def _contenders(floored: DataFrame, stored: SearchTables) -> DataFrame:
+    """``query, id`` for every pair that may reach the query's ``floor``."""
+    unread = UNREAD_SHARE * F.col("floor")
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    probes = (
+        _with_tails(floored, "query", "floor")
+        .where(F.col("tail") >= unread)
+        .select("query", "floor", "term", F.col("weight").alias("asked"), (unread / F.col("tail")).alias("least_tail"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("least_tail")))))
+        .join(stored.long_lists, ["term", "band"], "left")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     )
-    return materialize(visits, "visits").join(queries, "query")
-
-
-def _scan_only_shard(queries: DataFrame, shards: Shards, k: int | None) -> DataFrame:
-    """With a single shard there is nothing to route, only queries to deal out."""
-    queries, size = materialize_measured(queries, "queries", terms=F.zeroifnull(F.sum(F.size("terms"))))
-    n_blocks = task_count(queries.sparkSession, size["terms"], LEAST_BLOCK_TERMS, MOST_BLOCK_TERMS)
-    routed = queries.withColumns({"shard": F.lit(0), "n_blocks": F.lit(n_blocks)})
-    return _scan_blocks(routed, shards.vectors.withColumn("n_blocks", F.lit(n_blocks)), n_blocks, k)
-
-
-def _scan_shards(routed: DataFrame, shards: Shards, k: int | None) -> DataFrame:
-    """Split each shard's queries into as many blocks as its load calls for, and scan them."""
-    loads = routed.groupBy("shard").agg(F.sum(F.size("terms")).alias("load"))
-    loads, total = materialize_measured(loads, "loads", load=F.zeroifnull(F.sum("load")), shards=F.count("*"))
-    n_tasks = task_count(routed.sparkSession, total["load"], LEAST_BLOCK_TERMS, MOST_BLOCK_TERMS)
-    block_terms = max(1, math.ceil(total["load"] / n_tasks))
-    blocks = loads.select("shard", F.ceil(F.col("load") / block_terms).cast("int").alias("n_blocks"))
-    stored = shards.vectors.join(blocks, "shard")
-    return _scan_blocks(routed.join(blocks, "shard"), stored, n_tasks + total["shards"], k)
-
-
-def _scan_blocks(routed: DataFrame, stored: DataFrame, n_tasks: int, k: int | None) -> DataFrame:
-    """Bring each block of queries together with a copy of its shard."""
-    block = F.pmod(F.xxhash64("query"), F.col("n_blocks")).cast("int").alias("block")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    routed = _labelled(routed).select("shard", block, "query", "floor", "label", "terms", "weights")
-    stored = _labelled(stored).select("shard", every_block, "id", "label", "terms", "weights")
-
-    def scan(block_queries: pa.Table, shard_vectors: pa.Table) -> pa.Table:
-        return scan_shard(block_queries, shard_vectors, k)
-
-    # The work is in the scan, not in the bytes, so the partitions must not be merged by size; and
-    # with twice as many partitions as blocks, few blocks hash to the same one.
-    left, right = (
-        side.repartition(2 * n_tasks, "shard", "block").groupBy("shard", "block") for side in (routed, stored)
+    postings = stored.postings.join(stored.long_lists, ["term", "band"], "left")
+    return (
+        postings.withColumn("slice", F.pmod(F.xxhash64("id"), n_slices))
+        .join(materialize(probes.drop("n_slices"), "probes"), ["term", "band", "slice"])
+        .where(F.col("tail") >= F.col("least_tail"))
+        .groupBy("query", "floor", "id")
+        .agg(F.sum(F.col("asked") * F.col("weight")).alias("partial"))
+        .where(F.col("partial") + unread + SLACK >= F.col("floor"))
+        .select("query", "id")
     )
-    query_type = routed.schema["query"].dataType.simpleString()
-    return left.cogroup(right).applyInArrow(scan, f"query {query_type}, id bigint, score double")
 
 
-def _labelled(vectors: DataFrame) -> DataFrame:
-    return vectors if "label" in vectors.columns else vectors.withColumn("label", F.lit(None).cast("string"))
+def _scored(pairs: DataFrame, queries: DataFrame, stored: SearchTables) -> DataFrame:
+    """Add the true ``score``. Written first, a few pairs are broadcast and the stored vectors stay where they are."""
+    both = materialize(pairs, "pairs").join(stored.vectors.alias("s"), "id").join(queries.alias("q"), "query")
+    if "label" in queries.columns and "label" in stored.vectors.columns:
+        both = both.where("(q.label = s.label) IS NOT TRUE")
+    product = " * ".join(f"{side}.weights[array_position({side}.terms, term) - 1]" for side in "qs")
+    score = f"aggregate(array_intersect(q.terms, s.terms), 0D, (total, term) -> total + {product})"
+    return both.selectExpr("query", "id", f"{score} AS score")
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    return top_per_key(scored, ["query"], [rounded_score("score").desc(), "id"], k)

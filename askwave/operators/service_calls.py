@@ -1,19 +1,20 @@
 """Calling an outside service for every row of a table, without repeating finished calls.
 
-The library ships no client for any service. The caller passes ``connect``, a function that each
-task calls once to get the function that makes one call. That is the place to read credentials,
-open a session, set time limits and pace requests.
+A service turns a table of ``key, request`` into ``key, result, error``. It is either live, through a
+client that the caller supplies, or a table of recorded calls, which lets a job be replayed offline.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -23,70 +24,99 @@ from askwave.plans.skew import latest_per_key
 from askwave.sources.batch_log import BatchLog
 from askwave.sources.versions import new_version
 
-Connect = Callable[[], Callable[[Any], Any]]
-
 CALL_LOG_SCHEMA = "key string, ts timestamp, result string, error string"
+NOT_RECORDED = "not recorded"
+
+
+@dataclass(frozen=True)
+class LiveService:
+    """A service behind the caller's own client.
+
+    Each thread calls ``connect`` once to get the function that makes one call. That is the place to read
+    credentials, open a session and set time limits. ``n_tasks`` tasks, by default one per core, each keep
+    ``calls_per_task`` calls open, and results are saved when each has made ``calls_per_save``.
+    """
+
+    connect: Callable[[], Callable[[Any], Any]]
+    n_tasks: int | None = None
+    calls_per_task: int = 8
+    calls_per_save: int = 2_000
+
+    def answers(self, requests: DataFrame, n_requests: int, result_type: str) -> Iterator[DataFrame]:
+        n_tasks = self.n_tasks or requests.sparkSession.sparkContext.defaultParallelism
+        for wave in _waves(requests, math.ceil(n_requests / (n_tasks * self.calls_per_save))):
+            yield _call(wave.repartition(n_tasks, "key"), self.connect, self.calls_per_task, result_type)
 
 
 @dataclass(frozen=True)
-class Service:
-    """How to reach a service, how many calls may be open at once, and how often results are saved."""
+class RecordedService:
+    """Calls ``result_id, request, result, error``, where ``request`` is ``describe`` of what was sent.
+
+    A request gets the first call recorded for it, and fails if there is none.
+    """
 
-    connect: Connect
-    result_type: str = "string"
-    concurrency: int = 8
-    calls_per_save: int = 10_000
+    calls: DataFrame
+    describe: Callable[[str], Column] = F.col
+
+    def answers(self, requests: DataFrame, n_requests: int, result_type: str) -> Iterator[DataFrame]:
+        first = self.calls.groupBy("request").agg(F.min_by(F.struct("result", "error"), "result_id").alias("call"))
+        found = requests.select("key", self.describe("request").alias("request")).join(first, "request", "left")
+        error = F.when(F.isnull("call"), NOT_RECORDED).otherwise(F.col("call.error"))
+        yield found.select("key", F.col("call.result").cast(result_type).alias("result"), error.alias("error"))
+
+
+Service = LiveService | RecordedService
 
 
 def call_once(
     requests: DataFrame,
     service: Service,
     log_path: str,
+    retry: bool = True,
     to_text: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call the service for each ``key, request`` and return every key's latest ``ts, result, error``.
 
-    Equal keys share one call. A key that has succeeded in any earlier run is skipped, and one that
-    raised an error is tried again. After a stop or a lost executor, only the calls since the last
-    save are repeated. ``to_text`` turns a ``result`` that isn't text into text, say a file's name.
+    Equal keys share one call. A call has failed if it brought an error and no result. Stored calls are
+    not made again, except for the failed ones if ``retry`` is set; after a stop or a lost executor, only
+    the calls since the last save are repeated. Give ``to_text`` for a service whose ``result`` is binary:
+    it stores that elsewhere and puts a text in its place.
     """
-    spark = requests.sparkSession
-    log = BatchLog(spark, log_path, CALL_LOG_SCHEMA)
-    pending = requests.dropDuplicates(["key"]).join(log.read().where(F.isnull("error")), "key", "left_anti")
+    log = BatchLog(requests.sparkSession, log_path, CALL_LOG_SCHEMA)
+    settled = log.read().where(F.isnull("error")) if retry else log.read()
+    pending = requests.dropDuplicates(["key"]).join(settled, "key", "left_anti")
     pending, seen = materialize_measured(pending, "pending-calls", n=F.count("*"))
-    for wave in _waves(pending, math.ceil(seen["n"] / service.calls_per_save)):
-        results = _call(wave.repartition(service.concurrency, "key"), service)
-        log.add(log.next_number(), (to_text(results) if to_text else results).withColumn("ts", F.current_timestamp()))
+    outcome = {"ts": F.current_timestamp(), "error": F.when(F.isnull("result"), F.col("error"))}
+    if seen["n"]:
+        for results in service.answers(pending, seen["n"], "binary" if to_text else "string"):
+            log.add(log.next_number(), (to_text(results) if to_text else results).withColumns(outcome))
     return latest_per_key(log.read(), ["key"], [F.isnull("error"), "ts"])
 
 
 def _waves(pending: DataFrame, n_waves: int) -> Iterator[DataFrame]:
     """The pending calls in parts, laid out so that reading one part doesn't scan the others."""
-    if n_waves == 1:
-        yield pending
-    elif n_waves:
-        numbered = pending.withColumn("wave", F.pmod(F.xxhash64("key"), F.lit(n_waves))).repartition("wave")
-        with new_version(pending.sparkSession, scratch_path(pending.sparkSession, "waves")) as version:
-            stored = version.write("calls", numbered, ["wave"])
-        yield from (stored.where(F.col("wave") == wave) for wave in range(n_waves))
-
-
-def _call(requests: DataFrame, service: Service) -> DataFrame:
-    connect, result_type = service.connect, to_arrow_type(DataType.fromDDL(service.result_type))
-
-    def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = connect()
-        for batch in batches:
-            results, errors = [], []
-            for request in batch["request"]:
-                try:
-                    results.append(call(request.as_py()))
-                    errors.append(None)
-                except Exception as error:
-                    results.append(None)
-                    errors.append(str(error) or type(error).__name__)
-            yield pa.record_batch(
-                {"key": batch["key"], "result": pa.array(results, result_type), "error": pa.array(errors, pa.string())}
-            )
-
-    return requests.mapInArrow(call_each, f"key string, result {service.result_type}, error string")
+    numbered = pending.withColumn("wave", F.pmod(F.xxhash64("key"), F.lit(n_waves))).hint("rebalance", "wave")
+    with new_version(pending.sparkSession, scratch_path(pending.sparkSession, "waves")) as version:
+        stored = version.write("calls", numbered, ["wave"])
+    return (stored.where(F.col("wave") == wave) for wave in range(n_waves))
+
+
+def _call(requests: DataFrame, connect: Callable, n_threads: int, result_type: str) -> DataFrame:
+    schema = pa.schema({"key": pa.string(), "result": to_arrow_type(DataType.fromDDL(result_type)), "error": pa.string()})
+
+    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = threading.local()
+
+        def attempt(key: pa.Scalar, request: pa.Scalar) -> dict:
+            if not hasattr(client, "call"):
+                client.call = connect()
+            try:
+                return {"key": key.as_py(), "result": client.call(request.as_py())}
+            except Exception as error:
+                return {"key": key.as_py(), "error": str(error) or type(error).__name__}
+
+        with ThreadPoolExecutor(n_threads) as pool:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(pool.map(attempt, batch["key"], batch["request"])), schema)
+
+    return requests.mapInArrow(call_all, f"key string, result {result_type}, error string")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askwave.functions.messages import failure_message, is_usable, transcript_status
 from askwave.functions.text import strip_space
+from askwave.plans.scratch import materialize
 from askwave.plans.skew import latest_per_key, lookup
 
 # The line that ends a session at the prompt, in any letter case.
@@ -69,7 +70,21 @@ def lines_before_exit(typed: DataFrame) -> DataFrame:
     A line without a session is a session of its own.
     """
     lines = drop_blank_lines(typed)
-    place, is_exit = F.struct("ts", "query_id"), F.lower("text") == EXIT_WORD
-    exits = lines.where(is_exit).groupBy("session_id").agg(F.min(place).alias("exit"))
-    questions = lookup(lines.where(~is_exit), exits, "session_id")
-    return questions.where(F.isnull("exit") | (place < F.col("exit"))).drop("exit")
+    return before_exits(lines, materialize(first_exits(lines), "exits"))
+
+
+def line_place() -> Column:
+    """What orders the lines of a session."""
+    return F.struct("ts", "query_id")
+
+
+def first_exits(lines: DataFrame) -> DataFrame:
+    """``session_id, exit``: the place of the first exit among each session's stripped lines."""
+    exits = lines.where(F.lower("text") == EXIT_WORD).dropna(subset=["session_id"])
+    return exits.groupBy("session_id").agg(F.min(line_place()).alias("exit"))
+
+
+def before_exits(lines: DataFrame, exits: DataFrame) -> DataFrame:
+    """The stripped lines that are no exit and come before that of their session."""
+    questions = lines.where(F.lower("text") != EXIT_WORD).join(exits, "session_id", "left")
+    return questions.where(F.isnull("exit") | (line_place() < F.col("exit"))).drop("exit")

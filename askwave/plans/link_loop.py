@@ -4,7 +4,7 @@ The links are partitioned by source once and cached. A step ends in an aggregate
 leaves its result partitioned for the next step's join, so each step costs one shuffle, of rows
 already summed within their map task; a page with a huge number of in-links is no hot spot.
 
-Several steps are planned as one job and written out together. That table cuts the lineage, and
+Several steps are planned as one job and their outcome is written. That table cuts the lineage, and
 the cache is rebuilt from the stored graph if an executor is lost.
 """
 
@@ -58,17 +58,21 @@ class LinkLoop:
 
 
 @contextmanager
-def link_loop(graph: Version, n_tasks: int | None = None) -> Iterator[LinkLoop]:
+def link_loop(graph: Version, with_stays: bool = False) -> Iterator[LinkLoop]:
     """Lay out a stored graph for a loop, and free the cache afterwards.
 
     A *hub*, a page with more targets than half a task's share of the links, has them cut into
     slices, and its state row is copied to each slice. There are fewer than two hubs per task.
+    ``with_stays`` adds to every page a link to itself with a null share, along which a step can carry the
+    page's own values forward without reading the state a second time.
     """
     n_links = graph.facts["n_links"]
-    n_tasks = n_tasks or task_count(graph.spark, n_links, LEAST_LINKS_PER_TASK, MOST_LINKS_PER_TASK)
+    n_tasks = task_count(graph.spark, n_links, LEAST_LINKS_PER_TASK, MOST_LINKS_PER_TASK)
     spark = side_session(graph.spark, LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(n_tasks)})
     graph = graph.in_session(spark)
     links, hubs, keys = graph.read("links").select("src", "dst", "share"), None, ["src"]
+    if with_stays:
+        links = links.union(graph.read("pages").select("node", "node", F.lit(None)))
 
     slice_size = math.ceil(n_links / (2 * n_tasks))
     if n_tasks > 1 and graph.facts["max_fan_out"] > slice_size:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,9 @@ from askwave.sources.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes rows as a table of the given name, and returns a scan of it.
+Keep = Callable[[str, DataFrame], DataFrame]
+
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -49,18 +53,38 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def clears_scratch[Job: Callable[..., Any]](job: Job) -> Job:
+    """For a job that takes the session first and returns only what it has stored: leave no scratch table."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **kwargs: Any) -> Any:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a scan of it, in ``reader`` if given."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def in_scratch(name: str, rows: DataFrame) -> DataFrame:
+    """The ``Keep`` for tables that are not part of a stored result."""
+    return materialize(rows, name)
+
+
+def materialize_measured(
+    rows: DataFrame, label: str, keep: Keep = in_scratch, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and take whole-table aggregates during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label), observation.get
+    return keep(label, observed), observation.get
 
 
 def materialize_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:

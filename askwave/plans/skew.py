@@ -43,21 +43,22 @@ def with_preceding(
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
+    peaks: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row within its key.
 
-    ``sums`` become running totals (0 for the first row) and ``lasts`` the latest non-null value.
-    With no ``by`` the whole table is one sequence.
+    ``sums`` become running totals (0 for the first row), ``lasts`` the latest non-null value and
+    ``peaks`` the greatest value. With no ``by`` the whole table is one sequence.
 
     A plain window would sort each key in one task. Here the table is cut into ranges of about
     equal size, the window runs within a range, and a key that crosses ranges hands its totals on.
     """
-    sums, lasts = sums or {}, lasts or {}
+    sums, lasts, peaks = sums or {}, lasts or {}, peaks or {}
     ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
 
     # Only the first key of a range can have begun earlier: at most one row per shuffle partition.
-    handed_on = F.broadcast(_handed_on(ranged, by, order, sums, lasts))
+    handed_on = F.broadcast(_handed_on(ranged, by, order, sums, lasts, peaks))
     same_range = [F.col(name).eqNullSafe(F.col(f"_earlier.{name}")) for name in (*by, "_range")]
     before = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -68,6 +69,7 @@ def with_preceding(
         name: F.coalesce(F.last(value, ignorenulls=True).over(before), F.col(f"_earlier.{name}"))
         for name, value in lasts.items()
     }
+    added |= {name: F.greatest(F.max(value).over(before), F.col(f"_earlier.{name}")) for name, value in peaks.items()}
     return ranged.join(handed_on, same_range, "left").withColumns(added).drop("_range", "_earlier")
 
 
@@ -77,10 +79,12 @@ def _handed_on(
     order: Sequence[str],
     sums: Mapping[str, Column],
     lasts: Mapping[str, Column],
+    peaks: Mapping[str, Column],
 ) -> DataFrame:
     """For each key and range but its first, the aggregates of its earlier ranges as ``_earlier``."""
     totals = ranged.groupBy(*by, "_range").agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max(value).alias(name) for name, value in peaks.items()),
         *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in lasts.items()),
     )
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -90,6 +94,7 @@ def _handed_on(
             "_range",
             F.count("*").over(earlier).alias("_n_earlier"),
             *(F.sum(name).over(earlier).alias(name) for name in sums),
+            *(F.max(name).over(earlier).alias(name) for name in peaks),
             *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in lasts),
         )
         .where(F.col("_n_earlier") > 0)

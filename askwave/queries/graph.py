@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askwave.jobs import ranking
-from askwave.operators import graph, pagerank, rank_steps, reach, walks
+from askwave.operators import graph, pagerank, rank_steps, reach, traps, walks
 from askwave.operators.pagerank import DAMPING, Run, Stopping
 from askwave.plans.parallel import side_by_side
 from askwave.plans.scratch import scratch_path
@@ -129,5 +129,12 @@ def approx_related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return walks.related_pages(link_graph(spark, data_dir), answer_pages)
 
 
+def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed groups of pages that take in rank and never pass it on, with the rank that each holds."""
+    linked, run = link_graph(spark, data_dir), Run(first_source(spark, data_dir))
+    found, ranked = side_by_side(spark, lambda: traps.find_traps(linked), lambda: pagerank.rank_pages(linked, [run]))
+    return traps.with_trap_ranks(found, ranked.ranks)
+
+
 def _shared_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.with_shares(graph.count_links(PAGE_LINKS.load(spark, data_dir)))

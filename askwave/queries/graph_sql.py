@@ -94,3 +94,21 @@ AT_SERVED_PAGES = f"""
 DEMAND_WEIGHTED_PAGERANK = f"""
 WITH RECURSIVE {rankings(AT_SERVED_PAGES)} SELECT page, weight, rank, iterations FROM ranks
 JOIN restarts USING (page)"""
+
+RANK_TRAPS = f"""
+WITH RECURSIVE {rankings()},
+draining AS (
+    SELECT page FROM pages ANTI JOIN links ON page = src
+    UNION SELECT src FROM draining JOIN links ON page = dst),
+reach AS (
+    SELECT src AS page, dst AS other FROM links ANTI JOIN draining ON src = page
+    UNION SELECT page, dst FROM reach JOIN links ON other = src),
+trapped AS (
+    SELECT a.page, min(a.other) AS trap, count(*) AS n_pages
+    FROM reach a LEFT JOIN reach b ON a.page = b.other AND a.other = b.page
+    GROUP BY a.page HAVING count(b.page) = count(*)),
+entering AS (
+    SELECT trap, sum(n_links)::BIGINT AS n FROM links JOIN trapped ON dst = page
+    WHERE src NOT IN (SELECT page FROM trapped) GROUP BY trap)
+SELECT page, trap, n_pages, coalesce(n, 0) AS n_entering, sum(rank) OVER (PARTITION BY trap) AS trap_rank
+FROM trapped JOIN ranks USING (page) LEFT JOIN entering USING (trap)"""

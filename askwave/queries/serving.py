@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askwave.jobs import serving
+from askwave.jobs import services, serving
 from askwave.operators import fallback, responses, transcripts
 from askwave.plans.scratch import scratch_path
 from askwave.queries.inputs import fitted_index, saved_index
+from askwave.sources.recorded_calls import recorded_language_model, recorded_speech_engine
 from askwave.sources.tables import AUDIO_PACKETS, FALLBACK_REPLIES, TRANSCRIPTS, TYPED_QUESTIONS
 
 
@@ -64,5 +65,19 @@ def response_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def reuse_fallback_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weak question, an earlier outside reply to the same question that could spare a call."""
     spoken = TRANSCRIPTS.load(spark, data_dir)
-    weak = fallback.weak_transcripts(spoken, fitted_index(spark, data_dir))
+    weak = fallback.unmatched_transcripts(spoken, fitted_index(spark, data_dir))
     return fallback.reusable_replies(weak, spoken, FALLBACK_REPLIES.load(spark, data_dir))
+
+
+def generate_fallback_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language model's recorded reply or error for each weak question that has no reply yet."""
+    inputs = TRANSCRIPTS.path(data_dir), FALLBACK_REPLIES.path(data_dir), saved_index(spark, data_dir)
+    model = recorded_language_model(spark, data_dir)
+    return services.generate_fallback_replies(spark, *inputs, scratch_path(spark, "replies"), model).drop("ts")
+
+
+def speak_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transcript's response, with the file that the speech engine's recorded call gives for its answer."""
+    inputs = TRANSCRIPTS.path(data_dir), FALLBACK_REPLIES.path(data_dir), saved_index(spark, data_dir)
+    engine = recorded_speech_engine(spark, data_dir)
+    return services.speak_answers(spark, *inputs, scratch_path(spark, "speech"), engine)

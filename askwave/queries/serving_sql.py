@@ -45,10 +45,12 @@ SELECT r.recording_id, n_frames,
        input_question, matched_question, answer, link, similarity_score
 FROM recordings r LEFT JOIN heard h ON h.recording_id = r.recording_id AND complete LEFT JOIN merged USING (query_id)"""
 
+PROMPT = "'Câu hỏi: ' || text || chr(10) || 'Vui lòng cung cấp câu trả lời ngắn gọn bằng tiếng Việt.'"
+
 FALLBACK_REQUESTS = f"""
 WITH {SPOKEN_MATCHES}
 SELECT query_id, score AS similarity_score,
-       'Câu hỏi: ' || text || chr(10) || 'Vui lòng cung cấp câu trả lời ngắn gọn bằng tiếng Việt.' AS prompt
+       {PROMPT} AS prompt
 FROM best WHERE NOT confident"""
 
 MERGE_FALLBACK = f"WITH {MERGED} SELECT * FROM merged"
@@ -61,3 +63,32 @@ SELECT w.query_id, reply_id, reply, (epoch_us(w.ts) - epoch_us(g.ts)) / 1e6 AS a
 FROM worded w LEFT JOIN given g ON g.wording = w.wording AND g.ts < w.ts AND g.query_id <> w.query_id
 WHERE NOT confident
 QUALIFY row_number() OVER (PARTITION BY w.query_id ORDER BY g.ts DESC, reply_id DESC) = 1"""
+
+MODEL_REPLIES = f"""
+replied AS (
+    SELECT best.*, reply, CASE WHEN result_id IS NULL THEN 'not recorded' WHEN reply IS NULL THEN error END AS error
+    FROM best LEFT JOIN model_results ON prompt = {PROMPT}
+    QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY result_id) = 1)"""
+
+GENERATE_FALLBACK_REPLIES = f"""
+WITH {SPOKEN_MATCHES}, {MODEL_REPLIES}
+SELECT -1 - query_id AS reply_id, query_id, reply, error FROM replied
+WHERE NOT confident AND query_id NOT IN (SELECT query_id FROM fallback_replies WHERE reply IS NOT NULL)"""
+
+# Speaks a table ``answered`` of ``query_id``, the answer fields, and a ``message`` for errors.
+SPOKEN = """
+voiced AS (
+    SELECT answered.*, audio, CASE WHEN coalesce(answer, '') = '' THEN 'No text to speak'
+        WHEN result_id IS NULL THEN 'not recorded' ELSE coalesce(error, 'no audio') END AS reason
+    FROM answered LEFT JOIN speech_results s ON s.text = answer AND s.text <> '' AND language = 'vi'
+    QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY result_id) = 1),
+spoken AS (
+    SELECT query_id, 'error' AS status, coalesce(message, 'Đã xảy ra lỗi: ' || reason) AS message
+    FROM voiced WHERE audio IS NULL
+    UNION ALL BY NAME
+    SELECT query_id, 'success' AS status, input_question, matched_question, answer, link, similarity_score,
+           'speech/answer_' || sha256(answer) || '.mp3' AS audio_url, md5(audio) AS audio_md5
+    FROM voiced WHERE audio IS NOT NULL)"""
+
+SPEAK_ANSWERS = f"""
+WITH {MERGED}, answered AS (FROM classified LEFT JOIN merged USING (query_id)), {SPOKEN} FROM spoken"""

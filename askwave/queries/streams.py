@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from askwave.plans.scratch import scratch_path
 from askwave.queries.inputs import saved_index
-from askwave.sources.tables import AUDIO_PACKETS, FALLBACK_REPLIES, QA_EDITS, QA_PAIRS, TRANSCRIPTS
-from askwave.streaming import answers, corpus, frames, monitors, recordings
+from askwave.sources.tables import AUDIO_PACKETS, FALLBACK_REPLIES, QA_EDITS, QA_PAIRS, TRANSCRIPTS, TYPED_QUESTIONS
+from askwave.streaming import answers, corpus, frames, monitors, recordings, typed
 
 
 def stream_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,21 @@ def stream_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.select("recording_id", "n_packets", "n_frames", "complete", "pcm_md5")
 
 
+def stream_recording_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live recorder reports on open recordings: every tenth frame, and packets of irregular size."""
+    output = scratch_path(spark, "recordings")
+    recordings.record_stream(spark, AUDIO_PACKETS.path(data_dir), output).awaitTermination()
+    recordings.close_open_recordings(spark, output)
+    return recordings.recording_reports(spark, output).read()
+
+
+def stream_typed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer for each line of a stream that was typed before its session's exit."""
+    output, index_path = scratch_path(spark, "answers"), saved_index(spark, data_dir)
+    typed.answer_typed_stream(spark, TYPED_QUESTIONS.path(data_dir), index_path, output).awaitTermination()
+    return typed.typed_answers(spark, output)
+
+
 def stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response to each transcript of a stream: error, stored answer or fallback."""
     output = scratch_path(spark, "responses")

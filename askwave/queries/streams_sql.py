@@ -2,15 +2,32 @@
 
 from askwave.queries.audio_sql import FRAME_PACKETS
 from askwave.queries.common_sql import CLASSIFIED, EDITED, IS_COMPLETE, LEDGER, SPOKEN_MATCHES, cleaned, recordings
+from askwave.queries.serving_sql import ANSWER_TYPED_QUESTIONS
+
+STREAM_TYPED_QUESTIONS = ANSWER_TYPED_QUESTIONS
 
 STREAM_FRAMES = FRAME_PACKETS
 
-STREAM_RECORDINGS = f"""
-WITH {LEDGER},
+BEFORE_SILENCE = f"""
+{LEDGER},
 before_silence AS (
     FROM ledger QUALIFY NOT bool_or(coalesce(epoch_us(ts) - epoch_us(latest_ts) > 60000000, false))
-        OVER (PARTITION BY recording_id ORDER BY seq)),
-{recordings("before_silence")}
+        OVER (PARTITION BY recording_id ORDER BY seq))"""
+
+STREAM_RECORDING_REPORTS = f"""
+WITH {BEFORE_SILENCE},
+taken AS (
+    SELECT *, (byte_offset + n_bytes) // 2048 AS frames_after,
+           (epoch_us(ts) - epoch_us(first(ts) OVER (PARTITION BY recording_id ORDER BY seq))) / 1e6 AS elapsed_s
+    FROM before_silence WHERE byte_offset < 319488),
+reports AS (
+    SELECT *, 'progress' AS kind, unnest(range(byte_offset // 2048 + 1, frames_after + 1)) AS frames_done FROM taken
+    UNION ALL SELECT *, 'irregular', frames_after FROM taken WHERE n_bytes <> 2048)
+SELECT recording_id, seq, kind, frames_done, 156 AS target_frames, elapsed_s, sender, n_bytes
+FROM reports WHERE kind = 'irregular' OR frames_done % 10 = 0"""
+
+STREAM_RECORDINGS = f"""
+WITH {BEFORE_SILENCE}, {recordings("before_silence")}
 SELECT recording_id, n_packets, n_frames, complete, md5(unhex(digits)) AS pcm_md5 FROM recordings"""
 
 STREAM_ANSWERS = f"""

@@ -21,13 +21,20 @@ def parse_edges(lines: DataFrame, line: str) -> DataFrame:
     return fields.where(F.size("fields") >= 2).select(F.col("fields")[0].alias("src"), F.col("fields")[1].alias("dst"))
 
 
-def write_ranks(ranks: DataFrame, folder: str) -> None:
-    """Write ``page, rank`` to a new folder of text files."""
-    ranks.select(F.format_string(RANK_LINE, "page", "rank")).write.text(folder)
+def write_ranks(ranks: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write ``page, rank`` to a new folder of text files, with a subfolder per value of ``partition_by``."""
+    ranks.select(*partition_by, F.format_string(RANK_LINE, "page", "rank")).write.partitionBy(*partition_by).text(folder)
 
 
-def read_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """``page, rank`` from the files of ``write_ranks``."""
+def read_rank_lines(spark: SparkSession, folder: str, *partitioned_by: str) -> DataFrame:
+    """``page, rank_text`` from the files of ``write_ranks``, with the values that name their subfolders."""
+    schema = ", ".join(f"{name} string" for name in ("value", *partitioned_by))
     rank = F.substring_index("value", "\t", -1)
     page = F.left("value", F.length("value") - F.length(rank) - 1)
-    return spark.read.text(folder, lineSep="\n").select(page.alias("page"), rank.cast("double").alias("rank"))
+    lines = spark.read.schema(schema).text(folder, lineSep="\n")
+    return lines.select(*partitioned_by, page.alias("page"), rank.alias("rank_text"))
+
+
+def read_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """``page, rank`` from the files of one ranking."""
+    return read_rank_lines(spark, folder).select("page", F.col("rank_text").cast("double").alias("rank"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from askwave.operators.index import Index, IndexSettings
-from askwave.operators.search import Shards
+from askwave.operators.search import SearchTables
 from askwave.plans.parallel import side_by_side
 from askwave.sources.versions import Version, current_version, new_version
 
@@ -20,17 +20,20 @@ def save_index(index: Index, path: str) -> None:
 
 
 def add_index(version: Version, index: Index) -> Index:
-    """Write an index into a version that may hold other results too, and return it as stored."""
+    """Make an index part of a version that may hold other results too, and return it as stored.
+
+    The tables of an index that was fitted with ``keep=version.write`` are there already.
+    """
     tables = {
         "rows": index.rows,
         "question_vocabulary": index.vocabulary,
         "answer_vocabulary": index.answer_vocabulary,
-        "vectors": index.questions.vectors,
-        "directory": index.questions.directory,
         "applied_edits": index.applied_edits,
+        **vars(index.questions),
     }
     tables = {name: table for name, table in tables.items() if table is not None}
-    side_by_side(version.spark, *(partial(version.write, name, table) for name, table in tables.items()))
+    missing = tables.keys() - version.tables.keys()
+    side_by_side(version.spark, *(partial(version.write, name, tables[name]) for name in missing))
     version.facts["index"] = {
         "settings": asdict(index.settings),
         "n_rows": index.n_rows,
@@ -59,6 +62,6 @@ def _stored_index(version: Version) -> Index:
         rows=tables["rows"],
         vocabulary=tables["question_vocabulary"],
         answer_vocabulary=tables["answer_vocabulary"],
-        questions=Shards(tables["vectors"], tables.get("directory")),
+        questions=SearchTables(*(tables[field.name] for field in fields(SearchTables))),
         applied_edits=tables.get("applied_edits"),
     )

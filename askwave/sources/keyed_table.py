@@ -2,51 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from askwave.functions.times import SECONDS_PER_DAY
 from askwave.plans.scratch import materialize_measured
 from askwave.plans.skew import latest_per_key
 from askwave.sources.versions import Version, current_version, find_version, new_version
 
-DEFAULT_BUCKETS = 16
+# The newest segments are folded into one when there are this many and the others outweigh the oldest.
+FOLDED_SEGMENTS = 8
 # A reader may still be at work on any of this many latest states of the table.
 STATES_KEPT = 10
 
 
-def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Partition by a hash of the key. Aim at about a gigabyte per bucket."""
-    return f"pmod(xxhash64({column}), {buckets})"
-
-
-def by_day(column: str, days: int = 1) -> str:
-    """Partition by the UTC day, or span of days, of a timestamp that never changes for a key."""
-    return f"unix_seconds({column}) div {days * SECONDS_PER_DAY}"
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned Parquet table in which a merge rewrites only the partitions that it touches.
+    """A list of Parquet segments. A merge adds one with just its own rows, and reading picks each key's winner.
 
-    The rewritten partitions go to a new version, whose manifest says which version holds each
-    partition. A merge is therefore all or nothing, and repeating it changes nothing.
+    Each segment lies in a new version, whose manifest lists all segments in force. A merge is therefore
+    all or nothing, and repeating it changes nothing. A segment is rewritten only together with newer
+    ones that add up to its size, so each row is rewritten a logarithmic number of times.
 
-    ``partitioning`` is an integer SQL expression that is constant per key; the one that the table
-    was created with stays in force. Of two rows with one key, the greater ``order`` wins, and
-    after that the row merged later.
+    Of two rows with one key, the greater ``order`` wins, and after that the row merged later.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
-    partitioning: str
     order: Sequence[str] = ()
+    options: dict[str, str] = field(default_factory=dict)
     _written: list[Version] = field(default_factory=list, init=False, repr=False)
 
     def exists(self) -> bool:
@@ -54,46 +42,55 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         version = current_version(self.spark, self.path)
-        return self._scan(version, list(version.facts["partitions"]))
+        segments = version.facts["segments"]
+        rows = self._scan(version, segments)
+        return (self._winners(rows) if len(segments) > 1 else rows).drop("_merge")
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with ``wanted`` in its one column, which must never change for a key.
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """Only the partitions in which the given keys would lie."""
+        Only they are shuffled, and the scan skips the stretches of a segment outside their range.
+        """
+        (name,) = wanted.columns
+        wanted, span = materialize_measured(wanted.distinct(), "keys", low=F.min(name), high=F.max(name))
         version = current_version(self.spark, self.path)
-        wanted = keys.agg(F.collect_set(F.expr(version.facts["partitioning"]).cast("string"))).first()[0]
-        return self._scan(version, wanted)
+        rows = self._scan(version, version.facts["segments"]).where(F.col(name).between(span["low"], span["high"]))
+        return self._winners(rows.join(wanted, name, "left_semi")).drop("_merge")
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace rows by key, creating the table if need be."""
         stored = find_version(self.spark, self.path)
-        facts = stored.facts if stored else {"partitioning": self.partitioning, "partitions": {}}
-        partition = F.expr(facts["partitioning"]).cast("string")
-        changes, seen = materialize_measured(changes, "changes", touched=F.collect_set(partition))
-        if stored and not seen["touched"]:
-            return
-
-        rows = changes.withColumn("_is_new", F.lit(True))
-        if stored:
-            rows = rows.unionByName(self._scan(stored, seen["touched"]).withColumn("_is_new", F.lit(False)))
-        merged = latest_per_key(rows, self.key, [*self.order, "_is_new"]).drop("_is_new")
+        segments, number = (stored.facts["segments"], stored.facts["merges"] + 1) if stored else ({}, 1)
+        version = self._add(changes.withColumn("_merge", F.lit(number)), segments, number)
+
+        names, sizes = list(version.facts["segments"]), list(version.facts["segments"].values())
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        if len(sizes) - first >= FOLDED_SEGMENTS:
+            self._add(self._scan(version, names[first:]), dict(zip(names[:first], sizes)), number)
+        self._drop_superseded()
+
+    def _add(self, rows: DataFrame, segments: dict[str, int], merges: int) -> Version:
+        """Store a new state: the given segments with their numbers of rows, and one more."""
+        size = Observation()
+        ordered = self._winners(rows).sortWithinPartitions(*self.key).observe(size, F.count("*").alias("n"))
         with new_version(self.spark, self.path) as version:
-            # Rebalancing gathers each partition into few files and splits a large one over tasks.
-            version.write("rows", merged.withColumn("part", partition).hint("rebalance", "part"), ["part"])
-            rewritten = dict.fromkeys(seen["touched"], basename(version.folder))
-            version.facts.update(facts, partitions=facts["partitions"] | rewritten)
+            version.write("rows", ordered, options=self.options)
+            added = {basename(version.folder): size.get["n"]} if size.get["n"] else {}
+            version.facts.update(segments=segments | added, merges=merges)
         self._written.append(version)
-        self._drop_superseded()
+        return version
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, [*self.order, "_merge"])
 
     def _drop_superseded(self) -> None:
         """Remove the versions that this object wrote and that no recent state refers to any more."""
-        recent = self._written[-STATES_KEPT:]
-        in_use = {home for version in recent for home in version.facts["partitions"].values()}
+        in_use = {name for version in self._written[-STATES_KEPT:] for name in version.facts["segments"]}
         for version in self._written[:-STATES_KEPT]:
             if basename(version.folder) not in in_use:
                 version.created.remove()
                 self._written.remove(version)
 
-    def _scan(self, version: Version, partitions: Sequence[str]) -> DataFrame:
-        homes = version.facts["partitions"]
-        folders = [f"{self.path}/{homes[part]}/rows/part={part}" for part in partitions if part in homes]
-        schema = StructType([column for column in version.schema("rows") if column.name != "part"])
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _scan(self, version: Version, segments: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/{name}/rows" for name in segments]
+        return self.spark.read.schema(version.schema("rows")).parquet(*folders)

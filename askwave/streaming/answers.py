@@ -13,7 +13,7 @@ from askwave.plans.scratch import materialize
 from askwave.plans.skew import latest_per_key
 from askwave.sources.batch_log import BatchLog
 from askwave.sources.index_store import load_index
-from askwave.sources.keyed_table import KeyedTable, by_day
+from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import FALLBACK_REPLIES, TRANSCRIPTS
 from askwave.streaming.runner import Pace, first_deliveries, start, stateful_session
 
@@ -84,7 +84,7 @@ def settle_fallbacks(
         weak = fallback.weak_transcripts(asked, index, threshold).select("query_id", "ts", "score")
         results = latest_per_key(batch.dropna(subset=["reply_id"]).drop("text"), ["query_id"], DECIDED_BY)
         if table.exists():
-            weak = weak.union(table.read_around(results).join(results, "query_id", "left_semi").select(*weak.columns))
+            weak = weak.union(table.read_matching(results.select("query_id")).select(*weak.columns))
         rows = weak.join(results.drop("ts"), "query_id", "left").withColumn("similarity_score", F.col("score"))
         table.merge(rows.withColumns(fallback.reply_outcome("timed_out")).drop("reply", "error"))
 
@@ -97,7 +97,7 @@ def settle_fallbacks(
 
 
 def settled_fallbacks(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/answers", key=["query_id"], partitioning=by_day("ts"), order=DECIDED_BY)
+    return KeyedTable(spark, f"{output}/answers", key=["query_id"], order=DECIDED_BY)
 
 
 def _timely_results(questions: DataFrame, replies: DataFrame, pace: Pace) -> DataFrame:

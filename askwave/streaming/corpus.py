@@ -8,24 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from askwave.functions.text import clean_text
 from askwave.jobs.training import corpus_table
 from askwave.operators import corpus
-from askwave.sources.keyed_table import DEFAULT_BUCKETS
 from askwave.sources.tables import QA_EDITS, QA_PAIRS, spread
 from askwave.streaming.runner import Pace, start
 
 
 def follow_corpus_edits(
-    spark: SparkSession,
-    pairs_path: str,
-    edits_path: str,
-    output: str,
-    buckets: int = DEFAULT_BUCKETS,
-    pace: Pace = Pace(),
+    spark: SparkSession, pairs_path: str, edits_path: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Merge each batch of edits into a corpus table that starts as a copy of the pairs.
 
     The table remembers which edit decided each pair, so the stream itself needs no state.
     """
-    table = corpus_table(spark, f"{output}/corpus", buckets)
+    table = corpus_table(spark, f"{output}/corpus")
 
     def merge(revisions: DataFrame) -> None:
         table.merge(revisions.withColumn("question_processed", clean_text("question")))

@@ -17,24 +17,20 @@ from askwave.operators.frames import cut_frames, is_full
 from askwave.operators.packets import packet_ledger
 from askwave.plans.scratch import materialize
 from askwave.sources.batch_log import BatchLog
-from askwave.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, by_hash
+from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import AUDIO_PACKETS
 from askwave.streaming.runner import Pace, start
 
 FRAME_SCHEMA = "recording_id bigint, frame_no bigint, ts timestamp, pcm binary"
 
 
-def emit_frames(
-    spark: SparkSession, packets_path: str, output: str, buckets: int = DEFAULT_BUCKETS, pace: Pace = Pace()
-) -> StreamingQuery:
+def emit_frames(spark: SparkSession, packets_path: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append every frame to a table once it is full.
 
     From batch to batch, a recording's new packets must have rising ``seq``. Within a batch their
     order is free, and a packet at or below the last ``seq`` seen is taken for a repeat.
     """
-    positions = KeyedTable(
-        spark, f"{output}/positions", key=["recording_id"], partitioning=by_hash("recording_id", buckets)
-    )
+    positions = KeyedTable(spark, f"{output}/positions", key=["recording_id"])
 
     def cut(batch: DataFrame, number: int) -> None:
         packets, ledger = _continued(batch, positions) if positions.exists() else (batch, packet_ledger(batch))
@@ -53,9 +49,7 @@ def emitted_frames(spark: SparkSession, output: str) -> BatchLog:
 
 def _continued(batch: DataFrame, positions: KeyedTable) -> tuple[DataFrame, DataFrame]:
     """The batch's new packets behind their recordings' leftover bytes, and a ledger that counts on."""
-    active = materialize(batch.select("recording_id").distinct(), "active")
-    known = positions.read_around(active).join(active, "recording_id", "left_semi")
-    known = materialize(known, "positions", batch.sparkSession)
+    known = materialize(positions.read_matching(batch.select("recording_id")), "positions", batch.sparkSession)
 
     fresh = batch.join(known.select("recording_id", "last_seq"), "recording_id", "left")
     fresh = fresh.where(F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))).drop("last_seq")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from askwave.functions.messages import TRANSCRIPT_STATUSES, transcript_status
 from askwave.functions.pcm import BYTES_PER_SECOND, payload_size
 from askwave.operators.packets import is_irregular
-from askwave.sources.keyed_table import KeyedTable, by_day
+from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import AUDIO_PACKETS, TRANSCRIPTS
 from askwave.streaming.runner import Pace, first_deliveries, start, stateful_session
 
@@ -52,12 +52,12 @@ def monitor_transcripts(spark: SparkSession, transcripts_path: str, output: str,
 
 def packet_rates(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``monitor_packet_rates`` keeps."""
-    return KeyedTable(spark, f"{output}/rates", key=["window_start", "sender"], partitioning=by_day("window_start"))
+    return KeyedTable(spark, f"{output}/rates", key=["window_start", "sender"])
 
 
 def transcript_statuses(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``monitor_transcripts`` keeps."""
-    return KeyedTable(spark, f"{output}/statuses", key=["window_start"], partitioning=by_day("window_start", days=365))
+    return KeyedTable(spark, f"{output}/statuses", key=["window_start"])
 
 
 def _keep_current(windows: DataFrame, table: KeyedTable, output: str, pace: Pace) -> StreamingQuery:

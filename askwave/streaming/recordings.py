@@ -1,76 +1,89 @@
-"""Closing recordings from a packet stream and writing them as WAV files.
+"""The live recorder: closing recordings from a packet stream, with reports while they are open.
 
-An open recording's audio is kept in Spark's state, at most about 320 KB of it. A closed one leaves
-a small marker behind, so that later packets can't reopen it.
+A stateful operator would send each recording through one task, and nothing bounds the packets of one
+recording: they may all be empty, or come after it is full. So a batch is worked out on the packets'
+sizes and times, with running totals that spread a recording over the cluster, and only the payloads
+that are consumed are gathered. The state is a stored table. An open recording has its counts and
+audio there, and a closed one a marker, so that later packets can't reopen it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from askwave.functions.pcm import FRAME_BYTES, RECORDING_BYTES, RECORDING_FRAMES, whole_frames
-from askwave.functions.times import MICROS_PER_SECOND
+from askwave.functions.pcm import FRAME_BYTES, RECORDING_SECONDS, recording_bytes, whole_frames
+from askwave.functions.times import seconds_between
+from askwave.operators.frames import payloads_in_order
+from askwave.operators.packets import PROGRESS_FRAMES, is_consumed, is_irregular, packet_sizes
+from askwave.plans.parallel import side_by_side
+from askwave.plans.scratch import materialize
+from askwave.plans.skew import lookup, with_preceding
 from askwave.sources.batch_log import BatchLog
-from askwave.sources.storage import StoragePath
+from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import AUDIO_PACKETS
-from askwave.sources.wav_files import write_wav
-from askwave.streaming.runner import Pace, start, stateful_session
+from askwave.sources.wav_files import AUDIO_TABLE_OPTIONS, write_wav
+from askwave.streaming.runner import Pace, start
 
 # A packet that comes later than this after the ones before it finds its recording closed.
-SILENCE_MICROS = 60 * MICROS_PER_SECOND
+SILENCE_SECONDS = 60
 
-STATE_SCHEMA = "is_open boolean, n_packets bigint, last_seq bigint, latest_micros bigint, audio binary"
-CLOSED_SCHEMA = "recording_id bigint, n_packets bigint, audio binary"
+STATE_SCHEMA = (
+    "recording_id bigint, is_open boolean, complete boolean, n_packets bigint, last_seq bigint, "
+    "started timestamp, latest timestamp, pcm binary"
+)
 RECORDING_SCHEMA = (
     "recording_id bigint, n_packets bigint, n_frames bigint, complete boolean, pcm_md5 string, "
     "file_name string, file_bytes bigint, file_md5 string"
 )
+REPORT_SCHEMA = (
+    "recording_id bigint, seq bigint, kind string, frames_done bigint, target_frames int, "
+    "elapsed_s double, sender string, n_bytes int"
+)
 
 
-class _Recording(NamedTuple):
-    is_open: bool = True
-    n_packets: int = 0
-    last_seq: int | None = None
-    latest_micros: int | None = None
-    audio: bytes = b""
-
-
-def record_stream(spark: SparkSession, packets_path: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Write each recording to ``<output>/wav`` when it is full or its sender has fallen silent.
+def record_stream(
+    spark: SparkSession, packets_path: str, output: str, seconds: float = RECORDING_SECONDS, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Write each recording to ``<output>/wav`` when it has ``seconds`` of audio or its sender has fallen silent.
 
-    From batch to batch, a recording's new packets must have rising ``seq``. Silence shows when the
-    next packet comes; with a ``lateness`` it also shows when the rest of the stream has moved on.
-    Call ``close_open_recordings`` once the stream has ended.
+    Progress and irregular packets are reported in the batch that brings them. From batch to batch, a
+    recording's new packets must have rising ``seq``. Silence shows when the next packet comes; with a
+    ``lateness`` it also shows when the rest of the stream has moved on by that much more. Call
+    ``close_open_recordings`` once the stream has ended.
     """
-    packets = AUDIO_PACKETS.stream(stateful_session(spark), packets_path, pace.files_per_batch)
-    payload = F.coalesce("payload", F.lit(b"")).alias("payload")
-    packets = packets.select("recording_id", "seq", "ts", F.unix_micros("ts").alias("micros"), payload)
-    packets = packets.mapInArrow(_drop_surplus, packets.schema)
-    if pace.lateness:
-        packets = packets.withWatermark("ts", pace.lateness)
-    timeout = GroupStateTimeout.EventTimeTimeout if pace.lateness else GroupStateTimeout.NoTimeout
-    closed = packets.groupBy("recording_id").applyInPandasWithState(
-        partial(_follow, bool(pace.lateness)), CLOSED_SCHEMA, STATE_SCHEMA, "append", timeout
-    )
-    return start(closed, output, lambda batch, number: _deliver(batch, output, "closed", number), pace)
+    full_bytes, state = recording_bytes(seconds), _state(spark, output)
+
+    def record(batch: DataFrame, number: int) -> None:
+        sizes = materialize(packet_sizes(batch), "sizes", spark)
+        known = spark.read.schema(STATE_SCHEMA).parquet()
+        if state.exists():
+            known = materialize(state.read_matching(sizes.select("recording_id")), "known", options=AUDIO_TABLE_OPTIONS)
+        ledger = _ledger(sizes, known, full_bytes)
+        changed = _advanced(known, ledger, batch, full_bytes)
+        if pace.lateness and state.exists():
+            changed = changed.unionByName(_timed_out(state, sizes, pace.lateness))
+        changed = materialize(changed, "recordings", options=AUDIO_TABLE_OPTIONS)
+        # The state goes last: if the job stops in between, the batch is worked out again from the old one.
+        side_by_side(
+            spark,
+            lambda: recording_reports(spark, output).add(number, _reports(ledger.where("is_taken"), full_bytes)),
+            lambda: _deliver(changed.where(~F.col("is_open")), output, "closed", number),
+        )
+        state.merge(_without_closed_audio(changed))
+
+    return start(AUDIO_PACKETS.stream(spark, packets_path, pace.files_per_batch), output, record, pace)
 
 
 def close_open_recordings(spark: SparkSession, output: str) -> None:
     """Write the recordings that the stopped stream still holds, as incomplete. They stay closed."""
-    if StoragePath(spark, f"{output}/checkpoint/commits").children():
-        state = stateful_session(spark).read.format("statestore").load(f"{output}/checkpoint")
-        still_open = state.select("key.recording_id", "value.groupState.*").where("is_open")
-        _deliver(still_open, output, "ended", _log(spark, output, "ended").next_number())
+    state = _state(spark, output)
+    if state.exists():
+        ended = state.read().where("is_open").withColumn("is_open", F.lit(False))
+        undelivered = ended.join(delivered_recordings(spark, output), "recording_id", "left_anti")
+        _deliver(undelivered, output, "ended", _log(spark, output, "ended").next_number())
+        state.merge(_without_closed_audio(ended))
 
 
 def delivered_recordings(spark: SparkSession, output: str) -> DataFrame:
@@ -78,89 +91,87 @@ def delivered_recordings(spark: SparkSession, output: str) -> DataFrame:
     return _log(spark, output, "closed").read().union(_log(spark, output, "ended").read())
 
 
+def recording_reports(spark: SparkSession, output: str) -> BatchLog:
+    """A ``progress`` row at every tenth frame, and an ``irregular`` one for each packet of another size."""
+    return BatchLog(spark, f"{output}/reports", REPORT_SCHEMA)
+
+
+def _state(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/state", key=["recording_id"], options=AUDIO_TABLE_OPTIONS)
+
+
 def _log(spark: SparkSession, output: str, name: str) -> BatchLog:
     return BatchLog(spark, f"{output}/{name}", RECORDING_SCHEMA)
 
 
-def _deliver(closed: DataFrame, output: str, log_name: str, number: int) -> None:
-    spark = closed.sparkSession
-    recordings = (
-        closed.join(_log(spark, output, "ended").read(), "recording_id", "left_anti")
-        .withColumn("n_frames", whole_frames(F.octet_length("audio")))
-        .withColumn("pcm", F.substring("audio", F.lit(1), (F.col("n_frames") * FRAME_BYTES).cast("int")))
-        .withColumns({"complete": F.col("n_frames") >= RECORDING_FRAMES, "pcm_md5": F.md5("pcm")})
-        .drop("audio")
+def _ledger(sizes: DataFrame, known: DataFrame, full_bytes: int) -> DataFrame:
+    """The new packets that come before their recording is full; those before any silence are ``is_taken``."""
+    held = known.withColumn("held_bytes", F.octet_length("pcm")).drop("pcm")
+    fresh = sizes.join(held, "recording_id", "left")
+    fresh = fresh.where(F.isnull("is_open") | (F.col("is_open") & (F.col("seq") > F.col("last_seq"))))
+    running = with_preceding(fresh, ["recording_id"], ["seq"], {"before": F.col("n_bytes")}, peaks={"peak": F.col("ts")})
+    in_time = running.withColumn("byte_offset", F.col("before") + F.zeroifnull("held_bytes"))
+    in_time = materialize(in_time.where(is_consumed(full_bytes)), "ledger")
+
+    follows_silence = seconds_between(F.greatest("peak", "latest"), "ts") > SILENCE_SECONDS
+    marks = in_time.groupBy("recording_id").agg(
+        F.min(F.when(follows_silence, F.col("seq"))).alias("silent_from"), F.min_by("ts", "seq").alias("first_ts")
+    )
+    is_taken = F.isnull("silent_from") | (F.col("seq") < F.col("silent_from"))
+    return lookup(in_time, marks, "recording_id").withColumns(
+        {"is_taken": is_taken, "started": F.coalesce("started", "first_ts")}
     )
-    _log(spark, output, log_name).add(number, write_wav(recordings, f"{output}/wav"))
 
 
-def _drop_surplus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle, drop the copies and the packets behind a full recording that a task can see.
+def _advanced(known: DataFrame, ledger: DataFrame, packets: DataFrame, full_bytes: int) -> DataFrame:
+    """The new state of every recording in the ledger."""
+    taken = F.col("is_taken")
+    counts = ledger.groupBy("recording_id").agg(
+        F.bool_and(taken).alias("is_heard"),
+        F.bool_or(taken & (F.col("byte_offset") + F.col("n_bytes") >= full_bytes)).alias("complete"),
+        (F.zeroifnull(F.max("n_packets")) + F.count_if(taken)).alias("n_packets"),
+        F.max("seq").alias("last_seq"),
+        F.min("started").alias("started"),
+        F.max(F.greatest("ts", "latest")).alias("latest"),
+    )
+    filled = ledger.where(taken & (F.col("n_bytes") > 0)).select("recording_id", "seq")
+    earlier = known.where("is_open").select("recording_id", F.col("last_seq").alias("seq"), F.col("pcm").alias("payload"))
+    payloads = earlier.union(lookup(packets, filled, filled.columns, "left_semi").select(*earlier.columns))
+    audio = payloads.groupBy("recording_id").agg(payloads_in_order().alias("pcm"))
+    return (
+        counts.join(audio, "recording_id", "left")
+        .withColumns({"is_open": F.col("is_heard") & ~F.col("complete"), "pcm": F.coalesce("pcm", F.lit(b""))})
+        .select(*known.columns)
+    )
 
-    An endless recording thus sends its state a few seconds of audio per task instead of everything.
-    """
-    full_at = pd.Series(dtype="Int64")
-    for batch in batches:
-        n_bytes = pc.binary_length(batch["payload"])
-        sizes = batch.select(["recording_id", "seq"]).append_column("n_bytes", n_bytes).to_pandas()
-        sizes = _within_limit(sizes[~(sizes.seq > sizes.recording_id.map(full_at)).fillna(False)])
-        filling = sizes[sizes.end >= RECORDING_BYTES].set_index("recording_id")
-        full_at = filling.seq.astype("Int64").combine_first(full_at)
-        yield batch.take(sizes.index.to_numpy())
-
-
-def _within_limit(packets: pd.DataFrame) -> pd.DataFrame:
-    """The distinct packets, in order, that less than a full recording of these packets precedes."""
-    packets = packets.sort_values(["recording_id", "seq"]).drop_duplicates(["recording_id", "seq"])
-    packets = packets.assign(end=packets.n_bytes.astype("int64").groupby(packets.recording_id).cumsum())
-    return packets[packets.end - packets.n_bytes < RECORDING_BYTES]
-
-
-def _follow(
-    times_out: bool, key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take a batch's packets into one recording, and emit the recording if that closes it."""
-    recording = _Recording(*state.get) if state.exists else _Recording()
-    if not recording.is_open:
-        return
-    recording = recording._replace(is_open=False) if state.hasTimedOut else _consume(recording, chunks)
-    if recording.is_open:
-        state.update(tuple(recording))
-        if times_out:
-            silent_from = (recording.latest_micros + SILENCE_MICROS) // 1_000
-            state.setTimeoutTimestamp(max(silent_from, state.getCurrentWatermarkMs()) + 1)
-    else:
-        state.update(tuple(_Recording(is_open=False)))
-        yield pd.DataFrame({"recording_id": key, "n_packets": [recording.n_packets], "audio": [recording.audio]})
-
-
-def _consume(recording: _Recording, chunks: Iterator[pd.DataFrame]) -> _Recording:
-    _, n_packets, last_seq, latest, audio = recording
-    audio, is_open = bytearray(audio), True
-    for seq, micros, payload in _in_order(chunks):
-        if n_packets and seq <= last_seq:
-            continue
-        if n_packets and micros - latest > SILENCE_MICROS:
-            is_open = False
-            break
-        latest = max(latest, micros) if n_packets else micros
-        n_packets, last_seq = n_packets + 1, seq
-        audio += payload
-        if len(audio) >= RECORDING_BYTES:
-            is_open = False
-            break
-    return _Recording(is_open, n_packets, last_seq, latest, bytes(audio))
-
-
-def _in_order(chunks: Iterator[pd.DataFrame]) -> list[tuple[int, int, bytes]]:
-    """A recording's packets by ``seq``. They come unordered; no more than it can take are held."""
-    held: list[tuple[int, int, bytes]] = []
-    for chunk in chunks:
-        arrived = zip(chunk["seq"].tolist(), chunk["micros"].tolist(), chunk["payload"].tolist())
-        by_seq, held, n_bytes = {packet[0]: packet for packet in (*held, *arrived)}, [], 0
-        for seq in sorted(by_seq):
-            held.append(by_seq[seq])
-            n_bytes += len(by_seq[seq][2])
-            if n_bytes >= RECORDING_BYTES:
-                break
-    return held
+
+def _timed_out(state: KeyedTable, sizes: DataFrame, lateness: str) -> DataFrame:
+    """The open recordings without a packet in this batch that the stream has left far behind, closed."""
+    horizon = F.lit(sizes.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("bigint")
+    is_silent = seconds_between("latest", F.timestamp_micros(horizon) - F.expr(f"INTERVAL {lateness}")) > SILENCE_SECONDS
+    silent = state.read().where(F.col("is_open") & is_silent).join(sizes, "recording_id", "left_anti")
+    return silent.withColumn("is_open", F.lit(False))
+
+
+def _without_closed_audio(recordings: DataFrame) -> DataFrame:
+    return recordings.withColumn("pcm", F.when(F.col("is_open"), F.col("pcm")))
+
+
+def _reports(taken: DataFrame, full_bytes: int) -> DataFrame:
+    before, after = whole_frames("byte_offset"), whole_frames(F.col("byte_offset") + F.col("n_bytes"))
+    next_mark = before - before % PROGRESS_FRAMES + PROGRESS_FRAMES
+    marks = F.explode(F.sequence(next_mark, after, F.lit(PROGRESS_FRAMES).cast("bigint")))
+    progress = taken.where(next_mark <= after).withColumns({"kind": F.lit("progress"), "frames_done": marks})
+    irregular = taken.where(is_irregular()).withColumns({"kind": F.lit("irregular"), "frames_done": after})
+    return progress.unionByName(irregular).withColumns(
+        {"target_frames": F.lit(full_bytes // FRAME_BYTES), "elapsed_s": seconds_between("started", "ts")}
+    )
+
+
+def _deliver(closed: DataFrame, output: str, log_name: str, number: int) -> None:
+    recordings = (
+        closed.withColumn("n_frames", whole_frames(F.octet_length("pcm")))
+        .withColumn("pcm", F.substring("pcm", F.lit(1), (F.col("n_frames") * FRAME_BYTES).cast("int")))
+        .withColumn("pcm_md5", F.md5("pcm"))
+    )
+    _log(closed.sparkSession, output, log_name).add(number, write_wav(recordings, f"{output}/wav"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from importlib import import_module
 from operator import itemgetter
@@ -37,6 +38,10 @@ def sql_rows(sql: str, data_dir: str) -> list[dict]:
         return pa.table(connection.sql(sql)).to_pylist()
 
 
+def json_lines(folder: str) -> list[dict]:
+    return [json.loads(line) for file in Path(folder).glob("part-*") for line in file.read_bytes().splitlines()]
+
+
 def keyed(rows: list[dict], key: str, *columns: str) -> dict:
     """The rows, or some of their columns, by a key of one or more names. No key may occur twice."""
     value = itemgetter(*columns) if columns else dict

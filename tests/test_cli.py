@@ -38,8 +38,8 @@ def test_a_stream_gets_its_pace():
 
 
 def test_a_service_is_imported_by_name():
-    _, values = cli.parse("transcribe-wav-files --wav-folder in --output out --connect json:loads".split())
-    assert values["connect"] is json.loads
+    _, values = cli.parse("transcribe-wav-files --wav-folder in --output out --recognizer json:loads".split())
+    assert values["recognizer"] is json.loads
 
 
 def test_a_missing_option_is_an_error():

@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from askwave.operators.matching import confident_matches
 from askwave.queries import audio, audio_sql, graph, matching, reports, reports_sql
 from askwave.queries.common_sql import CRAWLED, LINKED, TYPED_MATCHES
-from tests.compare import keyed, rows_of, sql_rows, statement_of
+from askwave.queries.inputs import fitted_index
+from askwave.sources.tables import TYPED_QUESTIONS
+from tests.compare import assert_matches_sql, keyed, rows_of, sql_rows, statement_of
 from tests.tables import links, write_tables
 
 
@@ -22,14 +25,21 @@ def exact_ranks(edges: str, tables_dir: str) -> dict[str, dict[str, float]]:
     return {source: dict(zip(pages, ranks[place])) for source, place in pages.items()}
 
 
-def test_the_quick_search_misses_no_confident_match_and_gives_true_scores(spark, tables_dir):
+def test_the_search_from_a_threshold_misses_no_confident_match(spark, tables_dir):
+    found = confident_matches(TYPED_QUESTIONS.load(spark, tables_dir), fitted_index(spark, tables_dir))
+    expected = "SELECT query_id, if(confident, qa_id, NULL) AS qa_id, if(confident, score, 0) AS score FROM best"
+    assert_matches_sql(found.select("query_id", "qa_id", "score"), f"WITH {TYPED_MATCHES} {expected}", tables_dir)
+
+
+def test_the_search_of_fixed_cost_misses_few_confident_matches_and_gives_true_scores(spark, tables_dir):
     scores = keyed(sql_rows(f"WITH {TYPED_MATCHES} FROM scores", tables_dir), "query_id qa_id", "score")
     exact = keyed(sql_rows(f"WITH {TYPED_MATCHES} FROM best", tables_dir), "query_id")
     found = keyed(rows_of(matching.approx_best_match(spark, tables_dir)), "query_id", "qa_id", "score")
     assert found.keys() == exact.keys()
     for query_id, (qa_id, score) in found.items():
         assert score == pytest.approx(0 if qa_id is None else scores[query_id, qa_id])
-        assert qa_id == exact[query_id]["qa_id"] or not exact[query_id]["confident"]
+    missed = [found[query_id][1] < row["score"] - 0.01 for query_id, row in exact.items() if row["confident"]]
+    assert np.mean(missed) <= 0.02
 
 
 def test_distinct_questions_are_within_five_percent(spark, tables_dir):
@@ -98,3 +108,12 @@ def test_walks_weigh_repeated_links_and_end_at_dead_ends(spark, tmp_path):
     ranks = keyed(rows_of(graph.approx_related_pages(spark, folder)), "source_page position page", "rank")
     expected = {("A", 1, "B"): 0.095625, ("A", 2, "D"): 0.08128125, ("A", 3, "C"): 0.031875}
     assert ranks == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_sources_related_pages_do_not_depend_on_the_other_sources(spark, tmp_path):
+    def related_to_a(sources: str) -> dict:
+        pairs = [(number, None, None, link, None) for number, link in enumerate(sources)]
+        folder = write_tables(tmp_path / sources, page_links=links("AB AC BC BD CA CD DA DB"), qa_pairs=pairs)
+        return keyed(rows_of(graph.approx_related_pages(spark, folder).where("source_page = 'A'")), "page", "rank")
+
+    assert related_to_a("A") == related_to_a("ABCD")

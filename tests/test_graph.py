@@ -10,7 +10,7 @@ from askwave.plans import link_loop
 from askwave.queries import graph
 from askwave.sources import edge_text
 from askwave.sources.versions import current_version
-from tests.compare import assert_matches_sql, keyed, rows_of, statement_of
+from tests.compare import assert_matches_sql, assert_same_rows, keyed, rows_of, statement_of
 from tests.tables import land, links, write_folder, write_tables
 
 SMALL = "AB BC CA AC BA"
@@ -90,11 +90,52 @@ def test_a_stopped_ranking_goes_on_from_its_last_saved_step(spark, tmp_path, mon
     with pytest.raises(InterruptedError):
         ranking.rank_from_sources(spark, *inputs, output)
     ranking.rank_from_sources(spark, *inputs, output)
-    assert started_from == [0, 10, 10, 20]
+    assert started_from == [0, 4, 4, 20]
     ranks = rows_of(ranking.read_source_ranks(spark, output, "A"))
     assert keyed(ranks, "page", "rank") == pytest.approx(LARGE_FROM_A, abs=1e-6)
 
 
+def test_superseded_steps_are_removed(spark, tmp_path):
+    linked = build_graph(spark.createDataFrame(links(LARGE), "src string, dst string"))
+    rank_pages(linked, [Run("A")], progress_path=str(tmp_path))
+    assert len(list(tmp_path.glob("*/v*"))) == 1
+
+
+def test_a_run_that_stops_far_earlier_than_expected_keeps_the_ranks_of_its_own_step(spark, monkeypatch):
+    linked = build_graph(spark.createDataFrame(links(LARGE), "src string, dst string"))
+    expected = rank_pages(linked, [Run("A")]).ranks
+    monkeypatch.setattr(pagerank, "_steps_to_take", lambda trace, stopping: 15)
+    assert_same_rows(rank_pages(linked, [Run("A")]).ranks, expected)
+
+
+def test_traps_are_closed_groups_of_any_length(run):
+    ring = [(f"ring{n:03d}", f"ring{(n + 1) % 150:03d}") for n in range(150)]
+    edges = [*links("AB AB AD AE AG BC CB DD EF FE FB GH HG HI XY YX"), ("F", "ring077"), *ring, ("D", None)]
+    rows = run(graph.rank_traps, page_links=edges, source_pages=[("A",)])
+    traps = {"B": ("B", 2, 3), "C": ("B", 2, 3), "D": ("D", 1, 1), "X": ("X", 2, 0), "Y": ("X", 2, 0)}
+    traps |= {page: ("ring000", 150, 1) for page, _ in ring}
+    assert keyed(rows, "page", "trap", "n_pages", "n_entering") == traps
+    held = keyed(rows, "page", "trap_rank")
+    assert (held["D"], held["X"]) == pytest.approx((0.85 / 5, 0))
+
+
+def test_each_sources_ranking_is_exported_to_a_folder_of_its_own(spark, tmp_path):
+    long = "a/../=%" * 100
+    folder, output = write_folder(tmp_path / "edges", {"crawl": f"A a\na {long}".encode()}), str(tmp_path / "out")
+    ranking.export_source_rankings(spark, folder, land(tmp_path / "old", "source_pages", [("gone",)]), output)
+    sources = land(tmp_path, "source_pages", [("A",), ("a",), ("a",), (long,), (None,)])
+    rows = rows_of(ranking.export_source_rankings(spark, folder, sources, output))
+    assert len(rows) == 9
+    of_long_page = {row["source_page"]: row["rank_text"] for row in rows if row["page"] == long}
+    assert of_long_page == {"A": "0.108375", "a": "0.127500", long: "0.150000"}
+
+    export = current_version(spark, output)
+    listed = keyed(rows_of(export.read("sources")), "source_page")
+    assert {source: row["iterations"] for source, row in listed.items()} == {"A": 5, "a": 4, long: 3}
+    saved = rows_of(edge_text.read_ranks(spark, export.path(listed["a"]["folder"])))
+    assert keyed(saved, "page", "rank") == {"A": 0, "a": 0.15, long: 0.1275}
+
+
 def test_edge_files_are_ranked_and_saved_as_text(spark, tmp_path):
     lines = ["A B", "\tB\N{EM SPACE}  C extra", "", "lonely", "# note"]
     folder, output = write_folder(tmp_path / "edges", {"crawl.txt": "\n".join(lines).encode()}), str(tmp_path / "out")
@@ -103,6 +144,10 @@ def test_edge_files_are_ranked_and_saved_as_text(spark, tmp_path):
     assert (result.facts["n_pages"], result.facts["n_edges"]) == (5, 3)
     saved = rows_of(edge_text.read_ranks(spark, result.path("text")))
     assert keyed(saved, "page", "rank") == {"A": 0.15, "B": 0.1275, "C": 0.108375, "#": 0, "note": 0}
+    report = rows_of(result.read("report"))
+    assert keyed(report, "position", "page") == {1: "A", 2: "B", 3: "C", 4: "#", 5: "note"}
+    assert report[0]["total_rank"] == pytest.approx(0.385875)
+    assert keyed(rows_of(result.read("trace")), "step", "converged") == {step: step == 5 for step in range(1, 6)}
 
 
 def test_settings_outside_their_range_are_refused():

@@ -1,69 +1,112 @@
-"""The per-recording state of the packet stream, fed by hand in batches of any shape."""
+"""The live recorder equals a plain loop over the packets, whatever the batches. All audio is made up."""
 
 import random
+from datetime import timedelta
+from hashlib import md5
 
-import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
-from askwave.functions.pcm import RECORDING_BYTES
-from askwave.streaming.recordings import SILENCE_MICROS, _drop_surplus, _follow
+from askwave.functions.pcm import recording_bytes
+from askwave.sources.keyed_table import KeyedTable
+from askwave.streaming import frames, recordings
+from askwave.streaming.runner import Pace
+from tests.compare import keyed, rows_of
+from tests.tables import at, land, packets
 
-SCHEMA = pa.schema({"recording_id": pa.int64(), "seq": pa.int64(), "micros": pa.int64(), "payload": pa.binary()})
+SILENCE = timedelta(seconds=recordings.SILENCE_SECONDS)
 
 
-class State:
-    """As much of Spark's group state as a recording uses."""
-
-    exists = hasTimedOut = False
-
-    def update(self, value):
-        self.get, self.exists = value, True
-
-
-def batches_of(rows: list[tuple], size: int) -> list[pa.RecordBatch]:
-    return pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA).to_batches(size)
-
-
-def consumed(rows: list[tuple]) -> tuple[int, bytes]:
+def consumed(rows: list[tuple], full_bytes: int) -> list[tuple]:
     """Take packets one at a time until the recording is full or one comes after a silence."""
-    taken = []
-    for _, _, micros, payload in rows:
-        if taken and (sum(len(p) for _, p in taken) >= RECORDING_BYTES or micros - max(taken)[0] > SILENCE_MICROS):
+    taken, n_bytes, latest = [], 0, rows[0][2]
+    for row in rows:
+        if n_bytes >= full_bytes or row[2] - latest > SILENCE:
             break
-        taken.append((micros, payload))
-    return len(taken), b"".join(payload for _, payload in taken)
-
-
-@settings(max_examples=80, deadline=None, derandomize=True, database=None)
-@given(seed=st.integers(0, 10**6), n=st.integers(1, 150), per_batch=st.integers(5, 150), chunk=st.integers(7, 90))
-def test_batches_repeats_and_disorder_change_nothing(seed, n, per_batch, chunk):
-    draw, rows, micros = random.Random(seed), [], 0
-    for seq in sorted(draw.sample(range(2**62, 2**62 + 2 * n), n)):
-        micros += draw.choices([64_000, -5_000_000, SILENCE_MICROS, SILENCE_MICROS + 1], [200, 3, 3, 1])[0]
-        rows.append((7, seq, micros, draw.randbytes(draw.choice([0, 1, 2048, 8192, 8192]))))
-
-    state, emitted = State(), []
-    for start in range(0, n, per_batch):
-        arrived = rows[start : start + per_batch] + draw.choices(rows[: start + per_batch], k=10)
-        draw.shuffle(arrived)
-        chunks = (batch.to_pandas() for batch in _drop_surplus(iter(batches_of(arrived, chunk))))
-        emitted += [(closed.n_packets[0], closed.audio[0]) for closed in _follow(False, (7,), chunks, state)]
-
-    is_open, n_packets, _, _, audio = state.get
-    assert emitted + [(n_packets, audio)] * is_open == [consumed(rows)]
-
-
-def test_an_endless_recording_is_cut_short_before_the_shuffle():
-    rows = [(recording_id, seq, 0, bytes(2048)) for seq in range(3_000) for recording_id in (1, 1, 10 + seq)]
-    kept = pa.Table.from_batches(_drop_surplus(iter(batches_of(rows, 1_000))))["recording_id"].to_pylist()
-    assert (kept.count(1), len(kept)) == (156, 156 + 3_000)
-
-
-def test_a_timeout_closes_a_recording_for_good():
-    state, packet = State(), batches_of([(7, 0, 0, b"ab")], 1)[0].to_pandas()
-    assert not list(_follow(False, (7,), iter([packet]), state))
-    state.hasTimedOut = True
-    assert [closed.audio[0] for closed in _follow(True, (7,), iter([]), state)] == [b"ab"]
-    state.hasTimedOut = False
-    assert not list(_follow(True, (7,), iter([packet.assign(seq=1)]), state))
+        taken.append(row)
+        n_bytes, latest = n_bytes + len(row[4] or b""), max(latest, row[2])
+    return taken
+
+
+def reports_on(taken: list[tuple]) -> dict:
+    reports, n_bytes = {}, 0
+    for recording_id, seq, ts, _, payload in taken:
+        size, before = len(payload or b""), n_bytes // 2048
+        n_bytes += size
+        marks = [("progress", done) for done in range(before + 1, n_bytes // 2048 + 1) if done % 10 == 0]
+        for kind, done in marks + [("irregular", n_bytes // 2048)] * (size != 2048):
+            reports[recording_id, seq, kind, done] = (ts - taken[0][2]).total_seconds(), size
+    return reports
+
+
+def delivered(spark, output: str) -> dict:
+    return keyed(rows_of(recordings.delivered_recordings(spark, output)), "recording_id", "n_packets", "pcm_md5")
+
+
+def outcome(taken: list[tuple]) -> tuple[int, str]:
+    audio = b"".join(row[4] or b"" for row in taken)
+    return len(taken), md5(audio[: len(audio) // 2048 * 2048]).hexdigest()
+
+
+def test_batches_repeats_disorder_and_floods_change_nothing(spark, tmp_path):
+    draw, output, sent = random.Random(0), str(tmp_path / "out"), {}
+    gaps = [timedelta(milliseconds=64), timedelta(seconds=-5), SILENCE, SILENCE + timedelta(microseconds=1)]
+    for recording_id in range(80):
+        ts, n = at(0), draw.randint(1, 50)
+        for seq in sorted(draw.sample(range(2**62, 2**62 + 2 * n), n)):
+            ts += draw.choices(gaps, [70, 3, 3, 1])[0]
+            payload = draw.choice([None, *map(draw.randbytes, (0, 1, 2048, 8192, 8192))])
+            sent.setdefault(recording_id, []).append((recording_id, seq, ts, "mic", payload))
+    sent[-1] = packets(-1, [2048] * 3_000)
+    sent[-2] = packets(-2, [0] * 20_000 + [4096])
+
+    batches = [[], [], []]
+    for rows in sent.values():
+        cuts = [0, *sorted(draw.choices(range(1, len(rows) + 1), k=2)), len(rows)]
+        for number, batch in enumerate(batches):
+            batch += rows[cuts[number] : cuts[number + 1]] + draw.choices(rows[: cuts[number + 1]], k=5)
+    for batch in batches:
+        landed = land(tmp_path, "audio_packets", draw.sample(batch, len(batch)))
+        recordings.record_stream(spark, landed, output, seconds=3).awaitTermination()
+
+    taken = {recording_id: consumed(rows, recording_bytes(3)) for recording_id, rows in sent.items()}
+    reports = rows_of(recordings.recording_reports(spark, output).read())
+    expected = {key: values for rows in taken.values() for key, values in reports_on(rows).items()}
+    assert keyed(reports, "recording_id seq kind frames_done", "elapsed_s", "n_bytes") == expected
+    assert {row["target_frames"] for row in reports} == {46}
+    recordings.close_open_recordings(spark, output)
+    assert delivered(spark, output) == {recording_id: outcome(rows) for recording_id, rows in taken.items()}
+
+
+def test_a_timeout_closes_a_recording_for_good(spark, tmp_path):
+    output, silent = str(tmp_path / "out"), packets(7, [2048] * 2)
+    for batch in ([silent[0]], [(8, 0, at(200), "mic", b"")], [silent[1]]):
+        landed = land(tmp_path, "audio_packets", batch)
+        recordings.record_stream(spark, landed, output, pace=Pace(lateness="2 minutes")).awaitTermination()
+    assert delivered(spark, output) == {7: outcome(silent[:1])}
+
+
+@pytest.mark.parametrize("job", [frames.emit_frames, recordings.record_stream], ids=lambda job: job.__name__)
+def test_a_stop_on_either_side_of_saving_the_state_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, job):
+    sent, output, merge, merges = packets(1, [5_000] * 70), str(tmp_path / "out"), KeyedTable.merge, []
+
+    def stop_before_and_then_after(table, changes):
+        merges.append(table)
+        if len(merges) != 2:
+            merge(table, changes)
+        if len(merges) in (2, 3):
+            raise InterruptedError("stopped inside a batch")
+
+    monkeypatch.setattr(KeyedTable, "merge", stop_before_and_then_after)
+    job(spark, land(tmp_path, "audio_packets", sent[:30]), output).awaitTermination()
+    landed = land(tmp_path, "audio_packets", sent[30:])
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped inside a batch"):
+            job(spark, landed, output).awaitTermination()
+    job(spark, landed, output).awaitTermination()
+
+    if job is frames.emit_frames:
+        audio, stored = b"".join(row[4] for row in sent), rows_of(frames.emitted_frames(spark, output).read())
+        assert keyed(stored, "frame_no", "pcm") == {n: audio[n * 2048 :][:2048] for n in range(len(audio) // 2048)}
+    else:
+        assert delivered(spark, output) == {1: outcome(sent[:64])}
+        assert recordings.recording_reports(spark, output).read().count() == 64 + 15

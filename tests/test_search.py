@@ -1,4 +1,4 @@
-"""The pruned, sharded search finds exactly what scoring every pair finds."""
+"""The pruned search finds exactly what scoring every pair finds."""
 
 import random
 from collections import Counter
@@ -6,17 +6,18 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from askwave.operators import search
-from askwave.operators.shard_scan import scan_shard
-from tests.compare import keyed, rows_of
+from askwave.operators import matching, search
+from askwave.operators.index import IndexSettings, build_index
+from askwave.queries.common_sql import TYPED_MATCHES
+from askwave.sources.index_store import load_index, save_index
+from askwave.sources.tables import QA_PAIRS, TYPED_QUESTIONS
+from tests.compare import assert_matches_sql, keyed, rows_of
 
 N_TERMS = 60
 
 
-def vectors(seed: int, n: int, key: str, labels: tuple = (None,)) -> pa.Table:
+def vectors(seed: int, n: int, key: str, labels: tuple = (None,), world: int = 0) -> pa.Table:
     """Unit vectors with a few very common terms, exact copies and some long ones; rarest term first."""
     draw, rows = random.Random(seed), []
     for number in draw.sample(range(10 * n), n):
@@ -24,7 +25,8 @@ def vectors(seed: int, n: int, key: str, labels: tuple = (None,)) -> pa.Table:
         counts = Counter(draw.choices(range(N_TERMS), [1 / (1 + term) for term in range(N_TERMS)], k=length))
         terms = sorted(counts, reverse=True)
         weights = np.array([counts[term] * np.log(3 + term) for term in terms])
-        rows.append((number, [f"t{term}" for term in terms], weights / np.linalg.norm(weights), draw.choice(labels)))
+        names = [f"w{world}t{term}" for term in terms]
+        rows.append((10_000 * world + number, names, weights / np.linalg.norm(weights), draw.choice(labels)))
     schema = pa.schema(
         {key: pa.int64(), "terms": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "label": pa.string()}
     )
@@ -51,28 +53,37 @@ def best(scores: dict, k: int | None = None, floor: float = 0.0) -> dict:
     return kept
 
 
-@settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(
-    seed=st.integers(0, 10**6),
-    n_stored=st.integers(0, 150),
-    k=st.sampled_from([None, 1, 3, 10]),
-    floor=st.sampled_from([0.0, 0.3, 0.6, 1.0]),
-    labels=st.sampled_from([(None,), ("a",), ("a", "a", "b", None)]),
-)
-def test_scanning_a_shard_overlooks_nothing_at_or_above_the_floor(seed, n_stored, k, floor, labels):
-    queries, stored = vectors(seed, 25, "query", labels), vectors(seed + 1, n_stored, "id", labels)
-    found = scan_shard(queries.append_column("floor", [[floor] * 25]), stored, k)
-    found, exact = keyed(found.to_pylist(), "query id", "score"), all_pairs(queries, stored)
-    assert found == pytest.approx({pair: exact[pair] for pair in found})
-    assert best(found, floor=floor).keys() == best(exact, k, floor).keys()
-
-
-@pytest.mark.parametrize("shard_terms", [search.SHARD_TERMS, 300], ids=["one shard", "many shards"])
-def test_routing_to_shards_overlooks_nothing(spark, shard_terms):
-    queries, stored = vectors(1, 80, "query", ("a", "b")), vectors(2, 400, "id", ("a", "a", "b"))
-    asked, shards = spark.createDataFrame(queries), search.build_shards(spark.createDataFrame(stored), shard_terms)
-    assert (shards.directory is None) == (shard_terms == search.SHARD_TERMS)
-    exact = all_pairs(queries, stored)
-    nearest, joined = rows_of(search.nearest(asked, shards, 3)), rows_of(search.cosine_join(asked, shards, 0.6))
-    assert keyed(nearest, "query id", "score") == pytest.approx(best(exact, k=3))
-    assert keyed(joined, "query id", "score") == pytest.approx(best(exact, floor=0.6))
+@pytest.fixture(scope="module")
+def worlds(spark):
+    """Many random corpora that share no term, searched as one: queries, search tables and all true scores."""
+    draw, asked, stored, exact = random.Random(0), [], [], {}
+    for world in range(60):
+        labels = draw.choice([(None,), ("a",), ("a", "a", "b", None)])
+        asked.append(vectors(2 * world, 25, "query", labels, world))
+        stored.append(vectors(2 * world + 1, draw.choice([0, 1, 5, 40, 150, 400]), "id", labels, world))
+        exact |= all_pairs(asked[-1], stored[-1])
+    asked, stored = (spark.createDataFrame(pa.concat_tables(side).combine_chunks()) for side in (asked, stored))
+    return asked, search.build_tables(stored, slice_postings=10), exact
+
+
+@pytest.mark.parametrize(("k", "floor"), [(1, 0.0), (3, 0.0), (10, 0.0), (20, 0.3), (1, 0.6), (3, 1.0)])
+def test_the_nearest_equal_those_of_scoring_every_pair(worlds, k, floor):
+    asked, stored, exact = worlds
+    found = keyed(rows_of(search.nearest(asked, stored, k, floor)), "query id", "score")
+    assert found == pytest.approx(best(exact, k, floor))
+
+
+@pytest.mark.parametrize("floor", [0.0, 0.3, 0.6, 1.0])
+def test_the_join_overlooks_nothing_at_or_above_the_floor(worlds, floor):
+    asked, stored, exact = worlds
+    found = keyed(rows_of(search.cosine_join(asked, stored, floor)), "query id", "score")
+    assert found == pytest.approx(best(exact, floor=floor))
+
+
+def test_an_index_with_sliced_lists_is_exact_after_saving_and_loading(spark, data_dir, tmp_path):
+    save_index(build_index(QA_PAIRS.load(spark, data_dir), IndexSettings(slice_postings=3)), str(tmp_path))
+    index = load_index(spark, str(tmp_path))
+    assert index.questions.long_lists.where("n_slices > 5").count() > 0
+    found = matching.top_matches(TYPED_QUESTIONS.load(spark, data_dir), index, 3)
+    expected = f"WITH {TYPED_MATCHES} FROM scores WHERE position <= 3"
+    assert_matches_sql(found.select("query_id", "qa_id", "score", "position"), expected, data_dir)

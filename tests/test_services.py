@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from askwave.jobs import services, training
-from tests.compare import keyed, rows_of
+from askwave.operators.service_calls import LiveService
+from askwave.sources.versions import current_version
+from tests.compare import json_lines, keyed, rows_of
 from tests.tables import CORPUS, at, land, spoken, wav_bytes, write_folder
 
 
@@ -18,7 +20,7 @@ def counting(calls: Path, respond):
         (calls / uuid.uuid4().hex).touch()
         return respond(request)
 
-    return lambda: call
+    return LiveService(lambda: call, n_tasks=2, calls_per_save=1)
 
 
 def n_calls(calls: Path) -> int:
@@ -48,8 +50,8 @@ def test_transcription_retries_only_the_calls_that_failed(spark, tmp_path):
         stored = services.transcribe_wav_files(spark, folder, str(tmp_path / "out"), counting(tmp_path / name, respond))
         return keyed(rows_of(stored), "path", "text"), n_calls(tmp_path / name)
 
-    final = {"good.wav": "sốt cao", "hiss.wav": "Không thể nhận diện được nội dung audio"}
-    assert transcribe("first", recognize) == (final | {"down.wav": "Lỗi khi kết nối đến dịch vụ: no route"}, 3)
+    final = {"good.wav": "sốt cao"} | dict.fromkeys(["hiss.wav", "mute.wav"], "Không thể nhận diện được nội dung audio")
+    assert transcribe("first", recognize) == (final | {"down.wav": "Lỗi khi kết nối đến dịch vụ: no route"}, 4)
     assert transcribe("second", lambda content: "ho khan") == (final | {"down.wav": "ho khan"}, 1)
 
 
@@ -69,3 +71,39 @@ def test_each_distinct_answer_is_spoken_once(spark, tmp_path, inputs):
     }
     assert heard == {0: "uống thuốc hạ sốt", 1: "uống thuốc hạ sốt", 2: None, 3: None, 4: "nghỉ ngơi", 5: None}
     assert n_calls(tmp_path / "calls") == 2
+
+
+def test_a_folder_is_answered_through_all_three_services_and_a_rerun_calls_none(spark, tmp_path, inputs):
+    said = {"a": "sốt cao", "_copy": "sốt cao", "b": "gãy xương", "c": "uống thuốc gì", "d": "đau bụng", "e": ""}
+    files = {name: wav_bytes(text.encode("utf-16")) for name, text in said.items()}
+    folder, output = write_folder(tmp_path / "in", files | {"broken": b"RIFF"}), str(tmp_path / "out")
+
+    def reply(prompt):
+        if "xương" not in prompt:
+            raise ConnectionError("quota")
+        return "bó bột"
+
+    def speech(answer):
+        if answer == "khám tiêu hóa":
+            raise ConnectionError("busy")
+        return answer.encode()
+
+    for run, expected_calls in (("first", [5, 2, 4]), ("second", [0, 0, 0])):
+        counters = [tmp_path / f"{run}{number}" for number in range(3)]
+        three = map(counting, counters, (lambda content: content[44:].decode("utf-16"), reply, speech))
+        rows = rows_of(services.answer_wav_files(spark, folder, inputs[2], output, *three))
+        assert list(map(n_calls, counters)) == expected_calls
+        assert keyed(rows, "path", "message", "answer", "link") == {
+            "a": (None, "uống thuốc hạ sốt", "L3"),
+            "_copy": (None, "uống thuốc hạ sốt", "L3"),
+            "b": (None, "bó bột", ""),
+            "c": (None, "quota", ""),
+            "d": ("Đã xảy ra lỗi: busy", None, None),
+            "e": ("", None, None),
+            "broken": ("Đã xảy ra lỗi: unreadable file", None, None),
+        }
+
+    responses = keyed(json_lines(current_version(spark, output).path("json")), "path")
+    assert responses.keys() == {*said, "broken"}
+    assert (responses["b"]["similarity_score"], responses["c"]["similarity_score"]) == pytest.approx((0, 0.550288), 1e-5)
+    assert (tmp_path / "out" / responses["b"]["audio_url"]).read_text("utf-8") == "bó bột"

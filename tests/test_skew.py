@@ -25,10 +25,15 @@ def test_totals_are_handed_from_range_to_range(as_if_large, by):
         "if(id % 1400 = 0 OR id % 14 = 1, id, NULL) AS amount",
     )
     before = Window.partitionBy(*by).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    amount, wavy = F.col("amount"), F.col("amount") % 997
     expected = rows.withColumns(
-        {"total": F.zeroifnull(F.sum("amount").over(before)), "latest": F.last("amount", ignorenulls=True).over(before)}
+        {
+            "total": F.zeroifnull(F.sum(amount).over(before)),
+            "latest": F.last(amount, ignorenulls=True).over(before),
+            "peak": F.max(wavy).over(before),
+        }
     )
-    actual = with_preceding(rows, by, ["id"], sums={"total": F.col("amount")}, lasts={"latest": F.col("amount")})
+    actual = with_preceding(rows, by, ["id"], sums={"total": amount}, lasts={"latest": amount}, peaks={"peak": wavy})
     assert_same_rows(actual, expected)
 
 

@@ -1,19 +1,22 @@
 """Stored results stay whole when a job is stopped or run again."""
 
+from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from askwave.jobs import training
-from askwave.plans.scratch import materialize, scratch_scope, shared_folder
+from askwave.plans.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from askwave.queries import corpus_sql
+from askwave.sources import files
 from askwave.sources.batch_log import BatchLog
 from askwave.sources.index_store import load_index
-from askwave.sources.keyed_table import KeyedTable
+from askwave.sources.keyed_table import FOLDED_SEGMENTS, KeyedTable
 from askwave.sources.storage import StoragePath
 from askwave.sources.versions import current_version, new_version, publish
 from tests.compare import assert_matches_sql, keyed, rows_of
-from tests.tables import CORPUS, given, land
+from tests.tables import CORPUS, given, land, write_folder
 
 
 def session_like(master: str, settings: dict) -> SimpleNamespace:
@@ -24,8 +27,8 @@ def test_scratch_tables_go_to_the_folder_that_the_cluster_names():
     assert shared_folder(session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[4]"])
+def test_a_session_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_like(master, {}))
 
@@ -50,14 +53,46 @@ def test_a_stopped_write_leaves_the_earlier_result(spark, tmp_path):
     assert current_version(spark, path).read("rows").count() == 3
 
 
-def test_a_merge_keeps_the_newest_row_and_rewrites_only_its_partition(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), key=["id"], partitioning="id div 10", order=["revision"])
+def test_a_merge_keeps_the_newest_row_and_writes_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), key=["id"], order=["revision"])
     schema = "id bigint, revision bigint, text string"
     table.merge(spark.createDataFrame([(1, 5, "kept"), (2, None, "replaced"), (11, 1, "elsewhere")], schema))
     for _ in range(2):
         table.merge(spark.createDataFrame([(1, 4, "stale"), (2, 1, "newer"), (3, 1, "added")], schema))
     assert keyed(rows_of(table.read()), "id", "text") == {1: "kept", 2: "newer", 3: "added", 11: "elsewhere"}
-    assert current_version(spark, str(tmp_path)).facts["partitions"] == {"0": "v000003", "1": "v000001"}
+    assert current_version(spark, str(tmp_path)).facts["segments"] == {"v000001": 3, "v000002": 3, "v000003": 3}
+    wanted = spark.createDataFrame([(2,), (2,), (11,), (99,)], "id bigint")
+    assert keyed(rows_of(table.read_matching(wanted)), "id", "text") == {2: "newer", 11: "elsewhere"}
+
+
+def test_fifty_edits_write_fifty_rows_and_small_segments_are_folded_without_the_large_one(spark, tmp_path):
+    table, written = KeyedTable(spark, str(tmp_path), key=["id"]), []
+    table.merge(spark.range(8_000).selectExpr("id", "0 AS batch"))
+    for batch in range(1, FOLDED_SEGMENTS + 2):
+        before = set(tmp_path.rglob("*.parquet"))
+        table.merge(spark.range(50).selectExpr(f"id * 100 + {batch % 4} AS id", f"{batch} AS batch"))
+        written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before))
+    assert written == [50] * (FOLDED_SEGMENTS - 1) + [50 + 200, 50]
+    assert list(current_version(spark, str(tmp_path)).facts["segments"].values()) == [8_000, 200, 50]
+    assert Counter(row["batch"] for row in rows_of(table.read())) == {0: 7_800, 6: 50, 7: 50, 8: 50, 9: 50}
+
+
+@pytest.mark.parametrize("entries_per_task", [1, files.ENTRIES_PER_TASK])
+def test_files_of_any_name_are_read_and_written(spark, tmp_path, monkeypatch, entries_per_task):
+    monkeypatch.setattr(files, "ENTRIES_PER_TASK", entries_per_task)
+    names = ["_a.wav", ".a.wav", "_dir/a.csv", "10:30.csv", "x=1/.b/[c] %20*.gz", "é#?.wav"]
+    contents = {name: name.encode() for name in names} | {"empty": b""}
+    read = files.read_files(spark, write_folder(tmp_path / "in", contents))
+    assert keyed(rows_of(read), "path", "content") == contents
+    rows_of(files.write_files(read, str(tmp_path / "out")))
+    assert keyed(rows_of(files.read_files(spark, str(tmp_path / "out"))), "path", "content") == contents
+
+
+def test_a_job_leaves_no_scratch_table(spark, tmp_path):
+    own_folder = StoragePath(spark, scratch_path(spark, "unused").rpartition("/")[0])
+    before = own_folder.children()
+    training.index_corpus(spark, land(tmp_path, "qa_pairs", CORPUS), str(tmp_path / "index"))
+    assert sorted(own_folder.children()) == sorted(before)
 
 
 def test_a_batch_that_is_offered_again_is_stored_once(spark, tmp_path):

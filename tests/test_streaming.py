@@ -6,9 +6,10 @@ import pytest
 
 from askwave.queries import streams_sql
 from askwave.queries.inputs import saved_index
-from askwave.streaming import answers, corpus, frames, monitors, recordings
+from askwave.streaming import answers, corpus, frames, monitors, recordings, typed
+from askwave.streaming.runner import Pace
 from tests.compare import assert_matches_sql, rows_of
-from tests.tables import given, land
+from tests.tables import at, given, land
 
 N_BATCHES = 3
 
@@ -99,3 +100,23 @@ def test_a_late_edit_never_overrides_a_newer_one(spark, data_dir, tmp_path, outp
         corpus.follow_corpus_edits(spark, f"{data_dir}/qa_pairs.parquet", edits, output).awaitTermination()
     current = corpus.current_corpus(spark, output).select("qa_id", "question_processed", "answer", "link", "edit_id")
     assert_matches_sql(current, streams_sql.STREAM_CORPUS_EDITS, data_dir)
+
+
+def test_a_late_exit_withdraws_later_answers_and_holds_across_restarts(spark, tmp_path, index_path, output):
+    batches = [
+        ([(1, 7, at(1), "sốt"), (2, 7, at(5), "ho"), (3, 7, at(9), "ho"), (4, None, at(0), "exit")], {1, 2, 3}),
+        ([(5, 7, at(6), " EXIT"), (6, 7, at(7), "ho"), (7, None, at(7), "ho"), (8, 8, at(7), " ")], {1, 2, 7}),
+        ([(9, 7, at(8), "exit"), (10, 7, at(7), "ho"), (11, 7, at(0), "ho")], {1, 2, 7, 11}),
+        ([(12, 7, at(1), "exit")], {1, 7, 11}),
+    ]
+    for lines, standing in batches:
+        typed.answer_typed_stream(spark, land(tmp_path, "typed_questions", lines), index_path, output).awaitTermination()
+        assert keyed(rows_of(typed.typed_answers(spark, output)), "query_id").keys() == standing
+
+
+def test_with_a_lateness_only_rows_older_than_that_are_dropped(spark, tmp_path, output):
+    for hours in ([0, 10], [1, 9, 10]):
+        landed = land(tmp_path, "transcripts", [(hour, None, at(3_600 * hour), "ho") for hour in hours])
+        monitors.monitor_transcripts(spark, landed, output, Pace(lateness="2 hours")).awaitTermination()
+    counts = keyed(rows_of(monitors.transcript_statuses(spark, output).read()), "window_start", "n_ok")
+    assert counts == {at(3_600 * hour): 1 for hour in (0, 9, 10)}
