@@ -18,8 +18,8 @@ from askwave.llm.columns import ascii_lower, evaluated_once, keyed_texts, withou
 from askwave.plans.scratch import materialize, materialize_measured, materialize_result
 from askwave.sources.tables import spread
 
-# All of ASCII but digits and letters.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but digits and letters. Java tests a list of characters at once, but ranges one by one.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 BLOCK_WORDS = 512
 
 
@@ -49,7 +49,7 @@ def find_contamination(
 
     def scan() -> DataFrame:
         windows, seen = materialize_measured(
-            _windows(benchmark, rule.width), "windows", lengths=F.collect_set(F.size("window")), size=F.sum("n_bytes")
+            _windows(benchmark, rule.width), "windows", lengths=F.collect_set("n_window"), size=F.sum("n_bytes")
         )
         texts = spread(keyed_texts(docs, id_col, text_col))
         n_parts = max(1, math.ceil((seen["size"] or 0) / rule.broadcast_bytes))
@@ -83,13 +83,14 @@ def cut_contaminated_spans(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(f"[^{SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{SEPARATORS}]+"), 0)
 
 
 def _positions(texts: DataFrame, longest: int) -> DataFrame:
     """One row per word, and one for a text without words, with the ``block`` of words that it ``starts`` in.
 
-    Blocks overlap by a window, and keep these rows small however long the text is.
+    Blocks overlap by a window, and keep these rows small however long the text is. The ``hashes`` ignore
+    the case of all letters, which is quicker than that of A to Z alone; hits are confirmed anyway.
     """
     keys = texts.drop("text").columns
     words = texts.select(*keys, _words(F.col("text")).alias("words"))
@@ -101,24 +102,28 @@ def _positions(texts: DataFrame, longest: int) -> DataFrame:
         F.slice("words", F.col("offset") + 1, BLOCK_WORDS + longest - 1).alias("block"),
     )
     starts = F.sequence(F.lit(1), F.greatest(F.least(F.size("block"), F.lit(BLOCK_WORDS)), F.lit(1)))
-    hashed = blocks.withColumn("hashes", F.transform("block", lambda word: F.xxhash64(word)))
+    hashed = blocks.withColumn("hashes", F.transform("block", lambda word: F.xxhash64(F.lower(word))))
     return hashed.withColumn("starts", F.explode(starts))
 
 
+def _phrase(length: Column) -> Column:
+    return ascii_lower(F.array_join(F.slice("block", "starts", length), " "))
+
+
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """``key, window, item_ids, n_bytes`` for each distinct window."""
+    """``key, window, n_window, item_ids, n_bytes`` for each distinct window."""
     length = F.least("n_words", F.lit(width))
     positions = _positions(benchmark.select("item_id", F.col("text").cast("string")), width)
     windows = positions.where((length > 0) & (F.col("starts") + length - 1 <= F.size("block"))).select(
         "item_id",
         F.xxhash64(F.slice("hashes", "starts", length)).alias("key"),
-        F.slice("block", "starts", length).alias("window"),
+        _phrase(length).alias("window"),
+        length.alias("n_window"),
     )
-    n_values = F.size("window") + F.size("item_ids") + 4
     return (
-        windows.groupBy("key", "window")
+        windows.groupBy("key", "window", "n_window")
         .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("n_bytes", F.octet_length(F.array_join("window", "")) + 16 * n_values.cast("long"))
+        .withColumn("n_bytes", F.octet_length("window") + 16 * F.size("item_ids").cast("long") + 64)
     )
 
 
@@ -126,7 +131,7 @@ def _hits(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame
     """Occurrences found by hash and confirmed word by word, and at least one row for each document."""
     probes = _positions(texts, max(lengths)).withColumn("length", F.explode(F.lit(lengths)))
     same_hash = F.xxhash64(F.slice("hashes", "starts", "length")) == F.col("key")
-    same_words = F.slice("block", "starts", "length") == F.col("window")
+    same_words = _phrase(F.col("n_window")) == F.col("window")
     start = F.col("offset") + F.col("starts") - 1
     return (
         probes.join(F.broadcast(windows), same_hash & same_words, "left")
@@ -137,7 +142,7 @@ def _hits(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame
             "n_words",
             "item_ids",
             start.alias("start"),
-            (start + F.array_size("window")).alias("end"),
+            (start + F.col("n_window")).alias("end"),
         )
     )
 

@@ -31,7 +31,7 @@ def by_plain_scan(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(found - {None}), spans, bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("rule", [Rule(), Rule(broadcast_bytes=6_000)], ids=["one part", "several parts"])
+@pytest.mark.parametrize("rule", [Rule(), Rule(broadcast_bytes=2_000)], ids=["one part", "several parts"])
 def test_hits_equal_a_plain_scan(spark, rule):
     draw = random.Random(0)
     items = [(1, numbered(0, 30, "q")), (2, numbered(10, 40, "q")), (10, "Éa, b-c"), (3, "solo"), (3, "solo")]
