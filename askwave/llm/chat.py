@@ -142,7 +142,7 @@ def parse_turns(text: Column) -> Column:
     """The turns of a formatted text as ``role, text``, unescaped. Placeholders stay in the text."""
     start, body, end = map(re.escape, (TURN_START, TURN_BODY, TURN_END))
     roles, texts = (F.regexp_extract_all(text, F.lit(f"(?s){a}(.*?){b}"), 1) for a, b in ((start, body), (body, end)))
-    return F.zip_with(roles, texts, lambda role, said: F.struct(unescape(role).alias("role"), unescape(said).alias("text")))
+    return F.arrays_zip(F.transform(roles, unescape).alias("role"), F.transform(texts, unescape).alias("text"))
 
 
 def learned_text(text: Column, loss_spans: Column) -> Column:

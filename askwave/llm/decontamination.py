@@ -172,4 +172,5 @@ def _outside(text: Column, spans: Column) -> Column:
         return F.array_join(F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(words, a + 1, b - a))), "")
 
     words_with_separators = F.regexp_extract_all(text, F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*"), 0)
-    return F.concat(F.regexp_extract(text, f"^[{SEPARATORS}]*", 0), evaluated_once(words_with_separators, between_spans))
+    leading = F.regexp_extract(text, f"^[{SEPARATORS}]*", 0)
+    return F.concat(leading, evaluated_once(words_with_separators, between_spans))

@@ -80,8 +80,8 @@ def top_inner_products(
 
         schema = asked.select(F.col("id").alias("query_id")).schema.add("vec_id", stored.schema["id"].dataType)
         cells = left.groupBy("across", "down").cogroup(right.groupBy("across", "down"))
-        found = cells.applyInArrow(search_cell, schema.add("score", "double"))
-        best = top_per_key(found.where(F.col("query_id") != F.col("vec_id")), ["query_id"], [F.desc("score"), "vec_id"], k)
+        found = cells.applyInArrow(search_cell, schema.add("score", "double")).where("query_id != vec_id")
+        best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
     return materialize_result(queries.sparkSession, "neighbours", search)
@@ -114,11 +114,12 @@ def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 def scan_in_bound_order(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few queries at a time: their candidates by falling ceiling, and the scores, ``-inf`` if eliminated."""
-    step = max(queries.distances.max(), candidates.distances.max(), 1e-150) / DISTANCE_STEPS
-    asked_steps, stored_steps = ((side.distances.T / step).astype(np.int16, order="C") for side in (queries, candidates))
+    sides = queries, candidates
+    step = max(*(side.distances.max() for side in sides), 1e-150) / DISTANCE_STEPS
+    asked_steps, stored_steps = ((side.distances.T / step).astype(np.int16, order="C") for side in sides)
     asked_norms, stored_norms = _squared_norms(queries.vectors), _squared_norms(candidates.vectors)
     # Single precision is exact for small whole numbers, and halves the bytes that scoring moves.
-    is_whole = all(np.array_equal(side.vectors, side.vectors.round()) for side in (queries, candidates))
+    is_whole = all(np.array_equal(side.vectors, side.vectors.round()) for side in sides)
     precision = np.float32 if is_whole and max(asked_norms.max(), stored_norms.max()) < 2**24 else np.float64
     asked, stored = queries.vectors.astype(precision), candidates.vectors.astype(precision)
 

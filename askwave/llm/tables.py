@@ -6,5 +6,4 @@ DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string, so
 BENCHMARK = InputTable("benchmark", "item_id bigint, text string")
 CONVERSATIONS = InputTable("conversations", "conv_id bigint, turn bigint, role string, text string")
 EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<double>")
-LABELS = InputTable("labels", "doc_id bigint, quality bigint, toxic bigint")
 PAGES = InputTable("pages", "page_id bigint, url string, html string")

@@ -146,8 +146,7 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     def if_fitting(rule: UrlRule) -> Column:
         name = rule.host + rule.path
         fits_host = F.concat(F.lit("."), "host").endswith(ascii_lower(F.lit(f".{rule.host}")))
-        ranked = F.struct(F.lit(len(name)).alias("length"), F.lit(rule.verdict).alias("verdict"), F.lit(name).alias("rule"))
+        ranked = F.struct(*map(F.lit, (len(name), rule.verdict, name)))
         return F.when(fits_host & F.col("path").startswith(rule.path), ranked)
 
-    nothing = F.lit(None).cast("struct<length: int, verdict: string, rule: string>")
-    return F.array_max(F.array(nothing, *map(if_fitting, rules)))
+    return F.array_max(F.array(*map(if_fitting, rules))).cast("struct<length: int, verdict: string, rule: string>")
