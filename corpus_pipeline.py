@@ -2,10 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is written
 as Parquet before the next one reads it. ``sf_dir`` is the folder of input tables.
+
+As a script: ``corpus_pipeline.py <input folder> <new output folder>``.
 """
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from askwave.llm.columns import word_count
 from askwave.llm.queries import RECIPE, SHARDS, SOURCE_WEIGHTS
 from askwave.llm.tables import BENCHMARK, DOCUMENTS
 from askwave.plans.scratch import materialize_result
+from askwave.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session("corpus pipeline"), sys.argv[1]).write.partitionBy("shard").parquet(sys.argv[2])
