@@ -29,7 +29,6 @@ def recording_bytes(seconds: float) -> int:
 
 
 RECORDING_BYTES = recording_bytes(RECORDING_SECONDS)
-RECORDING_FRAMES = RECORDING_BYTES // FRAME_BYTES
 
 
 def payload_size(payload: Column | str = "payload") -> Column:

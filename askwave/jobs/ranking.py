@@ -123,7 +123,8 @@ def export_source_rankings(
         ranks = version.write("ranks", ranking.ranks.withColumn("source", F.sha2("source_page", 256)))
         edge_text.write_ranks(ranks, version.path("text"), "source")
         listed = ranks.select("source", "source_page", "iterations", "converged", "total_rank").distinct()
-        version.write("sources", listed.withColumn("folder", F.format_string("text/source=%s", "source")).drop("source"))
+        folder = F.format_string("text/source=%s", "source")
+        version.write("sources", listed.withColumn("folder", folder).drop("source"))
     lines = edge_text.read_rank_lines(spark, version.path("text"), "source")
     return lines.join(ranks, ["source", "page"], "left").select("source_page", "page", "rank", "rank_text")
 

@@ -241,8 +241,8 @@ def _step(loop: LinkLoop, state: DataFrame, dampings: dict[str, float]) -> DataF
             *(f"{own(f'{name}_{age}')} AS {name}_{age + 1}" for age in range(EARLIER_STEPS)),
         ]
     # One expression instead of one per column keeps the cost of building the plan low.
-    stepped = loop.follow(state).groupBy(F.col("dst").alias("node")).agg(F.expr(f"struct({', '.join(columns)}) AS next"))
-    return stepped.selectExpr("node", "next.*")
+    stepped = loop.follow(state).groupBy("dst").agg(F.expr(f"struct({', '.join(columns)}) AS next"))
+    return stepped.selectExpr("dst AS node", "next.*")
 
 
 def _measures(names: Iterable[str], stopping: Stopping) -> Column:

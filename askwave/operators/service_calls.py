@@ -16,8 +16,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from askwave.plans.scratch import materialize_measured, scratch_path
 from askwave.plans.skew import latest_per_key
@@ -102,7 +102,8 @@ def _waves(pending: DataFrame, n_waves: int) -> Iterator[DataFrame]:
 
 
 def _call(requests: DataFrame, connect: Callable, n_threads: int, result_type: str) -> DataFrame:
-    schema = pa.schema({"key": pa.string(), "result": to_arrow_type(DataType.fromDDL(result_type)), "error": pa.string()})
+    columns = StructType.fromDDL(f"key string, result {result_type}, error string")
+    schema = to_arrow_schema(columns)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = threading.local()
@@ -119,4 +120,4 @@ def _call(requests: DataFrame, connect: Callable, n_threads: int, result_type: s
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(pool.map(attempt, batch["key"], batch["request"])), schema)
 
-    return requests.mapInArrow(call_all, f"key string, result {result_type}, error string")
+    return requests.mapInArrow(call_all, columns)

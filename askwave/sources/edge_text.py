@@ -23,7 +23,8 @@ def parse_edges(lines: DataFrame, line: str) -> DataFrame:
 
 def write_ranks(ranks: DataFrame, folder: str, *partition_by: str) -> None:
     """Write ``page, rank`` to a new folder of text files, with a subfolder per value of ``partition_by``."""
-    ranks.select(*partition_by, F.format_string(RANK_LINE, "page", "rank")).write.partitionBy(*partition_by).text(folder)
+    lines = ranks.select(*partition_by, F.format_string(RANK_LINE, "page", "rank"))
+    lines.write.partitionBy(*partition_by).text(folder)
 
 
 def read_rank_lines(spark: SparkSession, folder: str, *partitioned_by: str) -> DataFrame:

@@ -109,7 +109,9 @@ def _ledger(sizes: DataFrame, known: DataFrame, full_bytes: int) -> DataFrame:
     held = known.withColumn("held_bytes", F.octet_length("pcm")).drop("pcm")
     fresh = sizes.join(held, "recording_id", "left")
     fresh = fresh.where(F.isnull("is_open") | (F.col("is_open") & (F.col("seq") > F.col("last_seq"))))
-    running = with_preceding(fresh, ["recording_id"], ["seq"], {"before": F.col("n_bytes")}, peaks={"peak": F.col("ts")})
+    running = with_preceding(
+        fresh, ["recording_id"], ["seq"], sums={"before": F.col("n_bytes")}, peaks={"peak": F.col("ts")}
+    )
     in_time = running.withColumn("byte_offset", F.col("before") + F.zeroifnull("held_bytes"))
     in_time = materialize(in_time.where(is_consumed(full_bytes)), "ledger")
 
@@ -135,7 +137,7 @@ def _advanced(known: DataFrame, ledger: DataFrame, packets: DataFrame, full_byte
         F.max(F.greatest("ts", "latest")).alias("latest"),
     )
     filled = ledger.where(taken & (F.col("n_bytes") > 0)).select("recording_id", "seq")
-    earlier = known.where("is_open").select("recording_id", F.col("last_seq").alias("seq"), F.col("pcm").alias("payload"))
+    earlier = known.where("is_open").selectExpr("recording_id", "last_seq AS seq", "pcm AS payload")
     payloads = earlier.union(lookup(packets, filled, filled.columns, "left_semi").select(*earlier.columns))
     audio = payloads.groupBy("recording_id").agg(payloads_in_order().alias("pcm"))
     return (
@@ -147,8 +149,9 @@ def _advanced(known: DataFrame, ledger: DataFrame, packets: DataFrame, full_byte
 
 def _timed_out(state: KeyedTable, sizes: DataFrame, lateness: str) -> DataFrame:
     """The open recordings without a packet in this batch that the stream has left far behind, closed."""
-    horizon = F.lit(sizes.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("bigint")
-    is_silent = seconds_between("latest", F.timestamp_micros(horizon) - F.expr(f"INTERVAL {lateness}")) > SILENCE_SECONDS
+    newest = F.lit(sizes.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("bigint")
+    horizon = F.timestamp_micros(newest) - F.expr(f"INTERVAL {lateness}")
+    is_silent = seconds_between("latest", horizon) > SILENCE_SECONDS
     silent = state.read().where(F.col("is_open") & is_silent).join(sizes, "recording_id", "left_anti")
     return silent.withColumn("is_open", F.lit(False))
 

@@ -77,8 +77,8 @@ def test_later_replies_replace_pending_and_failed_rows_and_are_never_taken_back(
 def test_a_report_replaces_the_days_that_it_covers(spark, tmp_path, index_path, output):
     replies = land(tmp_path, "fallback_replies", [])
     for name, days in (("first", [0, 1, 1, 1]), ("second", [1, 1, 2])):
-        transcripts = land(tmp_path / name, "transcripts", [(n, None, at(day * DAY), WEAK) for n, day in enumerate(days)])
-        report = serving.report_days(spark, transcripts, replies, index_path, output)
+        heard = [(number, None, at(day * DAY), WEAK) for number, day in enumerate(days)]
+        report = serving.report_days(spark, land(tmp_path / name, "transcripts", heard), replies, index_path, output)
     assert keyed(rows_of(report), "day", "n_requests") == {at(day * DAY).date(): n for day, n in enumerate([1, 2, 1])}
 
 

@@ -105,5 +105,5 @@ def test_a_folder_is_answered_through_all_three_services_and_a_rerun_calls_none(
 
     responses = keyed(json_lines(current_version(spark, output).path("json")), "path")
     assert responses.keys() == {*said, "broken"}
-    assert (responses["b"]["similarity_score"], responses["c"]["similarity_score"]) == pytest.approx((0, 0.550288), 1e-5)
+    assert [responses[path]["similarity_score"] for path in "bc"] == pytest.approx([0, 0.550288], abs=1e-6)
     assert (tmp_path / "out" / responses["b"]["audio_url"]).read_text("utf-8") == "bó bột"

@@ -110,7 +110,8 @@ def test_a_late_exit_withdraws_later_answers_and_holds_across_restarts(spark, tm
         ([(12, 7, at(1), "exit")], {1, 7, 11}),
     ]
     for lines, standing in batches:
-        typed.answer_typed_stream(spark, land(tmp_path, "typed_questions", lines), index_path, output).awaitTermination()
+        landed = land(tmp_path, "typed_questions", lines)
+        typed.answer_typed_stream(spark, landed, index_path, output).awaitTermination()
         assert keyed(rows_of(typed.typed_answers(spark, output)), "query_id").keys() == standing
 
 
