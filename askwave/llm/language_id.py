@@ -24,13 +24,14 @@ from askwave.llm.text_arrays import (
     as_lists,
     count_features,
     map_texts,
+    materialize_in_small_batches,
     per_group,
     pieces,
     sparse_columns,
     sparse_rows,
     summed_by_place,
 )
-from askwave.plans.scratch import materialize, materialize_result
+from askwave.plans.scratch import materialize
 from askwave.plans.skew import top_per_key
 from askwave.sources.tables import spread
 
@@ -88,7 +89,7 @@ def identify_languages(
         scored = materialize(nearest_language(spread(texts), centroids), "cosines")
         return _with_rejection(scored, settings).select("doc_id", "text_hash", "lang_pred", "score", "rejected")
 
-    return materialize_result(docs.sparkSession, "languages", fit_and_predict)
+    return materialize_in_small_batches(docs.sparkSession, "languages", fit_and_predict)
 
 
 def drop_unidentified(
@@ -197,8 +198,9 @@ def _spherical_kmeans(rows: SparseRows, n_features: int, settings: Settings) ->
     assigned = np.arange(len(rows.sizes)) % settings.centroids_per_language
     for _ in range(settings.iterations):
         sizes = np.bincount(assigned)
-        cells = np.repeat(assigned, rows.sizes) * n_features + rows.features
-        sums = np.bincount(cells, rows.values, len(sizes) * n_features).reshape(len(sizes), n_features)
+        sums = np.zeros((len(sizes), n_features))
+        for cluster, (features, values) in zip(assigned, _entries(rows)):
+            sums[cluster, features] += values
         sums = sums[np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]]
         vectors = (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-12)).astype(np.float32)
         assigned = _cosines(rows, np.ascontiguousarray(vectors.T)).argmax(axis=1)
@@ -243,6 +245,9 @@ def _unit_weights(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 
 def _cosines(rows: SparseRows, vectors: np.ndarray) -> np.ndarray:
     """The product of sparse rows and a dense matrix."""
+    return np.array([values.dot(vectors.take(features, axis=0)) for features, values in _entries(rows)])
+
+
+def _entries(rows: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     cuts = np.cumsum(rows.sizes)[:-1]
-    entries = zip(np.split(rows.features, cuts), np.split(rows.values, cuts))
-    return np.array([values.dot(vectors.take(features, axis=0)) for features, values in entries])
+    return zip(np.split(rows.features, cuts), np.split(rows.values, cuts))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,20 @@ from askwave.llm.text_arrays import (
     as_lists,
     hash_words,
     map_texts,
+    materialize_in_small_batches,
     per_group,
     pieces,
     split_words,
     summed_by_place,
 )
-from askwave.plans.scratch import materialize, materialize_result
+from askwave.plans.scratch import materialize
 from askwave.sources.tables import spread
 
 CLASS_BITS = 8
 N_CLASSES = 1 << CLASS_BITS
 END_KEY = 0
+PIECES_PER_COUNT = 80
+BATCHES_PER_RECURSION = 4
 SYMBOL = np.dtype("<u2")
 
 
@@ -98,7 +102,7 @@ def score_documents(
         chain = fit_chain(encoded.where(~F.col("held_out")), vocabulary.shares / vocabulary.shares.sum(), training)
         return _scores(encoded, vocabulary, chain)
 
-    return materialize_result(docs.sparkSession, "likelihoods", train_and_score)
+    return materialize_in_small_batches(docs.sparkSession, "likelihoods", train_and_score)
 
 
 def fit_chain(sequences: DataFrame, frequencies: np.ndarray, training: Training) -> Chain:
@@ -128,7 +132,7 @@ def _summed_counts(sequences: DataFrame, chain: Chain) -> Chain:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
+        for batch in _merged(batches):
             totals += np.vstack(expected_counts(Chain(*tables.value), *_unpack(batch["symbols"])))
         places = np.flatnonzero(totals.any(axis=1))
         yield pa.record_batch([places, *totals[places].T.astype(np.float32)], names=["place", *states])
@@ -139,6 +143,12 @@ def _summed_counts(sequences: DataFrame, chain: Chain) -> Chain:
     return Chain(totals[0], totals[1 : n_states + 1], totals[n_states + 1 :])
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The recursions take as many steps as the longest sequence has, so they are quicker for more at once."""
+    for some in batched(batches, BATCHES_PER_RECURSION):
+        yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+
+
 def _token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all tokens, end to end, and their number per text."""
     words = split_words(pc.ascii_lower(texts))
@@ -150,9 +160,9 @@ def _token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(texts: DataFrame, training: Training) -> _Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.chunked_array([_token_keys(piece["text"])[0] for piece in pieces(batch)], pa.int64())
-            yield pa.record_batch(keys.value_counts().flatten(), names=["key", "count"])
+        keys = (_token_keys(piece["text"])[0] for batch in batches for piece in pieces(batch))
+        for some in batched(keys, PIECES_PER_COUNT):
+            yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), names=["key", "count"])
 
     counted = texts.mapInArrow(count, "key bigint, count bigint")
     counts = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")), "word-counts")
@@ -228,7 +238,7 @@ def _symbol_scores(encoded: DataFrame, vocabulary: _Vocabulary, chain: Chain) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_shares, *tables = model.value
         is_common = np.arange(len(log_shares)) >= N_CLASSES
-        for batch in batches:
+        for batch in _merged(batches):
             symbols, lengths = _unpack(batch["symbols"])
             added = [
                 lengths,

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from askwave.llm.columns import uniform
 from askwave.llm.components import connected_components
 from askwave.llm.sketches import band_keys, exact_shingles, hashed_shingles, set_fingerprints, sketch
-from askwave.llm.text_arrays import as_lists, map_texts
-from askwave.plans.scratch import materialize, materialize_measured, materialize_result
+from askwave.llm.text_arrays import as_lists, map_texts, materialize_in_small_batches
+from askwave.plans.scratch import materialize, materialize_measured
 from askwave.plans.skew import latest_per_key, lookup
 from askwave.sources.tables import spread
 
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
-    return materialize_result(docs.sparkSession, "near-duplicates", lambda: _groups(texts, likeness))
+    return materialize_in_small_batches(docs.sparkSession, "near-duplicates", lambda: _groups(texts, likeness))
 
 
 def drop_near_duplicates(

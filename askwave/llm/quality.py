@@ -22,13 +22,13 @@ from askwave.llm.text_arrays import (
     SPARSE_COLUMNS,
     SparseRows,
     map_texts,
+    materialize_in_small_batches,
     per_group,
     sparse_columns,
     sparse_rows,
     summed_by_place,
 )
 from askwave.llm.text_signals import SIGNALS, hashed_features, measure
-from askwave.plans.scratch import materialize_result
 from askwave.sources.tables import spread
 
 # For each labeller, the conditions on the signals under which it votes good and bad; else it abstains.
@@ -96,7 +96,7 @@ def classify_quality(
         keep = (F.col("score") >= settings.threshold).alias("keep")
         return scored.select("doc_id", "text_hash", n_votes.alias("n_votes"), weak_label, "score", keep)
 
-    return materialize_result(docs.sparkSession, "quality", train_and_score)
+    return materialize_in_small_batches(docs.sparkSession, "quality", train_and_score)
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, good_share: float) -> np.ndarray:

@@ -9,10 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 1 << 20
+from askwave.plans.scratch import materialize_result
+
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+PIECE_BYTES = 1 << 19
 ROW_BITS = 12
 MAX_FEATURE_BITS = 32 - ROW_BITS
 SPARSE_COLUMNS = "features array<int>, values array<float>"
@@ -40,8 +43,21 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
 
+def materialize_in_small_batches(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize_result``, with the batches that go to Python kept to ``BATCH_BYTES`` meanwhile.
+
+    A batch exists several times over, all outside the JVM's heap, where executors have little to spare.
+    """
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        return materialize_result(spark, label, compute)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
-    """Replace the column ``text`` by ``columns``, which ``compute`` returns for about a megabyte of texts."""
+    """Replace the column ``text`` by ``columns``, which ``compute`` returns for each piece of a batch."""
     kept, added = rows.drop("text").schema, StructType.fromDDL(columns)
     kept_names, names = kept.names, [*kept.names, *added.names]
 
