@@ -10,7 +10,7 @@ import numpy as np
 
 from askwave.llm.text_arrays import first_indexes, owners, per_group, ranges, stretches
 
-GROUP_SYMBOLS = 1 << 20
+GROUP_SYMBOLS = 400_000
 
 
 class Chain(NamedTuple):

@@ -43,6 +43,8 @@ END_KEY = 0
 PIECES_PER_COUNT = 80
 BATCHES_PER_RECURSION = 4
 SYMBOL = np.dtype("<u2")
+# Building a dictionary of hashed keys takes longer than writing them, and saves nothing.
+HASH_TABLE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def score_documents(
     def train_and_score() -> DataFrame:
         vocabulary = _count_words(spread(texts.where(~F.col("held_out")).select("text")), training)
         encoded = _encode(spread(texts), vocabulary).withColumn("row", F.monotonically_increasing_id())
-        encoded = materialize(encoded, "symbols")
+        encoded = materialize(encoded, "symbols", options=HASH_TABLE_OPTIONS)
         chain = fit_chain(encoded.where(~F.col("held_out")), vocabulary.shares / vocabulary.shares.sum(), training)
         return _scores(encoded, vocabulary, chain)
 
