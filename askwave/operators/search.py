@@ -27,13 +27,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askwave.functions.scores import is_confident, rounded_score
 from askwave.plans.parallel import side_by_side, task_count
 from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured
 from askwave.plans.skew import top_per_key
+from askwave.sources.tables import fits_broadcast
 
 # Bounds are loosened by this much, so that neither float error nor rounding can lose a tie.
 SLACK = 1e-8
@@ -42,6 +43,7 @@ UNREAD_SHARE = 0.6
 # Band n holds the tails down to 2 ** -(n + 1), and the last band all shorter ones.
 LAST_BAND = 5
 SLICE_POSTINGS = 20_000
+STRETCH = 64
 PAIRED_TERMS = 4
 SEEDS_PER_KEY = 12
 LEAST_TERMS_PER_TASK = 5_000
@@ -53,7 +55,7 @@ class SearchTables:
     """Stored vectors, ready to be probed.
 
     ``vectors`` has ``id, terms, weights`` and any other columns it was built with. ``postings`` has
-    ``term, band, id, weight, tail``, ``long_lists`` has ``term, band, n_slices`` where that is above
+    ``term, band, slice, id, weight, tail``, ``long_lists`` has ``term, band, n_slices`` where that is above
     1, and ``seeds`` has ``seed_key, position, id``.
     """
 
@@ -68,9 +70,12 @@ def build_tables(vectors: DataFrame, slice_postings: int = SLICE_POSTINGS, keep:
     vectors = keep("vectors", vectors)
 
     def lists() -> tuple[DataFrame, DataFrame]:
-        postings = keep("postings", _with_tails(vectors, "id").withColumn("band", _band(F.col("tail"))))
-        lengths = postings.groupBy("term", "band").agg(F.ceil(F.count("*") / slice_postings).alias("n_slices"))
-        return postings, keep("long_lists", lengths.where(F.col("n_slices") > 1))
+        entries = _with_tails(vectors, "id").withColumn("band", _band(F.col("tail")))
+        lengths = entries.groupBy("term", "band").agg(F.ceil(F.count("*") / slice_postings).alias("n_slices"))
+        long_lists = keep("long_lists", lengths.where("n_slices > 1"))
+        sliced = entries.join(long_lists, ["term", "band"], "left")
+        sliced = sliced.withColumn("slice", F.expr("pmod(xxhash64(id), coalesce(n_slices, 1))"))
+        return keep("postings", sliced.drop("n_slices")), long_lists
 
     def seeds() -> DataFrame:
         keys = _seed_keys(vectors, "id", n_alone="size(terms)")
@@ -141,11 +146,20 @@ def _seeded(queries: DataFrame, stored: SearchTables, k: int, per_key: int, n_ta
 
 def _with_tails(vectors: DataFrame, key: str, *kept: str) -> DataFrame:
     """One row per vector and term, with the term's ``weight`` and the vector's ``tail`` there."""
-    entries = vectors.select(key, *kept, F.posexplode(F.arrays_zip("terms", "weights")).alias("place", "entry"))
-    rest = Window.partitionBy(key).orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weight = F.col("entry.weights")
-    tail = F.sqrt(F.sum(weight * weight).over(rest))
-    return entries.select(key, *kept, F.col("entry.terms").alias("term"), weight.alias("weight"), tail.alias("tail"))
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0D, (total, value) -> total + value)"
+
+    # Summing stretches first keeps the cost low for a text with very many terms.
+    stretch = total(f"slice(squares, n * {STRETCH} + 1, {STRETCH})")
+    in_stretch = total(f"slice(squares, i + 1, {STRETCH} - i % {STRETCH})")
+    beyond = total(f"slice(stretches, int(i div {STRETCH}) + 2, size(stretches))")
+    entry = f"struct(terms[i] AS term, weight, sqrt({in_stretch} + {beyond}) AS tail)"
+    return (
+        vectors.selectExpr("*", "transform(weights, weight -> weight * weight) AS squares")
+        .selectExpr("*", f"transform(sequence(0, int(size(squares) div {STRETCH})), n -> {stretch}) AS stretches")
+        .selectExpr(key, *kept, f"inline_outer(transform(weights, (weight, i) -> {entry}))")
+    )
 
 
 def _band(tail: Column) -> Column:
@@ -155,19 +169,16 @@ def _band(tail: Column) -> Column:
 def _contenders(floored: DataFrame, stored: SearchTables) -> DataFrame:
     """``query, id`` for every pair that may reach the query's ``floor``."""
     unread = UNREAD_SHARE * F.col("floor")
-    n_slices = F.coalesce("n_slices", F.lit(1))
     probes = (
         _with_tails(floored, "query", "floor")
         .where(F.col("tail") >= unread)
         .select("query", "floor", "term", F.col("weight").alias("asked"), (unread / F.col("tail")).alias("least_tail"))
         .withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("least_tail")))))
         .join(stored.long_lists, ["term", "band"], "left")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        .withColumn("slice", F.expr("explode(sequence(0, coalesce(n_slices, 1) - 1))"))
     )
-    postings = stored.postings.join(stored.long_lists, ["term", "band"], "left")
     return (
-        postings.withColumn("slice", F.pmod(F.xxhash64("id"), n_slices))
-        .join(materialize(probes.drop("n_slices"), "probes"), ["term", "band", "slice"])
+        _joined(probes.drop("n_slices"), stored.postings, ["term", "band", "slice"])
         .where(F.col("tail") >= F.col("least_tail"))
         .groupBy("query", "floor", "id")
         .agg(F.sum(F.col("asked") * F.col("weight")).alias("partial"))
@@ -176,14 +187,29 @@ def _contenders(floored: DataFrame, stored: SearchTables) -> DataFrame:
     )
 
 
+def _joined(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """Join to one of the search tables, which is shuffled only if both sides are large.
+
+    Where the table is too large to broadcast, the rows are written first, so that Spark sees if they are few.
+    """
+    return rows.join(F.broadcast(table), on) if fits_broadcast(table) else materialize(rows, "probes").join(table, on)
+
+
 def _scored(pairs: DataFrame, queries: DataFrame, stored: SearchTables) -> DataFrame:
-    """Add the true ``score``. Written first, a few pairs are broadcast and the stored vectors stay where they are."""
-    both = materialize(pairs, "pairs").join(stored.vectors.alias("s"), "id").join(queries.alias("q"), "query")
-    if "label" in queries.columns and "label" in stored.vectors.columns:
-        both = both.where("(q.label = s.label) IS NOT TRUE")
-    product = " * ".join(f"{side}.weights[array_position({side}.terms, term) - 1]" for side in "qs")
-    score = f"aggregate(array_intersect(q.terms, s.terms), 0D, (total, term) -> total + {product})"
-    return both.selectExpr("query", "id", f"{score} AS score")
+    """``query, id`` with their true ``score``. Terms are matched by a join, so a long query costs no more."""
+
+    def entries(vectors: DataFrame, keys: list[str], side: str) -> DataFrame:
+        label = "label" if "label" in vectors.columns else "string(NULL)"
+        each_term = f"inline(arrays_zip(terms, weights)) AS (term, {side})"
+        return vectors.selectExpr(*keys, f"{label} AS {side}_label", each_term)
+
+    return (
+        entries(_joined(pairs, stored.vectors, ["id"]), ["query", "id"], "stored")
+        .join(entries(queries, ["query"], "asked"), ["query", "term"])
+        .where("(asked_label = stored_label) IS NOT TRUE")
+        .groupBy("query", "id")
+        .agg(F.expr("sum(asked * stored) AS score"))
+    )
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:

@@ -70,9 +70,18 @@ SPEECH_RESULTS = InputTable(
 SMALL_SCAN_BYTES = 8 << 20
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all tables that ``rows`` come from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, by its own threshold, will broadcast a written table in a join."""
+    return scanned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before heavy per-row work; a large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
-    return scan.repartition(cores) if n_bytes < cores * SMALL_SCAN_BYTES else scan
+    return scan.repartition(cores) if scanned_bytes(scan) < cores * SMALL_SCAN_BYTES else scan
