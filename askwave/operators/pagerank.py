@@ -30,7 +30,7 @@ from askwave.sources.versions import Version, find_version, new_version
 
 DAMPING = 0.85
 RUNS_PER_PASS = 16
-STEPS_PER_SAVE = 16
+STEPS_PER_SAVE = 10
 # The state holds each ranking as of its last step and of this many before, by age.
 EARLIER_STEPS = 2
 
@@ -160,9 +160,8 @@ def _iterate(
     if graph.size["n_links"]:
         with link_loop(graph.stored, with_stays=True) as loop:
             while going := {name: d for name, d in dampings.items() if _goes_on(saved.facts["trace"][name], stopping)}:
-                n_steps = min(_steps_to_take(saved.facts["trace"][name], stopping) for name in going)
                 earlier = saved.in_session(loop.spark)
-                saved = _advance(loop, earlier, going, stopping, n_steps, graph.size["n_pages"])
+                saved = _advance(loop, earlier, going, stopping, graph.size["n_pages"])
                 _remove_unless_needed(earlier, saved)
     return _ranking(graph, runs, saved, path)
 
@@ -191,58 +190,65 @@ def _save_start(restarts: DataFrame, names: list[str], start: str | None, path:
     return version
 
 
-def _advance(
-    loop: LinkLoop, saved: Version, dampings: dict[str, float], stopping: Stopping, n_steps: int, n_pages: int
-) -> Version:
-    """Take and save up to ``n_steps`` more steps, and note for each run where among them it stopped.
+def _advance(loop: LinkLoop, saved: Version, dampings: dict[str, float], stopping: Stopping, n_pages: int) -> Version:
+    """Take and save a few more steps of each run, and note where among them it stopped.
 
     Fewer are taken anew if a run turns out to have stopped before the oldest ranks in the state, or if the
     measures of a step counted some pages twice, as they do when lost work has been repeated.
     """
+    done = {name: len(saved.facts["trace"][name]) for name in dampings}
+    steps = {name: _steps_to_take(saved.facts["trace"][name], stopping) for name in dampings}
     with new_version(loop.spark, dirname(saved.folder)) as version:
         for attempt in count():
             table, facts = f"state{attempt}", deepcopy(saved.facts)
-            state, observations = saved.read(saved.facts["table"]), []
-            for _ in range(n_steps):
-                observations.append(Observation())
-                state = _step(loop, state, dampings).observe(observations[-1], _measures(dampings, stopping))
+            state, observations = _stepped(loop, saved.read(saved.facts["table"]), dampings, steps, stopping)
             version.write(table, state)
 
-            measured = [observation.get["measures"] for observation in observations]
-            if n_steps > 1 and any(n_counted != n_pages for n_counted, *_ in measured):
-                n_steps //= 2
+            measured = [list(observation.get["measures"]) for observation in observations]
+            if len(measured) > 1 and any(n_counted != n_pages for n_counted, *_ in measured):
+                steps = {name: min(n_steps, len(measured) // 2) for name, n_steps in steps.items()}
                 continue
-            facts.update(step=facts["step"] + n_steps, table=table)
-            for _, *values in measured:
+            for taken, (_, *values) in enumerate(measured):
                 for name, of_run in zip(dampings, batched(values, len(values) // len(dampings))):
-                    if _goes_on(trace := facts["trace"][name], stopping):
+                    if taken < steps[name] and _goes_on(trace := facts["trace"][name], stopping):
                         trace.append(_trace_entry(len(trace) + 1, of_run, stopping))
-            ages = {name: facts["step"] - len(facts["trace"][name]) for name in dampings}
+            ages = {name: done[name] + steps[name] - len(facts["trace"][name]) for name in dampings}
             if max(ages.values()) <= EARLIER_STEPS:
                 break
-            n_steps -= max(ages.values()) - EARLIER_STEPS
+            steps = {name: steps[name] - age for name, age in ages.items()}
 
         facts["home"] |= {name: [basename(version.folder), table, f"{name}_{age}"] for name, age in ages.items()}
-        version.facts.update(facts)
+        version.facts.update(facts, table=table, step=max(map(len, facts["trace"].values())))
     return version
 
 
-def _step(loop: LinkLoop, state: DataFrame, dampings: dict[str, float]) -> DataFrame:
-    """``damping × inflow + (1 - damping) × restart weight``. Rank at a page without out-links is lost."""
+def _stepped(
+    loop: LinkLoop, state: DataFrame, dampings: dict[str, float], steps: dict[str, int], stopping: Stopping
+) -> tuple[DataFrame, list[Observation]]:
+    """The state after each run's number of ``steps``, and the measures of every step on the way."""
+    measures, observations = _measures(dampings, stopping), []
+    for until in sorted(set(steps.values())):
+        columns = (_next_ranks(name, d if steps[name] >= until else None) for name, d in dampings.items())
+        update = F.expr(f"struct({', '.join(columns)}) AS next")
+        while len(observations) < until:
+            observations.append(Observation())
+            state = loop.follow(state).groupBy("dst").agg(update).selectExpr("dst AS node", "next.*")
+            state = state.observe(observations[-1], measures)
+    return state, observations
 
-    def own(column: str) -> str:
-        return f"sum(if(share IS NULL, {column}, NULL))"
 
-    columns = []
-    for name, d in dampings.items():
-        columns += [
-            f"{own(name)} AS {name}",
-            f"sum(coalesce({name}_0 * share * {d!r}D, {name} * {1 - d!r}D)) AS {name}_0",
-            *(f"{own(f'{name}_{age}')} AS {name}_{age + 1}" for age in range(EARLIER_STEPS)),
-        ]
-    # One expression instead of one per column keeps the cost of building the plan low.
-    stepped = loop.follow(state).groupBy("dst").agg(F.expr(f"struct({', '.join(columns)}) AS next"))
-    return stepped.selectExpr("dst AS node", "next.*")
+def _next_ranks(name: str, damping: float | None) -> str:
+    """A run's columns one step on, or as they are without a ``damping``.
+
+    The new rank is ``damping × inflow + (1 - damping) × restart weight``; rank at a page without out-links is lost.
+    """
+    restart, *ranks = (
+        f"sum(if(share IS NULL, {column}, NULL))"
+        for column in (name, *(f"{name}_{age}" for age in range(EARLIER_STEPS + 1)))
+    )
+    if damping is not None:
+        ranks = [f"sum(coalesce({name}_0 * share * {damping!r}D, {name} * {1 - damping!r}D))", *ranks[:-1]]
+    return ", ".join([f"{restart} AS {name}", *(f"{rank} AS {name}_{age}" for age, rank in enumerate(ranks))])
 
 
 def _measures(names: Iterable[str], stopping: Stopping) -> Column:

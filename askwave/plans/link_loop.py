@@ -36,6 +36,12 @@ LOOP_SETTINGS = {
     "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
     "spark.sql.exchange.reuse": "true",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A task has more nodes than the small first-level map of an aggregate holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.subexpressionElimination.enabled": "false",
+    # Describing a plan of many steps in full takes about as long as running it.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.debug.maxToStringFields": "3",
 }
 
 
