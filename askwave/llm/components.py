@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askwave.plans.scratch import materialize, materialize_measured, materialize_result
+from askwave.plans.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,12 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while its other links move up to the parents. Paths halve, so even a long chain takes few steps.
     There are only minima and joins of written tables, so Spark can split the links of a hub.
     """
-    return materialize_result(links.sparkSession, "components", lambda: _contract(links))
-
-
-def _contract(links: DataFrame) -> DataFrame:
-    edges = materialize(_downhill(links).distinct(), "edges")
-    while True:
+    edges, seen = materialize_measured(_downhill(links), "edges", moved=F.count("*"))
+    while seen["moved"]:
         parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
         joined = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
         is_to_parent = F.col("low") == F.col("parent")
@@ -31,8 +27,7 @@ def _contract(links: DataFrame) -> DataFrame:
         )
         merged = _downhill(lifted, "moved").groupBy("high", "low").agg(F.max("moved").alias("moved"))
         edges, seen = materialize_measured(merged, "edges", moved=F.count_if("moved"))
-        if not seen["moved"]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _downhill(links: DataFrame, *more: str) -> DataFrame:

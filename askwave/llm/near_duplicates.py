@@ -31,6 +31,7 @@ from askwave.plans.scratch import materialize, materialize_measured
 from askwave.plans.skew import latest_per_key, lookup
 from askwave.sources.tables import spread
 
+FIRST_PROBES = 32
 PROBE_GROWTH = 16
 
 
@@ -95,9 +96,8 @@ def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     members = _shared_buckets(sets)
     candidates = texts.toDF("node", "text").join(members.select("node").distinct(), "node", "left_semi")
     candidates = materialize(candidates.where(F.col("text").isNotNull()), "candidates")
-    followers = members.where(F.col("node") != F.col("first.node"))
-    could_link = likeness.is_reached(F.least("size", "first.size"), F.col("size"), F.col("first.size"))
-    stars = followers.where(could_link).select("node", "first.node").toDF("a", "b").distinct()
+    followers = members.where(F.col("node") != F.col("first"))
+    stars = followers.select("node", "first").toDF("a", "b").distinct()
     components = connected_components(copies.unionByName(_verified(stars, candidates, likeness)))
     components = _settle(followers.drop("first"), components, candidates, likeness)
 
@@ -119,56 +119,55 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """``bucket, node, size, first`` for the members of buckets that have several."""
-    entries = sets.select(F.explode("buckets").alias("bucket"), "node", "size")
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("n_members"),
-        F.struct(F.min("node").alias("node"), F.min_by("size", "node").alias("size")).alias("first"),
-    )
-    shared = materialize(buckets.where(F.col("n_members") > 1).drop("n_members"), "buckets")
-    return materialize(entries.join(shared, "bucket"), "members")
+    """``bucket, node, first`` for the members of buckets that have several."""
+    entries = sets.select(F.explode("buckets").alias("bucket"), "node")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_members"), F.min("node").alias("first"))
+    shared = buckets.where(F.col("n_members") > 1).drop("n_members")
+    return materialize(lookup(entries, shared, "bucket", "inner"), "members")
 
 
 def _settle(members: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``components`` after adding every link between groups that share a bucket."""
-    members, n_left = _contested(members, components)
-    if n_left:
-        members, n_left = _contested(materialize(_prefix_buckets(members, texts, likeness), "prefixes"), components)
-    probes = PROBE_GROWTH
-    while n_left:
+    members, most_outsiders = _contested(_labelled(members, components))
+    if most_outsiders:
+        members, most_outsiders = _contested(materialize(_prefix_buckets(members, texts, likeness), "prefixes"))
+    probes = FIRST_PROBES
+    while most_outsiders:
         is_drawn = uniform(probes, F.col("node")) * F.col("n_outsiders") < probes
         is_probe = (F.col("component") != F.col("largest")) & is_drawn
-        pairs = _probe_pairs(members.withColumn("is_probe", is_probe), likeness)
-        links = _verified(pairs, texts, likeness).select("component_a", "component_b").toDF("a", "b")
-        links, found = materialize_measured(links, "links", n_rows=F.count("*"))
-        if found["n_rows"]:
-            merges = connected_components(links)
-            moved = components.join(merges.toDF("component", "merged"), "component", "left")
-            moved = moved.select("node", F.coalesce("merged", "component").alias("component"))
-            components = materialize(moved.unionByName(merges), "components")
-        members, n_left = _contested(members.where(~is_probe), components)
+        members = materialize(members.withColumn("is_probe", is_probe), "members")
+        links = _verified(_probe_pairs(members, likeness), texts, likeness)
+        merges = connected_components(links.select("component_a", "component_b").toDF("a", "b"))
+        moved = components.join(merges.toDF("component", "merged"), "component", "left")
+        components = moved.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merges)
+        if most_outsiders <= probes:
+            break
+        components = materialize(components, "components")
+        waiting = members.where(~F.col("is_probe")).select("bucket", "node", "size", "shared")
+        members, most_outsiders = _contested(_labelled(waiting, components))
         probes *= PROBE_GROWTH
     return components
 
 
-def _contested(members: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several groups, and the number of such buckets.
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _contested(members: DataFrame) -> tuple[DataFrame, int | None]:
+    """The members of buckets with several groups, and the most outsiders that any bucket has.
 
-    Each gets its ``component``, and of its bucket the ``largest`` component and the ``n_outsiders`` in others.
+    Each gets its bucket's ``largest`` component and the ``n_outsiders`` in the other components.
     """
-    labelled = members.drop("component", "largest", "n_outsiders").join(components, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    groups = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = groups.groupBy("bucket").agg(
         F.max_by("component", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("n_outsiders")
     )
-    buckets, seen = materialize_measured(buckets.where(F.col("n_outsiders") > 0), "contested", n_rows=F.count("*"))
-    contested = labelled.join(buckets, "bucket")
-    return (materialize(contested, "members") if seen["n_rows"] else contested), seen["n_rows"]
+    buckets, seen = materialize_measured(buckets.where("n_outsiders > 0"), "contested", most=F.max("n_outsiders"))
+    return members.join(buckets, "bucket"), seen["most"]
 
 
 def _prefix_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``bucket, node, size, shared`` for each shingle that could be the rarest common one of a new link.
+    """``bucket, node, component, size, shared`` for each shingle that could be the rarest in a new link.
 
     ``shared`` is the most that the document can then have in common with the other.
     """
@@ -179,8 +178,9 @@ def _prefix_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     common = shingles.groupBy("bucket").agg(F.count("*").alias("uses"), spans_groups).where("spans_groups")
     commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("uses"), "bucket")
     return (
-        lookup(shingles.select("bucket", "node", "size"), common, "bucket", "inner")
-        .select("bucket", "node", "size", F.least(F.row_number().over(commonest_first), "size").alias("shared"))
+        lookup(shingles.drop("shingles"), common, "bucket", "inner")
+        .withColumn("shared", F.least(F.row_number().over(commonest_first), "size"))
+        .drop("uses", "spans_groups")
         .where(likeness.is_reached(F.col("shared"), F.col("size"), F.col("shared")))
     )
 

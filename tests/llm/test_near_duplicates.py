@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from askwave.llm import sketches
+from askwave.llm import near_duplicates, sketches
 from askwave.llm.components import connected_components
 from askwave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import keyed, rows_of
@@ -38,7 +38,9 @@ def test_every_bin_fills_and_agreement_is_concentrated_at_the_similarity(size):
     assert (keys[::2] == keys[1::2]).any(axis=1).all()
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("first_probes", [1, near_duplicates.FIRST_PROBES], ids=["several passes", "one pass"])
+def test_groups_equal_brute_force(spark, monkeypatch, first_probes):
+    monkeypatch.setattr(near_duplicates, "FIRST_PROBES", first_probes)
     draw = random.Random(1)
 
     def edited(n_edits: int) -> str:
