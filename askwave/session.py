@@ -19,6 +19,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # That cache is keyed by class loader and class name. With one loader for all sessions and no stage
+    # number in the name, loops and stream batches reuse what has been compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
