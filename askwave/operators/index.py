@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from askwave.functions.text import clean_text, text_key, tokenize
 from askwave.operators import corpus, tfidf
 from askwave.operators.search import SLICE_POSTINGS, SearchTables, build_tables
+from askwave.plans.parallel import side_by_side
 from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured
 
 EDIT_STAMP = ("qa_id", "ts", "edit_id")
@@ -67,10 +68,10 @@ def build_index(pairs: DataFrame, settings: IndexSettings = IndexSettings(), kee
 def fit_index(train: DataFrame, settings: IndexSettings = IndexSettings(), keep: Keep = in_scratch) -> Index:
     """Index all the given pairs, which must be complete and have a unique ``qa_id``; ``keep`` writes the tables."""
     rows, n_rows, first_qa_id = _keep_rows(_processed(train), keep)
-    vocabulary = keep("question_vocabulary", tfidf.fit_vocabulary(rows, "question_processed", n_rows))
+    vocabulary = tfidf.fit_vocabulary(rows, "question_processed", n_rows)
     answer_vocabulary = tfidf.fit_vocabulary(rows, "answer", n_rows)
-    questions = _search_tables(rows, vocabulary, settings, keep)
-    return Index(settings, n_rows, first_qa_id, rows, vocabulary, answer_vocabulary, questions)
+    tables = _keep_tables(rows, vocabulary, answer_vocabulary, settings, keep)
+    return Index(settings, n_rows, first_qa_id, rows, *tables)
 
 
 def refresh_index(index: Index, edits: DataFrame, keep: Keep = in_scratch) -> Index:
@@ -88,13 +89,12 @@ def refresh_index(index: Index, edits: DataFrame, keep: Keep = in_scratch) -> In
     rows, n_rows, first_qa_id = _keep_rows(kept.unionByName(added, allowMissingColumns=True), keep)
 
     vocabulary = tfidf.update_vocabulary(index.vocabulary, removed, added, "question_processed", n_rows)
-    vocabulary = keep("question_vocabulary", vocabulary)
     answer_vocabulary = tfidf.update_vocabulary(index.answer_vocabulary, removed, added, "answer", n_rows)
     applied = fresh.select(*EDIT_STAMP)
     if index.applied_edits is not None:
         applied = applied.union(index.applied_edits.join(fresh, "qa_id", "left_anti"))
-    questions = _search_tables(rows, vocabulary, index.settings, keep)
-    return Index(index.settings, n_rows, first_qa_id, rows, vocabulary, answer_vocabulary, questions, applied)
+    tables = _keep_tables(rows, vocabulary, answer_vocabulary, index.settings, keep)
+    return Index(index.settings, n_rows, first_qa_id, rows, *tables, applied)
 
 
 def _processed(pairs: DataFrame) -> DataFrame:
@@ -107,6 +107,22 @@ def _keep_rows(rows: DataFrame, keep: Keep) -> tuple[DataFrame, int, int | None]
     return rows, seen["n_rows"], seen["first_qa_id"]
 
 
+def _keep_tables(
+    rows: DataFrame, vocabulary: DataFrame, answer_vocabulary: DataFrame, settings: IndexSettings, keep: Keep
+) -> tuple[DataFrame, DataFrame, SearchTables]:
+    """Both vocabularies and the search tables. Few jobs read the answers' terms, so only a stored index writes them."""
+
+    def of_questions() -> tuple[DataFrame, SearchTables]:
+        kept = keep("question_vocabulary", vocabulary)
+        return kept, _search_tables(rows, kept, settings, keep)
+
+    def of_answers() -> DataFrame:
+        return answer_vocabulary if keep is in_scratch else keep("answer_vocabulary", answer_vocabulary)
+
+    (question_terms, questions), answer_terms = side_by_side(rows.sparkSession, of_questions, of_answers)
+    return question_terms, answer_terms, questions
+
+
 def _search_tables(rows: DataFrame, vocabulary: DataFrame, settings: IndexSettings, keep: Keep) -> SearchTables:
     questions = tfidf.distinct_texts(rows, "question_processed", F.min("qa_id").alias("id"))
     vectors = tfidf.term_vectors(questions, ["key", "id"], tokenize("text"), vocabulary)
