@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askwave.llm.columns import keyed_texts, uniform
+from askwave.llm.columns import keyed_texts, uniform, without
 from askwave.llm.text_arrays import (
     SPARSE_COLUMNS,
     SparseRows,
@@ -29,6 +29,7 @@ from askwave.llm.text_arrays import (
     summed_by_place,
 )
 from askwave.llm.text_signals import SIGNALS, hashed_features, measure
+from askwave.plans.scratch import materialize
 from askwave.sources.tables import spread
 
 # For each labeller, the conditions on the signals under which it votes good and bad; else it abstains.
@@ -99,6 +100,14 @@ def classify_quality(
     return materialize_in_small_batches(docs.sparkSession, "quality", train_and_score)
 
 
+def drop_low_quality(
+    docs: DataFrame, settings: Settings = Settings(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows that ``classify_quality`` keeps, unchanged."""
+    poor = classify_quality(docs, settings, id_col, text_col).where(~F.col("keep"))
+    return without(docs, materialize(poor.select("doc_id", "text_hash"), "poor"), id_col, text_col)
+
+
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, good_share: float) -> np.ndarray:
     """How often each labeller is right when it votes, from the ``counts`` of each pattern of 1, -1 and 0.
 

@@ -59,6 +59,16 @@ def test_documents_outside_the_sample_are_judged_right(spark):
     assert all(row["keep"] for row in rows if row["doc_id"] in (None, 900))
 
 
+def test_dropping_tells_apart_the_rows_of_one_id_and_changes_none(spark):
+    draw = random.Random(1)
+    good = [(n, prose(draw, 80)) for n in [None, *range(60)]]
+    junk = [(n, JUNK[0](prose(draw, 60).split())) for n in [None, *range(30)]]
+    docs = table(spark, [*good, *junk, (70, None), (71, "")])
+    kept = quality.drop_low_quality(docs, quality.Settings(sample_rows=400))
+    assert kept.columns == docs.columns
+    assert keyed(rows_of(kept), "doc_id", "text") == dict(good)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b c")]], ids=["empty table", "no votes"])
 def test_without_votes_the_prior_belief_stands(spark, rows):
     found = quality.classify_quality(table(spark, rows), quality.Settings(labellers={"silent": ("false", "false")}))
