@@ -33,6 +33,7 @@ from askwave.sources.tables import spread
 
 FIRST_PROBES = 32
 PROBE_GROWTH = 16
+SLICE_PAIRS = 2_000
 
 
 @dataclass(frozen=True)
@@ -85,6 +86,24 @@ def drop_near_duplicates(
     return rows.join(affected, "doc_id", "left_anti").unionByName(single).select("row.*")
 
 
+def with_hub_texts(pairs: DataFrame, texts: DataFrame, slice_pairs: int = SLICE_PAIRS) -> DataFrame:
+    """Add ``text_b`` from ``node, text`` to pairs ``a, b``, of which one ``b`` may have most.
+
+    The pairs of such a hub are cut into slices, and each slice gets a copy of its text. Spark would not
+    split them by itself, since they are small until the join has repeated the text for each of them.
+    """
+    pairs = materialize(pairs, "pairs")
+    hubs = pairs.groupBy("b").agg(F.ceil(F.count("*") / slice_pairs).alias("n_slices")).where("n_slices > 1")
+    hubs, n_slices = materialize(hubs, "hubs"), F.coalesce("n_slices", F.lit(1))
+
+    def sliced(rows: DataFrame, place: Column) -> DataFrame:
+        return rows.join(hubs, "b", "left").withColumn("slice", place).drop("n_slices")
+
+    spokes = sliced(pairs, F.pmod(F.xxhash64("a"), n_slices))
+    copies = sliced(texts.toDF("b", "text_b"), F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return spokes.join(copies, ["b", "slice"]).drop("slice")
+
+
 def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sketched = materialize(_sketched(spread(texts), likeness), "sketches")
     fingerprint = ["size", "sum_1", "sum_2"]
@@ -213,9 +232,9 @@ def _probe_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs ``a, b`` whose full sets of shingles are alike enough."""
+    """The pairs ``a, b`` whose full sets of shingles are alike enough. A shuffle by ``a`` evens out the work."""
     raw = texts.select("node", F.col("text").cast("binary"))
-    both = pairs.join(raw.toDF("b", "text_b"), "b").join(raw.toDF("a", "text_a"), "a")
+    both = with_hub_texts(pairs, raw).hint("merge").join(raw.toDF("a", "text_a"), "a")
     names = pairs.columns
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,4 +248,4 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
         for batch in batches:
             yield batch.select(names).filter(pa.array(map(is_link, batch["text_a"], batch["text_b"]), pa.bool_()))
 
-    return both.mapInArrow(confirm, pairs.schema)
+    return both.mapInArrow(confirm, both.select(*names).schema)

@@ -1,15 +1,18 @@
 """Near-duplicate groups equal those from comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from askwave.llm import near_duplicates, sketches
 from askwave.llm.components import connected_components
-from askwave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from askwave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_hub_texts
+from askwave.session import side_session
 from tests.compare import keyed, rows_of
 from tests.llm.texts import numbered, table
 
@@ -73,6 +76,17 @@ def test_one_row_of_each_group_stays_even_if_ids_are_repeated_or_null(spark):
     assert keyed(rows_of(kept), "doc_id", "text") == {1: "a b", 4: None, 5: "", None: "a b"}
 
 
+def test_no_task_gets_all_pairs_of_a_hub(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    shuffling = side_session(spark, settings)
+    hub_of = dict.fromkeys(range(10, 1_010), 1) | {3: 2}
+    pairs = table(shuffling, list(hub_of.items()), "a bigint, b bigint").select("a", "b")
+    texts = table(shuffling, [(1, "text 1"), (2, "text 2"), (4, "unused")]).select("doc_id", "text")
+    rows = rows_of(with_hub_texts(pairs, texts, slice_pairs=20).withColumn("task", F.spark_partition_id()))
+    assert sorted((row["a"], row["text_b"]) for row in rows) == sorted((a, f"text {b}") for a, b in hub_of.items())
+    assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 3
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(near_duplicate_groups(table(spark, []))) == []
 
