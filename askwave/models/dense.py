@@ -3,9 +3,12 @@
 The map is latent semantic analysis (Deerwester et al., 1990) over hashed TF-IDF vectors. Hashing
 gives the model a fixed size whatever the vocabulary, so it can be fitted from one summed matrix
 and sent to every task. The search is an inverted file: vectors are filed under the nearest of some
-centres, and a question is compared only with those filed under its own nearest centres. There are two
-levels. Of ``n`` vectors, the cube root of ``n`` learned centres mark out *regions*, and each region has about as
-many *cells* around sampled vectors. So the work for a question grows only with that cube root.
+centres, on two levels. Of ``n`` vectors, the cube root of ``n`` learned centres mark out *regions*, and each
+region has about as many *cells* around sampled vectors.
+
+The search is exact. A question's nearest cells give a first match. Then every region is searched in which,
+by the triangle inequality for angles, some cell could hold a match as good. Where the vectors form no tight
+clusters that rules out little, and the work grows with questions times vectors.
 
 Features and vectors are whole numbers. Their sums are exact in any order, so a run gives the same
 model and the same matches however the rows are partitioned.
@@ -38,8 +41,11 @@ FEATURE_SCALE = 1_024
 BYTE_SCALE = 127
 
 REGION_PASSES = 2
+# Where the first match is looked for. These affect the work, never the result.
 PROBED_REGIONS = 6
 PROBED_CELLS = 16
+# In radians; more than the angles of two cosines can differ if they tie after rounding.
+ANGLE_SLACK = 1e-4
 # The most vectors of either side that one task compares.
 TILE_ROWS = 2_048
 MAX_PARTIAL_SUMS = 2_048
@@ -50,7 +56,8 @@ class DenseIndex:
     """``vectors`` has ``id, key, cell, vector``, one row for all training rows with one cleaned question.
 
     ``centres`` are those of the regions, 10 MB for a trillion vectors. ``leaders`` has ``id, cell, vector``
-    for the vectors that cells are named after, with the region as their ``cell``.
+    for the vectors that cells are named after, with the region as their ``cell``, and ``radius``, the widest
+    angle to a vector filed under them.
     """
 
     projection: np.ndarray
@@ -78,17 +85,21 @@ def fit_dense_index(index: Index) -> DenseIndex:
     first_ids = placed.groupBy("cell").agg(F.min("id").alias("first_id"))
     leads = (F.pmod(F.xxhash64("key"), F.lit(n_regions or 1)) == 0) | (F.col("id") == F.col("first_id"))
     leaders = materialize(lookup(placed, first_ids, "cell").where(leads).select("id", "cell", "vector"), "leaders")
-    cells = _nearest(placed.withColumnRenamed("key", "query"), leaders, 1).selectExpr("query AS key", "id AS cell")
-    return DenseIndex(projection, centres, leaders, vectors.join(cells, "key"))
+    cells = _nearest(placed.withColumnRenamed("key", "query"), leaders, 1)
+    cells = materialize(cells.selectExpr("query AS key", "id AS cell", "score"), "cells")
+    radii = cells.groupBy(F.col("cell").alias("id")).agg(F.acos(F.min("score")).alias("radius"))
+    return DenseIndex(projection, centres, leaders.join(radii, "id"), vectors.join(cells.drop("score"), "key"))
 
 
 def dense_matches(questions: DataFrame, text: str, index: Index, dense: DenseIndex) -> DataFrame:
-    """Add ``matched_qa_id`` and the cosine ``score``; null and 0 for a text without known terms."""
+    """Add the nearest row's ``matched_qa_id`` and cosine ``score``; null and 0 for a text without known terms."""
     asked = _features(question_vectors(questions, index, text), "query").select("query", _embedded(dense.projection))
     asked = materialize(asked.withColumn("regions", _nearest_cells(dense.centres, PROBED_REGIONS)), "asked")
     cells = _nearest(asked.withColumn("cell", F.explode("regions")), dense.leaders, PROBED_CELLS)
     probes = materialize(asked.join(cells.selectExpr("query", "id AS cell"), "query").drop("regions"), "probes")
-    best = _nearest(probes, dense.vectors, 1).withColumnRenamed("id", "matched_qa_id")
+    first = _nearest(probes, dense.vectors, 1).select("query", F.acos("score").alias("reach"))
+    reaching = materialize(asked.drop("regions").join(first, "query"), "reaching")
+    best = _nearest_within_reach(reaching, dense).withColumnRenamed("id", "matched_qa_id")
     return lookup(questions.withColumn("query", text_key(text)), best, "query").drop("query").fillna(0.0, ["score"])
 
 
@@ -111,8 +122,34 @@ def load_dense_index(spark: SparkSession, path: str) -> DenseIndex:
     return DenseIndex(projection, centres, version.read("leaders"), version.read("vectors"))
 
 
+def _nearest_within_reach(asked: DataFrame, dense: DenseIndex) -> DataFrame:
+    """``query, id, score``: the nearest of all stored vectors, given that one lies within the angle ``reach``.
+
+    A query is sent to whole regions, as a copy of it for each small cell would cost more than it saves.
+    """
+    everywhere = asked.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(dense.centres) - 1))))
+    regions = _by_tile(everywhere, dense.leaders, _reaching_tile, "query binary, cell int").distinct()
+    probes = materialize(asked.drop("reach").join(regions, "query"), "probes")
+    region_of = dense.leaders.selectExpr("id AS cell", "cell AS region")
+    stored = lookup(dense.vectors, region_of, "cell").selectExpr("id", "region AS cell", "vector")
+    return _nearest(probes, stored, 1)
+
+
 def _nearest(probes: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """``query, id, score``: the ``k`` nearest stored vectors in the cells that each query probes.
+    """``query, id, score``: the ``k`` nearest stored vectors in the cells that each query probes."""
+
+    def search(asked: pa.Table, tile: pa.Table) -> pa.Table:
+        return _nearest_in_tile(asked, tile, k)
+
+    probes, stored = probes.select("query", "cell", "vector"), stored.select("id", "cell", "vector")
+    found = _by_tile(probes, stored, search, "query binary, id bigint, score double")
+    return top_per_key(found, ["query"], [rounded_score("score").desc(), "id"], k).drop("position")
+
+
+def _by_tile(
+    probes: DataFrame, stored: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``compare`` to the probes and the stored rows of each cell.
 
     A crowded cell is cut into tiles on both sides.
     """
@@ -121,12 +158,7 @@ def _nearest(probes: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     tiling = materialize(heights.join(widths, "cell").toDF("cell", "n_rows", "n_columns"), "tiling")
     left = _tiled(probes.join(tiling, "cell"), "query", own="row", every="column")
     right = _tiled(stored.join(tiling, "cell"), "id", own="column", every="row")
-
-    def search(asked: pa.Table, tile: pa.Table) -> pa.Table:
-        return _nearest_in_tile(asked, tile, k)
-
-    found = left.cogroup(right).applyInArrow(search, "query binary, id bigint, score double")
-    return top_per_key(found, ["query"], [rounded_score("score").desc(), "id"], k).drop("position")
+    return left.cogroup(right).applyInArrow(compare, schema)
 
 
 def _features(vectors: DataFrame, *ids: str) -> DataFrame:
@@ -200,7 +232,7 @@ def _tiled(vectors: DataFrame, key: str, own: str, every: str) -> GroupedData:
     """Group vectors by tile: each lies in one tile along ``own`` and is repeated along ``every``."""
     tiled = vectors.withColumn(own, F.pmod(F.hash(key), F.col(f"n_{own}s")))
     tiled = tiled.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-    return tiled.select("cell", "row", "column", key, "vector").groupBy("cell", "row", "column")
+    return tiled.drop("n_rows", "n_columns").groupBy("cell", "row", "column")
 
 
 def _nearest_in_tile(asked: pa.Table, stored: pa.Table, k: int = 1) -> pa.Table:
@@ -214,6 +246,13 @@ def _nearest_in_tile(asked: pa.Table, stored: pa.Table, k: int = 1) -> pa.Table:
     return pa.table({"query": queries, "id": stored["id"].take(nearest.ravel()), "score": scores.ravel()})
 
 
+def _reaching_tile(asked: pa.Table, leaders: pa.Table) -> pa.Table:
+    """``query, cell`` of the asked rows that have the cell of one of the leaders within their reach."""
+    angles = np.arccos(_cosines(_matrix(asked["vector"]), _matrix(leaders["vector"])).clip(-1, 1))
+    gaps = (angles - leaders["radius"].to_numpy()).min(axis=1, initial=np.inf)
+    return asked.select(["query", "cell"]).filter(gaps <= asked["reach"].to_numpy() + ANGLE_SLACK)
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left_lengths, right_lengths = (
         np.sqrt(np.square(side).sum(axis=1, dtype=np.float64)).clip(1) for side in (left, right)

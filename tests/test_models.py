@@ -6,9 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from askwave.functions.text import text_key
 from askwave.models import dense, topics
+from askwave.operators.corpus import train_and_test
+from askwave.operators.index import fit_index
+from askwave.operators.matching import question_vectors
 from askwave.queries import evaluation_sql, models
 from askwave.queries.common_sql import SPOKEN_MATCHES, cleaned, terms
+from askwave.sources.tables import QA_PAIRS
 from tests.compare import keyed, rows_of, sql_rows
 from tests.tables import CORPUS, HELD_OUT, write_tables
 
@@ -74,6 +79,33 @@ def test_the_dense_index_keeps_most_of_the_right_matches(spark, tables_dir):
     assert n_dense >= 0.75 * n_exact
 
 
+def test_every_dense_match_is_the_nearest_of_all_stored_vectors(spark, data_dir):
+    train, test = train_and_test(QA_PAIRS.load(spark, data_dir))
+    index = fit_index(train)
+    fitted = dense.fit_dense_index(index)
+    features = dense._features(question_vectors(test, index, "question"), "query")
+    matches = dense.dense_matches(test, "question", index, fitted).withColumn("query", text_key("question"))
+    found = matches.join(features.select("query", dense._embedded(fitted.projection)), "query").toArrow()
+    stored = fitted.vectors.toArrow().sort_by("id")
+
+    asked, vectors = (unit(np.array(side["vector"].to_pylist(), float)) for side in (found, stored))
+    cosines = asked @ vectors.T
+    assert found.num_rows > 100
+    assert found["score"].to_pylist() == pytest.approx(cosines.max(axis=1).tolist())
+    assert found["matched_qa_id"].to_pylist() == stored["id"].take(cosines.round(9).argmax(axis=1)).to_pylist()
+
+
+def test_a_region_is_skipped_only_if_none_of_its_cells_is_within_reach():
+    axes = np.eye(dense.DIMENSIONS, dtype=np.int8)
+    leaders = pa.table({"vector": dense._rows(axes[:2]), "radius": [0.1, 0.5]})
+    reaches = {b"short": 1.0, b"touching": np.pi / 2 - 0.5, b"long": 1.2}
+    asked = pa.table(
+        {"query": list(reaches), "cell": [0] * 3, "vector": dense._rows(axes[2:5]), "reach": list(reaches.values())}
+    )
+    assert dense._reaching_tile(asked, leaders)["query"].to_pylist() == [b"touching", b"long"]
+    assert dense._reaching_tile(asked, leaders[:0]).num_rows == dense._reaching_tile(asked[:0], leaders).num_rows == 0
+
+
 def test_the_nearest_vector_in_a_tile_is_chosen_by_cosine_and_then_by_id():
     def as_vectors(*leading):
         return dense._rows(np.pad(np.array(leading, np.int8), ((0, 0), (0, dense.DIMENSIONS - 2))))
