@@ -40,7 +40,9 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The last of ``levels`` takes all the rest of a path.
+    """The tree grows as deep as a branch has ``min_labelled`` labelled URLs with further segments.
+
+    With fewer it still grows to ``levels`` levels. Where it ends, all the rest of a path is one segment.
 
     A branch stands alone with ``constant_share`` of its parent's URLs, or with ``min_labelled`` labels
     and a two-proportion z of ``min_z``. Smoothing adds ``prior_weight`` labels of the level above.
@@ -95,15 +97,19 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     counted = urls.groupBy("host", "shape").agg(
         F.count("*").alias("n_urls"), F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad")
     )
-    segments = F.split(F.btrim("shape", F.lit("/")), "/+", settings.levels)
+    segments = F.split(F.btrim("shape", F.lit("/")), "/+")
     shapes, seen = materialize_measured(
         counted.withColumns({"segments": segments, "template": F.lit("")}),
         "shapes",
         depth=F.max(F.size("segments")),
         bad_share=F.try_divide(F.sum("n_bad"), F.sum("n_labelled")),
     )
-    for level in range(seen["depth"] or 0):
-        shapes = materialize(_descend(shapes, level, settings), "shapes")
+    depth = seen["depth"] or 0
+    for _ in range(min(depth, settings.levels - 1)):
+        shapes = materialize(_descend(shapes.withColumn("stride", F.lit(1)), settings), "shapes")
+    if depth >= settings.levels:
+        goes_on = F.size("segments") > 0
+        shapes = shapes.where(~goes_on).unionByName(_descend_to_leaves(shapes.where(goes_on), settings))
 
     def smoothed(prior: Column) -> Column:
         return (F.col("n_bad") + settings.prior_weight * prior) / (F.col("n_labelled") + settings.prior_weight)
@@ -118,10 +124,28 @@ def _totals(rows: DataFrame, *keys: str, prefix: str = "") -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in COUNTS))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's ``template`` by its segment on this level, or by the wildcard."""
+def _descend_to_leaves(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Use up all ``segments``. A run that a whole branch shares takes one step, and so does a rest with few labels."""
+    parent = ["host", "template"]
+    # What the first and the last path in order share, all between them share too.
+    agreeing = F.zip_with(F.min("segments"), F.max("segments"), lambda first, last: first.eqNullSafe(last))
+    n_shared = F.array_position(F.array_append(agreeing, False), False) - 1
+    has_labels = F.sum("n_labelled") >= settings.min_labelled
+    stride = F.when(has_labels, F.greatest(n_shared, F.lit(1))).otherwise(F.max(F.size("segments")))
+    while True:
+        strides = shapes.where(F.size("segments") > 0).groupBy(*parent).agg(stride.cast("int").alias("stride"))
+        stepped = _descend(lookup(shapes, strides, parent), settings)
+        shapes, left = materialize_measured(stepped, "shapes", depth=F.max(F.size("segments")))
+        if not left["depth"]:
+            return shapes
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Take the first ``stride`` of each shape's ``segments`` and extend its ``template`` by them, or by a wildcard."""
     parent, branch = ["host", "template"], ["host", "template", "segment"]
-    stepping = shapes.withColumn("segment", F.get("segments", level))
+    n_left, stride = F.size("segments"), F.zeroifnull("stride")
+    stepping = shapes.withColumn("segment", F.when(n_left > 0, F.array_join(F.slice("segments", 1, stride), "/")))
+    stepping = stepping.withColumn("segments", F.slice("segments", stride + 1, n_left))
     going_on = stepping.where(F.col("segment").isNotNull())
     branches = lookup(_totals(going_on, *branch), _totals(going_on, *parent, prefix="all_"), parent)
 
@@ -135,7 +159,7 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
 
     step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
     extended = lookup(stepping, named, branch).withColumn("template", F.concat_ws("/", "template", step))
-    return extended.select(*shapes.columns)
+    return extended.select(*shapes.columns).drop("stride")
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

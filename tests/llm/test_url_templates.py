@@ -57,5 +57,22 @@ def test_bad_branches_stand_alone_and_alike_ones_pool_their_evidence(spark):
     assert next(row["purity"] for row in found if row["page_id"] == 0) == pytest.approx((29 + 3 * of_host) / (30 + 3))
 
 
+def test_labelled_branches_are_told_apart_at_any_depth(spark):
+    names = [first + second for first in "ghijkl" for second in "mnopq"]
+    stems = {"six.test": "/a/b/c/d/e", "pooled.test": "/a/b/c/d/e/f/*/g", "long.test": "/a" * 2_000}
+    rows, asked = [], {"http://unlabelled.test/a/b/c/d/e/f/g/h": ("/a/b/c/d/e/f/g/h", "allow")}
+    for host, stem in stems.items():
+        for kind, verdict in (("offers", "block"), ("posts", "allow")):
+            template = f"{stem}/{kind}/*"
+            rows += [(None, f"http://{host}{template.replace('*', name)}", verdict == "block") for name in names]
+            asked[f"http://{host}{template.replace('*', 'new')}"] = (template, verdict)
+    asked["http://six.test/a/b"] = ("/a/b", "allow")
+    rows += [(n, url, None) for n, url in enumerate(asked)]
+    found = rows_of(judge_urls(table(spark, rows, SCHEMA), F.col("bad")))
+    assert len(found) == len(rows)
+    outcomes = {row["page_id"]: (row["template"], row["verdict"]) for row in found if row["page_id"] is not None}
+    assert outcomes == dict(enumerate(asked.values()))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(judge_urls(table(spark, [], SCHEMA), F.col("bad"))) == []
