@@ -50,7 +50,9 @@ class Settings:
     its largest, a centroid is kept only if ``min_purity`` of the sampled texts nearest to it are of its
     language, which removes clusters of mislabelled rows. With very many languages, ``feature_bits`` is
     lowered until the centroids fit in ``MODEL_CELLS`` numbers. A text is rejected if its cosine is
-    below ``min_closeness`` times the mean of the language's labelled texts of about its length.
+    below ``quantile_margin`` times the ``low_quantile`` of the language's labelled texts of about its length.
+    Below ``min_closeness`` times their mean it is always rejected, and left out of that quantile, so
+    labelled junk can't loosen the limit.
     """
 
     longest_ngram: int = 3
@@ -60,6 +62,8 @@ class Settings:
     iterations: int = 10
     min_purity: float = 0.8
     min_closeness: float = 0.35
+    low_quantile: float = 0.01
+    quantile_margin: float = 0.7
 
 
 @dataclass(frozen=True)
@@ -141,25 +145,42 @@ def nearest_language(texts: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def _with_rejection(scored: DataFrame, settings: Settings) -> DataFrame:
-    """Short texts lie far from any centroid, so each doubling of length has its own usual cosine.
+    """Short texts lie far from any centroid, so each doubling of length has its own limit.
 
     A length without labelled texts borrows from the nearest that has some; towards shorter texts the
-    cosine falls with the square root of the length.
+    limit falls with the square root of the length.
     """
     banded = scored.withColumn("band", F.floor(F.log2(F.col("n_letters") + 1)))
-    usual = banded.where(F.col("label") == F.col("lang_pred")).groupBy("lang_pred", "band")
-    usual = usual.agg(F.round(F.avg("score"), 6).alias("cosine"))
-    curves = usual.groupBy("lang_pred").agg(F.collect_list(F.struct("band", "cosine")).alias("curve"))
+    limits = _limits(banded.where(F.col("label") == F.col("lang_pred")), settings)
+    curves = limits.groupBy("lang_pred").agg(F.collect_list(F.struct("band", "cosine")).alias("curve"))
 
     def by_distance(point: Column) -> Column:
         gap = F.col("band") - point["band"]
         return F.struct(F.abs(gap), (point["cosine"] * F.pow(2.0, F.least(gap, F.lit(0)) / 2)).alias("cosine"))
 
-    limit = settings.min_closeness * F.array_min(F.transform("curve", by_distance))["cosine"]
+    limit = F.array_min(F.transform("curve", by_distance))["cosine"]
     rejected = (F.col("n_letters") == 0) | F.coalesce(F.col("score") < limit, F.lit(False))
     return banded.join(materialize(curves, "curves"), "lang_pred", "left").withColumn("rejected", rejected)
 
 
+def _limits(labelled: DataFrame, settings: Settings) -> DataFrame:
+    """``lang_pred, band, cosine``: the lowest cosine that is accepted.
+
+    A band with few texts shows too little of their spread, so none is held closer to its mean than the
+    language as a whole.
+    """
+    band = ["lang_pred", "band"]
+    means = materialize(labelled.groupBy(*band).agg(F.round(F.avg("score"), 6).alias("mean")), "means")
+    # An exact quantile keeps a count per distinct value; rounding leaves few of them.
+    close = labelled.join(means, band).withColumn("closeness", F.round(F.try_divide("score", "mean"), 3))
+    close = close.where(F.col("closeness") >= settings.min_closeness)
+    low = F.percentile("closeness", settings.low_quantile)
+    lows = close.groupBy(*band, "mean").agg(low.alias("of_band"))
+    lows = lows.join(close.groupBy("lang_pred").agg(low.alias("of_language")), "lang_pred")
+    share = F.greatest(settings.quantile_margin * F.least("of_band", "of_language"), F.lit(settings.min_closeness))
+    return lows.select(*band, (share * F.col("mean")).alias("cosine"))
+
+
 def _inverse_frequencies(texts: DataFrame, longest: int, bits: int) -> np.ndarray:
     n_features = 1 << bits
 

@@ -34,6 +34,15 @@ def test_held_out_texts_of_any_length_get_their_language(spark):
     assert found[104]["score"] == found[4]["score"]
 
 
+def test_an_unlabelled_language_of_the_same_script_is_rejected_and_clean_texts_stay(spark):
+    draw = random.Random(2)
+    cases = [(script, n_words) for script in ("north", "south", "east", "northwest") for n_words in (60, 100, 400)] * 5
+    asked = [(n, prose(draw, n_words, script), None) for n, (script, n_words) in enumerate(cases)]
+    found = rows_of(identify_languages(table(spark, [*labelled(draw), *asked], SCHEMA), F.col("lang")))
+    unlabelled = {n for n, (script, _) in enumerate(cases) if script == "northwest"}
+    assert {row["doc_id"] for row in found if row["rejected"]} == unlabelled
+
+
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
     draw = random.Random(1)
     known, unknown = prose(draw, 60), prose(draw, 60, "unknown")

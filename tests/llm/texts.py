@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 SYLLABLES = {
     "north": ("sk", "ja", "ør", "fj", "el", "vik", "ny", "and"),
+    "northwest": ("sk", "ja", "ør", "fj", "el", "vik", "hu", "bet"),
     "south": ("la", "ci", "ón", "que", "ro", "mi", "ta", "es"),
     "east": ("ши", "ко", "ва", "ни", "да", "то", "ре", "му"),
     "unknown": ("ξα", "ψε", "θη", "λο", "πυ", "γω", "δι", "φα"),
