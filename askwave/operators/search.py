@@ -1,88 +1,100 @@
-"""Exact cosine search between two tables of sparse unit vectors, as joins on terms.
+"""Exact cosine search between two tables of sparse unit vectors.
 
 A plain join on terms pairs a query with every stored vector that shares a common word, which is
 most of them. So the search first finds a score to beat, and then reads only what could beat it:
 
-1. *Seeds.* The query's heaviest terms, alone and in pairs, each look up the few stored vectors in
+1. *Seeds.* The query's heaviest terms, alone and in pairs, are joined to the few stored vectors in
    which they weigh most. The k-th best true score among these is the query's *floor*.
 2. *Probes.* A vector's *tail* at a term is the length of what remains of it from that term on. All
    vectors list their terms in one order, rarest first, so everything two of them share from some
-   term on adds at most the product of their tails there. Postings are keyed by term and band of
-   tail, and a query asks only for the bands in which that product is a good part of its floor.
+   term on adds at most the product of their tails there. A term's postings are ordered by tail,
+   and a query reads only those for which that product is a good part of its floor.
    Common terms come last and have short tails, so their long lists are hardly touched.
-3. *Scores.* The joined postings give partial scores. Only the pairs that the unread part could still
+3. *Scores.* The postings give partial scores. Only the pairs that the unread part could still
    lift to the floor are scored in full.
 
-Nothing is capped: the result equals that of scoring every pair. A long list of postings is cut into
-slices that go to different tasks. The pruning follows Turtle and Flood, "Query evaluation: strategies
-and optimizations" (1995), with the length bounds of Anastasiu and Karypis, "L2AP: fast cosine
-similarity search with prefix L-2 norm bounds" (2014).
+Even so, the pairs looked at grow faster than the tables, so they are never shuffled or written. The
+queries are dealt into blocks and the stored vectors into slices, both of bounded size. A task takes steps
+2 and 3 for a block and a slice, and passes on only matches that reach the floor.
 
-Both sides have parallel arrays ``terms`` and ``weights``. If both also have a ``label``, a query never
-matches a vector with its own label.
+Nothing is capped: the result equals that of scoring every pair. The pruning follows Turtle and Flood,
+"Query evaluation: strategies and optimizations" (1995), with the length bounds of Anastasiu and Karypis,
+"L2AP: fast cosine similarity search with prefix L-2 norm bounds" (2014).
+
+Both sides have parallel arrays ``terms`` and positive ``weights``. If both also have a ``label``, a query
+never matches a vector with its own label.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askwave.functions.scores import is_confident, rounded_score
+from askwave.functions import sparse
+from askwave.functions.scores import SCORE_DECIMALS, is_confident, rounded_score
+from askwave.plans.blocks import compare_blocks, in_blocks
 from askwave.plans.parallel import side_by_side, task_count
 from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured
 from askwave.plans.skew import top_per_key
-from askwave.sources.tables import fits_broadcast
 
-# Bounds are loosened by this much, so that neither float error nor rounding can lose a tie.
+# Floors are lowered by this much, so that neither float error nor rounding can lose a tie.
 SLACK = 1e-8
 # Postings that together add less than this share of the floor are left unread.
 UNREAD_SHARE = 0.6
-# Band n holds the tails down to 2 ** -(n + 1), and the last band all shorter ones.
-LAST_BAND = 5
+# About the most postings that a slice holds of one term, and of all terms.
 SLICE_POSTINGS = 20_000
-STRETCH = 64
+SLICE_TERMS = 1_500_000
 PAIRED_TERMS = 4
 SEEDS_PER_KEY = 12
-LEAST_TERMS_PER_TASK = 5_000
+LEAST_TERMS_PER_TASK = 20_000
 MOST_TERMS_PER_TASK = 1_000_000
 
+# Takes a block of queries and a slice, and yields the rows of both sides and the score for some of their pairs.
+Scorer = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class SearchTables:
     """Stored vectors, ready to be probed.
 
-    ``vectors`` has ``id, terms, weights`` and any other columns it was built with. ``postings`` has
-    ``term, band, slice, id, weight, tail``, ``long_lists`` has ``term, band, n_slices`` where that is above
-    1, and ``seeds`` has ``seed_key, position, id``.
+    ``vectors`` has ``id, terms, weights`` and any other columns it was built with, and ``slices`` has them
+    in blocks. ``long_lists`` has ``term, n_slices`` for the terms whose postings need more than one slice,
+    and ``seeds`` has ``seed_key, ids``, heaviest first.
     """
 
     vectors: DataFrame
-    postings: DataFrame
+    slices: DataFrame
     long_lists: DataFrame
     seeds: DataFrame
 
 
 def build_tables(vectors: DataFrame, slice_postings: int = SLICE_POSTINGS, keep: Keep = in_scratch) -> SearchTables:
     """Write the tables for vectors with a unique ``id``."""
-    vectors = keep("vectors", vectors)
+    vectors, size = materialize_measured(vectors, "vectors", keep, terms=_n_terms())
 
     def lists() -> tuple[DataFrame, DataFrame]:
-        entries = _with_tails(vectors, "id").withColumn("band", _band(F.col("tail")))
-        lengths = entries.groupBy("term", "band").agg(F.ceil(F.count("*") / slice_postings).alias("n_slices"))
-        long_lists = keep("long_lists", lengths.where("n_slices > 1"))
-        sliced = entries.join(long_lists, ["term", "band"], "left")
-        sliced = sliced.withColumn("slice", F.expr("pmod(xxhash64(id), coalesce(n_slices, 1))"))
-        return keep("postings", sliced.drop("n_slices")), long_lists
+        postings = vectors.select(F.explode("terms").alias("term"))
+        lengths = postings.groupBy("term").agg(F.ceil(F.count("*") / slice_postings).alias("n_slices"))
+        long_lists, most = materialize_measured(lengths.where("n_slices > 1"), "long_lists", keep, n=F.max("n_slices"))
+        n_slices = max(most["n"] or 1, math.ceil(size["terms"] / SLICE_TERMS))
+        return keep("slices", in_blocks(_searched(vectors, "id"), "id", n_slices)), long_lists
 
     def seeds() -> DataFrame:
         keys = _seed_keys(vectors, "id", n_alone="size(terms)")
-        return keep("seeds", top_per_key(keys, ["seed_key"], [F.desc("mass"), "id"], SEEDS_PER_KEY).drop("mass"))
+        leaders = top_per_key(keys, ["seed_key"], [F.desc("mass"), "id"], SEEDS_PER_KEY)
+        ids = F.sort_array(F.collect_list(F.struct("position", "id")))["id"]
+        return keep("seeds", leaders.groupBy("seed_key").agg(ids.alias("ids")))
 
-    (postings, long_lists), leaders = side_by_side(vectors.sparkSession, lists, seeds)
-    return SearchTables(vectors, postings, long_lists, leaders)
+    (slices, long_lists), leaders = side_by_side(vectors.sparkSession, lists, seeds)
+    return SearchTables(vectors, slices, long_lists, leaders)
 
 
 def nearest(queries: DataFrame, stored: SearchTables, k: int, min_score: float = 0.0) -> DataFrame:
@@ -91,34 +103,39 @@ def nearest(queries: DataFrame, stored: SearchTables, k: int, min_score: float =
     ``queries`` has a unique ``query`` of any type. Ties go to the lowest ``id``. Matches below
     ``min_score`` are left out, which saves most of the work, since weak matches are the costly ones.
     """
-    queries, n_tasks = _written(queries)
-    seeded = _seeded(queries, stored, k, k + 2, n_tasks)
+    queries, n_blocks = _written(queries)
+    seeded = _seeded(queries, stored, k, k + 2, n_blocks)
     kth_best = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
-    floored = queries.repartition(n_tasks, "query").join(
-        seeded.groupBy("query").agg(kth_best.alias("floor")).hint("shuffle_hash"), "query", "left"
-    )
+    floored = queries.join(seeded.groupBy("query").agg(kth_best.alias("floor")), "query", "left")
     floored = floored.withColumn("floor", F.greatest("floor", F.lit(float(min_score))))
-    found = _scored(_contenders(floored, stored), queries, stored)
+    found = _matches(floored, stored, n_blocks, _score_contenders, k)
     return _best(found, k).where(is_confident("score", min_score))
 
 
 def likely_nearest(queries: DataFrame, stored: SearchTables) -> DataFrame:
     """``query, id, score``: the best of each query's seeds. Their number does not grow with the corpus."""
-    queries, n_tasks = _written(queries)
-    return _best(_seeded(queries, stored, 1, SEEDS_PER_KEY, n_tasks), 1).drop("position")
+    queries, n_blocks = _written(queries)
+    return _best(_seeded(queries, stored, 1, SEEDS_PER_KEY, n_blocks), 1).drop("position")
 
 
 def cosine_join(queries: DataFrame, stored: SearchTables, min_score: float) -> DataFrame:
     """``query, id, score`` for every pair that shares a term and scores at least ``min_score``."""
-    queries, n_tasks = _written(queries)
-    floored = queries.repartition(n_tasks, "query").withColumn("floor", F.lit(float(min_score)))
-    return _scored(_contenders(floored, stored), queries, stored).where(is_confident("score", min_score))
+    queries, n_blocks = _written(queries)
+    floored = queries.withColumn("floor", F.lit(float(min_score)))
+    return _matches(floored, stored, n_blocks, _score_contenders).where(is_confident("score", min_score))
+
+
+def _n_terms() -> Column:
+    return F.zeroifnull(F.sum(F.size("terms")))
+
+
+def _searched(vectors: DataFrame, key: str) -> DataFrame:
+    return vectors.select(*(name for name in (key, "terms", "weights", "label") if name in vectors.columns))
 
 
 def _written(queries: DataFrame) -> tuple[DataFrame, int]:
-    """The queries as a table, and how many tasks their work is worth; it is far more than their bytes suggest."""
-    needed = queries.select(*(name for name in ("query", "terms", "weights", "label") if name in queries.columns))
-    queries, size = materialize_measured(needed, "queries", terms=F.zeroifnull(F.sum(F.size("terms"))))
+    """The queries as a table, and how many blocks their work is worth; it is far more than their bytes suggest."""
+    queries, size = materialize_measured(_searched(queries, "query"), "queries", terms=_n_terms())
     return queries, task_count(queries.sparkSession, size["terms"], LEAST_TERMS_PER_TASK, MOST_TERMS_PER_TASK)
 
 
@@ -138,78 +155,50 @@ def _seed_keys(vectors: DataFrame, key: str, n_alone: int | str) -> DataFrame:
     )
 
 
-def _seeded(queries: DataFrame, stored: SearchTables, k: int, per_key: int, n_tasks: int) -> DataFrame:
-    leaders = stored.seeds.where(F.col("position") <= per_key)
-    pairs = _seed_keys(queries, "query", n_alone=k + 3).join(leaders, "seed_key").select("query", "id")
-    return _scored(pairs.repartition(n_tasks, "query").distinct(), queries, stored)
-
-
-def _with_tails(vectors: DataFrame, key: str, *kept: str) -> DataFrame:
-    """One row per vector and term, with the term's ``weight`` and the vector's ``tail`` there."""
-
-    def total(values: str) -> str:
-        return f"aggregate({values}, 0D, (total, value) -> total + value)"
-
-    # Summing stretches first keeps the cost low for a text with very many terms.
-    stretch = total(f"slice(squares, n * {STRETCH} + 1, {STRETCH})")
-    in_stretch = total(f"slice(squares, i + 1, {STRETCH} - i % {STRETCH})")
-    beyond = total(f"slice(stretches, int(i div {STRETCH}) + 2, size(stretches))")
-    entry = f"struct(terms[i] AS term, weight, sqrt({in_stretch} + {beyond}) AS tail)"
-    return (
-        vectors.selectExpr("*", "transform(weights, weight -> weight * weight) AS squares")
-        .selectExpr("*", f"transform(sequence(0, int(size(squares) div {STRETCH})), n -> {stretch}) AS stretches")
-        .selectExpr(key, *kept, f"inline_outer(transform(weights, (weight, i) -> {entry}))")
-    )
-
-
-def _band(tail: Column) -> Column:
-    return F.floor(-F.log2(F.least(F.greatest(tail, F.lit(0.75 * 0.5**LAST_BAND)), F.lit(1.0)))).cast("int")
-
-
-def _contenders(floored: DataFrame, stored: SearchTables) -> DataFrame:
-    """``query, id`` for every pair that may reach the query's ``floor``."""
-    unread = UNREAD_SHARE * F.col("floor")
-    probes = (
-        _with_tails(floored, "query", "floor")
-        .where(F.col("tail") >= unread)
-        .select("query", "floor", "term", F.col("weight").alias("asked"), (unread / F.col("tail")).alias("least_tail"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("least_tail")))))
-        .join(stored.long_lists, ["term", "band"], "left")
-        .withColumn("slice", F.expr("explode(sequence(0, coalesce(n_slices, 1) - 1))"))
-    )
-    return (
-        _joined(probes.drop("n_slices"), stored.postings, ["term", "band", "slice"])
-        .where(F.col("tail") >= F.col("least_tail"))
-        .groupBy("query", "floor", "id")
-        .agg(F.sum(F.col("asked") * F.col("weight")).alias("partial"))
-        .where(F.col("partial") + unread + SLACK >= F.col("floor"))
-        .select("query", "id")
-    )
-
-
-def _joined(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """Join to one of the search tables, which is shuffled only if both sides are large.
-
-    Where the table is too large to broadcast, the rows are written first, so that Spark sees if they are few.
-    """
-    return rows.join(F.broadcast(table), on) if fits_broadcast(table) else materialize(rows, "probes").join(table, on)
-
-
-def _scored(pairs: DataFrame, queries: DataFrame, stored: SearchTables) -> DataFrame:
-    """``query, id`` with their true ``score``. Terms are matched by a join, so a long query costs no more."""
-
-    def entries(vectors: DataFrame, keys: list[str], side: str) -> DataFrame:
-        label = "label" if "label" in vectors.columns else "string(NULL)"
-        each_term = f"inline(arrays_zip(terms, weights)) AS (term, {side})"
-        return vectors.selectExpr(*keys, f"{label} AS {side}_label", each_term)
-
-    return (
-        entries(_joined(pairs, stored.vectors, ["id"]), ["query", "id"], "stored")
-        .join(entries(queries, ["query"], "asked"), ["query", "term"])
-        .where("(asked_label = stored_label) IS NOT TRUE")
-        .groupBy("query", "id")
-        .agg(F.expr("sum(asked * stored) AS score"))
-    )
+def _seeded(queries: DataFrame, stored: SearchTables, k: int, per_key: int, n_blocks: int) -> DataFrame:
+    leaders = stored.seeds.select("seed_key", F.slice("ids", 1, per_key).alias("ids"))
+    found = _seed_keys(queries, "query", n_alone=k + 3).join(leaders, "seed_key")
+    seeds = found.groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("seeds"))
+    return _matches(queries.join(seeds, "query"), stored, n_blocks, _score_seeds, k)
+
+
+def _matches(queries: DataFrame, stored: SearchTables, n_blocks: int, score: Scorer, k: int | None = None) -> DataFrame:
+    """``query, id, score`` for the pairs that ``score`` gives; with ``k``, a query's best in each slice."""
+
+    def compare(block: pa.Table, part: pa.Table) -> Iterator[pa.Table]:
+        for rows, columns, scores in score(block, part):
+            if "label" in block.column_names and "label" in part.column_names:
+                alike = pc.equal(block["label"].take(rows), part["label"].take(columns)).fill_null(False)
+                scores = np.where(alike.to_numpy(), 0, scores)
+            kept = np.flatnonzero(scores > 0)
+            if k is not None:
+                kept = kept[np.lexsort((columns[kept], -scores[kept].round(SCORE_DECIMALS), rows[kept]))]
+                kept = kept[np.arange(len(kept)) - np.searchsorted(rows[kept], rows[kept]) < k]
+            if len(kept):
+                found = block["query"].take(rows[kept]), part["id"].take(columns[kept]), scores[kept]
+                yield pa.table(list(found), ["query", "id", "score"])
+
+    schema = f"query {dict(queries.dtypes)['query']}, id {dict(stored.vectors.dtypes)['id']}, score double"
+    blocks = materialize(in_blocks(queries, "query", n_blocks), "query-blocks")
+    return compare_blocks(blocks, stored.slices, compare, schema)
+
+
+def _score_seeds(block: pa.Table, part: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``Scorer`` for those of each query's ``seeds`` that lie in the slice."""
+    seeds = block["seeds"].combine_chunks()
+    places = pc.index_in(seeds.flatten(), part["id"].combine_chunks())
+    rows, columns = pc.list_parent_indices(seeds).filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()
+    yield rows, columns, sparse.dot_products(*sparse.on_shared_terms(block, part), rows, columns)
+
+
+def _score_contenders(block: pa.Table, part: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``Scorer`` for all pairs that reach the query's ``floor``."""
+    asked, stored = sparse.on_shared_terms(block, part)
+    floors = (block["floor"].to_numpy() - SLACK).clip(0)
+    for rows, columns in sparse.contenders(asked, stored, floors, UNREAD_SHARE):
+        scores = sparse.dot_products(asked, stored, rows, columns)
+        reached = scores >= floors[rows]
+        yield rows[reached], columns[reached], scores[reached]
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:

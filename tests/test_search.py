@@ -7,12 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from askwave.functions import sparse
 from askwave.operators import matching, search
 from askwave.operators.index import IndexSettings, build_index
 from askwave.queries.common_sql import TYPED_MATCHES
+from askwave.session import side_session
 from askwave.sources.index_store import load_index, save_index
 from askwave.sources.tables import QA_PAIRS, TYPED_QUESTIONS
 from tests.compare import assert_matches_sql, keyed, rows_of
+from tests.scratch import with_rows_left
 
 N_TERMS = 60
 
@@ -87,3 +90,29 @@ def test_an_index_with_sliced_lists_is_exact_after_saving_and_loading(spark, dat
     found = matching.top_matches(TYPED_QUESTIONS.load(spark, data_dir), index, 3)
     expected = f"WITH {TYPED_MATCHES} FROM scores WHERE position <= 3"
     assert_matches_sql(found.select("query_id", "qa_id", "score", "position"), expected, data_dir)
+
+
+def test_the_pairs_that_a_search_looks_at_are_not_written(spark):
+    session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    asked, stored = vectors(1, 200, "query"), vectors(2, 1_000, "id")
+    tables = search.build_tables(session.createDataFrame(stored))
+    found, n_left = with_rows_left(session, lambda: search.nearest(session.createDataFrame(asked), tables, 1))
+    assert keyed(found, "query id", "score") == pytest.approx(best(all_pairs(asked, stored), 1))
+    assert 0 < n_left <= 2 * asked.num_rows
+
+
+def test_every_block_of_queries_meets_every_slice_once(worlds, monkeypatch):
+    asked, stored, exact = worlds
+    monkeypatch.setattr(search, "MOST_TERMS_PER_TASK", 2_000)
+    found = rows_of(search.cosine_join(asked, stored, 0.6))
+    assert len(found) == len(best(exact, floor=0.6))
+    assert keyed(found, "query id", "score") == pytest.approx(best(exact, floor=0.6))
+
+
+@pytest.mark.parametrize("piece", [1, 700, 1 << 17])
+def test_the_size_of_the_pieces_does_not_change_the_scores(piece, monkeypatch):
+    monkeypatch.setattr(sparse, "PIECE", piece)
+    asked, stored, found = vectors(3, 60, "query"), vectors(4, 90, "id"), {}
+    for rows, columns, scores in search._score_contenders(asked.append_column("floor", [[0.3] * 60]), stored):
+        found |= zip(zip(asked["query"].take(rows).to_pylist(), stored["id"].take(columns).to_pylist()), scores)
+    assert found == pytest.approx(best(all_pairs(asked, stored), floor=0.3))
