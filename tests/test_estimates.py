@@ -5,12 +5,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from askwave.operators import walks
+from askwave.operators.graph import build_graph
 from askwave.operators.matching import confident_matches
 from askwave.queries import audio, audio_sql, graph, matching, reports, reports_sql
 from askwave.queries.common_sql import CRAWLED, LINKED, TYPED_MATCHES
 from askwave.queries.inputs import fitted_index
+from askwave.session import side_session
 from askwave.sources.tables import TYPED_QUESTIONS
 from tests.compare import assert_matches_sql, keyed, rows_of, sql_rows, statement_of
+from tests.scratch import with_rows_left
 from tests.tables import links, write_tables
 
 
@@ -117,3 +121,16 @@ def test_a_sources_related_pages_do_not_depend_on_the_other_sources(spark, tmp_p
         return keyed(rows_of(graph.approx_related_pages(spark, folder).where("source_page = 'A'")), "page", "rank")
 
     assert related_to_a("A") == related_to_a("ABCD")
+
+
+def test_walks_in_waves_give_the_same_pages_and_leave_only_those_on_disk(spark, monkeypatch):
+    def related(session) -> tuple[dict, int]:
+        linked = build_graph(session.createDataFrame(links("AB AC BC BD CA CD DA DB DE"), "src string, dst string"))
+        rows, n_left = with_rows_left(session, lambda: walks.related_pages(linked, linked.pages, k=2, damping=0.5))
+        return keyed(rows, "source_page position page", "rank"), n_left
+
+    at_once, n_left = related(spark)
+    assert len(at_once) == 8
+    assert n_left < 50
+    monkeypatch.setattr(walks, "WAVE_WALKERS", 3_000)
+    assert related(side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})) == (at_once, n_left)
