@@ -8,7 +8,8 @@ region has about as many *cells* around sampled vectors.
 
 The search is exact. A question's nearest cells give a first match. Then every region is searched in which,
 by the triangle inequality for angles, some cell could hold a match as good. Where the vectors form no tight
-clusters that rules out little, and the work grows with questions times vectors.
+clusters that rules out little, and the work grows with questions times vectors. It is done as matrix products
+between blocks of both, which pass on only what is as good as the first match.
 
 Features and vectors are whole numbers. Their sums are exact in any order, so a run gives the same
 model and the same matches however the rows are partitioned.
@@ -31,6 +32,8 @@ from askwave.functions.text import text_key
 from askwave.operators import tfidf
 from askwave.operators.index import Index
 from askwave.operators.matching import question_vectors
+from askwave.plans.blocks import compare_blocks, in_blocks
+from askwave.plans.parallel import task_count
 from askwave.plans.scratch import materialize, materialize_measured
 from askwave.plans.skew import lookup, top_per_key
 from askwave.sources.versions import current_version, new_version
@@ -46,8 +49,11 @@ PROBED_REGIONS = 6
 PROBED_CELLS = 16
 # In radians; more than the angles of two cosines can differ if they tie after rounding.
 ANGLE_SLACK = 1e-4
-# The most vectors of either side that one task compares.
+# More than a cosine can be off in single precision.
+COSINE_SLACK = 1e-4
+# About the most vectors of either side that are compared at once, and that a block holds.
 TILE_ROWS = 2_048
+BLOCK_ROWS = 32_768
 MAX_PARTIAL_SUMS = 2_048
 
 
@@ -125,14 +131,38 @@ def load_dense_index(spark: SparkSession, path: str) -> DenseIndex:
 def _nearest_within_reach(asked: DataFrame, dense: DenseIndex) -> DataFrame:
     """``query, id, score``: the nearest of all stored vectors, given that one lies within the angle ``reach``.
 
-    A query is sent to whole regions, as a copy of it for each small cell would cost more than it saves.
+    The regions are cut into parts, each of which comes with the region's leaders: the rows with a ``radius``.
     """
-    everywhere = asked.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(dense.centres) - 1))))
-    regions = _by_tile(everywhere, dense.leaders, _reaching_tile, "query binary, cell int").distinct()
-    probes = materialize(asked.drop("reach").join(regions, "query"), "probes")
     region_of = dense.leaders.selectExpr("id AS cell", "cell AS region")
     stored = lookup(dense.vectors, region_of, "cell").selectExpr("id", "region AS cell", "vector")
-    return _nearest(probes, stored, 1)
+    sizes = stored.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_parts"))
+    sizes, seen = materialize_measured(sizes, "region-sizes", n=F.zeroifnull(F.sum("n_parts")))
+    members = stored.join(sizes, "cell").withColumn("part", F.expr("pmod(hash(id), n_parts)"))
+    leaders = dense.leaders.join(sizes, "cell").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+    parts = members.unionByName(leaders, allowMissingColumns=True)
+    parts = parts.select(F.xxhash64("cell", "part").alias("part"), "id", "vector", "radius")
+
+    def blocks(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+        return materialize(in_blocks(rows, key, task_count(rows.sparkSession, n_rows, TILE_ROWS, BLOCK_ROWS)), "blocks")
+
+    sides = blocks(asked, "query", asked.count()), blocks(parts, "part", seen["n"] * TILE_ROWS)
+    found = compare_blocks(*sides, _nearest_in_blocks, "query binary, id bigint, score double")
+    return top_per_key(found, ["query"], [rounded_score("score").desc(), "id"], 1).drop("position")
+
+
+def _nearest_in_blocks(asked: pa.Table, parts: pa.Table) -> Iterator[pa.Table]:
+    """The nearest vector of each part, for the asked rows that have one within their reach."""
+    _, starts, sizes = np.unique(parts["part"].to_numpy(), return_index=True, return_counts=True)
+    split = [(part.drop_null(), part.filter(part["radius"].is_null())) for part in map(parts.slice, starts, sizes)]
+    directions = [_directions(members["vector"]) for _, members in split]
+    for start in range(0, asked.num_rows, TILE_ROWS):
+        tile = asked.slice(start, TILE_ROWS)
+        pointing, floors = _directions(tile["vector"]), np.cos(tile["reach"].to_numpy()) - COSINE_SLACK
+        tile = tile.append_column("row", pa.array(np.arange(tile.num_rows)))
+        for (leaders, members), stored in zip(split, directions):
+            rows = _reaching_tile(tile, leaders)["row"].to_numpy()
+            rows = rows[(pointing[rows] @ stored.T).max(axis=1, initial=-np.inf) >= floors[rows]]
+            yield _nearest_in_tile(tile.take(rows), members)
 
 
 def _nearest(probes: DataFrame, stored: DataFrame, k: int) -> DataFrame:
@@ -240,26 +270,32 @@ def _nearest_in_tile(asked: pa.Table, stored: pa.Table, k: int = 1) -> pa.Table:
         return pa.table({"query": asked["query"][:0], "id": stored["id"][:0], "score": np.empty(0)})
     stored = stored.sort_by("id")
     cosines = _cosines(_matrix(asked["vector"]), _matrix(stored["vector"]))
-    nearest = np.argsort(-cosines.round(SCORE_DECIMALS), axis=1, kind="stable")[:, :k]
+    rounded = cosines.round(SCORE_DECIMALS)
+    nearest = rounded.argmax(axis=1, keepdims=True) if k == 1 else np.argsort(-rounded, axis=1, kind="stable")[:, :k]
     scores = np.take_along_axis(cosines, nearest, axis=1).clip(-1, 1)
     queries = asked["query"].take(np.arange(asked.num_rows).repeat(nearest.shape[1]))
     return pa.table({"query": queries, "id": stored["id"].take(nearest.ravel()), "score": scores.ravel()})
 
 
 def _reaching_tile(asked: pa.Table, leaders: pa.Table) -> pa.Table:
-    """``query, cell`` of the asked rows that have the cell of one of the leaders within their reach."""
+    """The asked rows that have the cell of one of the leaders within their reach."""
     angles = np.arccos(_cosines(_matrix(asked["vector"]), _matrix(leaders["vector"])).clip(-1, 1))
     gaps = (angles - leaders["radius"].to_numpy()).min(axis=1, initial=np.inf)
-    return asked.select(["query", "cell"]).filter(gaps <= asked["reach"].to_numpy() + ANGLE_SLACK)
+    return asked.filter(gaps <= asked["reach"].to_numpy() + ANGLE_SLACK)
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left_lengths, right_lengths = (
-        np.sqrt(np.square(side).sum(axis=1, dtype=np.float64)).clip(1) for side in (left, right)
+        np.sqrt(np.vecdot(side, side), dtype=np.float64).clip(1) for side in (left, right)
     )
     return left @ right.T / left_lengths[:, None] / right_lengths
 
 
+def _directions(vectors: pa.ChunkedArray) -> np.ndarray:
+    matrix = _matrix(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1)
+
+
 def _as_bytes(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to fill the range of a byte; cosines don't depend on the scale."""
     return np.rint(matrix * (BYTE_SCALE / np.abs(matrix).max(axis=1, keepdims=True).clip(1e-9))).astype(np.int8)

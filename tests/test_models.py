@@ -15,6 +15,7 @@ from askwave.queries import evaluation_sql, models
 from askwave.queries.common_sql import SPOKEN_MATCHES, cleaned, terms
 from askwave.sources.tables import QA_PAIRS
 from tests.compare import keyed, rows_of, sql_rows
+from tests.scratch import with_rows_left
 from tests.tables import CORPUS, HELD_OUT, write_tables
 
 
@@ -95,6 +96,16 @@ def test_every_dense_match_is_the_nearest_of_all_stored_vectors(spark, data_dir)
     assert found["matched_qa_id"].to_pylist() == stored["id"].take(cosines.round(9).argmax(axis=1)).to_pylist()
 
 
+def test_a_question_is_not_written_once_per_region(spark, data_dir):
+    train, _ = train_and_test(QA_PAIRS.load(spark, data_dir))
+    index = fit_index(train)
+    fitted = dense.fit_dense_index(index)
+    asked = fitted.vectors.selectExpr("key AS query", "vector", "pi() AS reach")
+    found, n_left = with_rows_left(spark, lambda: dense._nearest_within_reach(asked, fitted))
+    assert [row["score"] for row in found] == pytest.approx([1] * asked.count())
+    assert n_left < len(found)
+
+
 def test_a_region_is_skipped_only_if_none_of_its_cells_is_within_reach():
     axes = np.eye(dense.DIMENSIONS, dtype=np.int8)
     leaders = pa.table({"vector": dense._rows(axes[:2]), "radius": [0.1, 0.5]})
