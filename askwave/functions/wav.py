@@ -44,7 +44,8 @@ def wav_file(pcm: Column | str) -> Column:
 
 def wav_layout(content: Column | str) -> Column:
     """A file's ``LAYOUT``. Its status is ok or truncated, or else invalid or unsupported with nulls."""
-    return F.arrow_udf(_layouts, from_arrow_type(LAYOUT))(content)
+    # Otherwise Spark copies the call into a later filter, and sends every file to a second Python worker.
+    return F.arrow_udf(_layouts, from_arrow_type(LAYOUT)).asNondeterministic()(content)
 
 
 def _uint32(number: Column) -> Column:

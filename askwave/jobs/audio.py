@@ -14,7 +14,7 @@ from askwave.plans.parallel import side_by_side
 from askwave.plans.scratch import clears_scratch, materialize
 from askwave.sources.tables import AUDIO_PACKETS, TRANSCRIPTS, WAV_FILES
 from askwave.sources.versions import new_version, publish
-from askwave.sources.wav_files import AUDIO_TABLE_OPTIONS, READABLE, decode_wav, read_wav, write_wav
+from askwave.sources.wav_files import AUDIO_TABLE_OPTIONS, READABLE, audio_session, decode_wav, read_wav, write_wav
 
 
 @clears_scratch
@@ -70,6 +70,6 @@ def list_pending_transcriptions(
     spark: SparkSession, wav_table_path: str, transcripts_path: str, output: str
 ) -> DataFrame:
     """Write the list of stored recordings that still need the recognizer."""
-    files = decode_wav(WAV_FILES.read(spark, wav_table_path))
+    files = decode_wav(WAV_FILES.read(audio_session(spark), wav_table_path))
     pending = pending_transcriptions(files, TRANSCRIPTS.read(spark, transcripts_path))
     return publish(pending.select("path", "recording_id", "reason", "n_attempts", "duration_s"), output, "pending")

@@ -18,12 +18,13 @@ from askwave.sources.files import read_files
 from askwave.sources.index_store import load_index
 from askwave.sources.tables import FALLBACK_REPLIES, TRANSCRIPTS
 from askwave.sources.versions import new_version, publish
+from askwave.sources.wav_files import audio_session
 
 
 @clears_scratch
 def transcribe_wav_files(spark: SparkSession, wav_folder: str, output: str, recognizer: Service) -> DataFrame:
     """Store ``path, ts, text`` for every readable WAV file. A rerun retries the calls that failed."""
-    heard = voice.transcribe(read_files(spark, wav_folder), recognizer, f"{output}/calls", retry=True)
+    heard = voice.transcribe(read_files(audio_session(spark), wav_folder), recognizer, f"{output}/calls", retry=True)
     return publish(heard.dropna(subset=["text"]), output, "transcripts")
 
 
@@ -91,7 +92,8 @@ def answer_wav_files(
     call, not even a failed one.
     """
     index, calls = load_index(spark, index_path), f"{output}/calls"
-    heard = voice.transcribe(read_files(spark, wav_folder), recognizer, f"{calls}/recognizer", retry=False)
+    files = read_files(audio_session(spark), wav_folder)
+    heard = voice.transcribe(files, recognizer, f"{calls}/recognizer", retry=False)
     heard = materialize(heard.drop("ts"), "heard")
     usable = is_usable(F.col("text"))
 

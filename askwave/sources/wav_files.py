@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askwave.functions.wav import wav_file, wav_layout
+from askwave.session import side_session
 from askwave.sources.files import read_files, write_files
 
 FILE_NAME = "audio_%d.wav"
@@ -18,11 +19,22 @@ AUDIO_TABLE_OPTIONS = {
     "parquet.page.size.row.check.min": "4",
     "parquet.enable.dictionary#pcm": "false",
 }
+# Spark's usual batches suit small rows. A batch exists several times over in a Python worker, which is
+# slow to give the memory back.
+AUDIO_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+}
+
+
+def audio_session(spark: SparkSession) -> SparkSession:
+    """A side session in which whole files are read, and go to Python, a few at a time."""
+    return side_session(spark, AUDIO_BATCH_SETTINGS)
 
 
 def read_wav(spark: SparkSession, folder: str) -> DataFrame:
     """``decode_wav`` for every file below ``folder``, whatever its name."""
-    return decode_wav(read_files(spark, folder))
+    return decode_wav(read_files(audio_session(spark), folder))
 
 
 def decode_wav(files: DataFrame) -> DataFrame:

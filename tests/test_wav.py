@@ -93,3 +93,17 @@ def test_only_new_files_and_connection_failures_await_the_recognizer(spark, tmp_
         "unnamed": ("new", 0),
         "retry": ("retry", 2),
     }
+
+
+def test_stored_files_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    layouts = wav._layouts
+
+    def of_a_small_batch(contents: pa.Array) -> pa.Array:
+        if contents.nbytes > 4 << 20:
+            raise MemoryError(f"a batch of {contents.nbytes} bytes")
+        return layouts(contents)
+
+    monkeypatch.setattr(wav, "_layouts", of_a_small_batch)
+    files = [(f"{number}.wav", number, wav_bytes(bytes(320_000))) for number in range(40)]
+    pending = audio.pending_transcriptions(spark, write_tables(tmp_path, wav_files=files, transcripts=[]))
+    assert keyed(rows_of(pending), "path", "duration_s") == {path: 10 for path, _, _ in files}
