@@ -36,18 +36,20 @@ class Vectors:
 
 
 def on_shared_terms(asked: pa.Table, stored: pa.Table) -> tuple[Vectors, Vectors]:
-    """The ``terms`` and ``weights`` of both tables, without the terms that only one of them has."""
-    coded = pc.list_flatten(stored["terms"]).combine_chunks().dictionary_encode()
+    """The ``terms`` and ``weights`` of both tables, scaled to length 1, less the terms that only one of them has."""
+    asked_coded, coded = (_entries(table, "terms") for table in (asked, stored))
     stored_terms = coded.indices.to_numpy()
-    asked_terms = pc.index_in(pc.list_flatten(asked["terms"]), coded.dictionary).fill_null(-1).to_numpy()
+    asked_terms = pc.index_in(asked_coded.dictionary, coded.dictionary).fill_null(-1).take(asked_coded.indices)
+    asked_terms = asked_terms.to_numpy()
     shared = np.zeros(len(coded.dictionary) + 1, bool)
     shared[asked_terms[asked_terms >= 0]] = True
 
     def vectors(table: pa.Table, terms: np.ndarray) -> Vectors:
-        kept = shared[terms]
-        rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).fill_null(0).to_numpy())[kept]
-        sizes, weights = np.bincount(rows, minlength=len(table)), pc.list_flatten(table["weights"]).to_numpy()
-        return Vectors(np.cumsum(sizes) - sizes, sizes, rows, terms[kept].astype(np.int64), weights[kept])
+        kept, weights = shared[terms], _entries(table, "weights").dictionary_decode().to_numpy()
+        rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).fill_null(0).to_numpy())
+        lengths, rows = np.sqrt(np.bincount(rows, weights * weights)), rows[kept]
+        sizes, weights = np.bincount(rows, minlength=len(table)), weights[kept] / lengths[rows]
+        return Vectors(np.cumsum(sizes) - sizes, sizes, rows, terms[kept].astype(np.int64), weights)
 
     return vectors(asked, asked_terms), vectors(stored, stored_terms)
 
@@ -104,6 +106,10 @@ def dot_products(asked: Vectors, stored: Vectors, rows: np.ndarray, columns: np.
     return scores
 
 
+def _entries(table: pa.Table, name: str) -> pa.DictionaryArray:
+    return table[name].combine_chunks().flatten().dictionary_encode()
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 

@@ -35,7 +35,7 @@ class Index:
     """A fitted index, as tables.
 
     ``rows`` are the training pairs with ``question_processed`` and its ``key``. ``questions`` has
-    one vector per key, whose ``id`` is the lowest ``qa_id`` with that cleaned question.
+    one unscaled vector per key, whose ``id`` is the lowest ``qa_id`` with that cleaned question.
     ``applied_edits`` names the newest edit taken in for each pair, once there has been a refresh.
     """
 
@@ -55,7 +55,7 @@ class Index:
 
     def reweighted(self, idf_power: int) -> SearchTables:
         """The stored questions under another weighting, without refitting anything."""
-        vectors = self.questions.vectors.withColumn("weights", tfidf.unit_weights(idf_power))
+        vectors = self.questions.vectors.withColumn("weights", tfidf.raw_weights(idf_power))
         return build_tables(vectors, self.settings.slice_postings)
 
 
@@ -126,7 +126,7 @@ def _keep_tables(
 def _search_tables(rows: DataFrame, vocabulary: DataFrame, settings: IndexSettings, keep: Keep) -> SearchTables:
     questions = tfidf.distinct_texts(rows, "question_processed", F.min("qa_id").alias("id"))
     vectors = tfidf.term_vectors(questions, ["key", "id"], tokenize("text"), vocabulary)
-    weighted = vectors.withColumn("weights", tfidf.unit_weights(settings.idf_power))
+    weighted = vectors.withColumn("weights", tfidf.raw_weights(settings.idf_power))
     return build_tables(weighted, settings.slice_postings, keep)
 
 

@@ -21,10 +21,10 @@ from askwave.plans.skew import lookup, top_per_key
 
 
 def question_vectors(questions: DataFrame, index: Index, text: Column | str = "text") -> DataFrame:
-    """One unit vector per distinct text with a known term; ``query`` is the text's key."""
+    """One unscaled vector per distinct text with a known term; ``query`` is the text's key."""
     texts = tfidf.distinct_texts(questions, text)
     vectors = tfidf.term_vectors(texts, ["key"], tokenize(clean_text("text")), index.vocabulary)
-    return vectors.withColumnRenamed("key", "query").withColumn("weights", tfidf.unit_weights(tfidf.QUERY_IDF_POWER))
+    return vectors.withColumnRenamed("key", "query").withColumn("weights", tfidf.raw_weights(tfidf.QUERY_IDF_POWER))
 
 
 def vectorize(questions: DataFrame, index: Index) -> DataFrame:
@@ -127,7 +127,7 @@ def related_questions(index: Index, k: int) -> DataFrame:
     stored = search.build_tables(candidates, index.settings.slice_postings)
 
     askers = firsts.where(F.col("position") == 1).select(F.col("qa_id").alias("query"), "key", "label")
-    weights = tfidf.unit_weights(tfidf.QUERY_IDF_POWER).alias("weights")
+    weights = tfidf.raw_weights(tfidf.QUERY_IDF_POWER).alias("weights")
     found = search.nearest(askers.join(vectors, "key").select("query", "label", "terms", weights), stored, k)
     related = lookup(rows, found.join(askers, "query"), ["key", "label"], "inner")
     return related.select("qa_id", "position", F.col("id").alias("related_qa_id"), "score")

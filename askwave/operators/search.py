@@ -1,4 +1,4 @@
-"""Exact cosine search between two tables of sparse unit vectors.
+"""Exact cosine search between two tables of sparse vectors.
 
 A plain join on terms pairs a query with every stored vector that shares a common word, which is
 most of them. So the search first finds a score to beat, and then reads only what could beat it:
@@ -21,8 +21,9 @@ Nothing is capped: the result equals that of scoring every pair. The pruning fol
 "Query evaluation: strategies and optimizations" (1995), with the length bounds of Anastasiu and Karypis,
 "L2AP: fast cosine similarity search with prefix L-2 norm bounds" (2014).
 
-Both sides have parallel arrays ``terms`` and positive ``weights``. If both also have a ``label``, a query
-never matches a vector with its own label.
+Both sides have parallel arrays ``terms`` and positive ``weights``. Tasks scale the vectors to length 1, so
+pass them unscaled: such weights recur, and take a fraction of the room in a block. If both sides also have
+a ``label``, a query never matches a vector with its own label.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -40,7 +42,7 @@ from pyspark.sql import functions as F
 
 from askwave.functions import sparse
 from askwave.functions.scores import SCORE_DECIMALS, is_confident, rounded_score
-from askwave.plans.blocks import compare_blocks, in_blocks
+from askwave.plans.blocks import TILES_PER_CORE, compare_blocks, extend_blocks, in_blocks
 from askwave.plans.parallel import side_by_side, task_count
 from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured
 from askwave.plans.skew import top_per_key
@@ -56,6 +58,7 @@ PAIRED_TERMS = 4
 SEEDS_PER_KEY = 12
 LEAST_TERMS_PER_TASK = 20_000
 MOST_TERMS_PER_TASK = 1_000_000
+ENTRIES = ("terms", "weights")
 
 # Takes a block of queries and a slice, and yields the rows of both sides and the score for some of their pairs.
 Scorer = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
@@ -76,6 +79,22 @@ class SearchTables:
     seeds: DataFrame
 
 
+@dataclass(frozen=True)
+class _Queries:
+    """Written queries, as ``rows`` and as ``blocks``. ``query`` is a number, and the caller's ``name`` stays behind."""
+
+    rows: DataFrame
+    blocks: DataFrame
+    n_blocks: int
+
+    def blocks_with(self, per_query: DataFrame) -> DataFrame:
+        return materialize(extend_blocks(self.blocks, per_query, "query", self.n_blocks), "query-blocks")
+
+    def named(self, found: DataFrame) -> DataFrame:
+        named = self.rows.select("query", "name").join(found, "query")
+        return named.drop("query").withColumnRenamed("name", "query")
+
+
 def build_tables(vectors: DataFrame, slice_postings: int = SLICE_POSTINGS, keep: Keep = in_scratch) -> SearchTables:
     """Write the tables for vectors with a unique ``id``."""
     vectors, size = materialize_measured(vectors, "vectors", keep, terms=_n_terms())
@@ -85,7 +104,7 @@ def build_tables(vectors: DataFrame, slice_postings: int = SLICE_POSTINGS, keep:
         lengths = postings.groupBy("term").agg(F.ceil(F.count("*") / slice_postings).alias("n_slices"))
         long_lists, most = materialize_measured(lengths.where("n_slices > 1"), "long_lists", keep, n=F.max("n_slices"))
         n_slices = max(most["n"] or 1, math.ceil(size["terms"] / SLICE_TERMS))
-        return keep("slices", in_blocks(_searched(vectors, "id"), "id", n_slices)), long_lists
+        return keep("slices", in_blocks(_searched(vectors, "id"), "id", n_slices, ENTRIES)), long_lists
 
     def seeds() -> DataFrame:
         keys = _seed_keys(vectors, "id", n_alone="size(terms)")
@@ -103,26 +122,24 @@ def nearest(queries: DataFrame, stored: SearchTables, k: int, min_score: float =
     ``queries`` has a unique ``query`` of any type. Ties go to the lowest ``id``. Matches below
     ``min_score`` are left out, which saves most of the work, since weak matches are the costly ones.
     """
-    queries, n_blocks = _written(queries)
-    seeded = _seeded(queries, stored, k, k + 2, n_blocks)
+    asked = _written(queries)
     kth_best = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
-    floored = queries.join(seeded.groupBy("query").agg(kth_best.alias("floor")), "query", "left")
-    floored = floored.withColumn("floor", F.greatest("floor", F.lit(float(min_score))))
-    found = _matches(floored, stored, n_blocks, _score_contenders, k)
-    return _best(found, k).where(is_confident("score", min_score))
+    floored = asked.blocks_with(_seeded(asked, stored, k, k + 2).groupBy("query").agg(kth_best.alias("floor")))
+    found = _matches(floored, stored, partial(_score_contenders, min_score=min_score), k)
+    return asked.named(_best(found, k).where(is_confident("score", min_score)))
 
 
 def likely_nearest(queries: DataFrame, stored: SearchTables) -> DataFrame:
     """``query, id, score``: the best of each query's seeds. Their number does not grow with the corpus."""
-    queries, n_blocks = _written(queries)
-    return _best(_seeded(queries, stored, 1, SEEDS_PER_KEY, n_blocks), 1).drop("position")
+    asked = _written(queries)
+    return asked.named(_best(_seeded(asked, stored, 1, SEEDS_PER_KEY), 1).drop("position"))
 
 
 def cosine_join(queries: DataFrame, stored: SearchTables, min_score: float) -> DataFrame:
     """``query, id, score`` for every pair that shares a term and scores at least ``min_score``."""
-    queries, n_blocks = _written(queries)
-    floored = queries.withColumn("floor", F.lit(float(min_score)))
-    return _matches(floored, stored, n_blocks, _score_contenders).where(is_confident("score", min_score))
+    asked = _written(queries)
+    found = _matches(asked.blocks, stored, partial(_score_contenders, min_score=min_score))
+    return asked.named(found.where(is_confident("score", min_score)))
 
 
 def _n_terms() -> Column:
@@ -130,18 +147,25 @@ def _n_terms() -> Column:
 
 
 def _searched(vectors: DataFrame, key: str) -> DataFrame:
-    return vectors.select(*(name for name in (key, "terms", "weights", "label") if name in vectors.columns))
+    return vectors.select(*(name for name in (key, *ENTRIES, "label") if name in vectors.columns))
 
 
-def _written(queries: DataFrame) -> tuple[DataFrame, int]:
-    """The queries as a table, and how many blocks their work is worth; it is far more than their bytes suggest."""
-    queries, size = materialize_measured(_searched(queries, "query"), "queries", terms=_n_terms())
-    return queries, task_count(queries.sparkSession, size["terms"], LEAST_TERMS_PER_TASK, MOST_TERMS_PER_TASK)
+def _written(queries: DataFrame) -> _Queries:
+    """The queries in as many blocks as their work is worth; it is far more than their bytes suggest."""
+    rows = _searched(queries, "query").withColumnRenamed("query", "name")
+    rows, size = materialize_measured(
+        rows.withColumn("query", F.monotonically_increasing_id()), "queries", terms=_n_terms()
+    )
+    n_blocks = task_count(rows.sparkSession, size["terms"], LEAST_TERMS_PER_TASK, MOST_TERMS_PER_TASK)
+    blocks = materialize(in_blocks(rows.drop("name"), "query", n_blocks, ENTRIES), "query-blocks")
+    return _Queries(rows, blocks, n_blocks)
 
 
 def _seed_keys(vectors: DataFrame, key: str, n_alone: int | str) -> DataFrame:
     """``seed_key, mass`` for pairs of the heaviest terms, for ``n_alone`` terms alone, and for the commonest."""
-    entries = "transform(terms, (term, i) -> struct(weights[i] * weights[i] AS mass, xxhash64(term) AS seed_key))"
+    unit = "(weights[i] / sqrt(squares))"
+    masses = f"transform(terms, (term, i) -> struct({unit} * {unit} AS mass, xxhash64(term) AS seed_key))"
+    entries = f"aggregate(weights, 0D, (squares, weight) -> squares + weight * weight, squares -> {masses})"
     pairs = ", ".join(
         f"struct(get(ranked, {a}).mass + get(ranked, {b}).mass AS mass, "
         f"get(ranked, {a}).seed_key ^ get(ranked, {b}).seed_key AS seed_key)"
@@ -155,14 +179,16 @@ def _seed_keys(vectors: DataFrame, key: str, n_alone: int | str) -> DataFrame:
     )
 
 
-def _seeded(queries: DataFrame, stored: SearchTables, k: int, per_key: int, n_blocks: int) -> DataFrame:
+def _seeded(asked: _Queries, stored: SearchTables, k: int, per_key: int) -> DataFrame:
     leaders = stored.seeds.select("seed_key", F.slice("ids", 1, per_key).alias("ids"))
-    found = _seed_keys(queries, "query", n_alone=k + 3).join(leaders, "seed_key")
+    found = _seed_keys(asked.rows, "query", n_alone=k + 3).join(leaders, "seed_key")
     seeds = found.groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("seeds"))
-    return _matches(queries.join(seeds, "query"), stored, n_blocks, _score_seeds, k)
+    return _matches(asked.blocks_with(seeds), stored, _score_seeds, k, tiles_per_core=1)
 
 
-def _matches(queries: DataFrame, stored: SearchTables, n_blocks: int, score: Scorer, k: int | None = None) -> DataFrame:
+def _matches(
+    blocks: DataFrame, stored: SearchTables, score: Scorer, k: int | None = None, tiles_per_core: int = TILES_PER_CORE
+) -> DataFrame:
     """``query, id, score`` for the pairs that ``score`` gives; with ``k``, a query's best in each slice."""
 
     def compare(block: pa.Table, part: pa.Table) -> Iterator[pa.Table]:
@@ -178,9 +204,8 @@ def _matches(queries: DataFrame, stored: SearchTables, n_blocks: int, score: Sco
                 found = block["query"].take(rows[kept]), part["id"].take(columns[kept]), scores[kept]
                 yield pa.table(list(found), ["query", "id", "score"])
 
-    schema = f"query {dict(queries.dtypes)['query']}, id {dict(stored.vectors.dtypes)['id']}, score double"
-    blocks = materialize(in_blocks(queries, "query", n_blocks), "query-blocks")
-    return compare_blocks(blocks, stored.slices, compare, schema)
+    schema = f"query bigint, id {dict(stored.vectors.dtypes)['id']}, score double"
+    return compare_blocks(blocks, stored.slices, compare, schema, tiles_per_core)
 
 
 def _score_seeds(block: pa.Table, part: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -191,10 +216,13 @@ def _score_seeds(block: pa.Table, part: pa.Table) -> Iterator[tuple[np.ndarray,
     yield rows, columns, sparse.dot_products(*sparse.on_shared_terms(block, part), rows, columns)
 
 
-def _score_contenders(block: pa.Table, part: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The ``Scorer`` for all pairs that reach the query's ``floor``."""
+def _score_contenders(
+    block: pa.Table, part: pa.Table, min_score: float = 0.0
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``Scorer`` for all pairs that reach ``min_score`` and the query's ``floor``, if it has one."""
     asked, stored = sparse.on_shared_terms(block, part)
-    floors = (block["floor"].to_numpy() - SLACK).clip(0)
+    floors = block["floor"].fill_null(0).to_numpy() if "floor" in block.column_names else np.zeros(len(block))
+    floors = (floors.clip(min_score) - SLACK).clip(0)
     for rows, columns in sparse.contenders(asked, stored, floors, UNREAD_SHARE):
         scores = sparse.dot_products(asked, stored, rows, columns)
         reached = scores >= floors[rows]

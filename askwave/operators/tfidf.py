@@ -72,9 +72,14 @@ def term_vectors(docs: DataFrame, ids: Sequence[str], terms: Column, vocabulary:
     )
 
 
+def raw_weights(idf_power: int) -> Column:
+    """The weights ``count × idf ^ idf_power`` of a row of ``term_vectors``."""
+    return F.zip_with("counts", "idfs", lambda count, idf: count * F.pow(idf, idf_power))
+
+
 def unit_weights(idf_power: int) -> Column:
-    """The weights ``count × idf ^ idf_power`` of a row of ``term_vectors``, scaled to length 1."""
-    raw = F.zip_with("counts", "idfs", lambda count, idf: count * F.pow(idf, idf_power))
+    """``raw_weights``, scaled to length 1."""
+    raw = raw_weights(idf_power)
     return F.aggregate(
         raw,
         F.lit(0.0),

@@ -7,11 +7,11 @@ a task each, with as few rows and columns as the cores and a task's memory allow
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import product
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from askwave.sources.tables import scanned_bytes
@@ -20,36 +20,65 @@ from askwave.sources.tables import scanned_bytes
 TILE_BYTES = 96 << 20
 TILES_PER_CORE = 3
 
+BLOCKS_SCHEMA = "number int, block binary"
 
-def in_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
-    """``number, block``: the rows dealt out by ``key``. A block is an Arrow stream, in the order of that key."""
+
+def in_blocks(rows: DataFrame, key: str, n_blocks: int, coded: Sequence[str] = ()) -> DataFrame:
+    """``number, block``: the rows dealt out by ``key``. A block is an Arrow stream, in the order of that key.
+
+    ``coded`` names array columns whose values recur. A block holds each of these values once, in a dictionary.
+    """
 
     def pack(members: pa.Table) -> pa.Table:
-        content, sink = members.drop_columns("number").sort_by(key).combine_chunks(), pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, content.schema, options=options) as stream:
-            stream.write_table(content)
-        return pa.table({"number": members["number"][:1], "block": [sink.getvalue().to_pybytes()]})
+        content = members.drop_columns("number").sort_by(key)
+        for name in coded:
+            lists = content[name].combine_chunks()
+            lists = pa.ListArray.from_arrays(lists.offsets, lists.values.dictionary_encode(), mask=lists.is_null())
+            content = content.set_column(content.column_names.index(name), name, lists)
+        return _packed(members["number"][:1], content)
+
+    return _by_block(_dealt(rows, key, n_blocks), n_blocks).applyInArrow(pack, BLOCKS_SCHEMA)
+
 
-    dealt = rows.withColumn("number", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
-    return dealt.repartitionById(n_blocks, "number").groupBy("number").applyInArrow(pack, "number int, block binary")
+def extend_blocks(blocks: DataFrame, rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    """A left join of a table of ``in_blocks`` to ``rows`` with a unique ``key``. The blocks travel compressed."""
+
+    def extend(packed: pa.Table, members: pa.Table) -> pa.Table:
+        if not len(packed):
+            return packed
+        content = _unpacked(packed["block"][0].as_buffer())
+        added = members.drop_columns([key, "number"]).take(pc.index_in(content[key], members[key].combine_chunks()))
+        for name in added.column_names:
+            content = content.append_column(name, added[name])
+        return _packed(packed["number"], content)
+
+    sides = _by_block(blocks, n_blocks).cogroup(_by_block(_dealt(rows, key, n_blocks), n_blocks))
+    return sides.applyInArrow(extend, BLOCKS_SCHEMA)
 
 
 def compare_blocks(
-    left: DataFrame, right: DataFrame, compare: Callable[[pa.Table, pa.Table], Iterable[pa.Table]], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], Iterable[pa.Table]],
+    schema: str,
+    tiles_per_core: int = TILES_PER_CORE,
 ) -> DataFrame:
-    """The rows that ``compare`` yields for every pair of blocks from two written tables of ``in_blocks``."""
+    """The rows that ``compare`` yields for every pair of blocks from two written tables of ``in_blocks``.
+
+    More tiles even out the work, and fewer make fewer copies of each block.
+    """
 
     def within_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [], []
         for batch in batches:
             for side, block in zip(batch["side"].to_pylist(), batch["block"]):
                 sides[side].append(block.as_buffer())
-        for pair in product(*sides):
-            for found in compare(*(pa.ipc.open_stream(block).read_all() for block in pair)):
-                yield from found.to_batches()
+        for part in map(_unpacked, sides[1]):
+            for block in map(_unpacked, sides[0]):
+                for found in compare(block, part):
+                    yield from found.to_batches()
 
-    height, width = _grid(left, right)
+    height, width = _grid(left, right, tiles_per_core)
     in_row = f"sequence(number % {height} * {width}, number % {height} * {width} + {width - 1})"
     in_column = f"sequence(number % {width}, {height * width - 1}, {width})"
     tiled = left.selectExpr(f"explode({in_row}) AS tile", "0 AS side", "block")
@@ -57,10 +86,29 @@ def compare_blocks(
     return tiled.repartitionById(height * width, "tile").mapInArrow(within_tile, schema)
 
 
-def _grid(left: DataFrame, right: DataFrame) -> list[int]:
+def _dealt(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    return rows.withColumn("number", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
+
+
+def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    return rows.repartitionById(n_blocks, "number").groupBy("number")
+
+
+def _packed(number: pa.ChunkedArray, content: pa.Table) -> pa.Table:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, content.schema, options=options) as stream:
+        stream.write_table(content.combine_chunks())
+    return pa.table({"number": number, "block": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(block: pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()
+
+
+def _grid(left: DataFrame, right: DataFrame, tiles_per_core: int) -> list[int]:
     """Into how many parts each side is cut. While cores would idle, the side with the larger parts gets one more."""
     counts, sizes = (left.count(), right.count()), (scanned_bytes(left), scanned_bytes(right))
     parts = [max(1, min(count, math.ceil(size / TILE_BYTES))) for count, size in zip(counts, sizes)]
-    while math.prod(parts) < min(math.prod(counts), TILES_PER_CORE * left.sparkSession.sparkContext.defaultParallelism):
+    while math.prod(parts) < min(math.prod(counts), tiles_per_core * left.sparkSession.sparkContext.defaultParallelism):
         parts[max((0, 1), key=lambda side: (parts[side] < counts[side], sizes[side] / parts[side]))] += 1
     return parts

@@ -9,7 +9,7 @@ import pytest
 
 from askwave.functions import sparse
 from askwave.operators import matching, search
-from askwave.operators.index import IndexSettings, build_index
+from askwave.operators.index import IndexSettings, build_index, fit_index
 from askwave.queries.common_sql import TYPED_MATCHES
 from askwave.session import side_session
 from askwave.sources.index_store import load_index, save_index
@@ -116,3 +116,21 @@ def test_the_size_of_the_pieces_does_not_change_the_scores(piece, monkeypatch):
     for rows, columns, scores in search._score_contenders(asked.append_column("floor", [[0.3] * 60]), stored):
         found |= zip(zip(asked["query"].take(rows).to_pylist(), stored["id"].take(columns).to_pylist()), scores)
     assert found == pytest.approx(best(all_pairs(asked, stored), floor=0.3))
+
+
+def test_the_length_of_a_vector_does_not_change_its_matches(spark):
+    asked, stored = vectors(5, 40, "query"), vectors(6, 200, "id")
+    queries, candidates = (
+        spark.createDataFrame(side).selectExpr(key, "terms", f"transform(weights, w -> w * (2 + {key} % 7)) AS weights")
+        for side, key in ((asked, "query"), (stored, "id"))
+    )
+    found = keyed(rows_of(search.nearest(queries, search.build_tables(candidates), 2)), "query id", "score")
+    assert found == pytest.approx(best(all_pairs(asked, stored), 2))
+
+
+def test_the_slices_of_an_index_take_a_few_bytes_per_term(spark):
+    draw, n_questions, n_terms = random.Random(0), 3_000, 12
+    questions = [" ".join(f"word{term}" for term in draw.sample(range(500), n_terms)) for _ in range(n_questions)]
+    pairs = spark.createDataFrame(pa.table({"qa_id": range(n_questions), "question": questions}))
+    slices = fit_index(pairs.selectExpr("*", "'' AS answer", "'' AS link")).questions.slices
+    assert 0 < slices.selectExpr("sum(length(block))").first()[0] < 5 * n_questions * n_terms
