@@ -6,12 +6,15 @@ held by a task. Terms are compared as text: there is no hashing and so no collis
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askwave.functions.text import text_key, tokenize
+from askwave.plans.skew import join_by_frequency
 
 # How often idf enters a weight. Stored questions get it twice, which lets their rare words decide;
 # as a result even a word-for-word query usually scores a little below 1.
@@ -60,7 +63,7 @@ def term_vectors(docs: DataFrame, ids: Sequence[str], terms: Column, vocabulary:
     counts = docs.select(*ids, F.explode(terms).alias("term")).groupBy(*ids, "term").agg(F.count("*").alias("tf"))
     entries = F.sort_array(F.collect_list(F.struct("df", "term", "tf", "idf")))
     return (
-        counts.join(vocabulary, "term")
+        join_by_frequency(counts, vocabulary, "term", "df")
         .groupBy(*ids)
         .agg(entries.alias("entries"))
         .select(
@@ -107,12 +110,28 @@ def paired_similarity(
 
     A pair without any known term gives no row, and one with an empty side gives 0.
     """
-    sides = pairs.select(*ids, F.posexplode(F.array(left_terms, right_terms)).alias("is_right", "terms"))
-    counts = (
-        sides.select(*ids, "is_right", F.explode("terms").alias("term"))
-        .groupBy(*ids, "term")
-        .agg(F.sum(1 - F.col("is_right")).alias("left"), F.sum("is_right").alias("right"))
+    sides = pairs.groupBy(*ids).agg(
+        F.flatten(F.collect_list(left_terms)).alias("left"), F.flatten(F.collect_list(right_terms)).alias("right")
     )
+    counts = sides.mapInArrow(_count_sides, f"{pairs.select(*ids).schema.toDDL()}, term string, left int, right int")
     left, right = F.col("left") * F.col("idf"), F.col("right") * F.col("idf")
     cosine = F.try_divide(F.sum(left * right), F.sqrt(F.sum(left * left) * F.sum(right * right)))
-    return counts.join(vocabulary, "term").groupBy(*ids).agg(F.zeroifnull(cosine).alias("similarity"))
+    known = join_by_frequency(counts, vocabulary, "term", "df")
+    return known.groupBy(*ids).agg(F.zeroifnull(cosine).alias("similarity"))
+
+
+def _count_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row once per ``term`` of its lists ``left`` and ``right``, with how often it is in either.
+
+    Grouping the exploded lists would do the same, but hold and shuffle a row per word.
+    """
+    for batch in batches:
+        sides = batch["left"], batch["right"]
+        terms = pa.concat_arrays([side.flatten().cast(pa.string()) for side in sides]).dictionary_encode()
+        rows = [np.repeat(np.arange(len(batch)), side.value_lengths().fill_null(0).to_numpy()) for side in sides]
+        entries, places = np.unique(np.concatenate(rows) << 32 | terms.indices.to_numpy(), return_inverse=True)
+        counted = batch.drop_columns(["left", "right"]).take(entries >> 32)
+        counted = counted.append_column("term", terms.dictionary.take(entries & 0xFFFFFFFF))
+        for name, own in zip(("left", "right"), np.split(places, [len(rows[0])])):
+            counted = counted.append_column(name, pa.array(np.bincount(own, minlength=len(entries)), pa.int32()))
+        yield counted

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askwave.plans.scratch import materialize
+from askwave.sources.tables import fits_broadcast
+
+COMMON_KEYS = 30_000
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -20,6 +23,18 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(materialize(summary, "lookup"), on, how)
 
 
+def join_by_frequency(rows: DataFrame, table: DataFrame, on: str, frequency: str) -> DataFrame:
+    """An inner join to a written table with one row per key, where most ``rows`` have a common key, as words do.
+
+    Once the table is too large to broadcast, only its ``COMMON_KEYS`` keys of the highest ``frequency`` are.
+    Their rows stay where they are, and just the others are shuffled.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, on)
+    common = F.broadcast(table.orderBy(F.desc(frequency), on).limit(COMMON_KEYS))
+    return rows.join(common, on).union(rows.join(common, on, "left_anti").join(table, on))
+
+
 def latest_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row with the greatest ``order`` for each key, nulls lowest. Reduced before the shuffle."""
     others = [name for name in rows.columns if name not in by]

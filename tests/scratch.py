@@ -1,8 +1,9 @@
-"""What a piece of work leaves in its scratch folder."""
+"""What a piece of work leaves on disk."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -18,3 +19,17 @@ def with_rows_left(spark: SparkSession, compute: Callable[[], DataFrame]) -> tup
     with scratch_scope(spark):
         rows, folder = rows_of(compute()), Path(urlparse(scratch_path(spark, "any")).path).parent
         return rows, sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle file that a local session holds."""
+    sizes, disk = {}, spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    for file in (file for folder in disk.localDirsString() for file in Path(folder).rglob("shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
+
+
+def shuffled_since(spark: SparkSession, earlier: dict[Path, int]) -> int:
+    """The bytes of the shuffle files that are not among the ``earlier`` ones."""
+    return sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
