@@ -1,8 +1,9 @@
 """Themes among questions, by spherical k-means on their TF-IDF vectors (Dhillon and Modha, 2001).
 
 The centres are as long as the vocabulary, so they are a table with a row per term and a column per
-cluster, and never leave the cluster. Equal questions are one weighted point. The most asked ones
-are the first centres, which takes about half the passes of a random start and makes runs repeatable.
+cluster, of which only the common terms are broadcast. Equal questions are one weighted point. The most asked
+ones are the first centres, which takes about half the passes of a random start and makes runs repeatable.
+Each pass frees its shuffles and the tables of the pass before, so the disk needed does not grow with the passes.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from askwave.functions.scores import SCORE_DECIMALS
 from askwave.functions.text import clean_text, text_key, tokenize
 from askwave.operators import tfidf
-from askwave.plans.scratch import materialize, materialize_measured
-from askwave.plans.skew import top_per_key
+from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured, scratch_path
+from askwave.plans.skew import join_by_frequency, top_per_key
+from askwave.session import tidy_session
+from askwave.sources.versions import new_version
 
 N_CLUSTERS = 20
 # Clustering ends when at most this share of the questions is nearer to another centre by the margin.
@@ -48,17 +51,22 @@ def find_themes(questions: DataFrame, n_clusters: int = N_CLUSTERS) -> Themes:
     seeds = [row.key for row in points.select("key", "copies").orderBy(F.desc("copies"), "key").take(n_clusters)]
     seeded = points.withColumn("cluster", F.array_position(F.lit(seeds).cast("array<binary>"), F.col("key")) - 1)
     points, _ = _compare(points, _centres(seeded.where(F.col("cluster") >= 0), n_clusters))
+    path, earlier = scratch_path(points.sparkSession, "passes"), None
     # Each further pass raises the mean similarity by MARGIN times the unsettled share, so the loop ends.
     while True:
-        points = points.withColumn("cluster", F.col("nearest"))
-        centres = _centres(points, n_clusters)
-        points, n_unsettled = _compare(points, centres)
+        with new_version(points.sparkSession, path) as version:
+            points = points.withColumn("cluster", F.col("nearest"))
+            centres = _centres(points, n_clusters, version.write)
+            points, n_unsettled = _compare(points, centres, version.write)
+        if earlier:
+            earlier.remove()
+        earlier = version.created
         if n_unsettled <= UNSETTLED_SHARE * seen["n"]:
             break
 
     placed = cleaned.withColumn("key", text_key("cleaned")).join(points, "key")
     members = placed.select("query_id", "cluster", "similarity")
-    weights = centres.select("term", F.posexplode(F.array(*centres.columns[1:])).alias("cluster", "weight"))
+    weights = centres.select("term", F.posexplode(F.array(*centres.columns[2:])).alias("cluster", "weight"))
     return Themes(members, weights.where(F.col("weight") > 0))
 
 
@@ -69,32 +77,33 @@ def _points(cleaned: DataFrame, n_questions: int, n_clusters: int) -> DataFrame:
     vectors = tfidf.term_vectors(texts, ["key", "copies"], tokenize("text"), vocabulary)
     entries = F.arrays_zip(F.col("terms").alias("term"), tfidf.unit_weights(tfidf.QUERY_IDF_POWER).alias("weight"))
     cluster = F.pmod(F.hash("terms"), F.lit(n_clusters))
-    return materialize(vectors.select("key", "copies", entries.alias("entries"), cluster.alias("cluster")), "points")
+    points = vectors.select("key", "copies", entries.alias("entries"), cluster.alias("cluster"))
+    return materialize(points, "points", tidy_session(cleaned.sparkSession))
 
 
-def _centres(points: DataFrame, n_clusters: int) -> DataFrame:
-    """``term`` and a column per cluster: the sum of its points, scaled to length 1."""
+def _centres(points: DataFrame, n_clusters: int, keep: Keep = in_scratch) -> DataFrame:
+    """``term, n_points`` and a column per cluster: the sum of its points, scaled to length 1."""
     names = [f"centre{cluster}" for cluster in range(n_clusters)]
     totals = (
         F.expr(f"sum(if(cluster = {cluster}, copies * weight, 0)) AS {name}") for cluster, name in enumerate(names)
     )
-    sums = points.select("cluster", "copies", F.inline("entries")).groupBy("term").agg(*totals)
+    entries = points.select("cluster", "copies", F.inline("entries"))
+    sums = entries.groupBy("term").agg(F.count("*").alias("n_points"), *totals)
     norms = {name: F.expr(f"sqrt(sum({name} * {name}))") for name in names}
-    sums, lengths = materialize_measured(sums, "centres", **norms)
+    sums, lengths = materialize_measured(sums, "centres", keep, **norms)
     # As an array the lengths are data, not code, so every pass reuses the same compiled plan.
     divisors = F.lit([lengths[name] or 1.0 for name in names])
     unit = F.zip_with(F.array(*names), divisors, lambda total, length: total / length)
-    scaled = sums.select("term", unit.alias("unit"))
-    return scaled.selectExpr("term", *(f"unit[{cluster}] AS {name}" for cluster, name in enumerate(names)))
+    scaled = sums.select("term", "n_points", unit.alias("unit"))
+    return scaled.selectExpr("term", "n_points", *(f"unit[{cluster}] AS {name}" for cluster, name in enumerate(names)))
 
 
-def _compare(points: DataFrame, centres: DataFrame) -> tuple[DataFrame, int]:
+def _compare(points: DataFrame, centres: DataFrame, keep: Keep = in_scratch) -> tuple[DataFrame, int]:
     """Add each point's ``similarity`` to its own centre and its ``nearest`` one; count the unsettled."""
     dots = (
-        points.select("key", F.inline("entries"))
-        .join(centres, "term")
+        join_by_frequency(points.select("key", F.inline("entries")), centres, "term", "n_points")
         .groupBy("key")
-        .agg(F.array(*(F.expr(f"sum(weight * {name})") for name in centres.columns[1:])).alias("dots"))
+        .agg(F.array(*(F.expr(f"sum(weight * {name})") for name in centres.columns[2:])).alias("dots"))
     )
     rounded = F.transform("dots", lambda dot: F.rint(dot * 10**SCORE_DECIMALS))
     similarity = F.get("dots", F.col("cluster"))
@@ -108,5 +117,5 @@ def _compare(points: DataFrame, centres: DataFrame) -> tuple[DataFrame, int]:
         F.coalesce((F.array_position(rounded, F.array_max(rounded)) - 1).cast("int"), "cluster").alias("nearest"),
     )
     unsettled = F.sum(F.when(F.col("shortfall") > MARGIN, F.col("copies")))
-    compared, seen = materialize_measured(compared, "points", unsettled=unsettled)
+    compared, seen = materialize_measured(compared, "points", keep, unsettled=unsettled)
     return compared, seen["unsettled"] or 0
