@@ -4,8 +4,8 @@ The links are partitioned by source once and cached. A step ends in an aggregate
 leaves its result partitioned for the next step's join, so each step costs one shuffle, of rows
 already summed within their map task; a page with a huge number of in-links is no hot spot.
 
-Several steps are planned as one job and their outcome is written. That table cuts the lineage, and
-the cache is rebuilt from the stored graph if an executor is lost.
+Several steps are planned as one job and their outcome is written. That table cuts the lineage, so the
+job's shuffle files are freed when it ends. The cache is rebuilt from the stored graph if an executor is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askwave.plans.parallel import task_count
-from askwave.session import side_session
+from askwave.session import TIDY_SETTINGS, side_session
 from askwave.sources.versions import Version
 
 LEAST_LINKS_PER_TASK = 25_000
@@ -74,7 +74,7 @@ def link_loop(graph: Version, with_stays: bool = False) -> Iterator[LinkLoop]:
     """
     n_links = graph.facts["n_links"]
     n_tasks = task_count(graph.spark, n_links, LEAST_LINKS_PER_TASK, MOST_LINKS_PER_TASK)
-    spark = side_session(graph.spark, LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(n_tasks)})
+    spark = side_session(graph.spark, LOOP_SETTINGS | TIDY_SETTINGS | {"spark.sql.shuffle.partitions": str(n_tasks)})
     graph = graph.in_session(spark)
     links, hubs, keys = graph.read("links").select("src", "dst", "share"), None, ["src"]
     if with_stays:

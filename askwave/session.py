@@ -26,6 +26,7 @@ SETTINGS = {
     # Adaptive execution describes the whole plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
 }
+TIDY_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -56,4 +57,4 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def tidy_session(spark: SparkSession) -> SparkSession:
     """A side session that frees the files of a shuffle when its job ends, not at some later garbage collection."""
-    return side_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return side_session(spark, TIDY_SETTINGS)
