@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import suppress
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -33,3 +34,14 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
 def shuffled_since(spark: SparkSession, earlier: dict[Path, int]) -> int:
     """The bytes of the shuffle files that are not among the ``earlier`` ones."""
     return sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
+
+
+@contextmanager
+def no_shuffle_left(spark: SparkSession) -> Iterator[None]:
+    """Fail unless the shuffles of the block are freed, which Spark does a moment after their jobs end."""
+    earlier = shuffle_files(spark)
+    yield
+    deadline = time.monotonic() + 5
+    while shuffled_since(spark, earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffled_since(spark, earlier) == 0
