@@ -14,6 +14,7 @@ from askwave.operators.recordings import assemble_recordings, measure_recordings
 from askwave.operators.transcripts import lines_before_exit
 from askwave.plans.parallel import side_by_side
 from askwave.plans.scratch import clears_scratch
+from askwave.session import tidy_session
 from askwave.sources.index_store import load_index
 from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import AUDIO_PACKETS, FALLBACK_REPLIES, TRANSCRIPTS, TYPED_QUESTIONS
@@ -33,10 +34,10 @@ def answer_typed_questions(spark: SparkSession, typed_path: str, index_path: str
 @clears_scratch
 def answer_transcripts(spark: SparkSession, transcripts_path: str, index_path: str, output: str) -> DataFrame:
     """Answer transcripts from the stored answers alone; recognizer failures become errors."""
-    transcripts = TRANSCRIPTS.read(spark, transcripts_path)
+    transcripts = TRANSCRIPTS.read(tidy_session(spark), transcripts_path)
     answers = responses.stored_answers(transcripts, load_index(spark, index_path))
     answered = responses.with_failures(answers, transcripts)
-    return publish(answered.select("query_id", "status", "message", *ANSWER_FIELDS), output, "responses")
+    return publish(answered.select("query_id", "status", "message", *ANSWER_FIELDS), output, "responses", spark)
 
 
 @clears_scratch

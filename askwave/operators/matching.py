@@ -179,7 +179,7 @@ def prefer_ranked_pages(questions: DataFrame, index: Index, ranks: DataFrame) ->
 
 
 def _with_matches(questions: DataFrame, text: Column | str, found: DataFrame) -> DataFrame:
-    matched = _join_by_text(questions, text, found.select("query", F.col("id").alias("qa_id"), "score"), "left")
+    matched = _join_written(questions, text, found.select("query", F.col("id").alias("qa_id"), "score"), "left")
     return matched.withColumn("score", F.zeroifnull("score"))
 
 
@@ -190,4 +190,9 @@ def _expand_copies(found: DataFrame, copies: DataFrame, index: Index) -> DataFra
 
 
 def _join_by_text(questions: DataFrame, text: Column | str, per_text: DataFrame, how: str) -> DataFrame:
-    return lookup(questions.withColumn("query", text_key(text)), per_text, "query", how).drop("query")
+    return _join_written(questions, text, materialize(per_text, "lookup"), how)
+
+
+def _join_written(questions: DataFrame, text: Column | str, per_text: DataFrame, how: str) -> DataFrame:
+    """As in ``lookup``, a popular text is split over many tasks because ``per_text`` is a written table."""
+    return questions.withColumn("query", text_key(text)).join(per_text, "query", how).drop("query")

@@ -44,7 +44,7 @@ from askwave.functions import sparse
 from askwave.functions.scores import SCORE_DECIMALS, is_confident, rounded_score
 from askwave.plans.blocks import TILES_PER_CORE, compare_blocks, extend_blocks, in_blocks
 from askwave.plans.parallel import side_by_side, task_count
-from askwave.plans.scratch import Keep, in_scratch, materialize, materialize_measured
+from askwave.plans.scratch import Keep, in_scratch, in_tidy, materialize, materialize_measured, materialize_result
 from askwave.plans.skew import top_per_key
 
 # Floors are lowered by this much, so that neither float error nor rounding can lose a tie.
@@ -122,24 +122,35 @@ def nearest(queries: DataFrame, stored: SearchTables, k: int, min_score: float =
     ``queries`` has a unique ``query`` of any type. Ties go to the lowest ``id``. Matches below
     ``min_score`` are left out, which saves most of the work, since weak matches are the costly ones.
     """
-    asked = _written(queries)
-    kth_best = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
-    floored = asked.blocks_with(_seeded(asked, stored, k, k + 2).groupBy("query").agg(kth_best.alias("floor")))
-    found = _matches(floored, stored, partial(_score_contenders, min_score=min_score), k)
-    return asked.named(_best(found, k).where(is_confident("score", min_score)))
+
+    def find(asked: _Queries) -> DataFrame:
+        kth_best = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
+        floored = asked.blocks_with(_seeded(asked, stored, k, k + 2).groupBy("query").agg(kth_best.alias("floor")))
+        found = _matches(floored, stored, partial(_score_contenders, min_score=min_score), k)
+        return _best(found, k).where(is_confident("score", min_score))
+
+    return _search(queries, find)
 
 
 def likely_nearest(queries: DataFrame, stored: SearchTables) -> DataFrame:
     """``query, id, score``: the best of each query's seeds. Their number does not grow with the corpus."""
-    asked = _written(queries)
-    return asked.named(_best(_seeded(asked, stored, 1, SEEDS_PER_KEY), 1).drop("position"))
+    return _search(queries, lambda asked: _best(_seeded(asked, stored, 1, SEEDS_PER_KEY), 1).drop("position"))
 
 
 def cosine_join(queries: DataFrame, stored: SearchTables, min_score: float) -> DataFrame:
     """``query, id, score`` for every pair that shares a term and scores at least ``min_score``."""
-    asked = _written(queries)
-    found = _matches(asked.blocks, stored, partial(_score_contenders, min_score=min_score))
-    return asked.named(found.where(is_confident("score", min_score)))
+    score = partial(_score_contenders, min_score=min_score)
+    return _search(queries, lambda asked: _matches(asked.blocks, stored, score).where(is_confident("score", min_score)))
+
+
+def _search(queries: DataFrame, find: Callable[[_Queries], DataFrame]) -> DataFrame:
+    """Write what ``find`` gives for the queries, under their names, and remove their blocks."""
+
+    def named() -> DataFrame:
+        asked = _written(queries)
+        return asked.named(find(asked))
+
+    return materialize_result(queries.sparkSession, "matches", named)
 
 
 def _n_terms() -> Column:
@@ -154,7 +165,7 @@ def _written(queries: DataFrame) -> _Queries:
     """The queries in as many blocks as their work is worth; it is far more than their bytes suggest."""
     rows = _searched(queries, "query").withColumnRenamed("query", "name")
     rows, size = materialize_measured(
-        rows.withColumn("query", F.monotonically_increasing_id()), "queries", terms=_n_terms()
+        rows.withColumn("query", F.monotonically_increasing_id()), "queries", in_tidy, terms=_n_terms()
     )
     n_blocks = task_count(rows.sparkSession, size["terms"], LEAST_TERMS_PER_TASK, MOST_TERMS_PER_TASK)
     blocks = materialize(in_blocks(rows.drop("name"), "query", n_blocks, ENTRIES), "query-blocks")

@@ -107,7 +107,9 @@ def _unpacked(block: pa.Buffer) -> pa.Table:
 
 def _grid(left: DataFrame, right: DataFrame, tiles_per_core: int) -> list[int]:
     """Into how many parts each side is cut. While cores would idle, the side with the larger parts gets one more."""
-    counts, sizes = (left.count(), right.count()), (scanned_bytes(left), scanned_bytes(right))
+    sides = left.selectExpr("true AS is_left").union(right.selectExpr("false"))
+    counts = sides.selectExpr("count_if(is_left)", "count_if(NOT is_left)").first()
+    sizes = scanned_bytes(left), scanned_bytes(right)
     parts = [max(1, min(count, math.ceil(size / TILE_BYTES))) for count, size in zip(counts, sizes)]
     while math.prod(parts) < min(math.prod(counts), tiles_per_core * left.sparkSession.sparkContext.defaultParallelism):
         parts[max((0, 1), key=lambda side: (parts[side] < counts[side], sizes[side] / parts[side]))] += 1

@@ -79,6 +79,11 @@ def in_scratch(name: str, rows: DataFrame) -> DataFrame:
     return materialize(rows, name)
 
 
+def in_tidy(name: str, rows: DataFrame) -> DataFrame:
+    """Like ``in_scratch``, and the jobs that start from the table free their shuffles as they end."""
+    return materialize(rows, name, tidy_session(rows.sparkSession))
+
+
 def materialize_measured(
     rows: DataFrame, label: str, keep: Keep = in_scratch, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

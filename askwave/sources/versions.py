@@ -97,9 +97,9 @@ def new_version(spark: SparkSession, path: str) -> Iterator[Version]:
     draft.rename(StoragePath(spark, version.path(MANIFEST)))
 
 
-def publish(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Replace the result under ``path`` with one table, and return that table as stored."""
-    with new_version(rows.sparkSession, path) as version:
+def publish(rows: DataFrame, path: str, name: str, reader: SparkSession | None = None) -> DataFrame:
+    """Replace the result under ``path`` with one table, and return that table as stored, in ``reader`` if given."""
+    with new_version(reader or rows.sparkSession, path) as version:
         return version.write(name, rows)
 
 

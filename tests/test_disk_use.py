@@ -2,8 +2,8 @@
 
 import pytest
 
-from askwave.queries import evaluation
-from tests.compare import keyed
+from askwave.queries import evaluation, inputs, serving
+from tests.compare import keyed, rows_of
 from tests.scratch import no_shuffle_left, with_rows_left
 from tests.tables import CORPUS, HELD_OUT, at, spoken, typed, write_tables
 
@@ -25,6 +25,25 @@ def tables(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def index_path(spark, tables) -> str:
+    return inputs.saved_index(spark, tables)
+
+
+@pytest.fixture
+def served(spark, tables, index_path, monkeypatch):
+    """Gives the rows of a query on an index that is saved already. The query must leave no shuffle."""
+
+    def run_on(query) -> list[dict]:
+        monkeypatch.setattr(f"{query.__module__}.saved_index", lambda *_: index_path)
+        with no_shuffle_left(spark):
+            result = query(spark, tables)
+        assert result.sparkSession is spark
+        return rows_of(result)
+
+    return run_on
+
+
 def sole_result(spark, query, tables) -> list[dict]:
     """The rows of a query, which must be all that it leaves on disk."""
     with no_shuffle_left(spark):
@@ -36,3 +55,8 @@ def sole_result(spark, query, tables) -> list[dict]:
 def test_a_replay_keeps_neither_index(spark, tables):
     changes = sole_result(spark, evaluation.answer_changes_after_edits, tables)
     assert keyed(changes, "query_id", "change") == {0: "different"}
+
+
+def test_answering_transcripts_frees_its_shuffles(served):
+    responses = served(serving.answer_transcripts)
+    assert keyed(responses, "query_id", "link") == {0: "L3", 1: "L2", 2: "L3", 3: "L3", 4: None}

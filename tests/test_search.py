@@ -134,3 +134,9 @@ def test_the_slices_of_an_index_take_a_few_bytes_per_term(spark):
     pairs = spark.createDataFrame(pa.table({"qa_id": range(n_questions), "question": questions}))
     slices = fit_index(pairs.selectExpr("*", "'' AS answer", "'' AS link")).questions.slices
     assert 0 < slices.selectExpr("sum(length(block))").first()[0] < 5 * n_questions * n_terms
+
+
+def test_a_search_leaves_only_its_matches(spark, worlds):
+    asked, stored, exact = worlds
+    found, n_left = with_rows_left(spark, lambda: search.nearest(asked, stored, 1))
+    assert n_left == len(found) == len(best(exact, 1))
