@@ -136,7 +136,8 @@ def report_days(
     spark: SparkSession, transcripts_path: str, replies_path: str, index_path: str, table_path: str
 ) -> DataFrame:
     """Count how each day's requests ended. The days in the input are replaced; other days stay."""
-    transcripts, replies = TRANSCRIPTS.read(spark, transcripts_path), FALLBACK_REPLIES.read(spark, replies_path)
+    tidy = tidy_session(spark)
+    transcripts, replies = TRANSCRIPTS.read(tidy, transcripts_path), FALLBACK_REPLIES.read(tidy, replies_path)
     table = KeyedTable(spark, table_path, key=["day"])
     table.merge(reports.daily_outcomes(transcripts, replies, load_index(spark, index_path)))
     return table.read()

@@ -14,6 +14,7 @@ from askwave.operators.tfidf import STORED_IDF_POWER, fit_vocabulary
 from askwave.plans.parallel import side_by_side
 from askwave.plans.scratch import clears_scratch, materialize
 from askwave.plans.skew import with_preceding
+from askwave.session import tidy_session
 from askwave.sources import qa_csv
 from askwave.sources.index_store import add_index, load_index
 from askwave.sources.keyed_table import KeyedTable
@@ -96,9 +97,9 @@ def index_corpus(
     idf_power: int = STORED_IDF_POWER,
 ) -> None:
     """Build the index of a corpus table and save it."""
-    settings = IndexSettings(test_share, seed, idf_power)
-    with new_version(spark, index_path) as version:
-        add_index(version, build_index(spread(QA_PAIRS.read(spark, pairs_path)), settings, version.write))
+    settings, tidy = IndexSettings(test_share, seed, idf_power), tidy_session(spark)
+    with new_version(tidy, index_path) as version:
+        add_index(version, build_index(spread(QA_PAIRS.read(tidy, pairs_path)), settings, version.write))
 
 
 @clears_scratch

@@ -2,7 +2,7 @@
 
 import pytest
 
-from askwave.queries import evaluation, inputs, serving
+from askwave.queries import evaluation, inputs, reports, serving
 from tests.compare import keyed, rows_of
 from tests.scratch import no_shuffle_left, with_rows_left
 from tests.tables import CORPUS, HELD_OUT, at, spoken, typed, write_tables
@@ -60,3 +60,9 @@ def test_a_replay_keeps_neither_index(spark, tables):
 def test_answering_transcripts_frees_its_shuffles(served):
     responses = served(serving.answer_transcripts)
     assert keyed(responses, "query_id", "link") == {0: "L3", 1: "L2", 2: "L3", 3: "L3", 4: None}
+
+
+def test_saving_an_index_and_reporting_on_it_free_their_shuffles(spark, tables):
+    with no_shuffle_left(spark):
+        (day,) = rows_of(reports.daily_service_report(spark, tables))
+    assert [day[name] for name in ("n_unusable", "n_corpus", "n_replied", "n_pending")] == [1, 2, 1, 1]
