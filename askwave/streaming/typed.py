@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from askwave.functions.messages import ANSWER_FIELDS
 from askwave.operators import matching, transcripts
 from askwave.plans.scratch import materialize
+from askwave.session import tidy_session
 from askwave.sources.index_store import load_index
 from askwave.sources.keyed_table import KeyedTable
 from askwave.sources.tables import TYPED_QUESTIONS
@@ -27,7 +28,7 @@ def answer_typed_stream(
     exits = KeyedTable(spark, f"{output}/exits", key=["session_id"])
 
     def answer(batch: DataFrame, _: int) -> None:
-        lines = materialize(transcripts.drop_blank_lines(batch), "lines", spark)
+        lines = materialize(transcripts.drop_blank_lines(batch), "lines", tidy_session(spark))
         said = ends = transcripts.first_exits(lines)
         if exits.exists():
             ends = said.union(exits.read_matching(lines.select("session_id")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from askwave.queries import evaluation, inputs, reports, serving
+from askwave.queries import evaluation, inputs, reports, serving, streams
 from tests.compare import keyed, rows_of
 from tests.scratch import no_shuffle_left, with_rows_left
 from tests.tables import CORPUS, HELD_OUT, at, spoken, typed, write_tables
@@ -66,3 +66,7 @@ def test_saving_an_index_and_reporting_on_it_free_their_shuffles(spark, tables):
     with no_shuffle_left(spark):
         (day,) = rows_of(reports.daily_service_report(spark, tables))
     assert [day[name] for name in ("n_unusable", "n_corpus", "n_replied", "n_pending")] == [1, 2, 1, 1]
+
+
+def test_a_batch_of_typed_lines_frees_its_shuffles(served):
+    assert keyed(served(streams.stream_typed_questions), "query_id", "qa_id") == {0: 3, 1: 2, 2: 3, 3: 3}
