@@ -84,9 +84,9 @@ def request_fallbacks(
     spark: SparkSession, transcripts_path: str, index_path: str, output: str, threshold: float = CONFIDENT_SCORE
 ) -> DataFrame:
     """Write the prompt for the outside service of every transcript without a confident match."""
-    transcripts = TRANSCRIPTS.read(spark, transcripts_path)
+    transcripts = TRANSCRIPTS.read(tidy_session(spark), transcripts_path)
     weak = fallback.weak_transcripts(transcripts, load_index(spark, index_path), threshold)
-    return publish(fallback.fallback_requests(weak), output, "requests")
+    return publish(fallback.fallback_requests(weak), output, "requests", spark)
 
 
 @clears_scratch

@@ -70,3 +70,7 @@ def test_saving_an_index_and_reporting_on_it_free_their_shuffles(spark, tables):
 
 def test_a_batch_of_typed_lines_frees_its_shuffles(served):
     assert keyed(served(streams.stream_typed_questions), "query_id", "qa_id") == {0: 3, 1: 2, 2: 3, 3: 3}
+
+
+def test_preparing_prompts_frees_its_shuffles(served):
+    assert keyed(served(serving.fallback_requests), "query_id").keys() == {2, 3}
