@@ -14,6 +14,7 @@ from askwave.functions.scores import CONFIDENT_SCORE
 from askwave.operators import fallback, matching, responses, voice
 from askwave.operators.service_calls import Service
 from askwave.plans.scratch import clears_scratch, materialize
+from askwave.session import tidy_session
 from askwave.sources.files import read_files
 from askwave.sources.index_store import load_index
 from askwave.sources.tables import FALLBACK_REPLIES, TRANSCRIPTS
@@ -43,13 +44,13 @@ def generate_fallback_replies(
     A rerun retries the calls that failed. The new ``reply_id``s are the negated ``query_id``s less one,
     so they are stable and clear of the service's own.
     """
-    transcripts = TRANSCRIPTS.read(spark, transcripts_path)
-    weak = fallback.unmatched_transcripts(transcripts, load_index(spark, index_path), threshold)
     answered = FALLBACK_REPLIES.read(spark, replies_path).dropna(subset=["reply"]).select("query_id").distinct()
-    waiting = weak.select("query_id", "text").join(answered, "query_id", "left_anti")
+    transcripts = TRANSCRIPTS.read(tidy_session(spark), transcripts_path).join(answered, "query_id", "left_anti")
+    weak = fallback.unmatched_transcripts(transcripts, load_index(spark, index_path), threshold)
+    waiting = weak.select("query_id", "text")
     replies = voice.ask_model(waiting, fallback_prompt("text"), language_model, f"{output}/calls", retry=True)
     stored = replies.selectExpr("~query_id AS reply_id", "query_id", "reply_ts AS ts", "reply", "error")
-    return publish(stored, output, "replies")
+    return publish(stored, output, "replies", spark)
 
 
 @clears_scratch

@@ -20,6 +20,7 @@ def tables(tmp_path_factory) -> str:
         typed_questions=typed(*QUESTIONS),
         transcripts=spoken(*QUESTIONS, None),
         fallback_replies=[(1, 2, at(2.5), "hỏi bác sĩ", None)],
+        model_results=[],
         page_links=[("L1", "L3")],
         source_pages=[("L1",)],
     )
@@ -74,3 +75,7 @@ def test_a_batch_of_typed_lines_frees_its_shuffles(served):
 
 def test_preparing_prompts_frees_its_shuffles(served):
     assert keyed(served(serving.fallback_requests), "query_id").keys() == {2, 3}
+
+
+def test_asking_for_the_missing_replies_frees_its_shuffles(served):
+    assert keyed(served(serving.generate_fallback_replies), "query_id", "error") == {3: "not recorded"}
