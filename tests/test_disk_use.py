@@ -79,3 +79,8 @@ def test_preparing_prompts_frees_its_shuffles(served):
 
 def test_asking_for_the_missing_replies_frees_its_shuffles(served):
     assert keyed(served(serving.generate_fallback_replies), "query_id", "error") == {3: "not recorded"}
+
+
+def test_rendering_responses_frees_its_shuffles(served):
+    statuses = keyed(served(serving.response_json), "query_id", "status")
+    assert statuses == dict.fromkeys(range(4), "success") | {4: "error"}
