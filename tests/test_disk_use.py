@@ -2,7 +2,7 @@
 
 import pytest
 
-from askwave.queries import evaluation, inputs, reports, serving, streams
+from askwave.queries import evaluation, inputs, matching, reports, serving, streams
 from tests.compare import keyed, rows_of
 from tests.scratch import no_shuffle_left, with_rows_left
 from tests.tables import CORPUS, HELD_OUT, at, spoken, typed, write_tables
@@ -84,3 +84,8 @@ def test_asking_for_the_missing_replies_frees_its_shuffles(served):
 def test_rendering_responses_frees_its_shuffles(served):
     statuses = keyed(served(serving.response_json), "query_id", "status")
     assert statuses == dict.fromkeys(range(4), "success") | {4: "error"}
+
+
+def test_comparing_weightings_keeps_the_tables_of_neither(spark, tables):
+    compared = sole_result(spark, matching.compare_weightings, tables)
+    assert keyed(compared, "query_id", "route_changed") == {0: False, 1: False, 2: True, 3: True}
