@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,11 +109,10 @@ def paired_similarity(
 ) -> DataFrame:
     """``ids, similarity``: the cosine of each row's two term lists, both weighted count × idf.
 
-    A pair without any known term gives no row, and one with an empty side gives 0.
+    A pair without any known term gives no row, and one with an empty side gives 0. The terms are those
+    of ``tokenize``, and so hold no space.
     """
-    sides = pairs.groupBy(*ids).agg(
-        F.flatten(F.collect_list(left_terms)).alias("left"), F.flatten(F.collect_list(right_terms)).alias("right")
-    )
+    sides = pairs.groupBy(*ids).agg(_spaced(left_terms).alias("left"), _spaced(right_terms).alias("right"))
     counts = sides.mapInArrow(_count_sides, f"{pairs.select(*ids).schema.toDDL()}, term string, left int, right int")
     left, right = F.col("left") * F.col("idf"), F.col("right") * F.col("idf")
     cosine = F.try_divide(F.sum(left * right), F.sqrt(F.sum(left * left) * F.sum(right * right)))
@@ -120,13 +120,18 @@ def paired_similarity(
     return known.groupBy(*ids).agg(F.zeroifnull(cosine).alias("similarity"))
 
 
+def _spaced(terms: Column) -> Column:
+    """The terms of a group as one text, which takes far less room in a shuffle than an array of them."""
+    return F.concat_ws(" ", F.collect_list(F.concat_ws(" ", terms)))
+
+
 def _count_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row once per ``term`` of its lists ``left`` and ``right``, with how often it is in either.
+    """Each row once per ``term`` of its spaced lists ``left`` and ``right``, with how often it is in either.
 
     Grouping the exploded lists would do the same, but hold and shuffle a row per word.
     """
     for batch in batches:
-        sides = batch["left"], batch["right"]
+        sides = [pc.split_pattern(batch[name], " ") for name in ("left", "right")]
         terms = pa.concat_arrays([side.flatten().cast(pa.string()) for side in sides]).dictionary_encode()
         rows = [np.repeat(np.arange(len(batch)), side.value_lengths().fill_null(0).to_numpy()) for side in sides]
         entries, places = np.unique(np.concatenate(rows) << 32 | terms.indices.to_numpy(), return_inverse=True)

@@ -36,6 +36,13 @@ def shuffled_since(spark: SparkSession, earlier: dict[Path, int]) -> int:
     return sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
 
 
+def shuffled_by(spark: SparkSession, rows: DataFrame) -> int:
+    """The bytes that computing ``rows`` shuffles."""
+    earlier = shuffle_files(spark)
+    rows.collect()
+    return shuffled_since(spark, earlier)
+
+
 @contextmanager
 def no_shuffle_left(spark: SparkSession) -> Iterator[None]:
     """Fail unless the shuffles of the block are freed, which Spark does a moment after their jobs end."""

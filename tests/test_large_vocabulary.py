@@ -11,7 +11,7 @@ from askwave.plans import skew
 from askwave.plans.scratch import materialize
 from askwave.session import side_session
 from tests.compare import keyed, rows_of
-from tests.scratch import shuffle_files, shuffled_since
+from tests.scratch import shuffle_files, shuffled_by, shuffled_since
 
 N_PAIRS, N_WORDS, N_COMMON = 1_000, 60, 200
 
@@ -52,3 +52,9 @@ def test_vectors_keep_both_their_common_and_their_rare_terms(small_and_large):
     )
     assert len(large) == N_PAIRS
     assert large == small
+
+
+def test_comparing_texts_shuffles_little_more_than_the_texts(spark, small_and_large):
+    pairs, vocabulary = small_and_large[0]
+    alike = tfidf.paired_similarity(pairs, ["id"], tokenize("asked"), tokenize("matched"), vocabulary)
+    assert shuffled_by(spark, alike) < 1.2 * shuffled_by(spark, pairs.repartition("id"))
