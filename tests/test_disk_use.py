@@ -1,14 +1,20 @@
 """Matching holds no table or shuffle longer than it needs it. All questions and replies here are made up."""
 
+import random
+
 import pytest
 
+from askwave.operators.evaluation import with_verdicts
+from askwave.operators.index import fit_index
 from askwave.queries import evaluation, inputs, matching, reports, serving, streams
+from askwave.sources.tables import QA_PAIRS
 from tests.compare import keyed, rows_of
-from tests.scratch import no_shuffle_left, with_rows_left
+from tests.scratch import no_shuffle_left, shuffled_by, with_rows_left
 from tests.tables import CORPUS, HELD_OUT, at, spoken, typed, write_tables
 
 # Confident matches of the pairs 3 and 2, and a weak one of pair 3 that is asked twice.
 QUESTIONS = ("sốt cao", "đau bụng", "uống thuốc gì", "uống thuốc gì")
+N_PAIRS, ANSWER_BYTES = 200, 5_000
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +32,14 @@ def tables(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def long_answers(spark, tmp_path_factory):
+    """Pairs whose answers are noise, which does not compress."""
+    draw = random.Random(0)
+    pairs = [(n, f"about word{n}", draw.randbytes(ANSWER_BYTES).hex(), "page", None) for n in range(N_PAIRS)]
+    return QA_PAIRS.load(spark, write_tables(tmp_path_factory.mktemp("long"), qa_pairs=pairs))
+
+
 @pytest.fixture(scope="module")
 def index_path(spark, tables) -> str:
     return inputs.saved_index(spark, tables)
@@ -89,3 +103,10 @@ def test_rendering_responses_frees_its_shuffles(served):
 def test_comparing_weightings_keeps_the_tables_of_neither(spark, tables):
     compared = sole_result(spark, matching.compare_weightings, tables)
     assert keyed(compared, "query_id", "route_changed") == {0: False, 1: False, 2: True, 3: True}
+
+
+def test_a_verdict_shuffles_no_answer(spark, long_answers):
+    matched = long_answers.selectExpr("*", "qa_id - qa_id % 2 AS matched_qa_id").hint("merge")
+    verdicts = with_verdicts(matched, fit_index(long_answers)).select("qa_id", "is_correct")
+    assert 0 < shuffled_by(spark, verdicts) < N_PAIRS * ANSWER_BYTES / 10
+    assert keyed(rows_of(verdicts), "qa_id", "is_correct") == {n: n % 2 == 0 for n in range(N_PAIRS)}
