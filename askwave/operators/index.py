@@ -66,11 +66,20 @@ def build_index(pairs: DataFrame, settings: IndexSettings = IndexSettings(), kee
 
 
 def fit_index(train: DataFrame, settings: IndexSettings = IndexSettings(), keep: Keep = in_scratch) -> Index:
-    """Index all the given pairs, which must be complete and have a unique ``qa_id``; ``keep`` writes the tables."""
-    rows, n_rows, first_qa_id = _keep_rows(_processed(train), keep)
-    vocabulary = tfidf.fit_vocabulary(rows, "question_processed", n_rows)
+    """Index all the given pairs, which must be complete and have a unique ``qa_id``; ``keep`` writes the tables.
+
+    Answers are most of a corpus, so only a stored index gets a copy of the pairs. Any other reads its ``rows``
+    from ``train``, which must give the same pairs for as long as the index is used.
+    """
+    rows = _processed(train)
+    if keep is in_scratch:
+        cleaned, n_rows, first_qa_id = _keep_rows(rows.select("qa_id", "question_processed"), keep)
+    else:
+        cleaned, n_rows, first_qa_id = _keep_rows(rows, keep)
+        rows = cleaned
+    vocabulary = tfidf.fit_vocabulary(cleaned, "question_processed", n_rows)
     answer_vocabulary = tfidf.fit_vocabulary(rows, "answer", n_rows)
-    tables = _keep_tables(rows, vocabulary, answer_vocabulary, settings, keep)
+    tables = _keep_tables(cleaned, vocabulary, answer_vocabulary, settings, keep)
     return Index(settings, n_rows, first_qa_id, rows, *tables)
 
 

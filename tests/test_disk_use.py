@@ -1,12 +1,15 @@
 """Matching holds no table or shuffle longer than it needs it. All questions and replies here are made up."""
 
 import random
+from posixpath import dirname
 
 import pytest
 
 from askwave.operators.evaluation import with_verdicts
 from askwave.operators.index import fit_index
+from askwave.plans.scratch import scratch_path, scratch_scope
 from askwave.queries import evaluation, inputs, matching, reports, serving, streams
+from askwave.sources.storage import StoragePath
 from askwave.sources.tables import QA_PAIRS
 from tests.compare import keyed, rows_of
 from tests.scratch import no_shuffle_left, shuffled_by, with_rows_left
@@ -110,3 +113,10 @@ def test_a_verdict_shuffles_no_answer(spark, long_answers):
     verdicts = with_verdicts(matched, fit_index(long_answers)).select("qa_id", "is_correct")
     assert 0 < shuffled_by(spark, verdicts) < N_PAIRS * ANSWER_BYTES / 10
     assert keyed(rows_of(verdicts), "qa_id", "is_correct") == {n: n % 2 == 0 for n in range(N_PAIRS)}
+
+
+def test_an_unsaved_index_does_not_copy_the_answers(spark, long_answers):
+    with scratch_scope(spark):
+        index = fit_index(long_answers)
+        assert 0 < StoragePath(spark, dirname(scratch_path(spark, "any"))).size() < N_PAIRS * ANSWER_BYTES / 10
+        assert keyed(rows_of(index.rows), "qa_id", "answer") == keyed(rows_of(long_answers), "qa_id", "answer")
