@@ -120,3 +120,9 @@ def test_an_unsaved_index_does_not_copy_the_answers(spark, long_answers):
         index = fit_index(long_answers)
         assert 0 < StoragePath(spark, dirname(scratch_path(spark, "any"))).size() < N_PAIRS * ANSWER_BYTES / 10
         assert keyed(rows_of(index.rows), "qa_id", "answer") == keyed(rows_of(long_answers), "qa_id", "answer")
+
+
+def test_the_metrics_keep_only_a_verdict_per_held_out_pair(spark, tables):
+    (metrics,), n_left = with_rows_left(spark, lambda: evaluation.evaluation_metrics(spark, tables))
+    assert metrics["n_correct"] == 1
+    assert n_left == metrics["n_test"] == len(HELD_OUT)
