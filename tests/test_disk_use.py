@@ -126,3 +126,9 @@ def test_the_metrics_keep_only_a_verdict_per_held_out_pair(spark, tables):
     (metrics,), n_left = with_rows_left(spark, lambda: evaluation.evaluation_metrics(spark, tables))
     assert metrics["n_correct"] == 1
     assert n_left == metrics["n_test"] == len(HELD_OUT)
+
+
+def test_explaining_matches_keeps_only_the_shared_terms(spark, tables):
+    parts = keyed(sole_result(spark, matching.explain_matches, tables), "query_id term", "contribution")
+    assert parts.keys() == {(number, term) for number, text in enumerate(QUESTIONS) for term in text.split()}
+    assert parts[0, "sốt"] + parts[0, "cao"] == pytest.approx(0.830607, abs=1e-6)
