@@ -8,7 +8,7 @@ from askwave.functions.text import clean_text
 from askwave.jobs import serving
 from askwave.operators import corpus, fallback, reports
 from askwave.operators.tfidf import document_frequencies
-from askwave.plans.scratch import scratch_path
+from askwave.plans.scratch import keeps_only_result, scratch_path
 from askwave.queries.inputs import fitted_index, saved_index, stored_pairs
 from askwave.sources.tables import FALLBACK_REPLIES, TRANSCRIPTS, TYPED_QUESTIONS, spread
 
@@ -38,6 +38,7 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unknown_terms(typed, TRANSCRIPTS.load(spark, data_dir), *vocabularies)
 
 
+@keeps_only_result
 def link_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each answer page is served to spoken questions, including pages never served."""
     return reports.link_usage(TRANSCRIPTS.load(spark, data_dir), fitted_index(spark, data_dir))

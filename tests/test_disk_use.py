@@ -132,3 +132,8 @@ def test_explaining_matches_keeps_only_the_shared_terms(spark, tables):
     parts = keyed(sole_result(spark, matching.explain_matches, tables), "query_id term", "contribution")
     assert parts.keys() == {(number, term) for number, text in enumerate(QUESTIONS) for term in text.split()}
     assert parts[0, "sốt"] + parts[0, "cao"] == pytest.approx(0.830607, abs=1e-6)
+
+
+def test_counting_served_links_keeps_only_the_counts(spark, tables):
+    usage = sole_result(spark, reports.link_usage, tables)
+    assert keyed(usage, "link", "n_served") == {"L1": 0, "L2": 1, "L3": 1, "L4": 0, "L5": 0}
