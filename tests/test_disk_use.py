@@ -137,3 +137,8 @@ def test_explaining_matches_keeps_only_the_shared_terms(spark, tables):
 def test_counting_served_links_keeps_only_the_counts(spark, tables):
     usage = sole_result(spark, reports.link_usage, tables)
     assert keyed(usage, "link", "n_served") == {"L1": 0, "L2": 1, "L3": 1, "L4": 0, "L5": 0}
+
+
+def test_fitting_an_index_frees_its_shuffles(spark, long_answers):
+    with no_shuffle_left(spark):
+        assert fit_index(long_answers).n_rows == N_PAIRS
