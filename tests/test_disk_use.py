@@ -142,3 +142,8 @@ def test_counting_served_links_keeps_only_the_counts(spark, tables):
 def test_fitting_an_index_frees_its_shuffles(spark, long_answers):
     with no_shuffle_left(spark):
         assert fit_index(long_answers).n_rows == N_PAIRS
+
+
+def test_reranking_keeps_neither_graph_nor_index(spark, tables):
+    reranked = sole_result(spark, matching.rerank_matches_by_page_rank, tables)
+    assert keyed(reranked, "link", "page_rank") == pytest.approx({"L2": 0, "L3": 0.1275})
