@@ -147,3 +147,8 @@ def test_fitting_an_index_frees_its_shuffles(spark, long_answers):
 def test_reranking_keeps_neither_graph_nor_index(spark, tables):
     reranked = sole_result(spark, matching.rerank_matches_by_page_rank, tables)
     assert keyed(reranked, "link", "page_rank") == pytest.approx({"L2": 0, "L3": 0.1275})
+
+
+def test_rescoring_keeps_only_the_scores(spark, tables):
+    scores = keyed(sole_result(spark, matching.rescore_matches, tables), "query_id", "similarity_score")
+    assert scores == pytest.approx({0: 0.752828, 1: 0.750370, 2: 0.658217, 3: 0.658217}, abs=1e-6)
