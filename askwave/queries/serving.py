@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askwave.jobs import services, serving
 from askwave.operators import fallback, responses, transcripts
-from askwave.plans.scratch import scratch_path
+from askwave.plans.scratch import keeps_only_result, scratch_path
 from askwave.queries.inputs import fitted_index, saved_index
 from askwave.sources.recorded_calls import recorded_language_model, recorded_speech_engine
 from askwave.sources.tables import AUDIO_PACKETS, FALLBACK_REPLIES, TRANSCRIPTS, TYPED_QUESTIONS
@@ -62,6 +62,7 @@ def response_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.write_responses(spark, *inputs, saved_index(spark, data_dir), scratch_path(spark, "responses"))
 
 
+@keeps_only_result
 def reuse_fallback_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weak question, an earlier outside reply to the same question that could spare a call."""
     spoken = TRANSCRIPTS.load(spark, data_dir)

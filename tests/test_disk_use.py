@@ -152,3 +152,8 @@ def test_reranking_keeps_neither_graph_nor_index(spark, tables):
 def test_rescoring_keeps_only_the_scores(spark, tables):
     scores = keyed(sole_result(spark, matching.rescore_matches, tables), "query_id", "similarity_score")
     assert scores == pytest.approx({0: 0.752828, 1: 0.750370, 2: 0.658217, 3: 0.658217}, abs=1e-6)
+
+
+def test_finding_reusable_replies_keeps_no_timeline(spark, tables):
+    reusable = sole_result(spark, serving.reuse_fallback_replies, tables)
+    assert keyed(reusable, "query_id", "reply_id") == {2: None, 3: 1}
