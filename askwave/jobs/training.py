@@ -47,12 +47,13 @@ def train_from_csv(
     the incomplete rows (``dropped``), the ``evaluation`` of each held-out row, the ``summary`` and
     the training rows as CSV. All of it replaces an earlier model at once.
     """
-    deliveries = qa_csv.read_deliveries(spark, csv_folder, optional=["topic"])
+    tidy = tidy_session(spark)
+    deliveries = qa_csv.read_deliveries(tidy, csv_folder, optional=["topic"])
     pairs, offsets = deliveries.rows, _id_offsets(deliveries.rows)
     split = corpus.with_exact_split(pairs, ["path", "row_no"], test_share, seed)
     train, test = corpus.sides(_with_ids(split, offsets))
 
-    with new_version(spark, index_path) as version:
+    with new_version(tidy, index_path) as version:
         index = add_index(version, fit_index(train, IndexSettings(test_share, seed), version.write))
         evaluated, rejects, dropped, _ = side_by_side(
             spark,
@@ -71,7 +72,7 @@ def train_from_csv(
             "precision_at_1",
             "avg_similarity",
         )
-        return version.write("summary", summary)
+        return version.in_session(spark).write("summary", summary)
 
 
 def fit_vocabularies(spark: SparkSession, pairs_path: str, output: str) -> DataFrame:

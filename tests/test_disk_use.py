@@ -5,6 +5,7 @@ from posixpath import dirname
 
 import pytest
 
+from askwave.jobs.training import train_from_csv
 from askwave.operators.evaluation import with_verdicts
 from askwave.operators.index import fit_index
 from askwave.plans.scratch import scratch_path, scratch_scope
@@ -13,7 +14,7 @@ from askwave.sources.storage import StoragePath
 from askwave.sources.tables import QA_PAIRS
 from tests.compare import keyed, rows_of
 from tests.scratch import no_shuffle_left, shuffled_by, with_rows_left
-from tests.tables import CORPUS, HELD_OUT, at, spoken, typed, write_tables
+from tests.tables import CORPUS, HELD_OUT, at, spoken, typed, write_folder, write_tables
 
 # Confident matches of the pairs 3 and 2, and a weak one of pair 3 that is asked twice.
 QUESTIONS = ("sốt cao", "đau bụng", "uống thuốc gì", "uống thuốc gì")
@@ -157,3 +158,11 @@ def test_rescoring_keeps_only_the_scores(spark, tables):
 def test_finding_reusable_replies_keeps_no_timeline(spark, tables):
     reusable = sole_result(spark, serving.reuse_fallback_replies, tables)
     assert keyed(reusable, "query_id", "reply_id") == {2: None, 3: 1}
+
+
+def test_training_from_files_frees_its_shuffles(spark, tmp_path):
+    lines = ["question,answer,link", *(",".join(pair[1:4]) for pair in CORPUS)]
+    folder = write_folder(tmp_path / "csv", {"pairs.csv": "\n".join(lines).encode()})
+    with no_shuffle_left(spark):
+        (summary,) = rows_of(train_from_csv(spark, folder, str(tmp_path / "model")))
+    assert (summary["n_train"], summary["n_test"]) == (4, 1)
