@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askwave.functions.text import text_key, tokenize
-from askwave.plans.skew import join_by_frequency
+from askwave.plans.skew import commonest, join_by_frequency
+from askwave.sources.tables import fits_broadcast
 
 # How often idf enters a weight. Stored questions get it twice, which lets their rare words decide;
 # as a result even a word-for-word query usually scores a little below 1.
@@ -61,10 +62,9 @@ def term_vectors(docs: DataFrame, ids: Sequence[str], terms: Column, vocabulary:
     Unknown terms are dropped, and a document without a known term gives no row. Terms come rarest
     first, in an order that all vectors of one vocabulary share; the search relies on that.
     """
-    counts = docs.select(*ids, F.explode(terms).alias("term")).groupBy(*ids, "term").agg(F.count("*").alias("tf"))
     entries = F.sort_array(F.collect_list(F.struct("df", "term", "tf", "idf")))
     return (
-        join_by_frequency(counts, vocabulary, "term", "df")
+        _known_terms(docs, ids, terms, vocabulary)
         .groupBy(*ids)
         .agg(entries.alias("entries"))
         .select(
@@ -124,6 +124,30 @@ def paired_similarity(
     return known.groupBy(*ids).agg(F.zeroifnull(cosine).alias("similarity"))
 
 
+def _known_terms(docs: DataFrame, ids: Sequence[str], terms: Column, vocabulary: DataFrame) -> DataFrame:
+    """``ids, term, tf, df, idf`` for each term of a document that the vocabulary has.
+
+    Of a vocabulary too large to broadcast, only the commonest terms are. The other words are looked up by a
+    join and sent to their document, which travels as a text and is split into words only when it has arrived.
+    """
+    words = docs.select(*ids, F.explode(terms).alias("term"))
+    if fits_broadcast(vocabulary):
+        return words.groupBy(*ids, "term").agg(F.count("*").alias("tf")).join(vocabulary, "term")
+    common, is_text = commonest(vocabulary, "term", "df"), F.isnull("_term")
+    rare = words.join(common, "term", "left_anti").join(vocabulary, "term")
+    rare = rare.select(*ids, *(F.col(name).alias(f"_{name}") for name in ("term", "df", "idf")))
+    return (
+        docs.unionByName(rare, allowMissingColumns=True)
+        .repartition(*ids)
+        .withColumn("term", F.explode(F.when(is_text, terms).otherwise(F.array("_term"))))
+        .groupBy(*ids, "term")
+        .agg(F.count_if(is_text).alias("tf"), F.max("_df").alias("_df"), F.max("_idf").alias("_idf"))
+        .join(common, "term", "left")
+        .select(*ids, "term", "tf", F.coalesce("df", "_df").alias("df"), F.coalesce("idf", "_idf").alias("idf"))
+        .where(F.isnotnull("df"))
+    )
+
+
 def _spaced(terms: Column) -> Column:
     """The terms of a group as one text, which takes far less room in a shuffle than an array of them."""
     return F.concat_ws(" ", F.collect_list(F.concat_ws(" ", terms)))

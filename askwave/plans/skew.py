@@ -31,10 +31,15 @@ def join_by_frequency(rows: DataFrame, table: DataFrame, on: str, frequency: str
     """
     if fits_broadcast(table):
         return rows.join(table, on)
-    common = F.broadcast(table.orderBy(F.desc(frequency), on).limit(COMMON_KEYS))
+    common = commonest(table, on, frequency)
     return rows.join(common, on).union(rows.join(common, on, "left_anti").join(table, on))
 
 
+def commonest(table: DataFrame, on: str, frequency: str) -> DataFrame:
+    """The rows of the ``COMMON_KEYS`` keys with the highest ``frequency``, to be broadcast."""
+    return F.broadcast(table.orderBy(F.desc(frequency), on).limit(COMMON_KEYS))
+
+
 def latest_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row with the greatest ``order`` for each key, nulls lowest. Reduced before the shuffle."""
     others = [name for name in rows.columns if name not in by]

@@ -58,3 +58,9 @@ def test_comparing_texts_shuffles_little_more_than_the_texts(spark, small_and_la
     pairs, vocabulary = small_and_large[0]
     alike = tfidf.paired_similarity(pairs, ["id"], tokenize("asked"), tokenize("matched"), vocabulary)
     assert shuffled_by(spark, alike) < 1.2 * shuffled_by(spark, pairs.repartition("id"))
+
+
+def test_vectors_are_built_without_shuffling_a_row_per_word(spark, small_and_large):
+    pairs, vocabulary = small_and_large[1]
+    vectors = tfidf.term_vectors(pairs, ["id"], tokenize("matched"), vocabulary)
+    assert shuffled_by(spark, vectors) < 1.5 * shuffled_by(spark, pairs.select("id", "matched").repartition("id"))
